@@ -1,0 +1,51 @@
+"""Append-only tables that remember which rows a stream has seen."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.operators.joins import drop_keys
+from tallyloom.sources.tables import Table
+
+
+@dataclass(frozen=True)
+class Span:
+    """The earliest and latest time in a batch, as text; both are None for an empty batch."""
+
+    first: str | None
+    last: str | None
+    margin: timedelta = timedelta(0)
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str) -> Span:
+        return cls(*rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first())
+
+    def widened(self, margin: timedelta) -> Span:
+        return Span(self.first, self.last, self.margin + margin)
+
+    def select(self, rows: DataFrame, time: str) -> DataFrame:
+        """The rows in the span. Its ends are constants, so the scan skips all other files."""
+        first, last = (F.lit(end).cast("timestamp_ntz") for end in (self.first, self.last))
+        return rows.where(F.col(time).between(first - F.lit(self.margin), last + F.lit(self.margin)))
+
+
+def append_unseen(ledger: Table, rows: DataFrame, key: Sequence[str], time: str, span: Span | None = None) -> None:
+    """Append the rows whose ``key`` the ledger lacks, once each. Rows that share a key are copies.
+
+    A copy has the same ``time`` as its original, so only the batch's ``span`` of the ledger is read.
+    """
+    unseen = rows.distinct()
+    if ledger.exists():
+        nearby = (span or Span.of(rows, time)).select(ledger.read(), time)
+        unseen = drop_keys(unseen, nearby.select(*key))
+    ledger.append(unseen)
+
+
+def unabsorbed(ledger: Table, table: Table) -> tuple[DataFrame, dict[str, int]]:
+    """The ledger rows that ``table`` does not reflect yet, and the properties to commit once it does."""
+    return ledger.read_appended(table.properties().get("ledger_version", 0)), {"ledger_version": ledger.version()}
