@@ -10,13 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyloom.functions.clock import date_of, unit_start
-from tallyloom.functions.columns import ColumnLike, as_column, floor_div
+from tallyloom.functions.clock import DAY, HOUR, date_of, unit_number, unit_start
+from tallyloom.functions.columns import ColumnLike, div
 
 WORKDAYS = 5
 
-# 1970-01-01 was a Thursday; slot and workday numbers start on the Monday before it.
-_EPOCH_WEEKDAY = 3
+_HOURS_PER_WEEK = 7 * 24
 
 
 @dataclass(frozen=True)
@@ -44,16 +43,15 @@ class WorkingHours:
 
     def first_slot(self, time: ColumnLike) -> Column:
         """The number of the first slot at or after the hour of ``time``."""
-        return self._slots_before(time, F.hour(time))
+        return self._slots_before(unit_number(HOUR, time))
 
     def slot_after(self, time: ColumnLike) -> Column:
         """The number of the first slot after the hour of ``time``."""
-        return self._slots_before(time, F.hour(time) + 1)
+        return self._slots_before(unit_number(HOUR, time) + 1)
 
     def slot_start(self, slot: Column) -> Column:
         """The time at which the slot with this number begins."""
-        hour_of_day = self.open_hour + F.pmod(slot, F.lit(self.slots_per_day))
-        return unit_start("hour", _epoch_day(self._workday(slot)) * 24 + hour_of_day)
+        return unit_start(HOUR, _day(self._workday(slot)) * 24 + self.open_hour + slot % self.slots_per_day)
 
     def roll_forward(self, time: ColumnLike) -> Column:
         """When the working clock starts: the hour of ``time`` if open, else the next opening."""
@@ -61,17 +59,18 @@ class WorkingHours:
 
     def hours_between(self, start: ColumnLike, end: ColumnLike) -> Column:
         """The number of slots in the span."""
-        return _count(start, end, self.slot_after(end) - self.first_slot(start))
+        slots = self.slot_after(end) - self.first_slot(start)
+        return _zero_unless(slots > 0, slots)
 
     def hours_to_rolled(self, start: ColumnLike, end: ColumnLike) -> Column:
         """The number of slots from ``start`` to ``roll_forward(end)``."""
-        return _count(start, end, self.first_slot(end) + 1 - self.first_slot(start))
+        slots = self.first_slot(end) + 1 - self.first_slot(start)
+        return _zero_unless(slots > 0, slots)
 
     def days_between(self, start: ColumnLike, end: ColumnLike) -> Column:
         """The number of dates on which the span has a slot."""
         first, last = self.first_slot(start), self.slot_after(end) - 1
-        days = self._workday(last) - self._workday(first) + 1
-        return _count(start, end, F.when(first <= last, days))
+        return _zero_unless(first <= last, self._workday(last) - self._workday(first) + 1)
 
     def between(self, unit: str, start: ColumnLike, end: ColumnLike) -> Column:
         """Working time in the unit ``hour`` or ``day``."""
@@ -88,28 +87,30 @@ class WorkingHours:
     def slot_dates(self, first: Column, last: Column) -> Column:
         """The distinct dates of the slots numbered ``first`` to ``last``; empty if there are none."""
         workdays = F.sequence(self._workday(first), self._workday(last))
-        dates = F.transform(workdays, lambda day: F.date_from_unix_date(_epoch_day(day).cast("int")))
+        dates = F.transform(workdays, lambda workday: date_of(unit_start(DAY, _day(workday))))
         return F.when(first <= last, dates).otherwise(F.array())
 
     def _workday(self, slot: Column) -> Column:
-        return floor_div(slot, self.slots_per_day)
+        return div(slot, self.slots_per_day)
 
-    def _slots_before(self, time: ColumnLike, hour: Column) -> Column:
+    def _slots_before(self, hour: Column) -> Column:
         per_week = WORKDAYS * self.slots_per_day
-        week = floor_div(F.unix_date(date_of(time)) + _EPOCH_WEEKDAY, 7)
-        today = F.least(F.greatest(hour - self.open_hour, F.lit(0)), F.lit(self.slots_per_day))
-        this_week = F.least(F.weekday(date_of(time)) * self.slots_per_day + today, F.lit(per_week))
-        return week * per_week + this_week
+        today = F.least(F.greatest(hour % 24 - self.open_hour, F.lit(0)), F.lit(self.slots_per_day))
+        this_week = F.least(div(hour % _HOURS_PER_WEEK, 24) * self.slots_per_day + today, F.lit(per_week))
+        return div(hour, _HOURS_PER_WEEK) * per_week + this_week
 
 
 OFFICE_HOURS = WorkingHours()
 
 
-def _epoch_day(workday: Column) -> Column:
-    """Days since 1970 of the workday with this number."""
-    return workday + floor_div(workday, WORKDAYS) * (7 - WORKDAYS) - _EPOCH_WEEKDAY
+def _day(workday: Column) -> Column:
+    """The number among all days of the workday with this number."""
+    return workday + div(workday, WORKDAYS) * (7 - WORKDAYS)
 
 
-def _count(start: ColumnLike, end: ColumnLike, difference: Column) -> Column:
-    both_known = as_column(start).isNotNull() & as_column(end).isNotNull()
-    return F.when(both_known, F.greatest(difference, F.lit(0)))
+def _zero_unless(condition: Column, count: Column) -> Column:
+    """Written as a product: it keeps nulls, and unlike ``when`` lets durations share subexpressions.
+
+    Without that sharing, a few durations make a generated method too long for the JVM to compile.
+    """
+    return count * condition.cast("long")

@@ -9,14 +9,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import ColumnLike, as_column, floor_div
+from tallyloom.functions.columns import ColumnLike, as_column, div
 
-UNIT_MICROS = {
-    "second": 1_000_000,
-    "minute": 60_000_000,
-    "hour": 3_600_000_000,
-    "day": 86_400_000_000,
-}
+MICROSECOND = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
+
+# Time is counted from the calendar's first midnight, which was a Monday. No count is negative,
+# so integer division always floors, and hours, days and weeks all begin at a multiple.
+ORIGIN = datetime(1, 1, 1)
 
 # Milliseconds from 1970 to the first and the last instant of the years 1 to 9999.
 _MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
@@ -37,45 +39,37 @@ def timestamp_literal(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
-def micros(duration: timedelta) -> int:
-    return duration // timedelta(microseconds=1)
-
-
-def _epoch() -> Column:
-    return timestamp_literal(datetime(1970, 1, 1))
-
+def interval(duration: timedelta) -> Column:
+    return F.expr(f"INTERVAL {duration // MICROSECOND} MICROSECOND")
 
-def _check_unit(unit: str) -> None:
-    if unit not in UNIT_MICROS:
-        raise ValueError(f"unit must be one of {list(UNIT_MICROS)}, not {unit!r}")
 
+def unit_number(unit: timedelta, time: ColumnLike) -> Column:
+    """The number of the clock bucket, one ``unit`` long, that holds ``time``."""
+    if unit <= timedelta(0):
+        raise ValueError("a unit of time must be positive")
+    return div(as_column(time) - timestamp_literal(ORIGIN), interval(unit))
 
-def epoch_micros(time: ColumnLike) -> Column:
-    """Microseconds since 1970."""
-    return F.call_function("div", as_column(time) - _epoch(), F.expr("INTERVAL '0.000001' SECOND"))
 
+def unit_start(unit: timedelta, number: ColumnLike) -> Column:
+    """The inverse of :func:`unit_number`: the time at which that bucket begins."""
+    micros = as_column(number).cast("long") * (unit // MICROSECOND)
+    return F.timestamp_add("MICROSECOND", micros, timestamp_literal(ORIGIN))
 
-def unit_number(unit: str, time: ColumnLike) -> Column:
-    """The number, counted from 1970, of the second, minute, hour or day that holds ``time``."""
-    _check_unit(unit)
-    return floor_div(epoch_micros(time), UNIT_MICROS[unit])
 
-
-def unit_start(unit: str, number: ColumnLike) -> Column:
-    """The inverse of :func:`unit_number`: the time at which that unit begins."""
-    _check_unit(unit)
-    return F.timestamp_add("MICROSECOND", as_column(number).cast("long") * UNIT_MICROS[unit], _epoch())
-
-
-def floor_to(unit: str, time: ColumnLike) -> Column:
+def floor_to(unit: timedelta, time: ColumnLike) -> Column:
     return unit_start(unit, unit_number(unit, time))
 
 
-def boundaries_crossed(unit: str, start: ColumnLike, end: ColumnLike) -> Column:
+def boundaries_crossed(unit: timedelta, start: ColumnLike, end: ColumnLike) -> Column:
     """Signed elapsed time as warehouses count it: 10:59 to 11:01 is one hour."""
     return unit_number(unit, end) - unit_number(unit, start)
 
 
+def seconds_between(start: ColumnLike, end: ColumnLike) -> Column:
+    """Signed elapsed seconds, fractions kept."""
+    return boundaries_crossed(MICROSECOND, start, end) / (SECOND // MICROSECOND)
+
+
 def date_of(time: ColumnLike) -> Column:
     return as_column(time).cast("date")
 
@@ -87,8 +81,8 @@ def month_of(time: ColumnLike) -> Column:
 
 def from_epoch_millis(millis: ColumnLike) -> Column:
     """The time ``millis`` after 1970, or null outside the years 1 to 9999."""
-    millis = as_column(millis)
-    return F.when(millis.between(*_MILLIS_RANGE), F.timestamp_add("MILLISECOND", millis, _epoch()))
+    millis, epoch = as_column(millis), timestamp_literal(datetime(1970, 1, 1))
+    return F.when(millis.between(*_MILLIS_RANGE), F.timestamp_add("MILLISECOND", millis, epoch))
 
 
 def format_micros(time: ColumnLike) -> Column:

@@ -17,9 +17,9 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def floor_div(number: Column, divisor: int) -> Column:
-    """Exact integer division towards minus infinity, so that times before 1970 bucket alike."""
-    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
+def div(dividend: ColumnLike, divisor: Column | int) -> Column:
+    """Exact division to a whole number; ``/`` would go through floating point."""
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
 def is_true(condition: Column) -> Column:

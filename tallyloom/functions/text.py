@@ -1,6 +1,7 @@
 """Matching and strict parsing of text."""
 
 import operator
+import re
 import string
 from collections.abc import Iterable
 from functools import reduce
@@ -35,12 +36,14 @@ def blank_to_null(text: ColumnLike) -> Column:
 def parse_strictly(text: Column, data_type: DataType, date_format: str) -> Column:
     """``text`` as ``data_type``, or null unless it is written exactly as such a value.
 
-    Integers are ASCII digits after an optional sign. Dates are real days of the common era that
-    read the same when written back in ``date_format``. Other types follow ``try_cast``.
+    Integers are ASCII digits after an optional sign. Dates are real days from the year 1 on, with a
+    digit for every letter of ``date_format``. Other types follow ``try_cast``.
     """
     if isinstance(data_type, IntegralType):
         return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(data_type))
     if isinstance(data_type, DateType):
-        day = F.try_to_date(text, date_format)
-        return F.when((F.date_format(day, date_format) == text) & F.year(day).between(1, 9999), day)
+        if sorted(re.findall("y+|M+|d+|[A-Za-z]", date_format)) != ["MM", "dd", "yyyy"]:
+            raise ValueError(f"a date format consists of yyyy, MM, dd and separators, not {date_format!r}")
+        shape = re.sub("[yMd]", "[0-9]", re.escape(date_format).replace("yyyy", "(?!0000)yyyy"))
+        return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, date_format))
     return text.try_cast(data_type)

@@ -5,14 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.clock import UNIT_MICROS, epoch_micros, micros, unit_number, unit_start
-from tallyloom.functions.columns import ColumnLike, floor_div
-from tallyloom.operators.joins import join_splittable
+from tallyloom.functions.clock import DAY, MICROSECOND, interval, unit_number, unit_start
+from tallyloom.functions.columns import ColumnLike, as_column
+from tallyloom.operators.joins import drop_keys, join_splittable
 
 _SPINE_CHUNK = 10_000
 
 
-def time_spine(bounds: DataFrame, unit: str, start: ColumnLike, end: ColumnLike, name: str) -> DataFrame:
+def time_spine(bounds: DataFrame, unit: timedelta, start: ColumnLike, end: ColumnLike, name: str) -> DataFrame:
     """One row per ``unit`` from the one that holds ``start`` until before ``end``.
 
     The ends are columns of ``bounds``, usually a one-row aggregate. A null or reversed pair gives
@@ -21,7 +21,7 @@ def time_spine(bounds: DataFrame, unit: str, start: ColumnLike, end: ColumnLike,
     first, last = F.col("first"), F.col("last")
     numbers = bounds.select(
         unit_number(unit, start).alias("first"),
-        floor_div(epoch_micros(end) - 1, UNIT_MICROS[unit]).alias("last"),
+        unit_number(unit, as_column(end) - interval(MICROSECOND)).alias("last"),
     )
     chunks = numbers.select(
         F.explode(F.when(first <= last, F.sequence(first, last, F.lit(_SPINE_CHUNK)))).alias("first"), last
@@ -31,28 +31,21 @@ def time_spine(bounds: DataFrame, unit: str, start: ColumnLike, end: ColumnLike,
 
 
 def join_calendar(
-    spans: DataFrame,
-    start: str,
-    end: str,
-    calendar: DataFrame,
-    time: str,
-    bucket: timedelta = timedelta(days=1),
+    spans: DataFrame, start: str, end: str, calendar: DataFrame, time: str, bucket: timedelta = DAY
 ) -> DataFrame:
-    """Pair each span with the calendar rows whose ``time`` lies in it, both ends included.
+    """Left-join each span to the calendar rows whose ``time`` lies in it, both ends included.
 
     The two sides meet on time buckets, so a span is only compared with calendar rows that are in
-    it or next to it. Spans without any give no rows. To count working time, use
-    :class:`~tallyloom.functions.business_time.WorkingHours`, which needs no join.
+    it or next to it. This suits any calendar, such as one without holidays. To merely count
+    regular working time, :class:`~tallyloom.functions.business_time.WorkingHours` needs no join.
     """
-
-    def bucket_of(column: str):
-        return floor_div(epoch_micros(column), micros(bucket))
-
-    buckets = F.when(F.col(start) <= F.col(end), F.sequence(bucket_of(start), bucket_of(end)))
-    pairs = join_splittable(
+    buckets = F.when(F.col(start) <= F.col(end), F.sequence(unit_number(bucket, start), unit_number(bucket, end)))
+    matched = join_splittable(
         spans.withColumn("_bucket", F.explode(buckets)),
-        calendar.withColumn("_bucket", bucket_of(time)),
+        calendar.withColumn("_bucket", unit_number(bucket, time)),
         ["_bucket"],
         "inner",
-    )
-    return pairs.where(F.col(time).between(F.col(start), F.col(end))).drop("_bucket")
+        also=F.col(time).between(F.col(start), F.col(end)),
+    ).drop("_bucket")
+    unmatched = drop_keys(spans, matched.select(start, end).distinct())
+    return matched.unionByName(unmatched, allowMissingColumns=True)

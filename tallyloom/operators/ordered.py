@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import ColumnLike
+from tallyloom.functions.columns import ColumnLike, as_column
 from tallyloom.operators.joins import join_splittable
 
 # A key is hot if it has more rows than this setting and than a shuffle partition's fair share.
@@ -25,9 +25,12 @@ MIN_HOT_ROWS_SETTING = "spark.tallyloom.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 20_000
 
 # Bounds everything that is collected or broadcast here, whatever the size of the input.
-MAX_CUTS = 32_768
+MAX_CUTS = 65_536
+
+# Slices are hashed to partitions, so they must be small for several to meet in one without harm.
+_SLICES_PER_SHARE = 8
+_SAMPLES_PER_SLICE = 16
 
-_SAMPLES_PER_SLICE = 32
 _SLICE, _HOT, _CUTS = "_slice", "_hot", "_cuts"
 
 
@@ -38,18 +41,21 @@ class _Neighbour:
     value: ColumnLike
     step: int
 
-    def within(self, window: WindowSpec) -> Column:
+    def over(self, window: WindowSpec) -> Column:
         return F.lag(self.value, self.step).over(window)
 
-    def summary(self, position: Column) -> Column:
-        return (F.max_by if self.step > 0 else F.min_by)(self.value, position)
+    def within_slice(self, window: WindowSpec) -> Column:
+        # Boxed, so that a neighbour's null differs from having no neighbour in the slice.
+        return F.lag(F.struct(as_column(self.value).alias("value")), self.step).over(window)
+
+    def summary(self, place: Column) -> Column:
+        return (F.max_by if self.step > 0 else F.min_by)(self.value, place)
 
     def carry(self, summary: str, slices: WindowSpec) -> Column:
         return F.lag(summary, self.step).over(slices)
 
-    def combined(self, window: WindowSpec, carried: Column) -> Column:
-        in_same_slice = F.lag(F.lit(True), self.step).over(window)
-        return F.when(in_same_slice, self.within(window)).otherwise(carried)
+    def merge(self, own: Column, carried: Column) -> Column:
+        return F.when(own.isNull(), carried).otherwise(own["value"])
 
 
 @dataclass(frozen=True)
@@ -60,18 +66,17 @@ class _Running:
     aggregate: Callable[[ColumnLike], Column]
     merge: Callable[[Column, Column], Column]
 
-    def within(self, window: WindowSpec) -> Column:
+    def over(self, window: WindowSpec) -> Column:
         return self.aggregate(self.value).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
-    def summary(self, position: Column) -> Column:
+    within_slice = over
+
+    def summary(self, place: Column) -> Column:
         return self.aggregate(self.value)
 
     def carry(self, summary: str, slices: WindowSpec) -> Column:
         return self.aggregate(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
 
-    def combined(self, window: WindowSpec, carried: Column) -> Column:
-        return self.merge(self.within(window), carried)
-
 
 Measure = _Neighbour | _Running
 
@@ -114,19 +119,20 @@ class OrderedRows:
         return self._rows.drop(_SLICE, _HOT)
 
     def extend(self, **measures: Measure) -> OrderedRows:
-        """Add one column per measure. A measure may use the columns of earlier calls."""
+        """Add one new column per measure. A measure may use the columns of earlier calls."""
         window = self._window()
         if not self.sliced:
-            added = {name: measure.within(window) for name, measure in measures.items()}
+            added = {name: measure.over(window) for name, measure in measures.items()}
             return replace(self, _rows=self._rows.withColumns(added))
 
         place = F.struct(*self._order)
-        summaries = self._summarise(
-            self._rows, [measure.summary(place).alias(name) for name, measure in measures.items()]
+        summaries = self._summarise(self._rows, {name: measure.summary(place) for name, measure in measures.items()})
+        rows = self._with_carries(
+            {name: measure.within_slice(window) for name, measure in measures.items()},
+            summaries.withColumns({name: measure.carry(name, self._slices()) for name, measure in measures.items()}),
         )
-        carries = {name: measure.carry(name, self._slices()) for name, measure in measures.items()}
-        added = {name: measure.combined(window, F.col(name)) for name, measure in measures.items()}
-        return replace(self, _rows=self._with_carries(summaries, carries).withColumns(added))
+        merged = {name: measure.merge(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
+        return replace(self, _rows=rows.withColumns(merged).drop("_carried"))
 
     def with_trailing(self, name: str, value: ColumnLike, size: int) -> OrderedRows:
         """Add an array of ``value`` in the current row and the ``size - 1`` before, latest first.
@@ -136,51 +142,49 @@ class OrderedRows:
         if size < 1:
             raise ValueError("a frame holds at least one row")
         window = self._window()
-        lagged = F.array(*[F.lag(value, offset).over(window) for offset in range(size)])
+        lagged = F.array(value, *[F.lag(value, offset).over(window) for offset in range(1, size)])
         own = F.slice(lagged, 1, F.least(F.row_number().over(window), F.lit(size)))
         if not self.sliced:
             return replace(self, _rows=self._rows.withColumn(name, own))
 
-        backwards = Window.partitionBy(*self._keys, _SLICE).orderBy(*map(F.desc, self._order))
-        ranked = self._rows.where(_HOT).withColumn("_back", F.row_number().over(backwards))
-        tail = F.sort_array(F.collect_list(F.named_struct(F.lit("back"), "_back", F.lit("value"), value)))
-        tails = self._summarise(ranked.where(F.col("_back") < size), [tail["value"].alias(name)])
+        ranked = self._rows.withColumn("_back", F.row_number().over(window.orderBy(*map(F.desc, self._order))))
+        tail = F.sort_array(F.collect_list(F.struct("_back", as_column(value).alias("value"))))["value"]
+        tails = self._summarise(ranked.where(F.col("_back") < size), {name: tail})
         earlier = F.flatten(F.reverse(F.collect_list(name).over(self._slices().rowsBetween(-size, -1))))
-        rows = self._with_carries(tails, {name: F.slice(earlier, 1, size)})
-        frame = F.slice(F.concat(own, F.coalesce(name, F.array())), 1, size)
-        return replace(self, _rows=rows.withColumn(name, frame))
+        rows = self._with_carries({name: own}, tails.withColumn(name, F.slice(earlier, 1, size)))
+        frame = F.slice(F.concat(name, F.coalesce(F.col("_carried")[name], F.array())), 1, size)
+        return replace(self, _rows=rows.withColumn(name, frame).drop("_carried"))
 
     def _window(self) -> WindowSpec:
-        partition = (*self._keys, _SLICE) if self.sliced else self._keys
+        partition = (_HOT, *self._keys, _SLICE) if self.sliced else self._keys
         return Window.partitionBy(*partition).orderBy(*self._order)
 
     def _slices(self) -> WindowSpec:
         return Window.partitionBy(_HOT, *self._keys).orderBy(_SLICE)
 
-    def _summarise(self, rows: DataFrame, aggregates: list[Column]) -> DataFrame:
-        return rows.where(_HOT).groupBy(_HOT, *self._keys, _SLICE).agg(*aggregates)
+    def _summarise(self, rows: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        return rows.where(_HOT).groupBy(_HOT, *self._keys, _SLICE).agg(*named)
 
-    def _with_carries(self, summaries: DataFrame, carries: dict[str, Column]) -> DataFrame:
+    def _with_carries(self, own: dict[str, Column], carries: DataFrame) -> DataFrame:
+        """The rows with their slice's ``own`` results, and the like-named carries in ``_carried``."""
         # A hot key has one slice more than cuts, so this has at most 2 * MAX_CUTS rows.
-        carried = F.broadcast(summaries.withColumns(carries).drop(_HOT))
-        return join_splittable(self._rows, carried, [*self._keys, _SLICE], "left")
+        carried = F.broadcast(carries.select(*self._keys, _SLICE, F.struct(*own).alias("_carried")))
+        return join_splittable(self._rows.withColumns(own), carried, [*self._keys, _SLICE], "left")
 
 
-def in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False
-) -> OrderedRows:
+def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False) -> OrderedRows:
     """Order ``rows`` ascending, nulls first, within each key, or as a whole if there are no keys.
 
     Rows that tie in ``order`` come in any order. With ``distinct``, copies count once. The input
     is read at once to look for hot keys, so store it first if it is costly to compute.
     """
     cuts = _find_cuts(rows, keys, order)
-    if cuts is None:
-        # No key is hot, copies included, so they can be removed after the window's own shuffle.
-        rows = rows.repartition(*keys) if keys else rows
-        rows = rows.distinct() if distinct else rows
-    else:
+    if cuts is not None:
         rows = _assign_slices(rows.distinct() if distinct else rows, keys, order, *cuts)
+    elif distinct:
+        # No key is hot, copies included, so they can be removed after the window's own shuffle.
+        rows = (rows.repartition(*keys) if keys else rows).distinct()
     return OrderedRows(rows, tuple(keys), tuple(order), sliced=cuts is not None)
 
 
@@ -189,20 +193,20 @@ def _sample(rows: DataFrame, slice_rows: float) -> tuple[DataFrame, float]:
     return rows.sample(fraction=fraction, seed=0), fraction
 
 
-def _slice_size(rows: DataFrame, keys: Sequence[str]) -> float | None:
-    """How many rows a slice should hold, or None if no key is hot."""
+def _fair_share(rows: DataFrame, keys: Sequence[str]) -> float | None:
+    """The most rows of one key that a task should take, or None if no key has more."""
     conf = rows.sparkSession.conf
-    partitions = min(int(conf.get("spark.sql.shuffle.partitions")), MAX_CUTS // 4)
+    partitions = min(int(conf.get("spark.sql.shuffle.partitions")), MAX_CUTS // _SLICES_PER_SHARE // 2)
     if not keys:
-        return max(rows.count() / partitions / 2, 1)
+        return max(rows.count() / partitions, 1)
 
     min_hot_rows = int(conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    sample, fraction = _sample(rows.select(*keys), min_hot_rows / 4)
+    sample, fraction = _sample(rows.select(*keys), min_hot_rows / _SLICES_PER_SHARE)
     total, largest = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
     if total is None:
         return None
-    hot_rows = max(min_hot_rows, total / fraction / partitions)
-    return hot_rows / 2 if largest / fraction > hot_rows else None
+    share = max(min_hot_rows, total / fraction / partitions)
+    return share if largest / fraction > share else None
 
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int] | None:
@@ -210,17 +214,17 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tu
 
     They are collected so that every later stage, retried tasks included, uses the same ones.
     """
-    slice_rows = _slice_size(rows, keys)
-    if slice_rows is None:
+    share = _fair_share(rows, keys)
+    if share is None:
         return None
-    # Slices grow with the input, so the sample stays near _SAMPLES_PER_SLICE * MAX_CUTS / 2 or less.
-    sample, fraction = _sample(rows.select(*keys, *order), slice_rows)
-    stride = max(1, round(slice_rows * fraction))
-    places = F.sort_array(F.collect_set(F.struct(*order)))
+    # Slices grow with the input, so the sample stays under about half a million rows.
+    sample, fraction = _sample(rows.select(*keys, *order), share / _SLICES_PER_SHARE)
+    stride = max(1, round(share / _SLICES_PER_SHARE * fraction))
     cuts = (
         sample.groupBy(*keys)
-        .agg(F.filter(places, lambda _, index: (index > 0) & (index % stride == 0)).alias(_CUTS))
-        .where(F.size(_CUTS) > 0)
+        .agg(F.sort_array(F.collect_set(F.struct(*order))).alias(_CUTS))
+        .where(F.size(_CUTS) > max(stride, share * fraction / 2))
+        .withColumn(_CUTS, F.filter(_CUTS, lambda _, index: (index > 0) & (index % stride == 0)))
     )
     found = cuts.toArrow()
     if found.num_rows == 0:
@@ -234,7 +238,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tu
 def _assign_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, longest: int
 ) -> DataFrame:
-    """Partition by key and slice, a row's slice being the number of cuts at or before it."""
+    """Add each row's slice: the number of its key's cuts that lie at or before it."""
     if keys:
         rows = join_splittable(rows, F.broadcast(cuts), keys, "left")
     else:
@@ -245,4 +249,4 @@ def _assign_slices(
         further = F.col(_SLICE) + (1 << bit)
         passed = F.get(_CUTS, further - 1) <= F.struct(*order)
         rows = rows.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
-    return rows.drop(_CUTS).repartition(*keys, _SLICE)
+    return rows.drop(_CUTS)

@@ -6,8 +6,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.clock import boundaries_crossed, epoch_micros, micros
-from tallyloom.functions.columns import floor_div, is_true, sums
+from tallyloom.functions.clock import SECOND, boundaries_crossed, interval, unit_number
+from tallyloom.functions.columns import is_true, sums
 from tallyloom.operators.ordered import OrderedRows, in_order, position, previous, running_max, running_sum
 
 DEFAULT_TIMEOUT = timedelta(minutes=30)
@@ -19,7 +19,7 @@ def number_sessions(ordered: OrderedRows, time: str, timeout: timedelta) -> Data
     Adds ``session_index``, ``session_start``, ``row_index`` (within the key) and
     ``in_session_index``. All indexes count from 1.
     """
-    opens = ~is_true(F.col(time) - F.col("_previous_time") <= _interval(timeout))
+    opens = ~is_true(F.col(time) - F.col("_previous_time") <= interval(timeout))
     return (
         ordered.extend(_previous_time=previous(time), row_index=position())
         .extend(
@@ -42,7 +42,7 @@ def with_gaps(rows: DataFrame, key: str, time: str, row_id: str) -> DataFrame:
         in_order(rows.where(F.col(key).isNotNull()), [key], [time, row_id], distinct=True)
         .extend(previous_id=previous(row_id), _previous_time=previous(time))
         .rows()
-        .withColumn("gap_s", boundaries_crossed("second", "_previous_time", time))
+        .withColumn("gap_s", boundaries_crossed(SECOND, "_previous_time", time))
         .drop("_previous_time")
     )
     return keyed.unionByName(rows.where(F.col(key).isNull()).distinct(), allowMissingColumns=True)
@@ -56,9 +56,8 @@ def activity_spans(
     No timeout of ``width`` or more can split a bucket. A key has at most one span per ``width``
     of history, however many rows it has, and most of the shrinking happens before the shuffle.
     """
-    bucket = floor_div(epoch_micros(time), max(micros(width), 1)).alias("_bucket")
     return (
-        rows.groupBy(*keys, bucket)
+        rows.groupBy(*keys, unit_number(width, time).alias("_bucket"))
         .agg(
             F.min(time).alias("session_start"),
             F.max(time).alias("session_end"),
@@ -76,7 +75,7 @@ def merge_spans(
     Meant for the output of :func:`activity_spans` and of this function, whose rows per key are
     bounded by the length of history. That bound is what makes a plain window safe here.
     """
-    limit = _interval(timeout) if isinstance(timeout, timedelta) else timeout
+    limit = interval(timeout) if isinstance(timeout, timedelta) else timeout
     by_start = Window.partitionBy(*keys).orderBy("session_start")
     reached = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     opens = ~is_true(F.col("session_start") - reached <= limit)
@@ -86,9 +85,3 @@ def merge_spans(
         .groupBy(*keys, "session_start")
         .agg(F.max("session_end").alias("session_end"), *sums(counts))
     )
-
-
-def _interval(timeout: timedelta) -> Column:
-    if timeout < timedelta(0):
-        raise ValueError("a timeout cannot be negative")
-    return F.expr(f"INTERVAL {micros(timeout)} MICROSECOND")

@@ -15,13 +15,21 @@ SELECT attributed_user_id, domain_userid, event_id AS conversion_event_id, deriv
 FROM ({STITCHED_EVENTS}) WHERE domain_userid IS NOT NULL AND event_name = 'transaction'
 """
 
-LAST_TOUCH = f"""
-SELECT conversion_event_id, c.attributed_user_id, converted_at, touch_event_id, touched_at,
-       coalesce(touch_channel, 'unattributed') AS channel
-FROM ({CONVERSIONS}) c
-LEFT JOIN ({TOUCHES}) t ON t.attributed_user_id = c.attributed_user_id AND touched_at <= converted_at
-QUALIFY row_number() OVER (PARTITION BY conversion_event_id ORDER BY touched_at DESC, touch_event_id DESC) = 1
-"""
+
+def _single_touch(direction: str) -> str:
+    return f"""
+    SELECT conversion_event_id, c.attributed_user_id, converted_at, touch_event_id, touched_at,
+           coalesce(touch_channel, 'unattributed') AS channel
+    FROM ({CONVERSIONS}) c
+    LEFT JOIN ({TOUCHES}) t ON t.attributed_user_id = c.attributed_user_id AND touched_at <= converted_at
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY conversion_event_id ORDER BY touched_at {direction}, touch_event_id {direction})
+    """
+
+
+FIRST_TOUCH = _single_touch("ASC")
+
+LAST_TOUCH = _single_touch("DESC")
 
 _CREDITED_PAIRS = f"""
 SELECT conversion_event_id, touch_event_id, total, coalesce(touch_channel, 'unattributed') AS channel,

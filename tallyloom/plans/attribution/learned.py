@@ -35,7 +35,7 @@ def channel_weights(events: DataFrame, conversion_event: str = TRANSACTION, pena
     examples = CountVectorizerModel.from_vocabulary(names, "channels", "features").transform(patterns)
     # Spark minimises the mean loss, so the penalty is divided by the number of examples as well.
     model = LogisticRegression(
-        weightCol="devices", regParam=penalty / devices, standardization=False, tol=1e-13, maxIter=1_000
+        weightCol="devices", regParam=penalty / devices, standardization=False, tol=1e-7, maxIter=1_000
     ).fit(examples)
     weights = zip(names, model.coefficients.toArray().tolist())
     fitted = small_frame(events.sparkSession, weights, "channel string, weight double")

@@ -12,9 +12,14 @@ from tallyloom.plans.web.events import TRANSACTION
 from tallyloom.sources.raw import read_source
 
 
+def first_touch_attribution(spark: SparkSession, source_dir: str, conversion_event: str = TRANSACTION) -> DataFrame:
+    """Credit each conversion to the touch that first brought the stitched user to the site."""
+    return rules.single_touch(_steps(spark, source_dir, conversion_event), "first_touch")
+
+
 def last_touch_attribution(spark: SparkSession, source_dir: str, conversion_event: str = TRANSACTION) -> DataFrame:
     """Credit each conversion to the stitched user's latest touch."""
-    return rules.last_touches(_steps(spark, source_dir, conversion_event))
+    return rules.single_touch(_steps(spark, source_dir, conversion_event), "last_touch")
 
 
 def linear_attribution(

@@ -9,8 +9,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.clock import epoch_micros, micros
-from tallyloom.functions.columns import floor_div, or_zero
+from tallyloom.functions.clock import MICROSECOND, unit_number
+from tallyloom.functions.columns import or_zero
 from tallyloom.operators.joins import join_splittable, keep_keys
 from tallyloom.operators.ordered import in_order, running_max, running_min, running_sum
 from tallyloom.plans.attribution.journeys import UNATTRIBUTED, in_journey_order
@@ -26,12 +26,13 @@ _MAX_HALF_LIVES = 900
 _HALF = (USER, "block", "is_tail")
 
 
-def last_touches(steps: DataFrame) -> DataFrame:
-    """Every conversion with the user's latest touch at or before it, however old."""
+def single_touch(steps: DataFrame, model: str) -> DataFrame:
+    """Every conversion with the user's ``first_touch`` or ``last_touch`` at or before it, however old."""
+    so_far = {"first_touch": running_min, "last_touch": running_max}[model]
     touch = F.when(~F.col("is_conversion"), F.struct("time", "event_id", "channel"))
     return (
         in_journey_order(steps)
-        .extend(touch=running_max(touch))
+        .extend(touch=so_far(touch))
         .rows()
         .where("is_conversion")
         .select(
@@ -99,16 +100,16 @@ def _exposure(steps: DataFrame, lookback: timedelta, half_life: timedelta) -> Da
     """
     if not timedelta(0) < lookback <= half_life * _MAX_HALF_LIVES:
         raise ValueError(f"the lookback must be positive and at most {_MAX_HALF_LIVES} half-lives")
-    length, conversions = micros(lookback), steps.where("is_conversion")
+    length, conversions = lookback // MICROSECOND, steps.where("is_conversion")
     since_block_start = F.when(F.col("is_tail"), -F.col("place") - length).otherwise(F.col("place"))
     touches = (
         keep_keys(steps.where(~F.col("is_conversion")), conversions.select(USER).distinct())
         .withColumn("touch", F.struct("time", "event_id"))
-        .select(USER, "channel", "event_id", "is_conversion", "touch", _halves(length, tail_serves=1))
-        .withColumn("own_weight", F.pow(2.0, since_block_start / micros(half_life)))
+        .select(USER, "channel", "event_id", "is_conversion", "touch", _halves(lookback, tail_serves=1))
+        .withColumn("own_weight", F.pow(2.0, since_block_start / (half_life // MICROSECOND)))
     )
     readers = join_splittable(
-        conversions.select(USER, "event_id", "is_conversion", "revenue", _halves(length, tail_serves=0)),
+        conversions.select(USER, "event_id", "is_conversion", "revenue", _halves(lookback, tail_serves=0)),
         touches.groupBy(*_HALF, "channel").agg(F.min("place").alias("nearest")),
         _HALF,
         "left",
@@ -134,13 +135,13 @@ def _exposure(steps: DataFrame, lookback: timedelta, half_life: timedelta) -> Da
     )
 
 
-def _halves(length: int, tail_serves: int) -> Column:
+def _halves(length: timedelta, tail_serves: int) -> Column:
     """A step's ``block``, ``is_tail`` and ``place`` in both halves.
 
     A touch counts for the conversions that come at or after its place in the same half. Its tail
     serves the conversions of the next block, while a conversion's is filed under its own.
     """
-    block, offset = floor_div(epoch_micros("time"), length), F.pmod(epoch_micros("time"), F.lit(length))
+    block, offset = unit_number(length, "time"), unit_number(MICROSECOND, "time") % (length // MICROSECOND)
     head = F.struct(block.alias("block"), F.lit(False).alias("is_tail"), offset.alias("place"))
     tail = F.struct((block + tail_serves).alias("block"), F.lit(True).alias("is_tail"), (-offset).alias("place"))
     return F.inline(F.array(head, tail))

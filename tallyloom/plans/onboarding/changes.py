@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import last_known
 from tallyloom.functions.keys import surrogate_key
-from tallyloom.operators.ordered import OrderedRows, in_order
+from tallyloom.operators.ordered import OrderedRows, in_order, position
 
 # The statuses that start a review, finish onboarding, and end an application in any way.
 IN_REVIEW = "in_progress"
@@ -28,6 +28,9 @@ CHANGE_ORDER = (
     "loaded_at",
 )
 
+# The columns of the log that the mart shows or looks up.
+MART_ATTRIBUTES = ("status", "opportunity_id", "merchant_account_id", "country", "final_reviewer_id", "created_at")
+
 
 def change_key() -> Column:
     return surrogate_key("application_id", "modified_at")
@@ -70,6 +73,34 @@ def application_state(log: DataFrame, *columns: str, **aggregates: Column) -> Da
     )
 
 
+def milestones(log: DataFrame, **aggregates: Column) -> DataFrame:
+    """One row per application: its state, the times of its key changes, and any ``aggregates``."""
+    changes = ordered_changes(log).extend(progress=position()).rows()
+    return changes.groupBy("application_id").agg(
+        *[last_known(attribute, "progress").alias(attribute) for attribute in MART_ATTRIBUTES],
+        F.max(F.when(F.col("progress") == 2, F.col("modified_at"))).alias("second_change_at"),
+        first_time_in(IN_REVIEW).alias("reviewed_at"),
+        first_time_in(COMPLETED).alias("completed_at"),
+        F.max("change_time").alias("last_modified_at"),
+        *[aggregate.alias(name) for name, aggregate in aggregates.items()],
+    )
+
+
+def decisive_changes() -> Column:
+    """Aggregate for :func:`milestones`: the ten or fewer changes that its result rests on.
+
+    They give the same milestones as the whole history, also together with any further changes.
+    """
+    change, progress = F.struct(*[name for name in CHANGE_ORDER if name != "change_time"]), F.col("progress")
+    lasts = [F.col(attribute).isNotNull() for attribute in MART_ATTRIBUTES]
+    firsts = [progress == 1, progress == 2, F.col("status") == IN_REVIEW, F.col("status") == COMPLETED]
+    picked = F.array(
+        *[F.max_by(change, F.when(condition, progress)) for condition in lasts],
+        *[F.min_by(change, F.when(condition, progress)) for condition in firsts],
+    )
+    return F.array_distinct(F.array_compact(picked))
+
+
 def is_onboarded() -> Column:
     """An application is onboarded once it has a merchant account, whatever its status says."""
     return F.col("merchant_account_id").isNotNull()

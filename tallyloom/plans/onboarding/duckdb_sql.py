@@ -247,3 +247,20 @@ FROM (SELECT final_reviewer_id, {_hours("created_at", "reviewed_at")} AS wait FR
 LEFT JOIN dim_user ON user_id = final_reviewer_id
 WHERE final_reviewer_id IS NOT NULL GROUP BY final_reviewer_id, user_name
 """
+
+APPLICATION_MILESTONES = f"""
+SELECT * EXCLUDE (merchant_name), merchant_account_id IS NOT NULL AS onboarded FROM ({_APPLICATIONS})
+"""
+
+STATUS_TRANSITIONS = f"""
+SELECT a.status AS from_status, b.status AS to_status, count(*) AS transitions,
+       count(DISTINCT a.application_id) AS applications,
+       avg({_hours("a.change_time", "b.change_time")}) AS avg_business_hours
+FROM ({_CHANGES}) a JOIN ({_CHANGES}) b ON b.application_id = a.application_id AND b.progress = a.progress + 1
+WHERE a.status <> b.status GROUP BY a.status, b.status
+"""
+
+WAITS_ON_CALENDAR = f"""
+SELECT application_id, date_trunc('hour', started_at) AS waiting_from, reviewed_at, date_hour, business_date
+FROM ({_SPANS}) LEFT JOIN ({BUSINESS_CALENDAR}) ON date_hour BETWEEN date_trunc('hour', started_at) AND reviewed_at
+"""

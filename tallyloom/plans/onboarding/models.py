@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.business_time import OFFICE_HOURS, WorkingHours
-from tallyloom.functions.clock import boundaries_crossed, date_of, month_of, timestamp_literal
-from tallyloom.functions.columns import last_known, or_zero
+from tallyloom.functions.clock import DAY, HOUR, boundaries_crossed, date_of, month_of, timestamp_literal
+from tallyloom.functions.columns import or_zero
 from tallyloom.operators.calendar import time_spine
 from tallyloom.operators.ordered import position
-from tallyloom.plans.onboarding.changes import COMPLETED, IN_REVIEW, change_key, first_time_in, ordered_changes
+from tallyloom.plans.onboarding.changes import change_key, milestones, ordered_changes
 from tallyloom.plans.onboarding.dimensions import with_country, with_merchant, with_opportunity, with_staff_name
 from tallyloom.plans.onboarding.sources import OnboardingSources
 
@@ -23,7 +23,7 @@ def business_calendar(
 ) -> DataFrame:
     """Every working hour from ``start`` until a month after the log was last loaded."""
     month_ahead = F.add_months(date_of(F.max("loaded_at")), 1).cast("timestamp_ntz")
-    spine = time_spine(log.agg(month_ahead.alias("end")), "hour", timestamp_literal(start), "end", "date_hour")
+    spine = time_spine(log.agg(month_ahead.alias("end")), HOUR, timestamp_literal(start), "end", "date_hour")
     return spine.where(hours.is_open("date_hour")).select(
         "date_hour",
         date_of("date_hour").alias("business_date"),
@@ -35,7 +35,7 @@ def business_calendar(
 def application_events(sources: OnboardingSources, hours: WorkingHours = OFFICE_HOURS) -> DataFrame:
     """Every distinct change with its position and the durations that its own values give."""
     changes = ordered_changes(sources.log).extend(progress=position()).rows()
-    return _with_milestones(changes, sources).select(
+    return _with_dimension_times(changes, sources).select(
         "application_id",
         "progress",
         change_key().alias("pk"),
@@ -53,7 +53,7 @@ def application_events(sources: OnboardingSources, hours: WorkingHours = OFFICE_
         hours.days_between("created_at", "merchant_created_at").alias("business_days_to_onboard"),
         _hours_to_apply(),
         _business_hours_to_apply(hours).alias("opportunity_created_to_application_biz_hours"),
-        boundaries_crossed("hour", "created_at", "modified_at").alias("application_created_to_modified_hours"),
+        boundaries_crossed(HOUR, "created_at", "modified_at").alias("application_created_to_modified_hours"),
         hours.hours_between("created_at", "modified_at").alias("application_created_to_modified_biz_hours"),
     )
 
@@ -66,18 +66,20 @@ def business_metrics(sources: OnboardingSources, hours: WorkingHours = OFFICE_HO
         "application_created_to_complete_biz_days": hours.days_between("created_at", "merchant_created_at"),
     }
     return (
-        _with_milestones(sources.log, sources)
+        _with_dimension_times(sources.log, sources)
         .groupBy("application_id")
         .agg(*[or_zero(F.max(span)).alias(name) for name, span in spans.items()])
     )
 
 
-def mart(sources: OnboardingSources, hours: WorkingHours = OFFICE_HOURS) -> DataFrame:
+def mart(sources: OnboardingSources, hours: WorkingHours = OFFICE_HOURS, **aggregates: Column) -> DataFrame:
     """One row per application with its status, risk, geography, owners and durations.
 
     The log is reduced to applications before any dimension is joined or duration computed.
+    ``aggregates`` over an application's changes become further columns.
     """
-    applications = with_opportunity(_summaries(sources.log), sources.dim_opportunity, "sales_rep", "lead_source_bucket")
+    applications = milestones(sources.log, **aggregates)
+    applications = with_opportunity(applications, sources.dim_opportunity, "sales_rep", "lead_source_bucket")
     applications = with_merchant(applications, sources.dim_merchant, "merchant_name")
     applications = with_staff_name(with_country(applications, sources.dim_country), sources.dim_user)
     return applications.select(
@@ -95,34 +97,23 @@ def mart(sources: OnboardingSources, hours: WorkingHours = OFFICE_HOURS) -> Data
         "final_reviewer_name",
         _hours_to_apply(),
         F.nullifzero(_business_hours_to_apply(hours)).alias("opportunity_created_to_application_biz_hours"),
-        boundaries_crossed("hour", "created_at", "second_change_at").alias("application_to_initial_review_hours"),
+        boundaries_crossed(HOUR, "created_at", "second_change_at").alias("application_to_initial_review_hours"),
         hours.hours_between("created_at", "second_change_at").alias("application_to_modified_biz_hours"),
         _days_to_onboard(),
         F.nullifzero(hours.days_between("created_at", "merchant_created_at")).alias("business_days_to_onboard"),
         hours.hours_between("created_at", "reviewed_at").alias("biz_hours_to_initial_review"),
         hours.days_between("created_at", "completed_at").alias("biz_days_to_first_completed"),
         "last_modified_at",
+        *aggregates,
     )
 
 
-def _summaries(log: DataFrame) -> DataFrame:
-    attributes = ("status", "opportunity_id", "merchant_account_id", "country", "final_reviewer_id", "created_at")
-    changes = ordered_changes(log).extend(progress=position()).rows()
-    return changes.groupBy("application_id").agg(
-        *[last_known(attribute, "progress").alias(attribute) for attribute in attributes],
-        F.max(F.when(F.col("progress") == 2, F.col("modified_at"))).alias("second_change_at"),
-        first_time_in(IN_REVIEW).alias("reviewed_at"),
-        first_time_in(COMPLETED).alias("completed_at"),
-        F.max("change_time").alias("last_modified_at"),
-    )
-
-
-def _with_milestones(rows: DataFrame, sources: OnboardingSources) -> DataFrame:
+def _with_dimension_times(rows: DataFrame, sources: OnboardingSources) -> DataFrame:
     return with_merchant(with_opportunity(rows, sources.dim_opportunity), sources.dim_merchant)
 
 
 def _hours_to_apply() -> Column:
-    elapsed = boundaries_crossed("hour", "opportunity_created_at", "created_at")
+    elapsed = boundaries_crossed(HOUR, "opportunity_created_at", "created_at")
     return elapsed.alias("opportunity_created_to_application_hours")
 
 
@@ -132,4 +123,4 @@ def _business_hours_to_apply(hours: WorkingHours) -> Column:
 
 
 def _days_to_onboard() -> Column:
-    return boundaries_crossed("day", "created_at", "merchant_created_at").alias("days_to_onboard")
+    return boundaries_crossed(DAY, "created_at", "merchant_created_at").alias("days_to_onboard")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.increments import rows_since_mark
 from tallyloom.plans.onboarding import jobs, models, reports
-from tallyloom.plans.onboarding.changes import staged_changes, with_change_time
+from tallyloom.plans.onboarding.changes import is_onboarded, milestones, staged_changes, with_change_time
 from tallyloom.plans.onboarding.sources import LOG, OnboardingSources
 from tallyloom.sources.raw import read_source
 from tallyloom.sources.scratch import new_target
@@ -67,6 +67,11 @@ def application_business_metrics(spark: SparkSession, source_dir: str) -> DataFr
     return models.business_metrics(OnboardingSources.read(spark, source_dir))
 
 
+def application_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give each application's current state and the times of its key changes, from the log alone."""
+    return milestones(read_source(spark, source_dir, LOG)).withColumn("onboarded", is_onboarded())
+
+
 def onboarding_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report volumes and mean working times by month, region and risk level."""
     return reports.monthly_report(models.mart(OnboardingSources.read(spark, source_dir)))
@@ -92,6 +97,17 @@ def business_time_in_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.time_in_status(read_source(spark, source_dir, LOG))
 
 
+def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how applications move between statuses, reopenings included, and how long each move takes."""
+    return reports.transitions(read_source(spark, source_dir, LOG))
+
+
+def calendar_range_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Join each application to the hours of the business calendar in which it awaited its first review."""
+    log = read_source(spark, source_dir, LOG)
+    return reports.waits_on_calendar(log, models.business_calendar(log).select("date_hour", "business_date"))
+
+
 def review_wait_slots(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the working hours and dates that each application waited for its first review."""
     return reports.wait_slots(read_source(spark, source_dir, LOG))

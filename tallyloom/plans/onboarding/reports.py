@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.business_time import OFFICE_HOURS, WorkingHours
-from tallyloom.functions.clock import boundaries_crossed, month_of, timestamp_literal
+from tallyloom.functions.clock import HOUR, boundaries_crossed, floor_to, month_of, timestamp_literal
 from tallyloom.functions.columns import or_zero, sums
-from tallyloom.operators.calendar import time_spine
+from tallyloom.operators.calendar import join_calendar, time_spine
 from tallyloom.operators.distributions import percentiles
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordered import following, position
@@ -72,10 +72,35 @@ def time_in_status(
         F.col("change_time").alias("entered_at"),
         "left_at",
         *[hours.between(unit, "change_time", "left_at").alias(f"business_{unit}s") for unit in units],
-        boundaries_crossed("hour", "change_time", "left_at").alias("elapsed_hours"),
+        boundaries_crossed(HOUR, "change_time", "left_at").alias("elapsed_hours"),
     )
 
 
+def transitions(log: DataFrame, hours: WorkingHours = OFFICE_HOURS) -> DataFrame:
+    """How often a change in one status is followed by one in another, and after how much working time."""
+    steps = ordered_changes(log).extend(to_status=following("status"), left_at=following("change_time")).rows()
+    return (
+        steps.where(F.col("status") != F.col("to_status"))
+        .groupBy(F.col("status").alias("from_status"), "to_status")
+        .agg(
+            F.count("*").alias("transitions"),
+            F.count_distinct("application_id").alias("applications"),
+            F.avg(hours.hours_between("change_time", "left_at")).alias("avg_business_hours"),
+        )
+    )
+
+
+def waits_on_calendar(log: DataFrame, calendar: DataFrame) -> DataFrame:
+    """A row for every ``date_hour`` of the calendar in which an application waited for its first review.
+
+    An application that was never reviewed, or waited in no such hour, keeps one row with nulls.
+    """
+    waits = application_state(
+        log, waiting_from=floor_to(HOUR, F.min("created_at")), reviewed_at=first_time_in(IN_REVIEW)
+    )
+    return join_calendar(waits, "waiting_from", "reviewed_at", calendar, "date_hour")
+
+
 def wait_slots(log: DataFrame, hours: WorkingHours = OFFICE_HOURS) -> DataFrame:
     """The working hours and dates that each application waited for its first review.
 
@@ -117,7 +142,7 @@ def backlog_by_hour(
 
     period = log.sparkSession.range(1, numPartitions=1)
     calendar = (
-        time_spine(period, "hour", timestamp_literal(start), timestamp_literal(end), "date_hour")
+        time_spine(period, HOUR, timestamp_literal(start), timestamp_literal(end), "date_hour")
         .where(hours.is_open("date_hour"))
         .withColumn("slot", hours.first_slot("date_hour"))
     )

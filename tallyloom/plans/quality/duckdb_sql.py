@@ -167,3 +167,23 @@ SELECT (row_number() OVER (ORDER BY collector_tstamp, event_id))::INT AS row_pos
        event_id, event_name, collector_tstamp, domain_userid
 FROM web_events QUALIFY row_position <= 5
 """
+
+LATE_ARRIVALS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS source_name, count(*) AS row_count, {hours} AS allowed_hours,
+               count(*) FILTER ({arrived} > {happened} + INTERVAL {hours} HOUR) AS late_rows,
+               late_rows / nullif(row_count, 0) AS late_share
+        FROM {table}"""
+    for table, happened, arrived in [
+        ("onboarding_applications", "coalesce(modified_at, created_at)", "loaded_at"),
+        ("web_events", "derived_tstamp", "collector_tstamp"),
+    ]
+    for hours in (1, 6, 24, 72, 720)
+)
+
+CONTEXT_COVERAGE = """
+SELECT collector_date, count(*) AS events, count(*) FILTER (ids = 1) AS linked,
+       count(*) FILTER (ids > 1) AS ambiguous, count(*) FILTER (ids = 0) AS unlinked, linked / events AS linked_share
+FROM (SELECT event_id, collector_tstamp::DATE AS collector_date, count(DISTINCT page_view_id) AS ids
+      FROM web_events LEFT JOIN web_page_context ON root_id = event_id GROUP BY ALL)
+GROUP BY collector_date
+"""

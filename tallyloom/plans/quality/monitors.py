@@ -1,15 +1,16 @@
 """Checks on whether sources are being loaded and tracked as they should be."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.clock import UNIT_MICROS, date_of, epoch_micros, micros, timestamp_literal
+from tallyloom.functions.clock import HOUR, date_of, interval, seconds_between, timestamp_literal
 from tallyloom.operators.checks import unequal_aggregates
 from tallyloom.operators.joins import stack
 from tallyloom.plans.web.events import PAGE_VIEW, distinct_events, named
+from tallyloom.plans.web.page_views import page_view_links
 
 WARN_AFTER = timedelta(hours=6)
 
@@ -22,9 +23,43 @@ def freshness(
         rows.agg(F.lit(name).alias("source_name"), F.max(loaded_at).alias("max_loaded_at"))
         for name, rows in sources.items()
     )
-    age = epoch_micros(timestamp_literal(as_of)) - epoch_micros("max_loaded_at")
-    return latest.withColumns(
-        {"age_s": age / UNIT_MICROS["second"], "status": F.when(age <= micros(warn_after), "pass").otherwise("warn")}
+    status = F.when(F.col("age_s") <= warn_after.total_seconds(), "pass").otherwise("warn")
+    age = seconds_between("max_loaded_at", timestamp_literal(as_of))
+    return latest.withColumn("age_s", age).withColumn("status", status)
+
+
+def load_delays(sources: Mapping[str, DataFrame], allowed_hours: Sequence[int] = (1, 6, 24, 72, 720)) -> DataFrame:
+    """How many rows arrived more than each number of hours after they happened.
+
+    A source is a frame of two times: when a row happened and when it arrived. The late rows are
+    those that a lookback or a watermark of that length would put at risk.
+    """
+    delay = F.col("arrived_at") - F.col("happened_at")
+    limits = [
+        F.struct(F.lit(hours).alias("allowed_hours"), F.count_if(delay > interval(hours * HOUR)).alias("late_rows"))
+        for hours in allowed_hours
+    ]
+    return stack(
+        times.toDF("happened_at", "arrived_at")
+        .agg(F.count("*").alias("row_count"), F.array(*limits).alias("limits"))
+        .select(F.lit(name).alias("source_name"), "row_count", F.inline("limits"))
+        for name, times in sources.items()
+    ).withColumn("late_share", F.try_divide("late_rows", "row_count"))
+
+
+def context_coverage(events: DataFrame, context: DataFrame) -> DataFrame:
+    """Per day of arrival, how many events the models leave out for having no page view id, or several."""
+    arrivals = events.groupBy("event_id").agg(date_of(F.min("collector_tstamp")).alias("collector_date"))
+    return (
+        arrivals.join(page_view_links(context), "event_id", "left")
+        .groupBy("collector_date")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(~F.col("is_ambiguous")).alias("linked"),
+            F.count_if("is_ambiguous").alias("ambiguous"),
+            F.count_if(F.col("is_ambiguous").isNull()).alias("unlinked"),
+        )
+        .withColumn("linked_share", F.col("linked") / F.col("events"))
     )
 
 

@@ -14,10 +14,12 @@ from tallyloom.operators import checks
 from tallyloom.operators.joins import stack
 from tallyloom.operators.profile import estimated_profile, exact_profile
 from tallyloom.operators.typed_load import REASON, TypedColumn, split_by_types, typed_values
+from tallyloom.plans.onboarding.changes import with_change_time
 from tallyloom.plans.onboarding.sources import LOG, OnboardingSources
 from tallyloom.plans.quality import monitors
 from tallyloom.plans.quality.store import ValidationStore
 from tallyloom.plans.quality.suites import load_suites
+from tallyloom.plans.web.jobs import read_tracking
 from tallyloom.session import run_together
 from tallyloom.sources.batches import EXPORT_OPTIONS, catalog_batch, preview, read_export, write_export
 from tallyloom.sources.raw import read_source
@@ -39,6 +41,18 @@ def source_freshness(spark: SparkSession, source_dir: str, as_of: datetime = AS_
     return monitors.freshness(OnboardingSources.read(spark, source_dir).tables(), as_of)
 
 
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how late application changes and web events arrive, to size lookbacks and watermarks."""
+    changes = with_change_time(read_source(spark, source_dir, LOG)).select("change_time", "loaded_at")
+    events = read_source(spark, source_dir, "web_events").select("derived_tstamp", "collector_tstamp")
+    return monitors.load_delays({LOG: changes, "web_events": events})
+
+
+def page_context_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show, day by day, how many events cannot be tied to one page view, which exposes tracker outages."""
+    return monitors.context_coverage(*read_tracking(spark, source_dir))
+
+
 def validation_suite_run(spark: SparkSession, source_dir: str, run_time: datetime = AS_OF) -> DataFrame:
     """Run the nightly failure and warning suites on the onboarding sources and store the results."""
     store = ValidationStore(spark, new_target(spark, "validation"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import is_true
 from tallyloom.functions.text import contains_any
+from tallyloom.operators.memo import with_memoized
 from tallyloom.plans.web.events import distinct_events
 
 # Texts, matched with their case, that mark a user agent as a bot's.
@@ -34,5 +35,9 @@ def flag_bots(events: DataFrame, markers: Sequence[str] = BOT_MARKERS) -> DataFr
 
 
 def drop_bots(events: DataFrame, pattern: str = BOT_PATTERN) -> DataFrame:
-    """The rows in whose user agent ``pattern`` is found nowhere. Works on streams too."""
-    return events.where(~is_true(F.col("useragent").rlike(pattern)))
+    """The rows in whose user agent ``pattern`` is found nowhere.
+
+    A few agents make most of the traffic, and the pattern is run just once for each of those.
+    """
+    flagged = with_memoized(events, "_is_bot", F.col("useragent").rlike(pattern), of="useragent")
+    return flagged.where(~is_true(F.col("_is_bot"))).drop("_is_bot")

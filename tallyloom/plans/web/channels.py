@@ -40,29 +40,37 @@ def referrers(events: DataFrame) -> DataFrame:
     return views.select("event_id", "referer_medium", *url_parts("referer_url", "referer_url_"))
 
 
-def assign_channels(events: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Each landing's channel under a table of rules.
+def with_mapped_channel(arrivals: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Add ``channel`` and ``rule_id`` to landings, page views or sessions, under a table of rules.
 
-    A rule on the marketing medium beats one on the referrer's host, and the referrer medium
+    A rule on ``marketing_medium`` beats one on the host of ``referer_url``, and ``referer_medium``
     stands in where no rule applies. Among rules for one value, the lowest id wins.
     """
     subjects = {"marketing_medium": F.col("marketing_medium"), "referer_host": url_host("referer_url")}
-    landings = distinct_events(
-        events.where(is_landing()),
-        *[fold_ascii(subject).alias(field) for field, subject in subjects.items()],
-        referer_medium().alias("fallback"),
-    )
-    for field in subjects:
+    rows = arrivals
+    for field, subject in subjects.items():
         rules = (
             mapping.where((F.col("match_field") == field) & F.col("channel").isNotNull())
-            .groupBy(fold_ascii("match_value").alias(field))
+            .groupBy(fold_ascii("match_value").alias("subject"))
             .agg(F.min(F.struct("rule_id", "channel")).alias(f"{field}_rule"))
         )
-        landings = lookup(landings, rules, field)
+        rows = lookup(rows.withColumn("subject", fold_ascii(subject)), rules, "subject")
     rule = F.coalesce(*[f"{field}_rule" for field in subjects])
-    return landings.select(
-        "event_id", F.coalesce(rule["channel"], "fallback").alias("channel"), rule["rule_id"].alias("rule_id")
-    )
+    channel = F.coalesce(rule["channel"], "referer_medium")
+    return rows.select(*arrivals.columns, channel.alias("channel"), rule["rule_id"].alias("rule_id"))
+
+
+def assign_channels(events: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The mapped channel of every landing."""
+    medium = referer_medium().alias("referer_medium")
+    landings = distinct_events(events.where(is_landing()), "marketing_medium", "referer_url", medium)
+    return with_mapped_channel(landings, mapping).select("event_id", "channel", "rule_id")
+
+
+def daily_mapped_channels(sessions: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Visitors and engagement per local day and mapped channel."""
+    by_channel = with_mapped_channel(sessions, mapping).groupBy(_local_date(), "channel")
+    return by_channel.agg(F.count("*").alias("sessions"), *_reach_and_engagement())
 
 
 def daily_channels(sessions: DataFrame) -> DataFrame:

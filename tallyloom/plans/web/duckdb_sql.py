@@ -187,16 +187,25 @@ def _folded(text: str) -> str:
     return f"translate(trim({text}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
-_HOST = "regexp_split_to_array(referer_url[strpos(referer_url, '://') + 3:], '[:/?#]')[1]"
-
-CHANNEL_ASSIGNMENT = f"""
-SELECT event_id, coalesce(channel, {REFERER_MEDIUM}) AS channel, rule_id
-FROM (SELECT event_id, refr_medium, {_folded("marketing_medium")} AS medium,
-             if(contains(referer_url, '://'), {_folded(_HOST)}, NULL) AS host
-      FROM {_EVENTS} WHERE {IS_LANDING})
-LEFT JOIN (SELECT *, {_folded("match_value")} AS wanted FROM channel_mapping WHERE channel IS NOT NULL)
-       ON wanted = CASE match_field WHEN 'marketing_medium' THEN medium WHEN 'referer_host' THEN host END
-QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY match_field = 'referer_host', rule_id) = 1
+def _with_mapped_channel(rows: str, key: str) -> str:
+    host = "regexp_split_to_array(referer_url[strpos(referer_url, '://') + 3:], '[:/?#]')[1]"
+    return f"""
+    SELECT * REPLACE (coalesce(channel, referer_medium) AS channel)
+    FROM (SELECT *, {_folded("marketing_medium")} AS medium,
+                 if(contains(referer_url, '://'), {_folded(host)}, NULL) AS host FROM ({rows}))
+    LEFT JOIN (SELECT *, {_folded("match_value")} AS wanted FROM channel_mapping WHERE channel IS NOT NULL)
+           ON wanted = CASE match_field WHEN 'marketing_medium' THEN medium WHEN 'referer_host' THEN host END
+    QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY match_field = 'referer_host', rule_id) = 1
+    """
+
+
+_LANDINGS = f"SELECT *, {REFERER_MEDIUM} AS referer_medium FROM {_EVENTS} WHERE {IS_LANDING}"
+
+CHANNEL_ASSIGNMENT = f"SELECT event_id, channel, rule_id FROM ({_with_mapped_channel(_LANDINGS, 'event_id')})"
+
+MAPPED_CHANNELS_DAILY = f"""
+SELECT session_local_time::DATE AS local_time__date, channel, count(*) AS sessions, {_REACH_AND_ENGAGEMENT}
+FROM ({_with_mapped_channel(SESSIONS, "domain_userid, session_index")}) GROUP BY ALL
 """
 
 STANDARD_NAMES = """

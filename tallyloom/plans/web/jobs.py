@@ -1,19 +1,20 @@
 """Publishing the web model, and keeping its page views and sessions current."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import or_zero
 from tallyloom.operators.increments import high_water_marks, marks_as_properties, marks_from_properties
-from tallyloom.operators.joins import drop_keys, keep_keys
+from tallyloom.operators.joins import drop_keys, keep_keys, stack
 from tallyloom.operators.sessions import DEFAULT_TIMEOUT
 from tallyloom.plans.web.bots import BOT_MARKERS
 from tallyloom.plans.web.channels import LOCAL_DATE, daily_channels
 from tallyloom.plans.web.events import DEVICE, PAGE_VIEW, USER, has_device, named
-from tallyloom.plans.web.page_views import page_views, stitch, unstitched_page_views
+from tallyloom.plans.web.page_views import EVENT_COLUMNS, page_views, stitch, unstitched_page_views
 from tallyloom.plans.web.sessions import DEFAULT_ENGAGEMENT, Rule, sessions, users
 from tallyloom.session import run_together
 from tallyloom.sources.layout import BUCKET, replace_clustered
@@ -40,23 +41,36 @@ def read_tracking(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Data
 
 
 def run_model(
-    spark: SparkSession, source_dir: str, target: str, settings: WebSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    source_dir: str,
+    target: str,
+    settings: WebSettings = DEFAULT_SETTINGS,
+    incremental: bool = False,
 ) -> dict[str, DataFrame]:
-    """Replace page views, sessions, users and channels, each built from the stored table before it."""
-    update_sessions(*read_tracking(spark, source_dir), target, settings, full_refresh=True)
-    stored = {name: Table(spark, f"{target}/{name}").read() for name in ("page_views", "sessions")}
-    return stored | publish_rollups(stored["sessions"], target)
-
+    """Publish page views, sessions, users and channels, each built from the stored table before it.
 
-def publish_rollups(session_rows: DataFrame, target: str) -> dict[str, DataFrame]:
-    """Replace the two tables that are built from sessions."""
-    spark = session_rows.sparkSession
-    user_rows, channel_rows = run_together(
+    All four are replaced in full unless ``incremental`` lets the first two be updated.
+    """
+    update_sessions(*read_tracking(spark, source_dir), target, settings, full_refresh=not incremental)
+    stored = {name: Table(spark, f"{target}/{name}").read() for name in ("page_views", "sessions")}
+    stored["users"], stored["channels"] = run_together(
         spark,
-        lambda: Table(spark, f"{target}/users").replace(users(session_rows)),
-        lambda: publish_channels(Table(spark, f"{target}/channels"), session_rows),
+        lambda: Table(spark, f"{target}/users").replace(users(stored["sessions"])),
+        lambda: publish_channels(Table(spark, f"{target}/channels"), stored["sessions"]),
+    )
+    return stored
+
+
+def table_totals(published: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's rows and engaged seconds. From sessions on, the seconds must agree."""
+    return stack(
+        rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            or_zero(F.sum("time_engaged_in_s")).alias("time_engaged_in_s"),
+        )
+        for name, rows in published.items()
     )
-    return {"users": user_rows, "channels": channel_rows}
 
 
 def publish_channels(table: Table, session_rows: DataFrame) -> DataFrame:
@@ -113,12 +127,9 @@ def _remodel(
     events: DataFrame, context: DataFrame, stored: DataFrame, touched_views: DataFrame, bot_markers: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """The page views to write, and the devices that a touched page view has or ever had."""
-    roots = keep_keys(context, touched_views).select("root_id").distinct()
-    members = keep_keys(events, roots.toDF("event_id"))
-    rebuilt, devices = run_together(
-        events.sparkSession,
-        lambda: materialize(unstitched_page_views(members, keep_keys(context, roots), bot_markers), "page_views"),
-        lambda: materialize(members.where(named(PAGE_VIEW) & has_device()).select(DEVICE).distinct(), "devices"),
-    )
+    roots = materialize(keep_keys(context, touched_views).select("root_id").distinct(), "roots")
+    members = materialize(keep_keys(events.select(*EVENT_COLUMNS), roots.toDF("event_id")), "members")
+    devices = members.where(named(PAGE_VIEW) & has_device()).select(DEVICE).distinct()
+    rebuilt = unstitched_page_views(members, keep_keys(context, roots), bot_markers)
     unchanged = drop_keys(keep_keys(stored, devices), touched_views).drop(USER)
     return stitch(materialize(unchanged.unionByName(rebuilt), "device_views")), devices

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.clock import UNIT_MICROS, epoch_micros
-from tallyloom.functions.columns import floor_div, or_zero
+from tallyloom.functions.clock import SECOND, unit_number
+from tallyloom.functions.columns import div, or_zero
 from tallyloom.plans.identity.stitching import latest_per_key, with_attributed_user
 from tallyloom.plans.web.bots import BOT_MARKERS, is_bot
 from tallyloom.plans.web.events import (
@@ -47,6 +47,25 @@ COLUMNS = (
 _SCROLL_COLUMNS = ("doc_height", "viewport_height", "scroll_y")
 _BITS = 64
 
+# The columns of an event that page views are built from.
+EVENT_COLUMNS = (
+    *("event_id", "event_name", "derived_tstamp", DEVICE, "user_id", "useragent", "os_timezone"),
+    *("referer_url", "refr_medium", "refr_source", "refr_term"),
+    *PAGE,
+    *MARKETING,
+    *_SCROLL_COLUMNS,
+)
+
+
+def page_view_links(context: DataFrame) -> DataFrame:
+    """Per ``event_id`` that has any: a ``page_view_id``, and whether it has others (``is_ambiguous``)."""
+    lowest, highest = F.min("page_view_id"), F.max("page_view_id")
+    return (
+        context.where(F.col("page_view_id").isNotNull())
+        .groupBy(F.col("root_id").alias("event_id"))
+        .agg((lowest != highest).alias("is_ambiguous"), lowest.alias("page_view_id"))
+    )
+
 
 def with_page_view(events: DataFrame, context: DataFrame) -> DataFrame:
     """One row, with its ``page_view_id``, per event that the context ties to exactly one page view.
@@ -54,20 +73,13 @@ def with_page_view(events: DataFrame, context: DataFrame) -> DataFrame:
     Both sides are reduced to one row per event id before they are shuffled, and the join reuses
     those shuffles. Pass only the columns that are needed.
     """
-    unambiguous = (
-        context.where(F.col("page_view_id").isNotNull())
-        .groupBy(F.col("root_id").alias("event_id"))
-        .agg(F.min("page_view_id").alias("page_view_id"), F.max("page_view_id").alias("_highest"))
-        .where(F.col("page_view_id") == F.col("_highest"))
-        .drop("_highest")
-    )
+    unambiguous = page_view_links(context).where(~F.col("is_ambiguous")).drop("is_ambiguous")
     return events.dropDuplicates(["event_id"]).join(unambiguous, "event_id")
 
 
 def heartbeat(heartbeat_s: int = HEARTBEAT_S) -> Column:
     """For a ping, the number of the clock bucket that it falls in; null for other events."""
-    bucket = floor_div(epoch_micros("derived_tstamp"), heartbeat_s * UNIT_MICROS["second"])
-    return F.when(named(PAGE_PING), bucket).alias("heartbeat")
+    return F.when(named(PAGE_PING), unit_number(heartbeat_s * SECOND, "derived_tstamp")).alias("heartbeat")
 
 
 def measure(
@@ -75,25 +87,25 @@ def measure(
 ) -> DataFrame:
     """Per page view: ``event_count``, ``min_tstamp``, ``max_tstamp`` and ``time_engaged_in_s``.
 
-    ``events`` must have the column :func:`heartbeat`. Further columns keep their ``smallest`` or
-    ``largest`` value. Distinct heartbeats are counted as bits, 64 to a row, so a page view passes
-    the second shuffle in a row or two, and even an endless one is never gathered in one place.
+    ``events`` must have the column :func:`heartbeat`. Distinct heartbeats are counted as bits, 64 to
+    a row, so a page view passes the second shuffle in a few rows, and even an endless one is never
+    gathered in one place. Also returned are the ``largest`` values of numeric columns and the
+    ``smallest`` of columns of any type that are null on most events.
     """
-    ends = {"min_tstamp": F.col("derived_tstamp"), "max_tstamp": F.col("derived_tstamp")}
-    extremes = [
-        *[F.min(name).alias(name) for name in ("min_tstamp", *smallest)],
-        *[F.max(name).alias(name) for name in ("max_tstamp", *largest)],
-    ]
-    bit = F.expr(f"shiftleft(1L, int(pmod(heartbeat, {_BITS})))")
+    ends = F.min("min_tstamp").alias("min_tstamp"), F.max("max_tstamp").alias("max_tstamp")
+    maxima = [F.max(name).alias(name) for name in largest]
+    bit = F.expr(f"shiftleft(1L, int(heartbeat % {_BITS}))")
     return (
-        events.withColumns(ends)
-        .groupBy("page_view_id", floor_div(F.col("heartbeat"), _BITS))
-        .agg(F.count("*").alias("events"), F.bit_or(bit).alias("heartbeats"), *extremes)
+        events.withColumns({"min_tstamp": F.col("derived_tstamp"), "max_tstamp": F.col("derived_tstamp")})
+        .groupBy("page_view_id", div("heartbeat", _BITS), *smallest)
+        .agg(F.count("*").alias("events"), F.bit_or(bit).alias("heartbeats"), *ends, *maxima)
         .groupBy("page_view_id")
         .agg(
             F.sum("events").alias("event_count"),
-            *extremes,
+            *ends,
             (or_zero(F.sum(F.bit_count("heartbeats"))) * heartbeat_s).alias("time_engaged_in_s"),
+            *maxima,
+            *[F.min(name).alias(name) for name in smallest],
         )
     )
 

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.clock import timestamp_literal
-from tallyloom.functions.columns import or_zero
-from tallyloom.operators.joins import stack
 from tallyloom.operators.naming import standardize_names
 from tallyloom.operators.sessions import DEFAULT_TIMEOUT
 from tallyloom.plans.identity.stitching import identity_map
@@ -52,6 +50,12 @@ def channels_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.publish_channels(Table(spark, new_target(spark, "channels")), _sessions(spark, source_dir))
 
 
+def mapped_channels_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report daily sessions, visitors and engagement under the channel names of the mapping table."""
+    mapping = read_source(spark, source_dir, "channel_mapping")
+    return channels.daily_mapped_channels(_sessions(spark, source_dir), mapping)
+
+
 def campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the daily reach and engagement of each campaign."""
     return _store("campaigns", channels.daily_campaigns(_sessions(spark, source_dir)))
@@ -65,14 +69,7 @@ def content_performance(spark: SparkSession, source_dir: str, conversion_event:
 
 def web_model_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the whole web model, and report each table's rows and engaged seconds."""
-    return stack(
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            or_zero(F.sum("time_engaged_in_s")).alias("time_engaged_in_s"),
-        )
-        for name, rows in jobs.run_model(spark, source_dir, new_target(spark, "web")).items()
-    )
+    return jobs.table_totals(jobs.run_model(spark, source_dir, new_target(spark, "web")))
 
 
 def web_model_incremental(

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.clock import UNIT_MICROS, epoch_micros
+from tallyloom.functions.clock import seconds_between
 from tallyloom.functions.columns import or_zero
 from tallyloom.operators.distributions import best_split
 from tallyloom.operators.ordered import in_order
@@ -52,7 +52,6 @@ def compare_timeouts(events: DataFrame, minutes: Sequence[int] = (5, 15, 30, 60,
     spans = activity_spans(views, [DEVICE], "derived_tstamp", timedelta(minutes=min(minutes)), views=F.count("*"))
     timeouts = F.explode(F.lit(sorted(set(minutes)))).alias("timeout_minutes")
     timeout = F.make_dt_interval(mins="timeout_minutes")
-    duration_s = (epoch_micros("session_end") - epoch_micros("session_start")) / UNIT_MICROS["second"]
     figures = (
         merge_spans(spans.repartition(DEVICE).select("*", timeouts), [DEVICE, "timeout_minutes"], timeout, ["views"])
         .groupBy("timeout_minutes")
@@ -60,7 +59,7 @@ def compare_timeouts(events: DataFrame, minutes: Sequence[int] = (5, 15, 30, 60,
             F.count("*").alias("sessions"),
             F.count_if(F.col("views") == 1).alias("single_view_sessions"),
             F.avg("views").alias("avg_page_views"),
-            F.avg(duration_s).alias("avg_duration_s"),
+            F.avg(seconds_between("session_start", "session_end")).alias("avg_duration_s"),
         )
     )
     every_timeout = events.sparkSession.range(1, numPartitions=1).select(timeouts)

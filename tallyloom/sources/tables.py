@@ -65,9 +65,9 @@ class Table:
     def properties(self) -> dict[str, Any]:
         return self._commit().properties if self.exists() else {}
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned frame."""
-        commit = self._commit()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as of ``version``, or as of now. Later writes do not change the returned frame."""
+        commit = self._commit(version)
         schema = StructType.fromJson(commit.schema)
         if not commit.upserts:
             return self._scan(schema, commit.folders)

@@ -46,6 +46,11 @@ def append_unseen(ledger: Table, rows: DataFrame, key: Sequence[str], time: str,
     ledger.append(unseen)
 
 
+def absorbed_version(table: Table) -> int:
+    """The version of its ledger that ``table`` reflects, 0 at first."""
+    return table.properties().get("ledger_version", 0)
+
+
 def unabsorbed(ledger: Table, table: Table) -> tuple[DataFrame, dict[str, int]]:
     """The ledger rows that ``table`` does not reflect yet, and the properties to commit once it does."""
-    return ledger.read_appended(table.properties().get("ledger_version", 0)), {"ledger_version": ledger.version()}
+    return ledger.read_appended(absorbed_version(table)), {"ledger_version": ledger.version()}

@@ -1,37 +1,40 @@
 """The onboarding mart, kept current from a stream of application changes."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.business_time import OFFICE_HOURS, WorkingHours
 from tallyloom.operators.joins import keep_keys
 from tallyloom.plans.onboarding import models
+from tallyloom.plans.onboarding.changes import decisive_changes
 from tallyloom.plans.onboarding.sources import DIMENSION_KEYS, OnboardingSources
-from tallyloom.session import run_together
 from tallyloom.sources.raw import read_source
 from tallyloom.sources.tables import Table
 from tallyloom.streaming.runner import start
 
+# The mart's bookkeeping column, which readers can ignore.
+DECISIVE_CHANGES = "decisive_changes"
+
 
 def maintain_mart(
     changes: DataFrame, dimension_dir: str, target: str, hours: WorkingHours = OFFICE_HOURS, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``<target>/mart`` current.
 
-    A batch holds only part of an application's story, so all changes are kept in
-    ``<target>/history`` and the applications in a batch are rebuilt from theirs, against the
-    dimensions as they then are. A batch stored twice does no harm: the mart counts copies once.
+    A batch holds only part of an application's story, so every row of the mart keeps the few
+    changes that it rests on. The applications in a batch are rebuilt from those and the batch,
+    against the dimensions as they then are, however long their history is.
     """
     spark = changes.sparkSession
-    history, mart = Table(spark, f"{target}/history"), Table(spark, f"{target}/mart")
+    mart = Table(spark, f"{target}/mart")
 
     def on_batch(batch: DataFrame) -> None:
         log = batch
-        if history.exists():
-            log = keep_keys(history.read(), batch.select("application_id").distinct()).unionByName(batch)
+        if mart.exists():
+            touched = keep_keys(mart.read(), batch.select("application_id").distinct())
+            log = batch.unionByName(touched.select("application_id", F.inline(DECISIVE_CHANGES)))
         sources = OnboardingSources(log, **{name: read_source(spark, dimension_dir, name) for name in DIMENSION_KEYS})
-        run_together(
-            spark, lambda: history.append(batch), lambda: mart.upsert(models.mart(sources, hours), ["application_id"])
-        )
+        mart.upsert(models.mart(sources, hours, **{DECISIVE_CHANGES: decisive_changes()}), ["application_id"])
 
     return start(changes, on_batch, target, every)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.operators.joins import join_splittable, keep_keys
-from tallyloom.plans.web.page_views import heartbeat, measure
+from tallyloom.plans.web.page_views import HEARTBEAT_S, heartbeat, measure
 from tallyloom.sources.tables import Table
-from tallyloom.streaming.ledger import Span, append_unseen, unabsorbed
+from tallyloom.streaming.ledger import Span, absorbed_version, append_unseen, unabsorbed
 from tallyloom.streaming.runner import start
 
 # An event and its context row belong together only if they arrived this close to each other.
@@ -35,8 +35,11 @@ def maintain_page_view_time(
         append_unseen(matches, found, ["event_id", "page_view_id"], "arrived_at", span)
 
         new_matches, progress = unabsorbed(matches, times)
-        members = keep_keys(matches.read(), new_matches.select("page_view_id").distinct())
-        times.upsert(measure(members), ["page_view_id"], progress)
+        if times.exists():
+            updated = _add_matches(times.read(), matches.read(absorbed_version(times)), new_matches)
+        else:
+            updated = measure(new_matches)
+        times.upsert(updated, ["page_view_id"], progress)
 
     event_side = events.select("event_id", F.col("collector_tstamp").alias("arrived_at"), "derived_tstamp", heartbeat())
     context_side = context.where(F.col("page_view_id").isNotNull()).select(
@@ -52,3 +55,25 @@ def _match(arrivals: DataFrame, within: timedelta) -> DataFrame:
     links = arrivals.where(~is_event).select("event_id", "page_view_id", F.col("arrived_at").alias("linked_at"))
     close = F.abs(F.col("linked_at") - F.col("arrived_at")) <= F.lit(within)
     return join_splittable(links, events, ["event_id"], "inner", also=close).drop("linked_at")
+
+
+def _add_matches(stored: DataFrame, old_matches: DataFrame, new_matches: DataFrame) -> DataFrame:
+    """The page views of ``new_matches``, with what those add to their stored figures.
+
+    A ping adds time only if no earlier match fell into its heartbeat.
+    """
+    span = Span.of(new_matches, "derived_tstamp").widened(timedelta(seconds=HEARTBEAT_S))
+    beat = ["page_view_id", "heartbeat"]
+    counted = span.select(old_matches, "derived_tstamp").select(*beat, F.lit(True).alias("counted")).dropna()
+    marked = join_splittable(new_matches, counted.distinct(), beat, "left")
+    additions = measure(marked.withColumn("heartbeat", F.when(F.col("counted").isNull(), F.col("heartbeat"))))
+    return (
+        additions.unionByName(keep_keys(stored, new_matches.select("page_view_id").distinct()))
+        .groupBy("page_view_id")
+        .agg(
+            F.sum("event_count").alias("event_count"),
+            F.min("min_tstamp").alias("min_tstamp"),
+            F.max("max_tstamp").alias("max_tstamp"),
+            F.sum("time_engaged_in_s").alias("time_engaged_in_s"),
+        )
+    )

@@ -15,7 +15,7 @@ from tallyloom.sources.scratch import new_target
 from tallyloom.sources.tables import Table
 from tallyloom.streaming import web
 from tallyloom.streaming.interest import maintain_first_interest
-from tallyloom.streaming.onboarding import maintain_mart
+from tallyloom.streaming.onboarding import DECISIVE_CHANGES, maintain_mart
 from tallyloom.streaming.page_view_time import maintain_page_view_time
 from tallyloom.streaming.replay import replay
 
@@ -23,7 +23,7 @@ from tallyloom.streaming.replay import replay
 def stream_onboarding_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the onboarding mart current as application changes arrive."""
     changes = {LOG: read_source(spark, source_dir, LOG)}
-    return _run(spark, changes, partial(maintain_mart, dimension_dir=source_dir), "mart")
+    return _run(spark, changes, partial(maintain_mart, dimension_dir=source_dir), "mart").drop(DECISIVE_CHANGES)
 
 
 def stream_identity_map(spark: SparkSession, source_dir: str) -> DataFrame:
