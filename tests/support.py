@@ -1,13 +1,17 @@
-"""Comparing Spark results with DuckDB's, and building small inputs."""
+"""Building small inputs, comparing results, and disturbing jobs."""
 
 import math
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.sources.files import Folder
 from tallyloom.sources.schemas import SCHEMAS
 
 _ARROW_TYPES = {
@@ -77,3 +81,44 @@ def _close(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(found) and math.isnan(wanted))
     return found == wanted
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after an action on ``rows``, the one that was finally run."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+class Interrupted(RuntimeError):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def killed_before_commit(table_name: str):
+    """Make jobs fail after they have written the rows of a table but before they publish them."""
+    publish = Folder.publish_text
+
+    def fail_on_table(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(f"/{table_name}"):
+            raise Interrupted(table_name)
+        publish(folder, name, text)
+
+    with patch.object(Folder, "publish_text", fail_on_table):
+        yield
