@@ -108,11 +108,13 @@ def _start_stream(spark: SparkSession, options: argparse.Namespace) -> Streaming
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one query, and show its first rows or store it as a table."""
-    rows = named_queries()[options.name](spark, options.source)
-    if options.target:
-        Table(spark, options.target).replace(rows)
+    query = named_queries()[options.name]
+    if not options.target:
+        query(spark, options.source).show()
+    elif "target" in inspect.signature(query).parameters:
+        query(spark, options.source, target=options.target)
     else:
-        rows.show()
+        Table(spark, options.target).replace(query(spark, options.source))
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.clock import timestamp_literal
+from tallyloom.functions.clock import interval
 from tallyloom.operators.joins import stack
 
 
@@ -28,18 +28,14 @@ class Mark:
         """
         if self.latest is None:
             return F.lit(True)
-        return F.col(cursor) >= timestamp_literal(datetime.fromisoformat(self.latest)) - F.lit(lookback)
+        return F.col(cursor) >= F.lit(self.latest).cast("timestamp_ntz") - interval(lookback)
 
 
 def high_water_marks(cursors: Mapping[str, DataFrame]) -> dict[str, Mark]:
     """The mark of each one-column frame of cursor values, all measured in one job."""
-    measured = stack(
-        values.toDF("cursor").agg(
-            F.lit(name).alias("name"), F.max("cursor").cast("string").alias("latest"), F.count("*").alias("rows")
-        )
-        for name, values in cursors.items()
-    )
-    return {row["name"]: Mark(row["latest"], row["rows"]) for row in measured.collect()}
+    named = stack(values.toDF("cursor").withColumn("name", F.lit(name)) for name, values in cursors.items())
+    measured = named.groupBy("name").agg(F.max("cursor").cast("string"), F.count("*")).collect()
+    return dict.fromkeys(cursors, Mark(None, 0)) | {name: Mark(latest, rows) for name, latest, rows in measured}
 
 
 def rows_since_mark(

@@ -179,12 +179,13 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinc
     Rows that tie in ``order`` come in any order. With ``distinct``, copies count once. The input
     is read at once to look for hot keys, so store it first if it is costly to compute.
     """
-    cuts = _find_cuts(rows, keys, order)
+    share = _fair_share(rows, keys)
+    cuts = _find_cuts(rows, keys, order, share) if share else None
+    if distinct:
+        # Copies can wait for the window's own shuffle only if no key is hot, copies included.
+        rows = rows.distinct() if share else rows.repartition(*keys).distinct()
     if cuts is not None:
-        rows = _assign_slices(rows.distinct() if distinct else rows, keys, order, *cuts)
-    elif distinct:
-        # No key is hot, copies included, so they can be removed after the window's own shuffle.
-        rows = (rows.repartition(*keys) if keys else rows).distinct()
+        rows = _assign_slices(rows, keys, order, *cuts)
     return OrderedRows(rows, tuple(keys), tuple(order), sliced=cuts is not None)
 
 
@@ -197,10 +198,12 @@ def _fair_share(rows: DataFrame, keys: Sequence[str]) -> float | None:
     """The most rows of one key that a task should take, or None if no key has more."""
     conf = rows.sparkSession.conf
     partitions = min(int(conf.get("spark.sql.shuffle.partitions")), MAX_CUTS // _SLICES_PER_SHARE // 2)
+    min_hot_rows = int(conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     if not keys:
-        return max(rows.count() / partitions, 1)
+        # A sequence without keys is one hot key, whatever its length.
+        total = rows.count()
+        return max(min(min_hot_rows, total), total / partitions, 1)
 
-    min_hot_rows = int(conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     sample, fraction = _sample(rows.select(*keys), min_hot_rows / _SLICES_PER_SHARE)
     total, largest = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
     if total is None:
@@ -209,14 +212,13 @@ def _fair_share(rows: DataFrame, keys: Sequence[str]) -> float | None:
     return share if largest / fraction > share else None
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int] | None:
+def _find_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], share: float
+) -> tuple[DataFrame, int] | None:
     """The sorted cut points of each hot key and the length of the longest list, if there are any.
 
     They are collected so that every later stage, retried tasks included, uses the same ones.
     """
-    share = _fair_share(rows, keys)
-    if share is None:
-        return None
     # Slices grow with the input, so the sample stays under about half a million rows.
     sample, fraction = _sample(rows.select(*keys, *order), share / _SLICES_PER_SHARE)
     stride = max(1, round(share / _SLICES_PER_SHARE * fraction))

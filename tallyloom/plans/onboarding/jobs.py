@@ -96,7 +96,16 @@ def model_sizes(published: list[Model]) -> DataFrame:
 
 def model_key_tests(built: Mapping[str, DataFrame]) -> DataFrame:
     """The unique and not-null tests on the primary keys of the dimensions and the mart."""
-    return stack(key_tests(built[name], key).select(F.lit(name).alias("model"), "*") for name, key in MODEL_KEYS.items())
+    return stack(
+        key_tests(built[name], key).select(F.lit(name).alias("model"), "*") for name, key in MODEL_KEYS.items()
+    )
+
+
+def rebuild_mart(
+    table: Table, sources: OnboardingSources, hours: WorkingHours = OFFICE_HOURS, properties: Mapping | None = None
+) -> DataFrame:
+    """Replace the stored mart, publishing it only if ``application_id`` has no repeats or nulls."""
+    return table.replace(models.mart(sources, hours), properties, audit=partial(require_key, key="application_id"))
 
 
 def update_mart(
@@ -120,7 +129,7 @@ def update_mart(
 
     # A change to the countries can redirect any spelling, so it touches every application.
     if full_refresh or stored.get("hours") != properties["hours"] or earlier["dim_country"] != marks["dim_country"]:
-        table.replace(models.mart(sources, hours), properties, audit=partial(require_key, key="application_id"))
+        rebuild_mart(table, sources, hours, properties)
         return
 
     arrived = {

@@ -65,8 +65,12 @@ def business_metrics(sources: OnboardingSources, hours: WorkingHours = OFFICE_HO
         "application_created_to_modified_biz_hours": hours.hours_between("created_at", "modified_at"),
         "application_created_to_complete_biz_days": hours.days_between("created_at", "merchant_created_at"),
     }
+    # A later end never shortens a span, so changes that differ in nothing else are merged before the joins.
+    merged = sources.log.groupBy("application_id", "opportunity_id", "merchant_account_id", "created_at").agg(
+        F.max("modified_at").alias("modified_at")
+    )
     return (
-        _with_dimension_times(sources.log, sources)
+        _with_dimension_times(merged, sources)
         .groupBy("application_id")
         .agg(*[or_zero(F.max(span)).alias(name) for name, span in spans.items()])
     )

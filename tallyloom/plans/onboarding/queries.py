@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.functions.business_time import OFFICE_HOURS, WorkingHours
 from tallyloom.operators.increments import rows_since_mark
 from tallyloom.plans.onboarding import jobs, models, reports
 from tallyloom.plans.onboarding.changes import is_onboarded, milestones, staged_changes, with_change_time
@@ -13,11 +14,10 @@ from tallyloom.sources.scratch import new_target
 from tallyloom.sources.tables import Table
 
 
-def onboarding_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+def onboarding_mart(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Build, test and store the mart: one row per application."""
-    table = Table(spark, new_target(spark, "onboarding_mart"))
-    jobs.update_mart(table, OnboardingSources.read(spark, source_dir))
-    return table.read()
+    table = Table(spark, target or new_target(spark, "onboarding_mart"))
+    return jobs.rebuild_mart(table, OnboardingSources.read(spark, source_dir))
 
 
 def onboarding_project_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,14 +87,16 @@ def applications_with_month_total(spark: SparkSession, source_dir: str) -> DataF
     return reports.with_month_total(read_source(spark, source_dir, LOG), read_source(spark, source_dir, "dim_merchant"))
 
 
-def business_start_times(spark: SparkSession, source_dir: str) -> DataFrame:
+def business_start_times(spark: SparkSession, source_dir: str, hours: WorkingHours = OFFICE_HOURS) -> DataFrame:
     """Find when the working clock starts for each application."""
-    return reports.clock_starts(read_source(spark, source_dir, LOG))
+    return reports.clock_starts(read_source(spark, source_dir, LOG), hours)
 
 
-def business_time_in_status(spark: SparkSession, source_dir: str) -> DataFrame:
+def business_time_in_status(
+    spark: SparkSession, source_dir: str, hours: WorkingHours = OFFICE_HOURS, units: tuple[str, ...] = ("hour", "day")
+) -> DataFrame:
     """Measure the working hours and days from each change to the next."""
-    return reports.time_in_status(read_source(spark, source_dir, LOG))
+    return reports.time_in_status(read_source(spark, source_dir, LOG), hours, units)
 
 
 def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def mobile_session_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def consecutive_numbers(spark: SparkSession, source_dir: str, times: int = 3) -> DataFrame:
     """Find the event types that occur ``times`` in a row in the sequence of all readings."""
-    return repeated_values(read_source(spark, source_dir, "sensor_events"), "event_type", "reading_id", times).toDF("num")
+    readings = read_source(spark, source_dir, "sensor_events")
+    return repeated_values(readings, "event_type", "reading_id", times).toDF("num")
 
 
 def sensor_type_runs(spark: SparkSession, source_dir: str, min_length: int = 3) -> DataFrame:

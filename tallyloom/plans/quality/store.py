@@ -57,7 +57,8 @@ class ValidationStore:
 
     def _record(self, results: DataFrame, run_name: str) -> None:
         named = results.withColumn("run_name", F.lit(run_name))
-        self.results.upsert(named.select(*_RESULT_KEY, "severity", "rows_checked", "failing_rows", "passed"), _RESULT_KEY)
+        outcome = ("severity", "rows_checked", "failing_rows", "passed")
+        self.results.upsert(named.select(*_RESULT_KEY, *outcome), _RESULT_KEY)
         history = self.results.read()
         run_together(
             self.spark,

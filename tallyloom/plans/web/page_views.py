@@ -131,7 +131,7 @@ def page_views(events: DataFrame, context: DataFrame, bot_markers: Sequence[str]
     return stitch(materialize(unstitched_page_views(events, context, bot_markers), "page_views"))
 
 
-def unstitched_page_views(events: DataFrame, context: DataFrame, bot_markers: Sequence[str]) -> DataFrame:
+def unstitched_page_views(events: DataFrame, context: DataFrame, bot_markers: Sequence[str] = BOT_MARKERS) -> DataFrame:
     """Page views without ``attributed_user_id``, the one column that depends on other page views.
 
     Measuring needs only numbers. The long texts join afterwards, from the opening event alone.
@@ -175,10 +175,15 @@ def unstitched_page_views(events: DataFrame, context: DataFrame, bot_markers: Se
     return measured.join(descriptions.dropDuplicates(["event_id"]), "event_id").drop("event_id")
 
 
+def last_users(views: DataFrame) -> DataFrame:
+    """The user who was last logged in on a page view of each device."""
+    return latest_per_key(views, DEVICE, ["page_view_start", "page_view_id"])
+
+
 def stitch(views: DataFrame) -> DataFrame:
-    """Give every page view the user who was last logged in on a page view of its device."""
-    last_users = latest_per_key(views, DEVICE, ["page_view_start", "page_view_id"])
-    return with_attributed_user(views, last_users).select(*COLUMNS)
+    """Add ``attributed_user_id`` to unstitched page views."""
+    stitched = with_attributed_user(views, last_users(views))
+    return stitched.select(*[name for name in COLUMNS if name in stitched.columns])
 
 
 def _scrolled() -> Column:

@@ -1,4 +1,7 @@
-"""The web models, ready to run on a source folder."""
+"""The web models, ready to run on a source folder.
+
+Those that store their result replace the table at ``target``, or make a new one in the shared folder.
+"""
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
@@ -11,11 +14,11 @@ from tallyloom.operators.naming import standardize_names
 from tallyloom.operators.sessions import DEFAULT_TIMEOUT
 from tallyloom.plans.identity.stitching import identity_map
 from tallyloom.plans.web import bots, channels, content, interactions, jobs, page_views, sessions, star, timeouts
-from tallyloom.plans.web.events import DEVICE, TRANSACTION
+from tallyloom.plans.web.events import ACQUISITION, DEVICE, PAGE, TRANSACTION
 from tallyloom.plans.web.jobs import read_tracking
 from tallyloom.sources.layout import BUCKET, replace_clustered
 from tallyloom.sources.raw import read_source
-from tallyloom.sources.scratch import new_target
+from tallyloom.sources.scratch import materialize, new_target
 from tallyloom.sources.tables import Table
 
 ENGAGEMENT_RULES = {
@@ -25,29 +28,31 @@ ENGAGEMENT_RULES = {
 }
 
 
-def web_page_views(spark: SparkSession, source_dir: str) -> DataFrame:
+def web_page_views(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Build and store the page views table: one row per human page view."""
-    return _store("page_views", _page_views(spark, source_dir))
+    return _table(spark, target, "page_views").replace(page_views.page_views(*read_tracking(spark, source_dir)))
 
 
 def web_sessions(
     spark: SparkSession,
     source_dir: str,
+    target: str | None = None,
     timeout: timedelta = DEFAULT_TIMEOUT,
     engaged_when: sessions.Rule = sessions.DEFAULT_ENGAGEMENT,
 ) -> DataFrame:
     """Build and store the sessions table."""
-    return _store("sessions", sessions.sessions(_page_views(spark, source_dir), timeout, engaged_when))
+    rows = _sessions(spark, source_dir, timeout=timeout, engaged_when=engaged_when)
+    return _table(spark, target, "sessions").replace(rows)
 
 
-def web_users(spark: SparkSession, source_dir: str) -> DataFrame:
+def web_users(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Build and store the users table: lifetime totals and first-touch acquisition."""
-    return _store("users", sessions.users(_sessions(spark, source_dir)))
+    return _table(spark, target, "users").replace(sessions.users(_sessions(spark, source_dir)))
 
 
-def channels_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def channels_daily(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Build and store visitors and engagement by local day, referrer and marketing fields."""
-    return jobs.publish_channels(Table(spark, new_target(spark, "channels")), _sessions(spark, source_dir))
+    return jobs.publish_channels(_table(spark, target, "channels"), _sessions(spark, source_dir))
 
 
 def mapped_channels_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,20 +61,23 @@ def mapped_channels_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return channels.daily_mapped_channels(_sessions(spark, source_dir), mapping)
 
 
-def campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def campaign_performance(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Build and store the daily reach and engagement of each campaign."""
-    return _store("campaigns", channels.daily_campaigns(_sessions(spark, source_dir)))
+    return _table(spark, target, "campaigns").replace(channels.daily_campaigns(_sessions(spark, source_dir)))
 
 
-def content_performance(spark: SparkSession, source_dir: str, conversion_event: str = TRANSACTION) -> DataFrame:
+def content_performance(
+    spark: SparkSession, source_dir: str, target: str | None = None, conversion_event: str = TRANSACTION
+) -> DataFrame:
     """Build and store the popularity, engagement and conversion rate of each page."""
-    pages = content.page_performance(_page_views(spark, source_dir), _events(spark, source_dir), conversion_event)
-    return _store("content", pages)
+    views = page_views.stitch(_page_views_without(spark, source_dir, "os_timezone", *ACQUISITION))
+    pages = content.page_performance(views, _events(spark, source_dir), conversion_event)
+    return _table(spark, target, "content").replace(pages)
 
 
-def web_model_run(spark: SparkSession, source_dir: str) -> DataFrame:
+def web_model_run(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Publish the whole web model, and report each table's rows and engaged seconds."""
-    return jobs.table_totals(jobs.run_model(spark, source_dir, new_target(spark, "web")))
+    return jobs.table_totals(jobs.run_model(spark, source_dir, target or new_target(spark, "web")))
 
 
 def web_model_incremental(
@@ -88,7 +96,8 @@ def web_model_incremental(
 
 def page_view_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number each page view within its device's history and within its session."""
-    return sessions.number_page_views(_page_views(spark, source_dir)).select(
+    views = _page_views_without(spark, source_dir, "scroll_depth", "os_timezone", *PAGE, *ACQUISITION)
+    return sessions.number_page_views(views).select(
         "page_view_id", DEVICE, "page_view_start", "session_index", "page_view_index", "page_view_in_session_index"
     )
 
@@ -100,10 +109,11 @@ def engagement_rule_comparison(
     return sessions.compare_rules(_sessions(spark, source_dir), rules)
 
 
-def interactions_flat_table(spark: SparkSession, source_dir: str) -> DataFrame:
+def interactions_flat_table(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Store link, form and social interactions as one wide table."""
-    events, context = read_tracking(spark, source_dir)
-    return _store("interactions", interactions.flat_interactions(events, context, _page_views(spark, source_dir)))
+    views = page_views.stitch(_page_views_without(spark, source_dir, "scroll_depth", "os_timezone", "referer_url"))
+    rows = interactions.flat_interactions(*read_tracking(spark, source_dir), views)
+    return _table(spark, target, "interactions").replace(rows)
 
 
 def page_view_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -149,16 +159,16 @@ def events_standard_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return standardize_names(_events(spark, source_dir))
 
 
-def events_clustered_table(spark: SparkSession, source_dir: str) -> DataFrame:
+def events_clustered_table(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Store the events distributed by device and sorted by time, and list each one's bucket."""
-    table = Table(spark, new_target(spark, "events"))
-    stored = replace_clustered(table, _events(spark, source_dir).distinct(), DEVICE, "derived_tstamp")
+    events = _events(spark, source_dir).distinct()
+    stored = replace_clustered(_table(spark, target, "events"), events, DEVICE, "derived_tstamp")
     return stored.select("event_id", DEVICE, "derived_tstamp", "event_name", BUCKET)
 
 
-def web_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+def web_star_schema(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Store page views and interactions as a star, and read them back through its dimensions."""
-    target = new_target(spark, "star")
+    target = target or new_target(spark, "star")
     star.publish_star(_events(spark, source_dir), target)
     return star.read_star(spark, target)
 
@@ -232,16 +242,17 @@ def _events(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "web_events")
 
 
-def _page_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    return page_views.page_views(*read_tracking(spark, source_dir))
+def _page_views_without(spark: SparkSession, source_dir: str, *unused: str) -> DataFrame:
+    """Unstitched page views, stored for reuse. The ``unused`` columns are not even read."""
+    return materialize(page_views.unstitched_page_views(*read_tracking(spark, source_dir)).drop(*unused), "page_views")
 
 
-def _sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sessions.sessions(_page_views(spark, source_dir))
+def _sessions(spark: SparkSession, source_dir: str, **definitions) -> DataFrame:
+    return sessions.sessions(_page_views_without(spark, source_dir, "scroll_depth", *PAGE), **definitions)
 
 
-def _store(label: str, rows: DataFrame) -> DataFrame:
-    return Table(rows.sparkSession, new_target(rows.sparkSession, label)).replace(rows)
+def _table(spark: SparkSession, target: str | None, label: str) -> Table:
+    return Table(spark, target or new_target(spark, label))
 
 
 def _before(rows: DataFrame, arrival: str, moment: datetime | None) -> DataFrame:

@@ -10,7 +10,9 @@ from tallyloom.functions.clock import local_time
 from tallyloom.functions.columns import is_true, sums
 from tallyloom.operators.ordered import in_order
 from tallyloom.operators.sessions import DEFAULT_TIMEOUT, number_sessions
+from tallyloom.plans.identity.stitching import with_attributed_user
 from tallyloom.plans.web.events import ACQUISITION, DEVICE, USER, has_device
+from tallyloom.plans.web.page_views import last_users
 
 # A rule is a condition on the columns of a session, as SQL text or as a Column.
 Rule = str | Column
@@ -46,16 +48,28 @@ def number_page_views(views: DataFrame, timeout: timedelta = DEFAULT_TIMEOUT) ->
 def sessions(
     views: DataFrame, timeout: timedelta = DEFAULT_TIMEOUT, engaged_when: Rule = DEFAULT_ENGAGEMENT
 ) -> DataFrame:
-    """One row per session of a device."""
-    return roll_up(number_page_views(views, timeout), engaged_when)
+    """One row per session of a device.
+
+    The page views may be unstitched. Their sessions, which are far fewer, are then stitched instead.
+    """
+    rows = roll_up(number_page_views(views, timeout))
+    if USER not in rows.columns:
+        rows = with_attributed_user(rows, last_users(views))
+    return (
+        rows.withColumn("session_local_time", local_time(views.sparkSession, "session_start", "os_timezone"))
+        .withColumn("user_bounced", (F.col("page_views") == 1) & (F.col("bounced_page_views") == 1))
+        .withColumn("user_engaged", _holds(engaged_when))
+        .select(*COLUMNS)
+    )
 
 
-def roll_up(numbered: DataFrame, engaged_when: Rule = DEFAULT_ENGAGEMENT) -> DataFrame:
-    """Sessions from numbered page views. The first view says who came, and how.
+def roll_up(numbered: DataFrame) -> DataFrame:
+    """The totals of each session of numbered page views. The first view says who came, and how.
 
     The job fails if a session's number of views differs from its highest in-session index.
     """
     index = F.col("page_view_in_session_index")
+    visitor = F.struct(USER if USER in numbered.columns else "user_id", "os_timezone", *ACQUISITION)
     broken = F.raise_error("a session's view count differs from its highest in-session index")
     return (
         numbered.groupBy(DEVICE, "session_index")
@@ -66,13 +80,10 @@ def roll_up(numbered: DataFrame, engaged_when: Rule = DEFAULT_ENGAGEMENT) -> Dat
             F.count_if("engaged").alias("engaged_page_views"),
             F.count_if("bounced").alias("bounced_page_views"),
             F.sum("time_engaged_in_s").alias("time_engaged_in_s"),
-            F.any_value(F.when(index == 1, F.struct(USER, "os_timezone", *ACQUISITION)), True).alias("first_view"),
+            F.any_value(F.when(index == 1, visitor), True).alias("first_view"),
         )
         .select("*", "first_view.*")
-        .withColumn("session_local_time", local_time(numbered.sparkSession, "session_start", "os_timezone"))
-        .withColumn("user_bounced", (F.col("page_views") == 1) & (F.col("bounced_page_views") == 1))
-        .withColumn("user_engaged", _holds(engaged_when))
-        .select(*COLUMNS)
+        .drop("first_view")
     )
 
 

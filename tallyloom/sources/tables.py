@@ -1,7 +1,7 @@
 """Parquet tables that can be replaced, appended to and upserted while they are being read.
 
 Every write goes to a new folder under ``data/``. It becomes visible only when a numbered file
-under ``commits/`` lists it, so a job that stops midway leaves the table as it was. An upsert
+under ``commits/`` names it, so a job that stops midway leaves the table as it was. An upsert
 writes just the changed rows; readers hide the older rows of those keys. Nothing is ever deleted:
 :meth:`Table.unused_folders` says what a retention job may remove. A table has one writer.
 """
@@ -12,6 +12,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import lru_cache
 from typing import Any
 from uuid import uuid4
 
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from tallyloom.operators.joins import drop_keys, join_splittable
 from tallyloom.sources.files import Folder
+from tallyloom.sources.local import small_frame
 
 # After this many upserts the next one rewrites the table, which keeps reading it cheap.
 MAX_UPSERTS = 24
@@ -30,9 +32,11 @@ _VERSION, _REMOVED = "_version", "_removed"
 
 @dataclass(frozen=True)
 class _Commit:
+    """One write. The table consists of the writes from version ``base`` on; upserts have a ``key``."""
+
+    folder: str
+    base: int
     schema: dict
-    folders: list[str]
-    upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     partition_by: list[str] = field(default_factory=list)
     properties: dict[str, Any] = field(default_factory=dict)
@@ -48,6 +52,7 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._seen_version = 0
+        self._load_commit = lru_cache(maxsize=128)(self._read_commit)
 
     def version(self) -> int:
         """The number of commits so far, found without listing them all."""
@@ -62,27 +67,27 @@ class Table:
     def exists(self) -> bool:
         return self.version() > 0
 
-    def properties(self) -> dict[str, Any]:
-        return self._commit().properties if self.exists() else {}
+    def properties(self, version: int | None = None) -> dict[str, Any]:
+        return self._commit(version).properties if self.exists() else {}
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, or as of now. Later writes do not change the returned frame."""
-        commit = self._commit(version)
-        schema = StructType.fromJson(commit.schema)
-        if not commit.upserts:
-            return self._scan(schema, commit.folders)
+    def read(self) -> DataFrame:
+        """The rows as of now. Later writes do not change the returned frame."""
+        commits = self._current_commits()
+        schema, key = StructType.fromJson(commits[-1].schema), commits[-1].key
+        if not key:
+            return self._scan(schema, commits)
 
         marked = StructType(list(schema)).add(_VERSION, "long").add(_REMOVED, "boolean")
-        latest = self._scan(marked, commit.upserts).groupBy(*commit.key).agg(F.max(_VERSION).alias("_latest"))
-        rows = self._scan(marked, commit.folders + commit.upserts).where(F.col(_REMOVED).isNull())
+        upserted = self._scan(marked, [commit for commit in commits if commit.key])
+        latest = upserted.groupBy(*key).agg(F.max(_VERSION).alias("_latest"))
+        rows = self._scan(marked, commits).where(F.col(_REMOVED).isNull())
         current = F.col(_VERSION).eqNullSafe(F.col("_latest"))
-        return join_splittable(rows, latest, commit.key, "left").where(current).select(*schema.names)
+        return join_splittable(rows, latest, key, "left").where(current).select(*schema.names)
 
-    def read_appended(self, after_version: int) -> DataFrame:
-        """The rows of an append-only table that were added after ``after_version``."""
-        commit = self._commit()
-        known = set(self._commit(after_version).folders) if after_version else set()
-        return self._scan(StructType.fromJson(commit.schema), [f for f in commit.folders if f not in known])
+    def read_appended(self, after: int, until: int) -> DataFrame:
+        """The rows that an append-only table gained between two versions."""
+        commits = [self._commit(version) for version in range(after + 1, until + 1)]
+        return self._scan(StructType.fromJson(self._commit().schema), commits)
 
     def replace(
         self,
@@ -96,10 +101,11 @@ class Table:
         ``audit`` sees the written rows before anyone else; if it raises, they are not published.
         """
         folder = self._write(rows, partition_by)
-        stored = self._scan(rows.schema, [folder])
+        commit = _Commit(folder, self.version() + 1, rows.schema.jsonValue(), partition_by=list(partition_by))
+        stored = self._scan(rows.schema, [commit])
         if audit:
             audit(stored)
-        self._publish(_Commit(rows.schema.jsonValue(), [folder], partition_by=list(partition_by)), properties)
+        self._publish(commit, properties)
         return stored
 
     def append(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
@@ -108,7 +114,7 @@ class Table:
             self.replace(rows, properties)
             return
         commit = self._commit_to_extend(rows, key=[])
-        self._publish(replace(commit, folders=[*commit.folders, self._write(rows)]), properties)
+        self._publish(replace(commit, folder=self._write(rows)), properties)
 
     def upsert(
         self,
@@ -130,39 +136,43 @@ class Table:
             removals = cleared_keys.select(*key, F.lit(True).alias(_REMOVED))
             changes = rows.unionByName(removals, allowMissingColumns=True)
 
-        if len(commit.upserts) < MAX_UPSERTS:
-            folder = self._write(changes.withColumn(_VERSION, F.lit(self.version() + 1).cast("long")))
-            commit = replace(commit, upserts=[*commit.upserts, folder], key=list(key))
+        version = self.version() + 1
+        if version - commit.base <= MAX_UPSERTS:
+            folder = self._write(changes.withColumn(_VERSION, F.lit(version).cast("long")))
+            commit = replace(commit, folder=folder, key=list(key))
         else:
             kept = drop_keys(self.read(), changes.select(*key).distinct())
-            commit = replace(commit, folders=[self._write(kept.unionByName(rows))], upserts=[])
+            commit = replace(commit, folder=self._write(kept.unionByName(rows)), base=version, key=[])
         self._publish(commit, properties)
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and stopped runs, safe to remove once no job has them open."""
-        used = set()
-        if self.exists():
-            commit = self._commit()
-            used.update(commit.folders, commit.upserts)
+        used = {commit.folder for commit in self._current_commits()} if self.exists() else set()
         return [self._data_path(name) for name in self._folder.names("data") if name not in used]
 
     def _has_commit(self, version: int) -> bool:
         return self._folder.exists(_commit_name(version))
 
-    def _commit(self, version: int | None = None) -> _Commit:
-        version = version or self.version()
+    def _read_commit(self, version: int) -> _Commit:
         if not version:
             raise FileNotFoundError(f"no table has been published at {self._folder.path}")
         return _Commit(**json.loads(self._folder.read_text(_commit_name(version))))
 
+    def _commit(self, version: int | None = None) -> _Commit:
+        return self._load_commit(version or self.version())
+
+    def _current_commits(self) -> list[_Commit]:
+        latest = self.version()
+        return [self._commit(version) for version in range(self._commit(latest).base, latest + 1)]
+
     def _commit_to_extend(self, rows: DataFrame, key: list[str]) -> _Commit:
         commit = self._commit()
-        stored_types = {column.name: column.dataType.simpleString() for column in StructType.fromJson(commit.schema)}
-        if dict(rows.dtypes) != stored_types:
+        stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(commit.schema)}
+        if dict(rows.dtypes) != stored:
             raise ValueError(f"the rows do not have the columns of {self._folder.path}; replace the table")
         if commit.partition_by:
             raise ValueError(f"{self._folder.path} is partitioned and can only be replaced")
-        if commit.upserts and commit.key != key:
+        if commit.key and commit.key != key:
             raise ValueError(f"{self._folder.path} is upserted on {commit.key}")
         return commit
 
@@ -175,8 +185,10 @@ class Table:
         rows.write.partitionBy(*partition_by).parquet(self._data_path(name))
         return name
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._data_path, folders))
+    def _scan(self, schema: StructType, commits: Sequence[_Commit]) -> DataFrame:
+        if not commits:
+            return small_frame(self.spark, [], schema.toDDL())
+        return self.spark.read.schema(schema).parquet(*[self._data_path(commit.folder) for commit in commits])
 
     def _data_path(self, name: str) -> str:
         return self._folder / f"data/{name}"

@@ -2,55 +2,70 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.clock import MICROSECOND, unit_number, unit_start
+from tallyloom.functions.columns import or_zero
 from tallyloom.operators.joins import drop_keys
 from tallyloom.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class Span:
-    """The earliest and latest time in a batch, as text; both are None for an empty batch."""
+    """A stretch of time between two microsecond numbers, both included."""
 
-    first: str | None
-    last: str | None
-    margin: timedelta = timedelta(0)
-
-    @classmethod
-    def of(cls, rows: DataFrame, time: str) -> Span:
-        return cls(*rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first())
+    first: int
+    last: int
 
     def widened(self, margin: timedelta) -> Span:
-        return Span(self.first, self.last, self.margin + margin)
+        return Span(self.first - margin // MICROSECOND, self.last + margin // MICROSECOND)
+
+
+class Ledger:
+    """An append-only table that is read by stretches of its column ``time``."""
+
+    def __init__(self, spark: SparkSession, path: str, time: str):
+        self._table, self._time = Table(spark, path), time
+
+    def span_of(self, rows: DataFrame) -> Span:
+        ends = [or_zero(unit_number(MICROSECOND, end(self._time))) for end in (F.min, F.max)]
+        return Span(*rows.agg(*ends).first())
 
-    def select(self, rows: DataFrame, time: str) -> DataFrame:
-        """The rows in the span. Its ends are constants, so the scan skips all other files."""
-        first, last = (F.lit(end).cast("timestamp_ntz") for end in (self.first, self.last))
-        return rows.where(F.col(time).between(first - F.lit(self.margin), last + F.lit(self.margin)))
+    def append(self, rows: DataFrame, span: Span) -> None:
+        """Add ``rows``, which all lie in ``span``."""
+        self._table.append(rows, {"reach": max(span.last, self._table.properties().get("reach", 0))})
 
+    def append_unseen(self, rows: DataFrame, key: Sequence[str], span: Span) -> None:
+        """Add the rows whose ``key`` the ledger lacks, once each. Rows that share a key are copies.
 
-def append_unseen(ledger: Table, rows: DataFrame, key: Sequence[str], time: str, span: Span | None = None) -> None:
-    """Append the rows whose ``key`` the ledger lacks, once each. Rows that share a key are copies.
+        A copy has the same time as its original, so only ``span`` has to be searched.
+        """
+        unseen = rows.distinct()
+        if self._table.exists():
+            unseen = drop_keys(unseen, self.during(span).select(*key))
+        self.append(unseen, span)
 
-    A copy has the same ``time`` as its original, so only the batch's ``span`` of the ledger is read.
-    """
-    unseen = rows.distinct()
-    if ledger.exists():
-        nearby = (span or Span.of(rows, time)).select(ledger.read(), time)
-        unseen = drop_keys(unseen, nearby.select(*key))
-    ledger.append(unseen)
+    def during(self, span: Span, absorbed_by: Table | None = None) -> DataFrame:
+        """The rows in ``span``, or only those of them that a result table reflects.
 
+        Appends from before the ledger reached the span are not even listed.
+        """
+        latest = _absorbed(absorbed_by) if absorbed_by else self._table.version()
+        older = bisect_left(range(1, latest + 1), span.first, key=lambda at: self._table.properties(at)["reach"])
+        ends = [unit_start(MICROSECOND, F.lit(end)) for end in (span.first, span.last)]
+        return self._table.read_appended(older, latest).where(F.col(self._time).between(*ends))
 
-def absorbed_version(table: Table) -> int:
-    """The version of its ledger that ``table`` reflects, 0 at first."""
-    return table.properties().get("ledger_version", 0)
+    def news_for(self, result: Table) -> tuple[DataFrame, dict[str, int]]:
+        """The rows that ``result`` does not reflect yet, and the properties to commit once it does."""
+        version = self._table.version()
+        return self._table.read_appended(_absorbed(result), version), {"ledger_version": version}
 
 
-def unabsorbed(ledger: Table, table: Table) -> tuple[DataFrame, dict[str, int]]:
-    """The ledger rows that ``table`` does not reflect yet, and the properties to commit once it does."""
-    return ledger.read_appended(absorbed_version(table)), {"ledger_version": ledger.version()}
+def _absorbed(result: Table) -> int:
+    return result.properties().get("ledger_version", 0)

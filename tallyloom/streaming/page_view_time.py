@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyloom.functions.clock import SECOND
 from tallyloom.operators.joins import join_splittable, keep_keys
 from tallyloom.plans.web.page_views import HEARTBEAT_S, heartbeat, measure
 from tallyloom.sources.tables import Table
-from tallyloom.streaming.ledger import Span, absorbed_version, append_unseen, unabsorbed
+from tallyloom.streaming.ledger import Ledger
 from tallyloom.streaming.runner import start
 
 # An event and its context row belong together only if they arrived this close to each other.
@@ -24,19 +25,22 @@ def maintain_page_view_time(
     Both streams go into one inbox. Every match that a batch completes lies within ``within`` of
     the batch's arrival times, so only that stretch of the inbox is joined.
     """
-    inbox, matches, times = (
-        Table(events.sparkSession, f"{target}/{name}") for name in ("inbox", "matches", "page_view_time")
-    )
+    spark = events.sparkSession
+    inbox = Ledger(spark, f"{target}/inbox", "arrived_at")
+    matches = Ledger(spark, f"{target}/matches", "derived_tstamp")
+    times = Table(spark, f"{target}/page_view_time")
 
     def on_batch(batch: DataFrame) -> None:
-        inbox.append(batch)
-        span = Span.of(batch, "arrived_at").widened(within)
-        found = _match(span.select(inbox.read(), "arrived_at"), within)
-        append_unseen(matches, found, ["event_id", "page_view_id"], "arrived_at", span)
+        arrived = inbox.span_of(batch)
+        inbox.append(batch, arrived)
+        candidates = inbox.during(arrived.widened(within))
+        happened = matches.span_of(candidates)
+        matches.append_unseen(_match(candidates, within), ["event_id", "page_view_id"], happened)
 
-        new_matches, progress = unabsorbed(matches, times)
+        new_matches, progress = matches.news_for(times)
         if times.exists():
-            updated = _add_matches(times.read(), matches.read(absorbed_version(times)), new_matches)
+            old_matches = matches.during(happened.widened(HEARTBEAT_S * SECOND), absorbed_by=times)
+            updated = _add_matches(times.read(), old_matches, new_matches)
         else:
             updated = measure(new_matches)
         times.upsert(updated, ["page_view_id"], progress)
@@ -54,7 +58,7 @@ def _match(arrivals: DataFrame, within: timedelta) -> DataFrame:
     events = arrivals.where(is_event).drop("page_view_id").distinct()
     links = arrivals.where(~is_event).select("event_id", "page_view_id", F.col("arrived_at").alias("linked_at"))
     close = F.abs(F.col("linked_at") - F.col("arrived_at")) <= F.lit(within)
-    return join_splittable(links, events, ["event_id"], "inner", also=close).drop("linked_at")
+    return join_splittable(links.distinct(), events, ["event_id"], "inner", also=close).drop("linked_at")
 
 
 def _add_matches(stored: DataFrame, old_matches: DataFrame, new_matches: DataFrame) -> DataFrame:
@@ -62,9 +66,8 @@ def _add_matches(stored: DataFrame, old_matches: DataFrame, new_matches: DataFra
 
     A ping adds time only if no earlier match fell into its heartbeat.
     """
-    span = Span.of(new_matches, "derived_tstamp").widened(timedelta(seconds=HEARTBEAT_S))
     beat = ["page_view_id", "heartbeat"]
-    counted = span.select(old_matches, "derived_tstamp").select(*beat, F.lit(True).alias("counted")).dropna()
+    counted = old_matches.select(*beat, F.lit(True).alias("counted")).dropna()
     marked = join_splittable(new_matches, counted.distinct(), beat, "left")
     additions = measure(marked.withColumn("heartbeat", F.when(F.col("counted").isNull(), F.col("heartbeat"))))
     return (

@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.functions.clock import date_of
+from tallyloom.functions.clock import DAY, date_of
 from tallyloom.operators.joins import keep_keys
 from tallyloom.operators.sessions import DEFAULT_TIMEOUT, activity_spans, merge_spans
 from tallyloom.plans.identity.stitching import merge_into_map
 from tallyloom.plans.web.events import DEVICE, KNOWN_EVENTS, PAGE_VIEW, has_device, is_landing, landing_channel, named
 from tallyloom.session import run_together
 from tallyloom.sources.tables import Table
-from tallyloom.streaming.ledger import Span, append_unseen, unabsorbed
+from tallyloom.streaming.ledger import Ledger
 from tallyloom.streaming.runner import start
 
 ARRIVAL = "collector_tstamp"
@@ -35,12 +35,13 @@ def maintain_sessions(
     New events are merged with the stored sessions of their devices, not with those devices' old
     events. A late event lengthens the session that it is near, or joins the two that it bridges.
     """
-    seen, sessions = (Table(events.sparkSession, f"{target}/{name}") for name in ("seen_events", "sessions"))
+    spark = events.sparkSession
+    seen, sessions = Ledger(spark, f"{target}/seen_events", ARRIVAL), Table(spark, f"{target}/sessions")
     counts = {"event_count": F.count("*"), "page_views": F.count_if("is_view")}
 
     def on_batch(batch: DataFrame) -> None:
-        append_unseen(seen, batch, ["event_id"], ARRIVAL)
-        new_events, progress = unabsorbed(seen, sessions)
+        seen.append_unseen(batch, ["event_id"], seen.span_of(batch))
+        new_events, progress = seen.news_for(sessions)
         spans = activity_spans(new_events, [DEVICE], "derived_tstamp", timeout, **counts)
         if sessions.exists():
             spans = spans.unionByName(keep_keys(sessions.read(), new_events.select(DEVICE).distinct()))
@@ -64,10 +65,10 @@ def rejection_reason() -> Column:
 def load_validated(events: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Load each event once, into ``<target>/accepted`` or, with its reason, ``<target>/rejected``."""
     spark = events.sparkSession
-    accepted, rejected = Table(spark, f"{target}/accepted"), Table(spark, f"{target}/rejected")
+    accepted, rejected = Ledger(spark, f"{target}/accepted", ARRIVAL), Ledger(spark, f"{target}/rejected", ARRIVAL)
 
     def on_batch(batch: DataFrame) -> None:
-        load = partial(append_unseen, key=["event_id"], time=ARRIVAL, span=Span.of(batch, ARRIVAL))
+        load = partial(Ledger.append_unseen, key=["event_id"], span=accepted.span_of(batch))
         run_together(
             spark,
             partial(load, accepted, batch.where(F.col("reason").isNull()).drop("reason")),
@@ -83,21 +84,20 @@ def maintain_channel_traffic(events: DataFrame, target: str, every: str | None =
     Distinct visitors cannot be added up, so the days and channels in a batch are counted again
     from the stored landings.
     """
-    landings, traffic = (Table(events.sparkSession, f"{target}/{name}") for name in ("landings", "channel_traffic"))
-    key = ["event_date", "channel"]
+    spark, key = events.sparkSession, ["event_date", "channel"]
+    landings = Ledger(spark, f"{target}/landings", "derived_tstamp")
+    traffic = Table(spark, f"{target}/channel_traffic")
 
     def on_batch(batch: DataFrame) -> None:
-        append_unseen(landings, batch, ["event_id"], ARRIVAL)
-        new_landings, progress = unabsorbed(landings, traffic)
-        days = landings.read().where(F.col("event_date") >= new_landings.agg(F.min("event_date")).scalar())
+        span = landings.span_of(batch)
+        landings.append_unseen(batch, ["event_id"], span)
         figures = (
-            keep_keys(days, new_landings.select(*key).distinct())
+            keep_keys(landings.during(span.widened(DAY)), batch.select(*key).distinct())
             .groupBy(*key)
             .agg(F.count("*").alias("landings"), F.count_distinct(DEVICE).alias("visitors"))
         )
-        traffic.upsert(figures, key, progress)
+        traffic.upsert(figures, key)
 
-    arrivals = events.where(is_landing()).select(
-        "event_id", ARRIVAL, date_of("derived_tstamp").alias("event_date"), landing_channel().alias("channel"), DEVICE
-    )
+    groups = date_of("derived_tstamp").alias("event_date"), landing_channel().alias("channel")
+    arrivals = events.where(is_landing()).select("event_id", "derived_tstamp", DEVICE, *groups)
     return start(arrivals, on_batch, target, every)

@@ -154,7 +154,8 @@ def _tracking(chance: random.Random) -> dict[str, list[dict]]:
             page_view_id = f"{chance.choice(TEXTS[1:])}{view}"
             event["event_name"] = chance.choice(["page_view"] * 9 + ["transaction"])
         arrived = time + timedelta(seconds=chance.choice([0, 1, 1, 1, 1, -5, 40 * 86_400]))
-        event.update(derived_tstamp=time, collector_tstamp=arrived, domain_sessionid=chance.choice([None, f"s{view // 9}"]))
+        event.update(derived_tstamp=time, collector_tstamp=arrived)
+        event["domain_sessionid"] = chance.choice([None, f"s{view // 9}"])
         event["domain_userid"] = device if chance.random() < 0.95 else chance.choice(devices)
         for named in chance.choice([*[[page_view_id]] * 12, [], [None], [page_view_id, None], [page_view_id, "other"]]):
             delay = chance.choice([0, 0, 0, 0, 3_600, -3_600, 3_600.000001, 25 * 86_400])
@@ -179,11 +180,11 @@ def _tracking(chance: random.Random) -> dict[str, list[dict]]:
 
 
 def _others(chance: random.Random) -> dict[str, list[dict]]:
-    emails = [None, "", " ", *[form.format(number) for number in range(15) for form in ("a{}@x.example", " A{}@X.example")]]
-    reading_ids = [-(2**63), 2**63 - 1, *range(-200, 200), *[2**40 * number for number in range(1, 300)]]
+    emails = [None, "", " ", *[form.format(n) for n in range(15) for form in ("a{}@x.example", " A{}@X.example")]]
+    readings = [-(2**63), 2**63 - 1, *range(-200, 200), *[2**40 * number for number in range(1, 300)]]
     return {
         "sensor_events": _rows(
-            chance, "reading_id", reading_ids, sensor_id=[0, 0, 0, *range(8)], event_type=[-3, 2, 2, 10, 12], value=[0.0]
+            chance, "reading_id", readings, sensor_id=[0, 0, 0, *range(8)], event_type=[-3, 2, 2, 10, 12], value=[0.0]
         ),
         "crm_contacts": _rows(
             chance,
@@ -201,8 +202,8 @@ def _others(chance: random.Random) -> dict[str, list[dict]]:
             range(200),
             email=emails,
             created_at=CREATION_TIMES,
-            subject=[*TEXTS, "NULL", "\\N", '"', '""', 'a,"b"\\', "\\", "a\nb", "\n", "a\r\nb", "a\rb", "\r", "#", "\ta\t"]
-            + ["\U0001f642" * 200, "x" * 201],
+            subject=[*TEXTS, "NULL", "\\N", '"', '""', 'a,"b"\\', "\\", "a\nb", "\n", "a\r\nb", "a\rb"]
+            + ["\r", "#", "\ta\t", "\U0001f642" * 200, "x" * 201],
         ),
         "conversation_tags": _rows(
             chance,

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from itertools import pairwise
+from itertools import pairwise, takewhile
 
 import numpy as np
 import pytest
@@ -91,8 +91,11 @@ def test_nothing_is_learned_without_conversions(spark):
 
 
 def test_learned_weights_minimise_the_penalised_loss(spark, source_dir):
-    devices = [(history[: [*history, None].index(None)], None in history) for history in histories(source_dir, "domain_userid")]
-    examples = [(touched, converted) for touched, converted in devices if touched]
+    examples = [
+        (list(takewhile(lambda step: step is not None, history)), None in history)
+        for history in histories(source_dir, "domain_userid")
+        if history[0] is not None
+    ]
     channels = sorted({channel for touched, _ in examples for channel in touched})
     features = np.array([[*(channel in touched for channel in channels), True] for touched, _ in examples], float)
     labels = np.array([converted for _, converted in examples], float)

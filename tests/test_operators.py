@@ -50,15 +50,17 @@ def test_a_spine_ends_before_its_end_and_has_no_seams(spark):
 def test_a_span_without_calendar_rows_is_kept_once(spark):
     days = [datetime(2020, 12, day) for day in range(23, 30)]
     calendar = small_frame(spark, [(days[0],), (days[1],), (days[5],)], "day timestamp_ntz")
-    spans = [(1, days[1], days[5]), (2, days[2], days[4]), (3, days[0], None), (4, days[5], days[0])]
-    joined = join_calendar(small_frame(spark, spans, "id int, a timestamp_ntz, b timestamp_ntz"), "a", "b", calendar, "day")
+    ends = [(1, days[1], days[5]), (2, days[2], days[4]), (3, days[0], None), (4, days[5], days[0])]
+    spans = small_frame(spark, ends, "id int, a timestamp_ntz, b timestamp_ntz")
+    joined = join_calendar(spans, "a", "b", calendar, "day")
     assert rows_of(joined, "id", "day") == [(1, days[1]), (1, days[5]), (2, None), (3, None), (4, None)]
 
 
 def test_components_follow_long_chains_and_hubs(spark):
     chain = [(node, node + 1) for node in range(300)]
     hub = [(5_000, node) for node in range(1_000, 3_000)]
-    found = dict(rows_of(connected_components(small_frame(spark, [*chain, *hub, (-1, -1), (-2, None)], "a int, b int"))))
+    edges = small_frame(spark, [*chain, *hub, (-1, -1), (-2, None)], "a int, b int")
+    found = dict(rows_of(connected_components(edges)))
     assert found.keys() == {*range(301), *range(1_000, 3_000), 5_000}
     assert all(component == found[0 if node <= 300 else 5_000] for node, component in found.items())
     assert found[0] <= 300 < found[5_000]

@@ -1,6 +1,7 @@
 """Sliced windows give the results of plain ones, and really do share out a hot key."""
 
 import random
+import re
 from datetime import datetime, timedelta
 from itertools import groupby
 
@@ -13,7 +14,7 @@ from tallyloom.operators.ordered import in_order
 from tallyloom.operators.runs import repeated_values, runs, trailing_distinct
 from tallyloom.operators.sessions import activity_spans, merge_spans, number_sessions
 from tallyloom.sources.local import small_frame
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, plan_of, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("eager_slicing")
 
@@ -84,6 +85,13 @@ def test_a_hot_key_is_shared_among_tasks_even_if_its_times_are_all_equal(spark):
     assert max(task[1] for task in tasks) < 2 * 300_000 / 8
 
 
+def test_a_hot_group_of_copies_is_merged_before_any_shuffle(spark):
+    rows = spark.range(9_000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "IF(id % 3 = 0, 0, id) AS place")
+    numbered = in_order(rows, ["key"], ["place"], distinct=True).extend(number=ordered.position()).rows()
+    assert re.findall(r"\(\d+\) (HashAggregate|Exchange)", plan_of(numbered))[0] == "HashAggregate"
+    assert numbered.count() == 6_001
+
+
 def test_input_without_a_hot_key_gets_a_plain_window(spark):
     assert not in_order(spark.range(1_000).withColumn("key", F.col("id") % 100), ["key"], ["id"]).sliced
 

@@ -11,7 +11,6 @@ from tallyloom.plans.onboarding import queries as onboarding
 from tallyloom.plans.patterns import queries as patterns
 from tallyloom.plans.web import queries as web
 from tallyloom.sources.raw import read_source
-from tallyloom.streaming.ledger import Span
 from tests.support import plan_of, settings
 
 
@@ -58,9 +57,7 @@ def test_scans_read_only_what_is_needed(spark, sample_dir):
     assert "ReadSchema: struct<event_id:bigint,event_name:string,referer_url:string,refr_medium:string>" in plan
 
 
-def test_time_bounds_reach_the_scan(spark, sample_dir):
+def test_a_high_water_mark_reaches_the_scan(spark, sample_dir):
     events = read_source(spark, sample_dir, "web_events")
     since_mark = events.where(Mark("2020-11-01 00:00:00.5", 1).reached_by("collector_tstamp"))
     assert "GreaterThanOrEqual(collector_tstamp,2020-11-01T00:00:00.500)" in plan_of(since_mark)
-    in_span = Span("2020-11-01 00:00:00", "2020-11-02 00:00:00").select(events, "collector_tstamp")
-    assert "LessThanOrEqual(collector_tstamp,2020-11-02T00:00)" in plan_of(in_span)

@@ -55,9 +55,9 @@ def test_upserts_replace_whole_keys(spark, tmp_path, table, frame, monkeypatch,
 def test_appended_rows_can_be_read_by_version(table, frame):
     for value in range(3):
         table.append(frame(("a", value)))
-    assert rows_of(table.read(1)) == [("a", 0)]
-    assert rows_of(table.read_appended(1)) == [("a", 1), ("a", 2)]
-    assert rows_of(table.read_appended(3)) == []
+    assert rows_of(table.read_appended(0, 1)) == [("a", 0)]
+    assert rows_of(table.read_appended(1, 3)) == [("a", 1), ("a", 2)]
+    assert rows_of(table.read_appended(3, 3)) == []
 
 
 def test_neither_a_stopped_write_nor_a_failed_audit_is_published(table, frame):

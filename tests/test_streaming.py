@@ -1,5 +1,6 @@
 """Streams equal their batch results although rows come shuffled, twice, and across a crash."""
 
+from datetime import datetime
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -9,13 +10,15 @@ from pyspark.errors import StreamingQueryException
 from tallyloom.plans.identity.duckdb_sql import IDENTITY_MAP
 from tallyloom.plans.onboarding.duckdb_sql import ONBOARDING_MART
 from tallyloom.plans.patterns.duckdb_sql import FIRST_INTEREST
+from tallyloom.sources.local import small_frame
 from tallyloom.sources.raw import read_source, stream_source
 from tallyloom.sources.tables import Table
 from tallyloom.streaming import duckdb_sql, web
 from tallyloom.streaming.interest import maintain_first_interest
+from tallyloom.streaming.ledger import Ledger
 from tallyloom.streaming.onboarding import DECISIVE_CHANGES, maintain_mart
 from tallyloom.streaming.page_view_time import maintain_page_view_time
-from tests.support import assert_same_rows, killed_before_commit, run_sql
+from tests.support import assert_same_rows, killed_before_commit, plan_of, rows_of, run_sql
 
 # Overlapping parts of a table, whose rows are in no order of time.
 PARTS = [(0.6, 1.0), (0.0, 0.4), (0.3, 0.7)]
@@ -81,3 +84,16 @@ def test_every_event_is_stored_whole_and_once(spark, feed, awkward_dir, tmp_path
     assert_same_rows(stored, run_sql(awkward_dir, "SELECT DISTINCT * FROM web_events"))
     assert accepted.where(web.rejection_reason().isNotNull()).isEmpty()
     assert rejected.where("reason IS NULL").isEmpty()
+
+
+def test_a_ledger_does_not_open_what_came_before_a_span(spark, tmp_path):
+    def on_day(day: int):
+        return small_frame(spark, [(day, datetime(2020, 1, day))], "id int, time timestamp_ntz")
+
+    ledger = Ledger(spark, str(tmp_path), "time")
+    for day in (1, 2, 3, 5, 4, 5):
+        ledger.append_unseen(on_day(day), ["id"], ledger.span_of(on_day(day)))
+    recent = ledger.during(ledger.span_of(on_day(4).union(on_day(5))))
+    assert rows_of(recent, "id") == [(4,), (5,)]
+    assert len(recent.inputFiles()) == 3
+    assert "GreaterThanOrEqual(time,2020-01-04T00:00)" in plan_of(recent)
