@@ -1,16 +1,17 @@
 """Connected components by repeated contraction.
 
-In each pass every node moves to the lowest-ranked node among itself and its neighbours, and
+In each pass every node moves to the lowest-ranked node around its lowest-ranked neighbour, and
 nodes that moved to the same place become one. Ranks are hashed anew in each pass, so the graph
 shrinks by a constant share whatever its shape, and a chain of n links takes about log n passes
-(Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+(Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020). Going through
+a neighbour is what lets a hub and all its spokes merge in a single pass.
 
 A node's neighbours are only ever aggregated, never gathered or paired, so hubs are harmless.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import lookup
@@ -44,12 +45,17 @@ def _tidy(edges: DataFrame) -> DataFrame:
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("lower"))
-        .groupBy("node")
-        .agg(F.min("lower")["node"].alias("target"))
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
+
+    lowest = (
+        edges.union(edges.select("b", "a"))
+        .groupBy(F.col("a").alias("node"))
+        .agg(F.min(ranked("b")).alias("neighbour"))
     )
+    to_neighbour = lowest.select("node", F.col("neighbour.node").alias("target"))
+    onwards = lowest.select("node", F.least("neighbour", ranked("node"))["node"].alias("target"))
+    return _follow(to_neighbour, "target", onwards)
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.clock import interval
-from tallyloom.operators.joins import stack
+from tallyloom.operators.joins import keep_keys, stack
 
 
 @dataclass(frozen=True)
@@ -49,6 +49,15 @@ def rows_since_mark(
     return source.where(mark.reached_by(cursor, lookback)).withColumn("in_lookback", ~mark.reached_by(cursor))
 
 
+def fetch_from_history(history: DataFrame, keys: DataFrame, cursor: str) -> DataFrame:
+    """The rows of a long, wide table that belong to ``keys``, which are mostly recent.
+
+    The key and cursor columns show how far back the rows lie. The others are read only from there.
+    """
+    earliest = keep_keys(history, keys).agg(F.min(cursor).cast("string")).first()[0]
+    return keep_keys(history.where(F.col(cursor) >= F.lit(earliest).cast("timestamp_ntz")), keys)
+
+
 def marks_as_properties(marks: Mapping[str, Mark]) -> dict:
     """``marks`` in the form in which a table commits them along with its rows."""
     return {"marks": {name: [mark.latest, mark.rows] for name, mark in marks.items()}}

@@ -156,7 +156,7 @@ class OrderedRows:
         return replace(self, _rows=rows.withColumn(name, frame).drop("_carried"))
 
     def _window(self) -> WindowSpec:
-        partition = (_HOT, *self._keys, _SLICE) if self.sliced else self._keys
+        partition = (*self._keys, _SLICE, _HOT) if self.sliced else self._keys
         return Window.partitionBy(*partition).orderBy(*self._order)
 
     def _slices(self) -> WindowSpec:
@@ -164,7 +164,7 @@ class OrderedRows:
 
     def _summarise(self, rows: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        return rows.where(_HOT).groupBy(_HOT, *self._keys, _SLICE).agg(*named)
+        return rows.where(_HOT).groupBy(_SLICE, *self._keys, _HOT).agg(*named)
 
     def _with_carries(self, own: dict[str, Column], carries: DataFrame) -> DataFrame:
         """The rows with their slice's ``own`` results, and the like-named carries in ``_carried``."""
@@ -233,7 +233,7 @@ def _find_cuts(
         return None
     lengths = pc.list_value_length(found[_CUTS])
     if pc.sum(lengths).as_py() > MAX_CUTS:
-        raise RuntimeError("the input grew between two reads; store it before ordering it")
+        return _find_cuts(rows, keys, order, share * 2)
     return rows.sparkSession.createDataFrame(found, cuts.schema), pc.max(lengths).as_py()
 
 
@@ -245,10 +245,12 @@ def _assign_slices(
         rows = join_splittable(rows, F.broadcast(cuts), keys, "left")
     else:
         rows = rows.withColumn(_CUTS, cuts.scalar())
-    rows = rows.withColumns({_HOT: F.col(_CUTS).isNotNull(), _SLICE: F.lit(0)})
+    rows = rows.withColumns({_HOT: F.col(_CUTS).isNotNull(), _SLICE: F.lit(0), "_place": F.struct(*order)})
     # A binary search, written as one projection per step so that it stays in generated code.
     for bit in reversed(range(longest.bit_length())):
         further = F.col(_SLICE) + (1 << bit)
-        passed = F.get(_CUTS, further - 1) <= F.struct(*order)
+        passed = F.get(_CUTS, further - 1) <= F.col("_place")
         rows = rows.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
-    return rows.drop(_CUTS)
+    # The optimizer traces join keys back by substitution, which would triple the search with every
+    # step. It does not look through a generator, even one that yields a single row.
+    return rows.drop(_CUTS, "_place").withColumn(_SLICE, F.explode_outer(F.array(_SLICE)))

@@ -1,4 +1,7 @@
-"""Telling automated traffic from people by the user agent."""
+"""Telling automated traffic from people by the user agent.
+
+A few agents make most of the traffic, and each of those is searched just once.
+"""
 
 from collections.abc import Sequence
 
@@ -25,19 +28,17 @@ BOT_PATTERN = (
 )
 
 
-def is_bot(markers: Sequence[str] = BOT_MARKERS) -> Column:
-    return contains_any("useragent", markers)
+def with_bot_flag(events: DataFrame, markers: Sequence[str] = BOT_MARKERS) -> DataFrame:
+    """Add ``is_bot``: whether the user agent holds any of ``markers``."""
+    return with_memoized(events, "is_bot", contains_any("useragent", markers), of="useragent")
 
 
 def flag_bots(events: DataFrame, markers: Sequence[str] = BOT_MARKERS) -> DataFrame:
-    """One row per event, saying whether its user agent holds any of ``markers``."""
-    return distinct_events(events, "useragent").withColumn("is_bot", is_bot(markers))
+    """One row per event with its user agent and ``is_bot``."""
+    return distinct_events(with_bot_flag(events, markers), "useragent", "is_bot")
 
 
 def drop_bots(events: DataFrame, pattern: str = BOT_PATTERN) -> DataFrame:
-    """The rows in whose user agent ``pattern`` is found nowhere.
-
-    A few agents make most of the traffic, and the pattern is run just once for each of those.
-    """
+    """The rows in whose user agent ``pattern`` is found nowhere."""
     flagged = with_memoized(events, "_is_bot", F.col("useragent").rlike(pattern), of="useragent")
     return flagged.where(~is_true(F.col("_is_bot"))).drop("_is_bot")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import or_zero
-from tallyloom.operators.increments import high_water_marks, marks_as_properties, marks_from_properties
+from tallyloom.operators.increments import fetch_from_history, high_water_marks, marks_as_properties, marks_from_properties
 from tallyloom.operators.joins import drop_keys, keep_keys, stack
 from tallyloom.operators.sessions import DEFAULT_TIMEOUT
 from tallyloom.plans.web.bots import BOT_MARKERS
@@ -128,7 +128,8 @@ def _remodel(
 ) -> tuple[DataFrame, DataFrame]:
     """The page views to write, and the devices that a touched page view has or ever had."""
     roots = materialize(keep_keys(context, touched_views).select("root_id").distinct(), "roots")
-    members = materialize(keep_keys(events.select(*EVENT_COLUMNS), roots.toDF("event_id")), "members")
+    members = fetch_from_history(events, roots.toDF("event_id"), "collector_tstamp")
+    members = materialize(members.select(*EVENT_COLUMNS), "members")
     devices = members.where(named(PAGE_VIEW) & has_device()).select(DEVICE).distinct()
     rebuilt = unstitched_page_views(members, keep_keys(context, roots), bot_markers)
     unchanged = drop_keys(keep_keys(stored, devices), touched_views).drop(USER)

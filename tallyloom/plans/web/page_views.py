@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.clock import SECOND, unit_number
 from tallyloom.functions.columns import div, or_zero
 from tallyloom.plans.identity.stitching import latest_per_key, with_attributed_user
-from tallyloom.plans.web.bots import BOT_MARKERS, is_bot
+from tallyloom.plans.web.bots import BOT_MARKERS, with_bot_flag
 from tallyloom.plans.web.events import (
     ACQUISITION,
     DEVICE,
@@ -136,13 +136,8 @@ def unstitched_page_views(events: DataFrame, context: DataFrame, bot_markers: Se
 
     Measuring needs only numbers. The long texts join afterwards, from the opening event alone.
     """
-    facts = events.select(
-        "event_id",
-        "derived_tstamp",
-        heartbeat(),
-        *_SCROLL_COLUMNS,
-        named(PAGE_VIEW).alias("opens"),
-        is_bot(bot_markers).alias("is_bot"),
+    facts = with_bot_flag(events, bot_markers).select(
+        "event_id", "derived_tstamp", heartbeat(), *_SCROLL_COLUMNS, named(PAGE_VIEW).alias("opens"), "is_bot"
     )
     opening = F.when(F.col("opens"), F.struct("derived_tstamp", "event_id"))
     linked = with_page_view(facts, context).withColumn("opening", opening)

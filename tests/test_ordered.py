@@ -4,6 +4,7 @@ import random
 import re
 from datetime import datetime, timedelta
 from itertools import groupby
+from time import monotonic
 
 import pytest
 from pyspark.sql import Window
@@ -92,6 +93,14 @@ def test_a_hot_group_of_copies_is_merged_before_any_shuffle(spark):
     assert numbered.count() == 6_001
 
 
+def test_thousands_of_slices_are_planned_quickly(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        numbered = in_order(spark.range(200_000), [], ["id"]).extend(number=ordered.position()).rows()
+        started = monotonic()
+        plan_of(numbered)
+    assert monotonic() - started < 10
+
+
 def test_input_without_a_hot_key_gets_a_plain_window(spark):
     assert not in_order(spark.range(1_000).withColumn("key", F.col("id") % 100), ["key"], ["id"]).sliced
 

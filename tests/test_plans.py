@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tallyloom.operators.increments import Mark
+from tallyloom.operators.increments import Mark, fetch_from_history
 from tallyloom.plans.attribution import queries as attribution
 from tallyloom.plans.identity import queries as identity
 from tallyloom.plans.onboarding import queries as onboarding
@@ -61,3 +61,11 @@ def test_a_high_water_mark_reaches_the_scan(spark, sample_dir):
     events = read_source(spark, sample_dir, "web_events")
     since_mark = events.where(Mark("2020-11-01 00:00:00.5", 1).reached_by("collector_tstamp"))
     assert "GreaterThanOrEqual(collector_tstamp,2020-11-01T00:00:00.500)" in plan_of(since_mark)
+
+
+def test_recent_keys_are_fetched_without_reading_old_files(spark, sample_dir):
+    events = read_source(spark, sample_dir, "web_events")
+    recent = events.where("collector_tstamp >= TIMESTAMP_NTZ '2020-11-20'")
+    fetched = fetch_from_history(events, recent.select("event_id").distinct(), "collector_tstamp")
+    assert fetched.count() == recent.count()
+    assert plan_of(fetched).count("GreaterThanOrEqual(collector_tstamp,2020-11-20") == 2
