@@ -3,8 +3,10 @@
 Adaptive execution splits an oversized join partition only if both sides come straight from a
 shuffle. A side that was just aggregated on the join key brings its own partitioning and
 silently switches that off, which leaves a hot key to a single task. Null-safe equality hashes on
-other expressions than the bare key, so these joins always get both shuffles. Nothing here forces
-a broadcast: Spark chooses one when it finds the right side small enough.
+other expressions than the bare key, so these joins get both shuffles. Two of them in a row on one
+key still share theirs, and need the setting ``forceOptimizeSkewedJoin`` to be split.
+
+Nothing here forces a broadcast: Spark chooses one when it finds the right side small enough.
 """
 
 from collections.abc import Iterable, Sequence
