@@ -35,9 +35,11 @@ class WorkingHours:
 
     @property
     def slots_per_day(self) -> int:
+        """The length of the working day in hours."""
         return self.close_hour - self.open_hour
 
     def is_open(self, time: ColumnLike) -> Column:
+        """Whether ``time`` lies in a slot."""
         on_workday = F.weekday(date_of(time)) < WORKDAYS
         return on_workday & F.hour(time).between(self.open_hour, self.close_hour - 1)
 

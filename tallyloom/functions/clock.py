@@ -40,6 +40,7 @@ def timestamp_literal(moment: datetime) -> Column:
 
 
 def interval(duration: timedelta) -> Column:
+    """``duration`` as a constant that can be added to a time or compared with a difference of two."""
     return F.expr(f"INTERVAL {duration // MICROSECOND} MICROSECOND")
 
 
@@ -57,6 +58,7 @@ def unit_start(unit: timedelta, number: ColumnLike) -> Column:
 
 
 def floor_to(unit: timedelta, time: ColumnLike) -> Column:
+    """``time`` cut to a whole ``unit``."""
     return unit_start(unit, unit_number(unit, time))
 
 
@@ -71,6 +73,7 @@ def seconds_between(start: ColumnLike, end: ColumnLike) -> Column:
 
 
 def date_of(time: ColumnLike) -> Column:
+    """The date of ``time``."""
     return as_column(time).cast("date")
 
 

@@ -9,6 +9,7 @@ ColumnLike = Column | str
 
 
 def as_column(value: ColumnLike) -> Column:
+    """``value`` itself, or the column that it names."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -28,6 +29,7 @@ def is_true(condition: Column) -> Column:
 
 
 def or_zero(value: ColumnLike) -> Column:
+    """``value`` with null read as 0."""
     return F.coalesce(value, F.lit(0))
 
 

@@ -64,4 +64,5 @@ def marks_as_properties(marks: Mapping[str, Mark]) -> dict:
 
 
 def marks_from_properties(properties: Mapping) -> dict[str, Mark]:
+    """The marks that a table was last committed with; none before its first run."""
     return {name: Mark(*values) for name, values in properties.get("marks", {}).items()}

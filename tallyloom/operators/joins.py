@@ -30,6 +30,14 @@ def join_splittable(
     return rows.join(other.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
+def join_one_to_one(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join two large frames that each have one row per ``key``, reusing the shuffles that made them so.
+
+    Neither side is broadcast. Spark's estimate for a few columns of a wide table is far too low.
+    """
+    return rows.join(other.hint("merge"), key, how)
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Add the columns of ``table``, which has one row per ``key``. A null key matches nothing."""
     return join_splittable(rows, table.where(F.col(key).isNotNull()), [key], "left")

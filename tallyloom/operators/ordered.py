@@ -82,22 +82,27 @@ Measure = _Neighbour | _Running
 
 
 def previous(value: ColumnLike) -> Measure:
+    """``value`` in the row before; null in a key's first row."""
     return _Neighbour(value, 1)
 
 
 def following(value: ColumnLike) -> Measure:
+    """``value`` in the row after; null in a key's last row."""
     return _Neighbour(value, -1)
 
 
 def running_sum(value: ColumnLike) -> Measure:
+    """The sum of ``value`` up to the current row; null until there is one."""
     return _Running(value, F.sum, lambda own, carried: F.coalesce(own + carried, own, carried))
 
 
 def running_min(value: ColumnLike) -> Measure:
+    """The smallest ``value`` up to the current row."""
     return _Running(value, F.min, F.least)
 
 
 def running_max(value: ColumnLike) -> Measure:
+    """The largest ``value`` up to the current row. For a rising value, that is the last non-null one."""
     return _Running(value, F.max, F.greatest)
 
 
@@ -116,6 +121,7 @@ class OrderedRows:
     sliced: bool
 
     def rows(self) -> DataFrame:
+        """The rows with all columns added so far."""
         return self._rows.drop(_SLICE, _HOT)
 
     def extend(self, **measures: Measure) -> OrderedRows:

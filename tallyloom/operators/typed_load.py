@@ -22,9 +22,11 @@ class TypedColumn:
     date_format: str = "yyyy-MM-dd"
 
     def value(self) -> Column:
+        """The typed value; null if the text is missing or bad."""
         return parse_strictly(blank_to_null(self.name), self.data_type, self.date_format)
 
     def is_bad(self) -> Column:
+        """Whether a row breaks this column's rule."""
         unusable = self.value().isNull()
         return unusable if self.required else unusable & blank_to_null(self.name).isNotNull()
 

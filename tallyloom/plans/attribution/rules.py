@@ -100,23 +100,8 @@ def _exposure(steps: DataFrame, lookback: timedelta, half_life: timedelta) -> Da
     """
     if not timedelta(0) < lookback <= half_life * _MAX_HALF_LIVES:
         raise ValueError(f"the lookback must be positive and at most {_MAX_HALF_LIVES} half-lives")
-    length, conversions = lookback // MICROSECOND, steps.where("is_conversion")
-    since_block_start = F.when(F.col("is_tail"), -F.col("place") - length).otherwise(F.col("place"))
-    touches = (
-        keep_keys(steps.where(~F.col("is_conversion")), conversions.select(USER).distinct())
-        .withColumn("touch", F.struct("time", "event_id"))
-        .select(USER, "channel", "event_id", "is_conversion", "touch", _halves(lookback, tail_serves=1))
-        .withColumn("own_weight", F.pow(2.0, since_block_start / (half_life // MICROSECOND)))
-    )
-    readers = join_splittable(
-        conversions.select(USER, "event_id", "is_conversion", "revenue", _halves(lookback, tail_serves=0)),
-        touches.groupBy(*_HALF, "channel").agg(F.min("place").alias("nearest")),
-        _HALF,
-        "left",
-        also=F.col("nearest") <= F.col("place"),
-    )
-    both = touches.unionByName(readers.drop("nearest"), allowMissingColumns=True)
-    totals = in_order(both, [*_HALF, "channel"], ["place", "is_conversion", "event_id"]).extend(
+    placed = _touches_and_readers(steps, lookback, half_life)
+    totals = in_order(placed, [*_HALF, "channel"], ["place", "is_conversion", "event_id"]).extend(
         touches=running_sum(F.when(~F.col("is_conversion"), 1)),
         weight=running_sum("own_weight"),
         first=running_min("touch"),
@@ -135,6 +120,29 @@ def _exposure(steps: DataFrame, lookback: timedelta, half_life: timedelta) -> Da
     )
 
 
+def _touches_and_readers(steps: DataFrame, lookback: timedelta, half_life: timedelta) -> DataFrame:
+    """The touches of users who convert, and each conversion once per half and channel that it must read.
+
+    Weights are relative to the start of the conversion's block. That factor cancels in the credit.
+    """
+    conversions = steps.where("is_conversion")
+    since_block_start = F.when(F.col("is_tail"), -F.col("place") - lookback // MICROSECOND).otherwise(F.col("place"))
+    touches = (
+        keep_keys(steps.where(~F.col("is_conversion")), conversions.select(USER).distinct())
+        .withColumn("touch", F.struct("time", "event_id"))
+        .select(USER, "channel", "event_id", "is_conversion", "touch", _halves(lookback, tail_serves=1))
+        .withColumn("own_weight", F.pow(2.0, since_block_start / (half_life // MICROSECOND)))
+    )
+    readers = join_splittable(
+        conversions.select(USER, "event_id", "is_conversion", "revenue", _halves(lookback, tail_serves=0)),
+        touches.groupBy(*_HALF, "channel").agg(F.min("place").alias("nearest")),
+        _HALF,
+        "left",
+        also=F.col("nearest") <= F.col("place"),
+    )
+    return touches.unionByName(readers.drop("nearest"), allowMissingColumns=True)
+
+
 def _halves(length: timedelta, tail_serves: int) -> Column:
     """A step's ``block``, ``is_tail`` and ``place`` in both halves.
 

@@ -33,6 +33,7 @@ MART_ATTRIBUTES = ("status", "opportunity_id", "merchant_account_id", "country",
 
 
 def change_key() -> Column:
+    """A hash of the log's intended key, which conflicting changes share."""
     return surrogate_key("application_id", "modified_at")
 
 

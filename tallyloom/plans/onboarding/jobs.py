@@ -84,6 +84,7 @@ def publish_views(sources: OnboardingSources, hours: WorkingHours = OFFICE_HOURS
 
 
 def model_sizes(published: list[Model]) -> DataFrame:
+    """Each model's name, kind and number of rows, counted from what was published."""
     return stack(
         model.rows.agg(
             F.lit(model.name).alias("model"),

@@ -10,7 +10,7 @@ from tallyloom.functions.clock import HOUR, boundaries_crossed, floor_to, month_
 from tallyloom.functions.columns import or_zero, sums
 from tallyloom.operators.calendar import join_calendar, time_spine
 from tallyloom.operators.distributions import percentiles
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import join_one_to_one, lookup
 from tallyloom.operators.ordered import following, position
 from tallyloom.plans.onboarding.changes import (
     CLOSED,
@@ -178,7 +178,7 @@ def lead_funnel(log: DataFrame, opportunities: DataFrame) -> DataFrame:
     )
     leads = opportunities.select("opportunity_id", "lead_source_bucket", "sales_rep").dropDuplicates(["opportunity_id"])
     return (
-        leads.join(reached, "opportunity_id", "left")
+        join_one_to_one(leads, reached, "opportunity_id", "left")
         .groupBy("lead_source_bucket", "sales_rep")
         .agg(
             F.count("*").alias("opportunities"),

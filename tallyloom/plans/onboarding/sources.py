@@ -23,6 +23,8 @@ DIMENSION_KEYS = {
 
 @dataclass(frozen=True)
 class OnboardingSources:
+    """The change log and its four dimensions, under their table names."""
+
     onboarding_applications: DataFrame
     dim_opportunity: DataFrame
     dim_merchant: DataFrame
@@ -31,6 +33,7 @@ class OnboardingSources:
 
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str) -> OnboardingSources:
+        """All five tables under their declared schemas."""
         return cls(*[read_source(spark, source_dir, table.name) for table in fields(cls)])
 
     @property
@@ -39,9 +42,11 @@ class OnboardingSources:
         return self.onboarding_applications
 
     def tables(self) -> dict[str, DataFrame]:
+        """The frames by table name."""
         return {table.name: getattr(self, table.name) for table in fields(self)}
 
     def with_log(self, log: DataFrame) -> OnboardingSources:
+        """The same dimensions with another log, such as the history of a few applications."""
         return replace(self, onboarding_applications=log)
 
     def loaded_before(self, moment: datetime) -> OnboardingSources:

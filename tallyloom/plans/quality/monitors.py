@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.clock import HOUR, date_of, interval, seconds_between, timestamp_literal
 from tallyloom.operators.checks import unequal_aggregates
-from tallyloom.operators.joins import stack
+from tallyloom.operators.joins import join_one_to_one, stack
 from tallyloom.plans.web.events import PAGE_VIEW, distinct_events, named
 from tallyloom.plans.web.page_views import page_view_links
 
@@ -51,7 +51,7 @@ def context_coverage(events: DataFrame, context: DataFrame) -> DataFrame:
     """Per day of arrival, how many events the models leave out for having no page view id, or several."""
     arrivals = events.groupBy("event_id").agg(date_of(F.min("collector_tstamp")).alias("collector_date"))
     return (
-        arrivals.join(page_view_links(context), "event_id", "left")
+        join_one_to_one(arrivals, page_view_links(context), "event_id", "left")
         .groupBy("collector_date")
         .agg(
             F.count("*").alias("events"),

@@ -52,6 +52,7 @@ class ValidationStore:
         self._upsert_metrics(named)
 
     def metric(self, table_name: str, metric_name: str) -> DataFrame:
+        """The stored ``value`` of one metric per ``batch_date``."""
         wanted = (F.col("table_name") == table_name) & (F.col("metric_name") == metric_name)
         return self.metrics.read().where(wanted).select("batch_date", "value")
 

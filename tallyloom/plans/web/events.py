@@ -37,10 +37,12 @@ ACQUISITION = ("referer_url", "referer_medium", "referer_source", "referer_term"
 
 
 def named(*names: str) -> Column:
+    """Whether an event has exactly one of ``names``."""
     return F.col("event_name").isin(*names)
 
 
 def has_device() -> Column:
+    """Whether a row carries a cookie. Rows without one must not be treated as a single visitor."""
     return F.col(DEVICE).isNotNull()
 
 

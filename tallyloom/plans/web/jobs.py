@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import or_zero
-from tallyloom.operators.increments import fetch_from_history, high_water_marks, marks_as_properties, marks_from_properties
+from tallyloom.operators.increments import (
+    fetch_from_history,
+    high_water_marks,
+    marks_as_properties,
+    marks_from_properties,
+)
 from tallyloom.operators.joins import drop_keys, keep_keys, stack
 from tallyloom.operators.sessions import DEFAULT_TIMEOUT
 from tallyloom.plans.web.bots import BOT_MARKERS
@@ -109,7 +114,7 @@ def update_sessions(
         new_context = context.where(earlier["context"].reached_by("root_tstamp", lookback))
         touched_views = materialize(_touched_page_views(context, new_events, new_context), "touched_views")
         views, devices = _remodel(events, context, view_table.read(), touched_views, settings.bot_markers)
-        view_table.upsert(views, ["page_view_id"], cleared_keys=touched_views)
+        view_table.upsert(stitch(views), ["page_view_id"], cleared_keys=touched_views)
         session_rows = sessions(views, settings.timeout, settings.engaged_when)
         session_table.upsert(session_rows, [DEVICE], properties, cleared_keys=devices)
 
@@ -126,11 +131,11 @@ def _touched_page_views(context: DataFrame, new_events: DataFrame, new_context:
 def _remodel(
     events: DataFrame, context: DataFrame, stored: DataFrame, touched_views: DataFrame, bot_markers: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """The page views to write, and the devices that a touched page view has or ever had."""
+    """The page views to write, still unstitched, and the devices that a touched page view has or ever had."""
     roots = materialize(keep_keys(context, touched_views).select("root_id").distinct(), "roots")
     members = fetch_from_history(events, roots.toDF("event_id"), "collector_tstamp")
     members = materialize(members.select(*EVENT_COLUMNS), "members")
     devices = members.where(named(PAGE_VIEW) & has_device()).select(DEVICE).distinct()
     rebuilt = unstitched_page_views(members, keep_keys(context, roots), bot_markers)
     unchanged = drop_keys(keep_keys(stored, devices), touched_views).drop(USER)
-    return stitch(materialize(unchanged.unionByName(rebuilt), "device_views")), devices
+    return materialize(unchanged.unionByName(rebuilt), "device_views"), devices

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.clock import SECOND, unit_number
 from tallyloom.functions.columns import div, or_zero
+from tallyloom.operators.joins import join_one_to_one
 from tallyloom.plans.identity.stitching import latest_per_key, with_attributed_user
 from tallyloom.plans.web.bots import BOT_MARKERS, with_bot_flag
 from tallyloom.plans.web.events import (
@@ -74,7 +75,7 @@ def with_page_view(events: DataFrame, context: DataFrame) -> DataFrame:
     those shuffles. Pass only the columns that are needed.
     """
     unambiguous = page_view_links(context).where(~F.col("is_ambiguous")).drop("is_ambiguous")
-    return events.dropDuplicates(["event_id"]).join(unambiguous, "event_id")
+    return join_one_to_one(events.dropDuplicates(["event_id"]), unambiguous, "event_id")
 
 
 def heartbeat(heartbeat_s: int = HEARTBEAT_S) -> Column:
@@ -167,7 +168,7 @@ def unstitched_page_views(events: DataFrame, context: DataFrame, bot_markers: Se
         F.col("refr_term").alias("referer_term"),
         *MARKETING,
     )
-    return measured.join(descriptions.dropDuplicates(["event_id"]), "event_id").drop("event_id")
+    return join_one_to_one(measured, descriptions.dropDuplicates(["event_id"]), "event_id").drop("event_id")
 
 
 def last_users(views: DataFrame) -> DataFrame:

@@ -51,6 +51,7 @@ def write_export(rows: DataFrame, path: str, file_format: str) -> None:
 
 
 def read_export(spark: SparkSession, path: str, file_format: str, schema: StructType | str) -> DataFrame:
+    """The rows that :func:`write_export` wrote, with null kept apart from empty text."""
     options = EXPORT_OPTIONS[file_format]
     if file_format == "csv":
         # An empty field is always read as null. Naming a null text that no value can equal

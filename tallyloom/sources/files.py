@@ -20,17 +20,21 @@ class Folder:
         return f"{self.path}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
         return self._files.exists(self._locate(name))
 
     def names(self, subfolder: str) -> list[str]:
+        """What ``subfolder`` holds; nothing if it does not exist."""
         if not self.exists(subfolder):
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate(subfolder)))
 
     def make(self, subfolder: str) -> None:
+        """Create ``subfolder`` and its parents."""
         self._files.mkdirs(self._locate(subfolder))
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -48,6 +52,7 @@ class Folder:
         self.rename(draft, name)
 
     def rename(self, old: str, new: str) -> None:
+        """Move a file or folder to a name that is not taken."""
         if self.exists(new):
             raise FileExistsError(self / new)
         if not self._files.rename(self._locate(old), self._locate(new)):

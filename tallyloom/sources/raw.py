@@ -6,6 +6,7 @@ from tallyloom.sources.schemas import SCHEMAS
 
 
 def source_path(source_dir: str, table: str) -> str:
+    """Where a raw table lies."""
     return f"{source_dir}/{table}.parquet"
 
 

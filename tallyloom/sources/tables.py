@@ -65,9 +65,11 @@ class Table:
         return self._seen_version
 
     def exists(self) -> bool:
+        """Whether any write has been completed."""
         return self.version() > 0
 
     def properties(self, version: int | None = None) -> dict[str, Any]:
+        """The properties as of ``version``, or as of now; none if the table does not exist."""
         return self._commit(version).properties if self.exists() else {}
 
     def read(self) -> DataFrame:

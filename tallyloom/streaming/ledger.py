@@ -24,6 +24,7 @@ class Span:
     last: int
 
     def widened(self, margin: timedelta) -> Span:
+        """The span with ``margin`` added at both ends."""
         return Span(self.first - margin // MICROSECOND, self.last + margin // MICROSECOND)
 
 
@@ -34,6 +35,7 @@ class Ledger:
         self._table, self._time = Table(spark, path), time
 
     def span_of(self, rows: DataFrame) -> Span:
+        """From the earliest to the latest time in ``rows``."""
         ends = [or_zero(unit_number(MICROSECOND, end(self._time))) for end in (F.min, F.max)]
         return Span(*rows.agg(*ends).first())
 
