@@ -10,20 +10,20 @@ where r is each channel's probability of converting at once. One N serves all ch
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import or_zero
-from tallyloom.operators.joins import join_splittable, lookup
+from tallyloom.operators.joins import drop_keys, join_splittable, keep_keys, lookup, stack
 from tallyloom.operators.ordered import previous
 from tallyloom.plans.attribution.journeys import in_journey_order
-from tallyloom.sources.local import small_frame
 from tallyloom.sources.scratch import materialize
 
-# Up to this many channels the chain is an 8 MB matrix, and is inverted in memory.
-MAX_CHANNELS_IN_MEMORY = 1_000
+# The chain among this many channels is a 2 MB matrix, and is inverted in memory.
+MAX_CHANNELS_IN_MEMORY = 500
 
-# The distributed solver stops when journeys this unlikely are all that is left out.
+# Detours through the other channels are followed until all longer ones are together this unlikely.
 _NEGLIGIBLE = 1e-12
 
 
@@ -37,10 +37,14 @@ def removal_effects(steps: DataFrame, max_channels_in_memory: int = MAX_CHANNELS
     ).first()
     visits = moves.dropna(subset="target").groupBy(F.col("target").alias("source")).agg(F.sum("count").alias("visits"))
     chain = moves.join(visits, "source").select("source", "target", (F.col("count") / F.col("visits")).alias("p"))
-    solve = _solve_in_memory if channels <= max_channels_in_memory else _solve_distributed
+    if channels <= max_channels_in_memory:
+        entries = _invert(chain)
+    else:
+        busiest = visits.orderBy(F.desc("visits"), "source").limit(max_channels_in_memory).select("source")
+        entries = _invert_around(materialize(chain, "chain"), materialize(busiest, "busiest"))
 
     without = F.greatest(conversions - F.col("visits") * or_zero("loss_per_visit"), F.lit(0.0))
-    return lookup(visits, solve(chain), "source").select(
+    return lookup(visits, _loss_per_visit(entries), "source").select(
         F.col("source").alias("channel"),
         F.try_divide(F.lit(conversions), F.lit(journeys)).alias("base_probability"),
         F.try_divide(without, F.lit(journeys)).alias("probability_without"),
@@ -64,27 +68,64 @@ def _moves(steps: DataFrame) -> DataFrame:
     )
 
 
-def _solve_in_memory(chain: DataFrame) -> DataFrame:
-    """``loss_per_visit``, which is (N r)[c] / N[c, c], for each ``source`` channel."""
+def _loss_per_visit(entries: DataFrame) -> DataFrame:
+    """(N r)[c] / N[c, c] for each channel, from terms that add up to those entries."""
+    converts = F.sum(F.when(F.col("target").isNull(), F.col("p")))
+    own_visits = F.sum(F.when(F.col("target") == F.col("source"), F.col("p")))
+    return entries.groupBy("source").agg((converts / own_visits).alias("loss_per_visit"))
+
+
+def _invert(chain: DataFrame) -> DataFrame:
+    """The entries of N for a small chain, and under a null target those of N r."""
     edges = chain.toArrow().to_pandas()
     names = pd.Index(pd.concat([edges["source"], edges["target"]]).dropna().unique())
     # A null target is not among the names, so conversions land in the extra last column.
     matrix = np.zeros((len(names), len(names) + 1))
     matrix[names.get_indexer(edges["source"]), names.get_indexer(edges["target"])] = edges["p"]
-    expected_visits = np.linalg.inv(np.eye(len(names)) - matrix[:, :-1])
-    loss = expected_visits @ matrix[:, -1] / expected_visits.diagonal()
-    return small_frame(chain.sparkSession, zip(names, loss.tolist()), "source string, loss_per_visit double")
-
-
-def _solve_distributed(chain: DataFrame) -> DataFrame:
-    """The same by summing the chain's powers, doubling the length of the journeys covered each time."""
-    power = reach = materialize(chain, "chain")
-    while (power.agg(F.sum("p")).first()[0] or 0) > _NEGLIGIBLE:
-        reach = materialize(_add_up(reach.unionByName(_chained(power, reach))), "reach")
-        power = materialize(_add_up(_chained(power, power)), "power")
-    converts = or_zero(F.sum(F.when(F.col("target").isNull(), F.col("p"))))
-    returns = or_zero(F.sum(F.when(F.col("target") == F.col("source"), F.col("p"))))
-    return reach.groupBy("source").agg((converts / (1 + returns)).alias("loss_per_visit"))
+    # Admit one channel after another as a stop on the way. This needs no LAPACK, whose threaded
+    # inversion can hang in a process that has forked the JVM.
+    for stop in range(len(names)):
+        matrix += np.outer(matrix[:, stop], matrix[stop] / (1 - matrix[stop, stop]))
+    matrix += np.eye(*matrix.shape)
+
+    labels, (sources, targets) = pa.array([*names, None], pa.string()), matrix.nonzero()
+    entries = {"source": labels.take(sources), "target": labels.take(targets), "p": matrix[sources, targets]}
+    return chain.sparkSession.createDataFrame(pa.table(entries))
+
+
+def _invert_around(chain: DataFrame, busiest: DataFrame) -> DataFrame:
+    """The terms that :func:`_loss_per_visit` needs, for a chain with a long tail of rare channels.
+
+    Detours through rare channels are folded into steps between the ``busiest``, which leaves a small
+    chain. A journey from a rare channel comes back, or converts, by a detour alone or through that chain.
+    """
+    detours = _detours(chain, busiest)
+    from_busy, from_rare, to_busy = keep_keys(detours, busiest), drop_keys(detours, busiest), busiest.toDF("target")
+    core = _invert(keep_keys(from_busy, to_busy).unionByName(from_busy.where("target IS NULL")))
+
+    entering = keep_keys(from_rare, to_busy)
+    leaving = drop_keys(from_busy, to_busy).dropna().toDF("exit", "source", "q")
+    loops = join_splittable(entering, leaving, ["source"], "inner")
+    loops = join_splittable(loops, core.toDF("target", "exit", "n"), ["target", "exit"], "inner")
+    rare = drop_keys(chain, busiest).select("source").distinct()
+    return stack(
+        [
+            core,
+            from_rare,
+            _chained(entering, core.where("target IS NULL")),
+            loops.selectExpr("source", "source AS target", "p * n * q AS p"),
+            rare.selectExpr("source", "source AS target", "1D AS p"),
+        ]
+    )
+
+
+def _detours(chain: DataFrame, busiest: DataFrame) -> DataFrame:
+    """The summed probability of all paths with only rare channels in between, doubling their length each pass."""
+    longest = paths = chain
+    while (longest.agg(F.sum("p")).first()[0] or 0) > _NEGLIGIBLE:
+        paths = materialize(_add_up(paths.unionByName(_chained(longest, drop_keys(paths, busiest)))), "paths")
+        longest = materialize(_add_up(_chained(longest, drop_keys(longest, busiest))), "longest")
+    return paths
 
 
 def _chained(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from tallyloom.plans.attribution.duckdb_sql import CONVERSIONS, TOUCHES
 from tallyloom.plans.attribution.journeys import journey_steps
 from tallyloom.plans.attribution.learned import channel_weights
 from tallyloom.plans.attribution.markov import removal_effects
+from tallyloom.sources.raw import read_source
 from tests.support import raw_frame, rows_of, run_sql
 
 START, WON, LOST = object(), object(), object()
@@ -76,12 +77,20 @@ def test_removal_effects(spark, source_dir):
     assert rows_of(queries.markov_attribution(spark, source_dir)) == removal_effects_by_walking(source_dir)
 
 
-def test_the_distributed_solver_agrees(spark):
-    journeys = {"a": ["ad", "ad", "mail", "signup", "ad"], "b": ["mail", "ad", "signup", "signup"], "c": ["flyer"]}
-    actions = [(device, day, action) for device, journey in journeys.items() for day, action in enumerate(journey)]
-    steps = journey_steps(events_of(spark, *actions), "signup")
+@pytest.mark.parametrize("in_memory", [0, 4])
+def test_folding_rare_channels_away_changes_nothing(spark, awkward_dir, in_memory):
+    steps = journey_steps(read_source(spark, awkward_dir, "web_events"))
     expected = [pytest.approx(row, abs=1e-9) for row in rows_of(removal_effects(steps))]
-    assert rows_of(removal_effects(steps, max_channels_in_memory=0)) == expected
+    assert len(expected) > in_memory
+    assert rows_of(removal_effects(steps, max_channels_in_memory=in_memory)) == expected
+
+
+def test_a_chain_with_hundreds_of_channels(spark):
+    touches = [(f"d{number}", 0, f"channel-{number}") for number in range(700)]
+    steps = journey_steps(events_of(spark, *touches, ("d0", 1, "signup"), ("d99", 1, "signup")), "signup")
+    effects = rows_of(removal_effects(steps), "channel", "removal_effect")
+    assert len(effects) == 700
+    assert [row for row in effects if row[1]] == [("channel-0", 0.5), ("channel-99", 0.5)]
 
 
 def test_nothing_is_learned_without_conversions(spark):
