@@ -56,9 +56,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _onboarding(spark: SparkSession, options: argparse.Namespace) -> int:
     """Publish the onboarding dimensions and update the mart."""
-    published = run_project(
-        spark, options.source, options.target, options.open_hour, options.close_hour, options.full_refresh
-    )
+    hours, lookback = (options.open_hour, options.close_hour), timedelta(hours=options.lookback_hours)
+    published = run_project(spark, options.source, options.target, *hours, lookback, options.full_refresh)
     model_sizes(published).show(truncate=False)
     tests = Table(spark, f"{options.target}/key_tests").read()
     tests.show(truncate=False)
@@ -71,7 +70,8 @@ def _web(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.bot_list:
         markers = tuple(line for line in options.bot_list.read_text().splitlines() if line)
     settings = WebSettings(timedelta(minutes=options.timeout_minutes), options.engaged_when, markers)
-    table_totals(run_model(spark, options.source, options.target, settings, options.incremental)).show()
+    lookback = timedelta(hours=options.lookback_hours)
+    table_totals(run_model(spark, options.source, options.target, settings, options.incremental, lookback)).show()
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -129,9 +129,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
+    lookback = {"type": float, "default": 0, "help": "take rows again from this long before the last run's mark"}
+
     job = command("onboarding", _onboarding)
     job.add_argument("--open-hour", type=int, default=OFFICE_HOURS.open_hour)
     job.add_argument("--close-hour", type=int, default=OFFICE_HOURS.close_hour)
+    job.add_argument("--lookback-hours", **lookback)
     job.add_argument("--full-refresh", action="store_true", help="rebuild the mart instead of upserting it")
     job.add_argument("--strict", action="store_true", help="exit with status 1 if a key test fails")
 
@@ -140,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--engaged-when", default=DEFAULT_SETTINGS.engaged_when, help="SQL condition on a session")
     job.add_argument("--bot-list", type=Path, help="file with one text per line that marks a bot's user agent")
     job.add_argument("--incremental", action="store_true", help="remodel only the devices with new rows")
+    job.add_argument("--lookback-hours", **lookback)
 
     job = command("validate", _validate)
     job.add_argument("--suites", type=Path, help="JSON file of suites; the nightly suites by default")

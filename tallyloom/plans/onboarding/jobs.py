@@ -46,6 +46,7 @@ def run_project(
     target: str,
     open_hour: int = OFFICE_HOURS.open_hour,
     close_hour: int = OFFICE_HOURS.close_hour,
+    lookback: timedelta = timedelta(0),
     full_refresh: bool = False,
 ) -> list[Model]:
     """Publish the staging and transform views, the four dimension tables and the mart.
@@ -58,7 +59,7 @@ def run_project(
     views, *_ = run_together(
         spark,
         partial(publish_views, sources, hours),
-        partial(update_mart, tables[MART], sources, hours, full_refresh=full_refresh),
+        partial(update_mart, tables[MART], sources, hours, lookback, full_refresh),
         *[partial(tables[name].replace, sources.tables()[name]) for name in DIMENSION_KEYS],
     )
     stored = {name: table.read() for name, table in tables.items()}

@@ -11,7 +11,8 @@ from tallyloom.operators.checks import Suite, validate
 from tallyloom.session import run_together
 from tallyloom.sources.tables import Table
 
-_RESULT_KEY = ("table_name", "check_name", "run_name", "run_time")
+_RUN = ("run_name", "run_time")
+_RESULT_COLUMNS = ("table_name", "check_name", *_RUN, "severity", "rows_checked", "failing_rows", "passed")
 _METRIC_KEY = ("table_name", "metric_name", "batch_date")
 
 
@@ -57,9 +58,7 @@ class ValidationStore:
         return self.metrics.read().where(wanted).select("batch_date", "value")
 
     def _record(self, results: DataFrame, run_name: str) -> None:
-        named = results.withColumn("run_name", F.lit(run_name))
-        outcome = ("severity", "rows_checked", "failing_rows", "passed")
-        self.results.upsert(named.select(*_RESULT_KEY, *outcome), _RESULT_KEY)
+        self.results.upsert(results.withColumn("run_name", F.lit(run_name)).select(*_RESULT_COLUMNS), _RUN)
         history = self.results.read()
         run_together(
             self.spark,

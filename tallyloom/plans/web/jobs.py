@@ -51,12 +51,13 @@ def run_model(
     target: str,
     settings: WebSettings = DEFAULT_SETTINGS,
     incremental: bool = False,
+    lookback: timedelta = timedelta(0),
 ) -> dict[str, DataFrame]:
     """Publish page views, sessions, users and channels, each built from the stored table before it.
 
     All four are replaced in full unless ``incremental`` lets the first two be updated.
     """
-    update_sessions(*read_tracking(spark, source_dir), target, settings, full_refresh=not incremental)
+    update_sessions(*read_tracking(spark, source_dir), target, settings, lookback, full_refresh=not incremental)
     stored = {name: Table(spark, f"{target}/{name}").read() for name in ("page_views", "sessions")}
     stored["users"], stored["channels"] = run_together(
         spark,

@@ -9,21 +9,24 @@ from tallyloom.sources.tables import Table
 
 BUCKET = "bucket"
 
+_MIN_BUCKETS, _MAX_BUCKETS, _FILES_PER_BUCKET = 8, 4_096, 64
+
 
 def replace_clustered(
-    table: Table, rows: DataFrame, distribute_by: str, sort_by: str, buckets: int = 8
+    table: Table, rows: DataFrame, distribute_by: str, sort_by: str, buckets: int | None = None
 ) -> DataFrame:
     """Replace ``table`` with ``rows`` in hash buckets, each file sorted, and return them as stored.
 
     A bucket is a folder, not a file: tasks take ranges of bucket and sort key, so the bucket of a
     hot key is written by many tasks and can be pruned by the sort key. Rows without a
-    distribution key are spread over all buckets.
+    distribution key are spread over all buckets. Unless given, their number grows with the input.
     """
     for key in (distribute_by, sort_by):
         if key not in rows.columns:
             raise ValueError(f"cannot lay a table out by {key!r}, which is not one of its columns")
     if BUCKET in rows.columns:
         raise ValueError(f"the column name {BUCKET!r} is taken by the layout")
+    buckets = buckets or min(max(len(rows.inputFiles()) // _FILES_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS)
     key = F.col(distribute_by)
     bucket = F.when(key.isNull(), _bucket_of(F.col(sort_by), buckets)).otherwise(_bucket_of(key, buckets))
     arranged = (

@@ -59,13 +59,12 @@ def removal_effects_by_walking(source_dir: str) -> list[tuple]:
         leaving[source] += count
 
     def chance(removed) -> float:
-        reach = Counter()
-        for _ in range(3_000):
-            further = Counter({WON: 1.0})
+        reach, further = None, Counter()
+        while further != reach:
+            reach, further = further, Counter({WON: 1.0})
             for (source, target), count in moves.items():
                 if source != removed:
                     further[source] += reach[target] * count / leaving[source]
-            reach = further
         return reach[START]
 
     base = chance(None)

@@ -1,11 +1,13 @@
 """The command line."""
 
 import json
+import re
 import shutil
+from pathlib import Path
 
 import pytest
 
-from tallyloom.cli import main
+from tallyloom.cli import main, named_queries
 from tallyloom.plans.identity.duckdb_sql import IDENTITY_MAP
 from tallyloom.plans.patterns.duckdb_sql import FIRST_INTEREST
 from tallyloom.sources.tables import Table
@@ -25,6 +27,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert "onboarding_mart: Build, test and store the mart" in capsys.readouterr().out
 
 
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE) == list(named_queries())
+
+
 def test_a_query_can_be_stored(spark, run, awkward_dir, tmp_path):
     assert run("query", "first_interest") == 0
     assert_same_rows(Table(spark, f"{tmp_path}/target").read(), run_sql(awkward_dir, FIRST_INTEREST))
