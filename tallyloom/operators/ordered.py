@@ -5,7 +5,7 @@ consecutive rows. Windows run inside the slices, and a small table with one summ
 carries what each slice must know about the others: the row just before it, or the total so far.
 
 Cut points are estimated, but they only decide how work is shared: every row is processed, and
-the result is the same for any cut points. Input without a hot key gets a plain window.
+the result is the same for any cut points. All other keys get a plain window.
 """
 
 from __future__ import annotations
@@ -18,20 +18,20 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnLike, as_column
-from tallyloom.operators.joins import join_splittable
+from tallyloom.operators.joins import join_splittable, stack
 
 # A key is hot if it has more rows than this setting and than a shuffle partition's fair share.
 MIN_HOT_ROWS_SETTING = "spark.tallyloom.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 20_000
 
 # Bounds everything that is collected or broadcast here, whatever the size of the input.
-MAX_CUTS = 65_536
+MAX_SLICES = 65_536
 
 # Slices are hashed to partitions, so they must be small for several to meet in one without harm.
 _SLICES_PER_SHARE = 8
 _SAMPLES_PER_SLICE = 16
 
-_SLICE, _HOT, _CUTS = "_slice", "_hot", "_cuts"
+_SLICE, _CUTS, _WHOLE = "_slice", "_cuts", "_whole"
 
 
 @dataclass(frozen=True)
@@ -112,71 +112,92 @@ def position() -> Measure:
 
 
 @dataclass(frozen=True)
-class OrderedRows:
-    """Rows in order within each key. Made by :func:`in_order`; all steps share one shuffle."""
+class _PlainKeys:
+    """The rows of keys that fit a task."""
 
-    _rows: DataFrame
-    _keys: tuple[str, ...]
-    _order: tuple[str, ...]
-    sliced: bool
+    rows: DataFrame
+    window: WindowSpec
 
-    def rows(self) -> DataFrame:
-        """The rows with all columns added so far."""
-        return self._rows.drop(_SLICE, _HOT)
+    def extend(self, measures: dict[str, Measure]) -> DataFrame:
+        return self.rows.withColumns({name: measure.over(self.window) for name, measure in measures.items()})
+
+    def with_trailing(self, name: str, value: ColumnLike, size: int) -> DataFrame:
+        return self.rows.withColumn(name, _trailing(value, size, self.window))
 
-    def extend(self, **measures: Measure) -> OrderedRows:
-        """Add one new column per measure. A measure may use the columns of earlier calls."""
-        window = self._window()
-        if not self.sliced:
-            added = {name: measure.over(window) for name, measure in measures.items()}
-            return replace(self, _rows=self._rows.withColumns(added))
 
-        place = F.struct(*self._order)
-        summaries = self._summarise(self._rows, {name: measure.summary(place) for name, measure in measures.items()})
+@dataclass(frozen=True)
+class _SlicedKeys:
+    """The rows of hot keys, each with the number of its slice."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def extend(self, measures: dict[str, Measure]) -> DataFrame:
+        place = F.struct(*self.order)
+        summaries = self._summarise(self.rows, {name: measure.summary(place) for name, measure in measures.items()})
         rows = self._with_carries(
-            {name: measure.within_slice(window) for name, measure in measures.items()},
+            {name: measure.within_slice(self._window()) for name, measure in measures.items()},
             summaries.withColumns({name: measure.carry(name, self._slices()) for name, measure in measures.items()}),
         )
         merged = {name: measure.merge(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
-        return replace(self, _rows=rows.withColumns(merged).drop("_carried"))
-
-    def with_trailing(self, name: str, value: ColumnLike, size: int) -> OrderedRows:
-        """Add an array of ``value`` in the current row and the ``size - 1`` before, latest first.
+        return rows.withColumns(merged).drop("_carried")
 
-        Nulls are kept, and the first rows of a key have shorter arrays.
-        """
-        if size < 1:
-            raise ValueError("a frame holds at least one row")
-        window = self._window()
-        lagged = F.array(value, *[F.lag(value, offset).over(window) for offset in range(1, size)])
-        own = F.slice(lagged, 1, F.least(F.row_number().over(window), F.lit(size)))
-        if not self.sliced:
-            return replace(self, _rows=self._rows.withColumn(name, own))
-
-        ranked = self._rows.withColumn("_back", F.row_number().over(window.orderBy(*map(F.desc, self._order))))
+    def with_trailing(self, name: str, value: ColumnLike, size: int) -> DataFrame:
+        backwards = self._window().orderBy(*map(F.desc, self.order))
+        last_rows = self.rows.withColumn("_back", F.row_number().over(backwards)).where(F.col("_back") < size)
         tail = F.sort_array(F.collect_list(F.struct("_back", as_column(value).alias("value"))))["value"]
-        tails = self._summarise(ranked.where(F.col("_back") < size), {name: tail})
         earlier = F.flatten(F.reverse(F.collect_list(name).over(self._slices().rowsBetween(-size, -1))))
-        rows = self._with_carries({name: own}, tails.withColumn(name, F.slice(earlier, 1, size)))
+        rows = self._with_carries(
+            {name: _trailing(value, size, self._window())},
+            self._summarise(last_rows, {name: tail}).withColumn(name, F.slice(earlier, 1, size)),
+        )
         frame = F.slice(F.concat(name, F.coalesce(F.col("_carried")[name], F.array())), 1, size)
-        return replace(self, _rows=rows.withColumn(name, frame).drop("_carried"))
+        return rows.withColumn(name, frame).drop("_carried")
 
     def _window(self) -> WindowSpec:
-        partition = (*self._keys, _SLICE, _HOT) if self.sliced else self._keys
-        return Window.partitionBy(*partition).orderBy(*self._order)
+        return Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
 
     def _slices(self) -> WindowSpec:
-        return Window.partitionBy(_HOT, *self._keys).orderBy(_SLICE)
+        return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
     def _summarise(self, rows: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
-        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        return rows.where(_HOT).groupBy(_SLICE, *self._keys, _HOT).agg(*named)
+        return rows.groupBy(_SLICE, *self.keys).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
 
     def _with_carries(self, own: dict[str, Column], carries: DataFrame) -> DataFrame:
         """The rows with their slice's ``own`` results, and the like-named carries in ``_carried``."""
-        # A hot key has one slice more than cuts, so this has at most 2 * MAX_CUTS rows.
-        carried = F.broadcast(carries.select(*self._keys, _SLICE, F.struct(*own).alias("_carried")))
-        return join_splittable(self._rows.withColumns(own), carried, [*self._keys, _SLICE], "left")
+        # One row per slice, so at most MAX_SLICES.
+        carried = F.broadcast(carries.select(*self.keys, _SLICE, F.struct(*own).alias("_carried")))
+        return join_splittable(self.rows.withColumns(own), carried, [*self.keys, _SLICE], "left")
+
+
+@dataclass(frozen=True)
+class OrderedRows:
+    """Rows in order within each key. Made by :func:`in_order`; all steps share one sort."""
+
+    _parts: list[_PlainKeys | _SlicedKeys]
+
+    @property
+    def sliced(self) -> bool:
+        """Whether any key was found to be hot."""
+        return any(isinstance(part, _SlicedKeys) for part in self._parts)
+
+    def rows(self) -> DataFrame:
+        """The rows with all columns added so far."""
+        return stack(part.rows.drop(_SLICE, _WHOLE) for part in self._parts)
+
+    def extend(self, **measures: Measure) -> OrderedRows:
+        """Add one new column per measure. A measure may use the columns of earlier calls."""
+        return OrderedRows([replace(part, rows=part.extend(measures)) for part in self._parts])
+
+    def with_trailing(self, name: str, value: ColumnLike, size: int) -> OrderedRows:
+        """Add an array of ``value`` in the current row and the ``size - 1`` before, latest first.
+
+        Nulls are kept, and the first rows of a key have shorter arrays.
+        """
+        if size < 1:
+            raise ValueError("a frame holds at least one row")
+        return OrderedRows([replace(part, rows=part.with_trailing(name, value, size)) for part in self._parts])
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False) -> OrderedRows:
@@ -185,14 +206,28 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinc
     Rows that tie in ``order`` come in any order. With ``distinct``, copies count once. The input
     is read at once to look for hot keys, so store it first if it is costly to compute.
     """
+
+    def plain(part: DataFrame) -> _PlainKeys:
+        # No key is hot here, copies included, so they can wait for the window's own shuffle.
+        part = part.repartition(*keys).distinct() if distinct else part
+        return _PlainKeys(part, Window.partitionBy(*keys).orderBy(*order))
+
     share = _fair_share(rows, keys)
-    cuts = _find_cuts(rows, keys, order, share) if share else None
-    if distinct:
-        # Copies can wait for the window's own shuffle only if no key is hot, copies included.
-        rows = rows.distinct() if share else rows.repartition(*keys).distinct()
-    if cuts is not None:
-        rows = _assign_slices(rows, keys, order, *cuts)
-    return OrderedRows(rows, tuple(keys), tuple(order), sliced=cuts is not None)
+    if share is None:
+        return OrderedRows([plain(rows)])
+
+    cuts, longest = _find_cuts(rows, keys, order, share)
+    parts, hot = [], rows
+    if keys:
+        parts.append(plain(join_splittable(rows, F.broadcast(cuts), keys, "left_anti")))
+        hot = join_splittable(rows, F.broadcast(cuts), keys, "left_semi")
+    hot = _assign_slices(hot.distinct() if distinct else hot, keys, order, cuts, longest)
+    return OrderedRows([*parts, _SlicedKeys(hot, keys or [_WHOLE], order)])
+
+
+def _trailing(value: ColumnLike, size: int, window: WindowSpec) -> Column:
+    lagged = F.array(value, *[F.lag(value, offset).over(window) for offset in range(1, size)])
+    return F.slice(lagged, 1, F.least(F.row_number().over(window), F.lit(size)))
 
 
 def _sample(rows: DataFrame, slice_rows: float) -> tuple[DataFrame, float]:
@@ -203,7 +238,7 @@ def _sample(rows: DataFrame, slice_rows: float) -> tuple[DataFrame, float]:
 def _fair_share(rows: DataFrame, keys: Sequence[str]) -> float | None:
     """The most rows of one key that a task should take, or None if no key has more."""
     conf = rows.sparkSession.conf
-    partitions = min(int(conf.get("spark.sql.shuffle.partitions")), MAX_CUTS // _SLICES_PER_SHARE // 2)
+    partitions = min(int(conf.get("spark.sql.shuffle.partitions")), MAX_SLICES // _SLICES_PER_SHARE // 2)
     min_hot_rows = int(conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     if not keys:
         # A sequence without keys is one hot key, whatever its length.
@@ -218,10 +253,8 @@ def _fair_share(rows: DataFrame, keys: Sequence[str]) -> float | None:
     return share if largest / fraction > share else None
 
 
-def _find_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], share: float
-) -> tuple[DataFrame, int] | None:
-    """The sorted cut points of each hot key and the length of the longest list, if there are any.
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], share: float) -> tuple[DataFrame, int]:
+    """Each hot key with its sorted cut points, and the length of the longest list.
 
     They are collected so that every later stage, retried tasks included, uses the same ones.
     """
@@ -230,17 +263,15 @@ def _find_cuts(
     stride = max(1, round(share / _SLICES_PER_SHARE * fraction))
     cuts = (
         sample.groupBy(*keys)
-        .agg(F.sort_array(F.collect_set(F.struct(*order))).alias(_CUTS))
-        .where(F.size(_CUTS) > max(stride, share * fraction / 2))
-        .withColumn(_CUTS, F.filter(_CUTS, lambda _, index: (index > 0) & (index % stride == 0)))
+        .agg(F.count("*").alias("_sampled"), F.sort_array(F.collect_set(F.struct(*order))).alias("_places"))
+        .where(F.col("_sampled") > share * fraction / 2)
+        .select(*keys, F.filter("_places", lambda _, index: (index > 0) & (index % stride == 0)).alias(_CUTS))
     )
     found = cuts.toArrow()
-    if found.num_rows == 0:
-        return None
-    lengths = pc.list_value_length(found[_CUTS])
-    if pc.sum(lengths).as_py() > MAX_CUTS:
+    lengths = pc.list_value_length(found[_CUTS]).to_pylist()
+    if sum(lengths) + len(lengths) > MAX_SLICES:
         return _find_cuts(rows, keys, order, share * 2)
-    return rows.sparkSession.createDataFrame(found, cuts.schema), pc.max(lengths).as_py()
+    return rows.sparkSession.createDataFrame(found, cuts.schema), max(lengths, default=0)
 
 
 def _assign_slices(
@@ -248,10 +279,11 @@ def _assign_slices(
 ) -> DataFrame:
     """Add each row's slice: the number of its key's cuts that lie at or before it."""
     if keys:
-        rows = join_splittable(rows, F.broadcast(cuts), keys, "left")
+        rows = join_splittable(rows, F.broadcast(cuts), keys, "inner")
     else:
-        rows = rows.withColumn(_CUTS, cuts.scalar())
-    rows = rows.withColumns({_HOT: F.col(_CUTS).isNotNull(), _SLICE: F.lit(0), "_place": F.struct(*order)})
+        # The whole sequence gets one stand-in key.
+        rows = rows.withColumn(_CUTS, cuts.scalar()).withColumn(_WHOLE, F.size(_CUTS))
+    rows = rows.withColumns({_SLICE: F.lit(0), "_place": F.struct(*order)})
     # A binary search, written as one projection per step so that it stays in generated code.
     for bit in reversed(range(longest.bit_length())):
         further = F.col(_SLICE) + (1 << bit)

@@ -141,6 +141,24 @@ def _tracking(chance: random.Random) -> dict[str, list[dict]]:
         social_action=[None, "like"],
         tr_total=[None, 10.5, -3.25, float("nan"), float("-inf")],
     )
+    context = _arrange_in_page_views(chance, events)
+    mapping = _rows(
+        chance,
+        "rule_id",
+        chance.sample(range(100), 30),
+        match_field=["marketing_medium", "referer_host", "referer_host", None],
+        match_value=[None, "", "cpc ", "é", "A.EXAMPLE", "b.example"],
+        channel=[None, "Paid", "Referral"],
+    )
+    return {
+        "web_events": _with_copies(chance, events),
+        "web_page_context": _with_copies(chance, context),
+        "channel_mapping": mapping,
+    }
+
+
+def _arrange_in_page_views(chance: random.Random, events: list[dict]) -> list[dict]:
+    """Give the events their devices and times, and return their page context."""
     devices = ["shared"] * 40 + [None] * 8 + TEXTS[1:] + [f"d{number}" for number in range(60)]
     # Exactly thirty days apart, at the cuts of the backfills, at clock changes and around 1970.
     starts = [datetime(2020, 9, 1), datetime(2020, 10, 1), datetime(2020, 10, 31), datetime(2020, 10, 31, 23, 59, 45)]
@@ -163,20 +181,7 @@ def _tracking(chance: random.Random) -> dict[str, list[dict]]:
             context.append({"root_id": event["event_id"], "page_view_id": named, "root_tstamp": linked})
         remaining, time = remaining - 1, time + chance.choice(PAUSES)
     context.append({"root_id": -5_000, "page_view_id": "orphan", "root_tstamp": datetime(2021, 5, 1)})
-
-    mapping = _rows(
-        chance,
-        "rule_id",
-        chance.sample(range(100), 30),
-        match_field=["marketing_medium", "referer_host", "referer_host", None],
-        match_value=[None, "", "cpc ", "é", "A.EXAMPLE", "b.example"],
-        channel=[None, "Paid", "Referral"],
-    )
-    return {
-        "web_events": _with_copies(chance, events),
-        "web_page_context": _with_copies(chance, context),
-        "channel_mapping": mapping,
-    }
+    return context
 
 
 def _others(chance: random.Random) -> dict[str, list[dict]]:

@@ -86,10 +86,11 @@ def test_a_hot_key_is_shared_among_tasks_even_if_its_times_are_all_equal(spark):
     assert max(task[1] for task in tasks) < 2 * 300_000 / 8
 
 
-def test_a_hot_group_of_copies_is_merged_before_any_shuffle(spark):
+def test_a_group_of_copies_counts_as_hot_although_it_cannot_be_cut(spark):
     rows = spark.range(9_000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "IF(id % 3 = 0, 0, id) AS place")
     numbered = in_order(rows, ["key"], ["place"], distinct=True).extend(number=ordered.position()).rows()
-    assert re.findall(r"\(\d+\) (HashAggregate|Exchange)", plan_of(numbered))[0] == "HashAggregate"
+    after_picking_hot_keys = plan_of(numbered).split("Join type: LeftSemi")[1]
+    assert re.findall(r"\(\d+\) (HashAggregate|Exchange)", after_picking_hot_keys)[0] == "HashAggregate"
     assert numbered.count() == 6_001
 
 
