@@ -19,6 +19,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The folder's address with scheme and authority, which means the same to every reader."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
         return self._files.exists(self._locate(name))
@@ -42,11 +47,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        """:meth:`publish_bytes` for UTF-8 text."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing one is never replaced."""
         draft = f"{name}.{uuid4().hex}.draft"
         stream = self._files.create(self._locate(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)
