@@ -23,9 +23,14 @@ def contains_any(text: ColumnLike, needles: Iterable[str]) -> Column:
     return is_true(reduce(operator.or_, map(text.contains, needed), F.lit(False)))
 
 
+def lower_ascii(text: ColumnLike) -> Column:
+    """``text`` with A to Z, but no other letters, in lower case."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def fold_ascii(text: ColumnLike) -> Column:
     """``text`` without outer spaces and with A to Z, but no other letters, in lower case."""
-    return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
+    return lower_ascii(F.trim(text))
 
 
 def blank_to_null(text: ColumnLike) -> Column:
