@@ -2,8 +2,8 @@
 
 Adaptive execution splits an oversized join partition only if both sides come straight from a
 shuffle. A side that was just aggregated on the join key brings its own partitioning and
-silently switches that off, which leaves a hot key to a single task. Null-safe equality hashes on
-other expressions than the bare key, so these joins get both shuffles. Two of them in a row on one
+silently switches that off, which leaves a hot key to a single task. The joins here hash on
+other expressions than the bare key, so they get both shuffles. Two of them in a row on one
 key still share theirs, and need the setting ``forceOptimizeSkewedJoin`` to be split.
 
 Nothing here forces a broadcast: Spark chooses one when it finds the right side small enough.
@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import quoted
+
 
 def join_splittable(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, also: Column | None = None
@@ -39,8 +41,14 @@ def join_one_to_one(rows: DataFrame, other: DataFrame, key: str, how: str = "inn
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Add the columns of ``table``, which has one row per ``key``. A null key matches nothing."""
-    return join_splittable(rows, table.where(F.col(key).isNotNull()), [key], "left")
+    """Add the columns of ``table``, which has one row per ``key``. A null key matches nothing.
+
+    Rows without a key do not meet in one partition: their first other column, as a rule their id, spreads them.
+    """
+    other = next((name for name in rows.columns if name != key), key)
+    spread = F.when(F.col(key).isNull(), F.hash(quoted(other))).otherwise(F.hash(key))
+    matches = [F.col(key) == F.col("_found_key"), spread == F.hash("_found_key")]
+    return rows.join(table.withColumnRenamed(key, "_found_key"), matches, "left").drop("_found_key")
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -13,16 +13,12 @@ def with_memoized(
 ) -> DataFrame:
     """Like ``withColumn(name, expression)`` for an expression of the text column ``of`` alone.
 
-    The results for the most frequent values are looked up. All other rows compute their own, so
-    the outcome is the same however many values there are.
+    The results are looked up for values that make at least one part in ``remembered`` of the rows,
+    and no more than that many values can. All other rows compute their own, so the outcome is the
+    same however many values there are.
     """
-    frequent = (
-        rows.where(F.octet_length(of) <= _MAX_BYTES)
-        .groupBy(F.col(of).alias("_value"))
-        .count()
-        .orderBy(F.desc("count"), "_value")
-        .limit(min(remembered, MAX_REMEMBERED))
-    )
+    counts = rows.where(F.octet_length(of) <= _MAX_BYTES).groupBy(F.col(of).alias("_value")).count()
+    frequent = counts.where(F.col("count") * min(remembered, MAX_REMEMBERED) >= rows.groupBy().count().scalar())
     known = frequent.withColumn(of, F.col("_value")).select("_value", expression.alias("_result"))
     return (
         rows.join(F.broadcast(known), F.col(of) == F.col("_value"), "left")

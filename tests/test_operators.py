@@ -32,6 +32,15 @@ def test_a_lookup_in_an_aggregate_can_split_a_hot_key(spark):
         assert "skew=true" in plan_of(joined)
 
 
+def test_rows_without_a_key_are_spread_by_a_lookup(spark):
+    rows = spark.range(8_000).selectExpr("id", "IF(id < 10, id, NULL) AS key")
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, plain):
+        joined = lookup(rows, spark.range(5).selectExpr("id AS key", "-id AS value"), "key")
+        sizes = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        assert max(size for _, size in rows_of(sizes)) < 1_200
+
+
 def test_null_keys_are_values_for_filters_but_not_for_lookups(spark):
     rows = small_frame(spark, [(None,), (0,), (1,)], "key int")
     table = small_frame(spark, [(None, "none"), (1, "one")], "key int, name string")
@@ -75,7 +84,7 @@ def test_percentiles_are_values_that_occur(spark):
 def test_values_that_are_not_remembered_get_the_same_result(spark):
     texts = ["bot"] * 5 + ["person"] * 4 + ["rare bot", "rare", None, "x" * 5_000 + "bot"]
     rows, matches = small_frame(spark, [(text,) for text in texts], "text string"), F.col("text").rlike("bot$")
-    assert_same_rows(with_memoized(rows, "hit", matches, of="text", remembered=2), rows.withColumn("hit", matches))
+    assert_same_rows(with_memoized(rows, "hit", matches, of="text", remembered=4), rows.withColumn("hit", matches))
 
 
 def test_a_share_of_zero_is_kept_unless_asked_otherwise(spark):
