@@ -1,51 +1,65 @@
 """Attribution weights learned by logistic regression."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom.functions.columns import is_true, or_zero
 from tallyloom.operators.joins import lookup
+from tallyloom.operators.ordered import in_order, position
 from tallyloom.plans.web.events import DEVICE, TRANSACTION, has_device, is_landing, landing_channel, named
 from tallyloom.sources.local import small_frame
 from tallyloom.sources.scratch import materialize
 
-# A model has one weight per channel, and every task holds a copy.
-MAX_CHANNELS = 1_000_000
-
 
 def channel_weights(events: DataFrame, conversion_event: str = TRANSACTION, penalty: float = 1.0) -> DataFrame:
     """How much a touch by each channel adds to a device's log odds of converting.
 
     The fit minimises the summed log loss plus ``penalty`` times half the squared weights. There is
-    nothing to learn, and the weights are null, if all devices or none converted.
+    nothing to learn, and the weights are null, if all devices or none converted. Channels are
+    numbered by a join, so the fit holds one number per channel and none of their names.
     """
-    patterns = materialize(_touch_patterns(events, conversion_event), "touch_patterns")
-    totals = F.sum("devices").alias("devices"), or_zero(F.sum(F.col("devices") * F.col("label"))).alias("converted")
-    channels = patterns.withColumn("channel", F.explode("channels")).groupBy("channel").agg(*totals)
+    touches = materialize(_labelled_touches(events, conversion_event), "labelled_touches")
+    counted = touches.groupBy("channel").agg(F.count("*").alias("devices"), F.sum("label").alias("converted"))
+    channels = materialize(in_order(counted, [], ["channel"]).extend(feature=position()).rows(), "channels")
 
-    devices, converted = patterns.agg(*totals).first()
+    # Equal examples become one weighted row, so the iterations of the fit read very little.
+    patterns = (
+        lookup(touches, channels.select("channel", "feature"), "channel")
+        .groupBy(DEVICE, "label")
+        .agg(F.sort_array(F.collect_list(F.col("feature") - 1)).alias("touched"))
+        .groupBy("touched", "label")
+        .agg(F.count("*").alias("devices"))
+    )
+    patterns = materialize(patterns, "touch_patterns")
+    devices, converted = patterns.agg(F.sum("devices"), or_zero(F.sum(F.col("devices") * F.col("label")))).first()
     if converted in (0, devices):
-        return channels.withColumns({name: F.lit(None).cast("double") for name in ("weight", "intercept")})
+        unknown = {name: F.lit(None).cast("double") for name in ("weight", "intercept")}
+        return channels.drop("feature").withColumns(unknown)
 
-    names = sorted(row["channel"] for row in channels.select("channel").limit(MAX_CHANNELS + 1).collect())
-    if len(names) > MAX_CHANNELS:
-        raise ValueError(f"over {MAX_CHANNELS} channels; map the marketing media to channels first")
-    examples = CountVectorizerModel.from_vocabulary(names, "channels", "features").transform(patterns)
+    examples = patterns.withColumn("features", _ones_at("touched", channels.count()))
     # Spark minimises the mean loss, so the penalty is divided by the number of examples as well.
     model = LogisticRegression(
         weightCol="devices", regParam=penalty / devices, standardization=False, tol=1e-7, maxIter=1_000
     ).fit(examples)
-    weights = zip(names, model.coefficients.toArray().tolist())
-    fitted = small_frame(events.sparkSession, weights, "channel string, weight double")
-    return lookup(channels, fitted, "channel").withColumn("intercept", F.lit(model.intercept))
+    weights = enumerate(model.coefficients.toArray().tolist(), start=1)
+    fitted = small_frame(events.sparkSession, weights, "feature bigint, weight double")
+    return lookup(channels, fitted, "feature").drop("feature").withColumn("intercept", F.lit(model.intercept))
 
 
-def _touch_patterns(events: DataFrame, conversion_event: str) -> DataFrame:
-    """The number of ``devices`` per set of ``channels`` and ``label``.
+def _ones_at(indices: str, size: int) -> Column:
+    """A sparse vector. Reading its JSON form is the one way to build it without a Python function."""
+    ones = F.array_repeat(F.lit(1.0), F.size(indices))
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": F.col(indices), "values": ones}
+    vector = F.struct(*[value.alias(name) for name, value in fields.items()])
+    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _labelled_touches(events: DataFrame, conversion_event: str) -> DataFrame:
+    """One row per device and ``channel`` that touched it, with the device's ``label``.
 
-    Equal examples become one weighted row, so the iterations of the fit read very little.
     Touches after a device's first conversion cannot have caused it and are left out.
     """
     first_touches = (
@@ -59,8 +73,5 @@ def _touch_patterns(events: DataFrame, conversion_event: str) -> DataFrame:
     return (
         lookup(first_touches, first_conversions, DEVICE)
         .where(~is_true(F.col("touched_at") > F.col("converted_at")))
-        .groupBy(DEVICE, F.col("converted_at").isNotNull().cast("int").alias("label"))
-        .agg(F.sort_array(F.collect_list("channel")).alias("channels"))
-        .groupBy("channels", "label")
-        .agg(F.count("*").alias("devices"))
+        .select(DEVICE, "channel", F.col("converted_at").isNotNull().cast("int").alias("label"))
     )

@@ -5,47 +5,52 @@ channel to another. Removing channel c loses exactly the conversions of journeys
 
     P(reach c) * P(convert from c) = (visits to c per journey / N[c, c]) * (N r)[c]
 
-where r is each channel's probability of converting at once. One N serves all channels.
+where r is each channel's probability of converting at once. One N serves all channels. It is
+found exactly, for any number of channels, by block elimination over tiles on the executors.
 """
 
+import math
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import or_zero
-from tallyloom.operators.joins import drop_keys, join_splittable, keep_keys, lookup, stack
+from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordered import previous
 from tallyloom.plans.attribution.journeys import in_journey_order
 from tallyloom.sources.scratch import materialize
 
-# The chain among this many channels is a 2 MB matrix, and is inverted in memory.
-MAX_CHANNELS_IN_MEMORY = 500
-
-# Detours through the other channels are followed until all longer ones are together this unlikely.
-_NEGLIGIBLE = 1e-12
+# The average side of a tile, which then takes about 2 MB.
+TILE_CHANNELS = 500
 
 
-def removal_effects(steps: DataFrame, max_channels_in_memory: int = MAX_CHANNELS_IN_MEMORY) -> DataFrame:
+def removal_effects(steps: DataFrame, tile_channels: int = TILE_CHANNELS) -> DataFrame:
     """Per channel, the probability of converting with and without it, and the share that is lost."""
     moves = materialize(_moves(steps), "moves")
-    journeys, conversions, channels = moves.agg(
+    journeys, conversions, count = moves.agg(
         or_zero(F.sum(F.when(F.col("source").isNull(), F.col("count")))),
         or_zero(F.sum(F.when(F.col("target").isNull(), F.col("count")))),
         F.count_distinct("target"),
     ).first()
-    visits = moves.dropna(subset="target").groupBy(F.col("target").alias("source")).agg(F.sum("count").alias("visits"))
-    chain = moves.join(visits, "source").select("source", "target", (F.col("count") / F.col("visits")).alias("p"))
-    if channels <= max_channels_in_memory:
-        entries = _invert(chain)
-    else:
-        busiest = visits.orderBy(F.desc("visits"), "source").limit(max_channels_in_memory).select("source")
-        entries = _invert_around(materialize(chain, "chain"), materialize(busiest, "busiest"))
+
+    # A channel has a place, from 1, in a block. Place 0 of the first block stands for converting.
+    blocks = max(1, math.ceil(count / tile_channels))
+    channels = (
+        moves.dropna(subset="target")
+        .groupBy(F.col("target").alias("channel"))
+        .agg(F.sum("count").alias("visits"))
+        .withColumn("block", F.pmod(F.xxhash64("channel"), F.lit(blocks)).cast("int"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("block").orderBy("channel")))
+    )
+    tiles = _tiles(moves, channels)
+    for block in range(blocks):
+        tiles = _admit_stops(materialize(tiles, "tiles") if block else tiles, block, blocks)
 
     without = F.greatest(conversions - F.col("visits") * or_zero("loss_per_visit"), F.lit(0.0))
-    return lookup(visits, _loss_per_visit(entries), "source").select(
-        F.col("source").alias("channel"),
+    return channels.join(_loss_per_visit(tiles), ["block", "place"], "left").select(
+        "channel",
         F.try_divide(F.lit(conversions), F.lit(journeys)).alias("base_probability"),
         F.try_divide(without, F.lit(journeys)).alias("probability_without"),
         (1 - F.try_divide(without, F.lit(conversions))).alias("removal_effect"),
@@ -68,71 +73,52 @@ def _moves(steps: DataFrame) -> DataFrame:
     )
 
 
-def _loss_per_visit(entries: DataFrame) -> DataFrame:
-    """(N r)[c] / N[c, c] for each channel, from terms that add up to those entries."""
-    converts = F.sum(F.when(F.col("target").isNull(), F.col("p")))
-    own_visits = F.sum(F.when(F.col("target") == F.col("source"), F.col("p")))
-    return entries.groupBy("source").agg((converts / own_visits).alias("loss_per_visit"))
-
-
-def _invert(chain: DataFrame) -> DataFrame:
-    """The entries of N for a small chain, and under a null target those of N r."""
-    edges = chain.toArrow().to_pandas()
-    names = pd.Index(pd.concat([edges["source"], edges["target"]]).dropna().unique())
-    # A null target is not among the names, so conversions land in the extra last column.
-    matrix = np.zeros((len(names), len(names) + 1))
-    matrix[names.get_indexer(edges["source"]), names.get_indexer(edges["target"])] = edges["p"]
-    # Admit one channel after another as a stop on the way. This needs no LAPACK, whose threaded
-    # inversion can hang in a process that has forked the JVM.
-    for stop in range(len(names)):
-        matrix += np.outer(matrix[:, stop], matrix[stop] / (1 - matrix[stop, stop]))
-    matrix += np.eye(*matrix.shape)
-
-    labels, (sources, targets) = pa.array([*names, None], pa.string()), matrix.nonzero()
-    entries = {"source": labels.take(sources), "target": labels.take(targets), "p": matrix[sources, targets]}
-    return chain.sparkSession.createDataFrame(pa.table(entries))
-
-
-def _invert_around(chain: DataFrame, busiest: DataFrame) -> DataFrame:
-    """The terms that :func:`_loss_per_visit` needs, for a chain with a long tail of rare channels.
-
-    Detours through rare channels are folded into steps between the ``busiest``, which leaves a small
-    chain. A journey from a rare channel comes back, or converts, by a detour alone or through that chain.
-    """
-    detours = _detours(chain, busiest)
-    from_busy, from_rare, to_busy = keep_keys(detours, busiest), drop_keys(detours, busiest), busiest.toDF("target")
-    core = _invert(keep_keys(from_busy, to_busy).unionByName(from_busy.where("target IS NULL")))
-
-    entering = keep_keys(from_rare, to_busy)
-    leaving = drop_keys(from_busy, to_busy).dropna().toDF("exit", "source", "q")
-    loops = join_splittable(entering, leaving, ["source"], "inner")
-    loops = join_splittable(loops, core.toDF("target", "exit", "n"), ["target", "exit"], "inner")
-    rare = drop_keys(chain, busiest).select("source").distinct()
-    return stack(
-        [
-            core,
-            from_rare,
-            _chained(entering, core.where("target IS NULL")),
-            loops.selectExpr("source", "source AS target", "p * n * q AS p"),
-            rare.selectExpr("source", "source AS target", "1D AS p"),
-        ]
+def _tiles(moves: DataFrame, channels: DataFrame) -> DataFrame:
+    """The step probabilities from one ``block`` to another, ``to_block``, as a list of ``cells``."""
+    targets = channels.selectExpr("channel AS target", "block AS to_block", "place AS to_place")
+    cell = F.struct("place", or_zero("to_place").alias("to_place"), (F.col("count") / F.col("visits")).alias("p"))
+    return (
+        lookup(moves.join(channels.withColumnRenamed("channel", "source"), "source"), targets, "target")
+        .groupBy("block", or_zero("to_block").alias("to_block"))
+        .agg(F.collect_list(cell).alias("cells"))
     )
 
 
-def _detours(chain: DataFrame, busiest: DataFrame) -> DataFrame:
-    """The summed probability of all paths with only rare channels in between, doubling their length each pass."""
-    longest = paths = chain
-    while (longest.agg(F.sum("p")).first()[0] or 0) > _NEGLIGIBLE:
-        paths = materialize(_add_up(paths.unionByName(_chained(longest, drop_keys(paths, busiest)))), "paths")
-        longest = materialize(_add_up(_chained(longest, drop_keys(longest, busiest))), "longest")
-    return paths
+def _admit_stops(tiles: DataFrame, stops: int, blocks: int) -> DataFrame:
+    """Add to each tile the paths that go ``into`` the block ``stops``, stay ``within`` it and come ``out``."""
+    every_block = F.sequence(F.lit(0), F.lit(blocks - 1))
+    leaves, enters = F.col("block") == stops, F.col("to_block") == stops
+    roles = F.array(F.lit("own"), F.when(enters, "into"), F.when(leaves & enters, "within"), F.when(leaves, "out"))
+
+    def needed_by(own: str, *for_all: str) -> Column:
+        return F.explode(F.when(F.col("role").isin(*for_all), every_block).otherwise(F.array(own)))
+
+    def extend(parts: pa.Table) -> pa.Table:
+        cells = {role.as_py(): listed.values.flatten() for role, listed in zip(parts["role"], parts["cells"])}
+        side = 1 + max(np.max(places.to_numpy(), initial=0) for part in cells.values() for places in part[:2])
+        matrices = {role: np.zeros((side, side)) for role in ("own", "into", "within", "out")}
+        for role, (rows, columns, values) in cells.items():
+            matrices[role][rows.to_numpy(), columns.to_numpy()] = values
+        onwards = np.linalg.solve(np.eye(side) - matrices["within"], matrices["out"])
+        paths = matrices["own"] + matrices["into"] @ onwards
+        rows, columns = (places.astype(np.int32) for places in paths.nonzero())
+        filled = pa.StructArray.from_arrays([rows, columns, paths[rows, columns]], ["place", "to_place", "p"])
+        listed = pa.ListArray.from_arrays([0, len(filled)], filled)
+        return parts.select(["block", "to_block"])[:1].append_column("cells", listed)
 
-
-def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The terms of a sparse matrix product."""
-    terms = join_splittable(first.toDF("source", "via", "p"), second.toDF("via", "target", "q"), ["via"], "inner")
-    return terms.select("source", "target", (F.col("p") * F.col("q")).alias("p"))
+    return (
+        tiles.withColumn("role", F.explode(F.array_compact(roles)))
+        .withColumn("block", needed_by("block", "within", "out"))
+        .withColumn("to_block", needed_by("to_block", "within", "into"))
+        .groupBy("block", "to_block")
+        .applyInArrow(extend, "block int, to_block int, cells array<struct<place: int, to_place: int, p: double>>")
+    )
 
 
-def _add_up(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("source", "target").agg(F.sum("p").alias("p"))
+def _loss_per_visit(tiles: DataFrame) -> DataFrame:
+    """(N r)[c] / N[c, c] for each channel, from the summed probabilities of all paths of a step or more."""
+    converts = F.col("to_place") == 0
+    returns = (F.col("to_block") == F.col("block")) & (F.col("to_place") == F.col("place"))
+    loss = F.sum(F.when(converts, F.col("p"))) / (1 + or_zero(F.sum(F.when(returns, F.col("p")))))
+    cells = tiles.select("block", "to_block", F.inline("cells")).where(converts | returns)
+    return cells.groupBy("block", "place").agg(loss.alias("loss_per_visit"))

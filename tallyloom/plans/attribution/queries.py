@@ -26,7 +26,8 @@ def linear_attribution(
     spark: SparkSession, source_dir: str, conversion_event: str = TRANSACTION, lookback: timedelta = rules.LOOKBACK
 ) -> DataFrame:
     """Split each conversion's credit equally among the touches within the lookback, by channel."""
-    return rules.credit_under(rules.channel_credits(_steps(spark, source_dir, conversion_event), lookback), "linear")
+    credits = rules.channel_credits(_steps(spark, source_dir, conversion_event), lookback, half_life=timedelta.max)
+    return rules.credit_under(credits, "linear")
 
 
 def time_decay_attribution(

@@ -4,13 +4,13 @@ Joining conversions to their user's touches would make a pair of each, which is
 user behind a shared cookie. Here conversions instead read running totals of the touches.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.clock import MICROSECOND, unit_number
-from tallyloom.functions.columns import or_zero
+from tallyloom.functions.columns import div, or_zero
 from tallyloom.operators.joins import join_splittable, keep_keys
 from tallyloom.operators.ordered import in_order, running_max, running_min, running_sum
 from tallyloom.plans.attribution.journeys import UNATTRIBUTED, in_journey_order
@@ -20,8 +20,11 @@ LOOKBACK = timedelta(days=30)
 HALF_LIFE = timedelta(days=7)
 MODELS = ("first_touch", "last_touch", "linear", "time_decay")
 
-# Beyond this many half-lives in a lookback, weights would leave the range of a double.
-_MAX_HALF_LIVES = 900
+# Weights are summed within eras of this many half-lives, which keeps them in the range of a double.
+_ERA_HALF_LIVES = 512
+
+# No two times are further apart, so any longer lookback means the same.
+_ALL_TIME = datetime.max - datetime.min
 
 _HALF = (USER, "block", "is_tail")
 
@@ -98,18 +101,20 @@ def _exposure(steps: DataFrame, lookback: timedelta, half_life: timedelta) -> Da
     backwards through tails. Nothing is subtracted, so weights stay accurate and extremes can be
     had too. A half without touches leaves a row with a null channel.
     """
-    if not timedelta(0) < lookback <= half_life * _MAX_HALF_LIVES:
-        raise ValueError(f"the lookback must be positive and at most {_MAX_HALF_LIVES} half-lives")
-    placed = _touches_and_readers(steps, lookback, half_life)
-    totals = in_order(placed, [*_HALF, "channel"], ["place", "is_conversion", "event_id"]).extend(
+    if min(lookback, half_life) <= timedelta(0):
+        raise ValueError("the lookback and the half-life must be positive")
+    placed = _touches_and_readers(steps, min(lookback, _ALL_TIME), half_life)
+    totals = in_order(placed, [*_HALF, "channel", "era"], ["place", "is_conversion", "event_id"]).extend(
         touches=running_sum(F.when(~F.col("is_conversion"), 1)),
         weight=running_sum("own_weight"),
         first=running_min("touch"),
         last=running_max("touch"),
     )
+    eras_ago = F.max("era").over(Window.partitionBy("event_id")) - F.col("era")
     return (
         totals.rows()
         .where("is_conversion")
+        .withColumn("weight", F.col("weight") * F.pow(0.5, eras_ago * _ERA_HALF_LIVES))
         .groupBy(F.col("event_id").alias("conversion_event_id"), "revenue", "channel")
         .agg(
             F.sum("touches").alias("touches"),
@@ -121,21 +126,25 @@ def _exposure(steps: DataFrame, lookback: timedelta, half_life: timedelta) -> Da
 
 
 def _touches_and_readers(steps: DataFrame, lookback: timedelta, half_life: timedelta) -> DataFrame:
-    """The touches of users who convert, and each conversion once per half and channel that it must read.
+    """The touches of users who convert, and each conversion once per half, channel and era that it must read.
 
-    Weights are relative to the start of the conversion's block. That factor cancels in the credit.
+    Weights are relative to the start of their era, and later to that of the conversion's latest
+    touch, a factor that cancels in the credit. Unless the half-life is a tiny part of the
+    lookback, there is only one era.
     """
-    conversions = steps.where("is_conversion")
-    since_block_start = F.when(F.col("is_tail"), -F.col("place") - lookback // MICROSECOND).otherwise(F.col("place"))
+    conversions, length, halving = steps.where("is_conversion"), lookback // MICROSECOND, half_life // MICROSECOND
+    since_tail_start = F.when(F.col("is_tail"), -F.col("place")).otherwise(F.col("place") + length)
+    era_length = min(_ERA_HALF_LIVES * halving, 2 * length)
     touches = (
         keep_keys(steps.where(~F.col("is_conversion")), conversions.select(USER).distinct())
         .withColumn("touch", F.struct("time", "event_id"))
         .select(USER, "channel", "event_id", "is_conversion", "touch", _halves(lookback, tail_serves=1))
-        .withColumn("own_weight", F.pow(2.0, since_block_start / (half_life // MICROSECOND)))
+        .withColumn("era", div(since_tail_start, era_length))
+        .withColumn("own_weight", F.pow(2.0, since_tail_start % era_length / float(halving)))
     )
     readers = join_splittable(
         conversions.select(USER, "event_id", "is_conversion", "revenue", _halves(lookback, tail_serves=0)),
-        touches.groupBy(*_HALF, "channel").agg(F.min("place").alias("nearest")),
+        touches.groupBy(*_HALF, "channel", "era").agg(F.min("place").alias("nearest")),
         _HALF,
         "left",
         also=F.col("nearest") <= F.col("place"),

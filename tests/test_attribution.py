@@ -76,12 +76,29 @@ def test_removal_effects(spark, source_dir):
     assert rows_of(queries.markov_attribution(spark, source_dir)) == removal_effects_by_walking(source_dir)
 
 
-@pytest.mark.parametrize("in_memory", [0, 4])
-def test_folding_rare_channels_away_changes_nothing(spark, awkward_dir, in_memory):
+@pytest.mark.parametrize("tile_channels", [2, 5])
+def test_the_size_of_the_tiles_changes_nothing(spark, awkward_dir, tile_channels):
     steps = journey_steps(read_source(spark, awkward_dir, "web_events"))
-    expected = [pytest.approx(row, abs=1e-9) for row in rows_of(removal_effects(steps))]
-    assert len(expected) > in_memory
-    assert rows_of(removal_effects(steps, max_channels_in_memory=in_memory)) == expected
+    assert rows_of(removal_effects(steps, tile_channels)) == removal_effects_by_walking(awkward_dir)
+
+
+def test_thousands_of_interlinked_channels_match_a_direct_solution(spark):
+    count, random = 2_000, np.random.default_rng(0)
+    journeys = [[*random.integers(count, size=10), *[count] * (random.random() < 0.3)] for _ in range(4_000)]
+    moves, visits = np.zeros((count, count + 1)), np.bincount(np.concatenate(journeys))[:count]
+    np.add.at(moves, tuple(zip(*[pair for journey in journeys for pair in pairwise(journey)])), 1)
+    chain, starts = moves / visits[:, None], [journey[0] for journey in journeys]
+
+    names = [*map(str, range(count)), "signup"]
+    actions = [(f"d{user}", day, names[step]) for user, steps in enumerate(journeys) for day, step in enumerate(steps)]
+    effects = removal_effects(journey_steps(events_of(spark, *actions), "signup"))
+    found = dict(rows_of(effects, "channel", "probability_without"))
+    assert len(found) == count
+    removed, chances = np.arange(0, count, 125), np.zeros((count, 16))
+    for _ in range(300):
+        chances = chain[:, :count] @ chances + chain[:, count:]
+        chances[removed, range(16)] = 0
+    assert [found[names[channel]] for channel in removed] == pytest.approx(chances[starts].mean(axis=0), abs=1e-9)
 
 
 def test_a_chain_with_hundreds_of_channels(spark):
@@ -130,8 +147,19 @@ def test_lookback_and_half_life_are_honoured(spark):
         pytest.approx(("mail", 1, 0, 0, 1 / 3, 2 / 7)),
         ("unattributed", 0, 1, 1, 1, 1),
     ]
-    with pytest.raises(ValueError, match="lookback"):
-        rules.channel_credits(steps, half_life=timedelta(seconds=1))
+    with pytest.raises(ValueError, match="positive"):
+        rules.channel_credits(steps, half_life=timedelta(0))
+
+
+@pytest.mark.parametrize("lookback", [timedelta(days=30), timedelta(days=36_500), timedelta.max])
+def test_a_half_life_of_a_minute_with_any_lookback(spark, lookback):
+    # Every minute of ten hours has a user's last touch, so some pairs of touches straddle two eras.
+    minutes = [(-9_000, "old"), (-1, "mail"), (0, "ad"), (20_000, "signup")]
+    actions = [(f"d{user}", (user + minute) / 1_440, action) for user in range(600) for minute, action in minutes]
+    steps = journey_steps(events_of(spark, *actions), "signup")
+    credits = rules.channel_credits(steps, lookback, half_life=timedelta(minutes=1))
+    shares = [("ad", 1 / 3, 2 / 3), ("mail", 1 / 3, 1 / 3), ("old", 1 / 3, 0)]
+    assert rows_of(credits, "channel", "linear", "time_decay") == list(map(pytest.approx, sorted(shares * 600)))
 
 
 def test_a_user_with_billions_of_touch_and_conversion_pairs(spark):
