@@ -4,23 +4,27 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.functions.business_time import OFFICE_HOURS
+from tallyloom.functions.business_time import OFFICE_HOURS, WorkingHours
 from tallyloom.operators.checks import ForeignKeyCheck, suites_from_config
+from tallyloom.plans.onboarding.catalog import publish_project
 from tallyloom.plans.onboarding.jobs import model_sizes, run_project
+from tallyloom.plans.onboarding.sources import OnboardingSources
+from tallyloom.plans.quality.monitors import WARN_AFTER, freshness
 from tallyloom.plans.quality.store import ValidationStore
 from tallyloom.plans.quality.suites import load_suites
 from tallyloom.plans.web.jobs import DEFAULT_SETTINGS, WebSettings, run_model, table_totals
 from tallyloom.session import create_session
 from tallyloom.sources.raw import read_source, stream_source
+from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sources.tables import Table
-from tallyloom.streaming import interest, onboarding, page_view_time, web
+from tallyloom.streaming import closed_sessions, interest, onboarding, page_view_time, web
+from tallyloom.streaming.replay import Running, finish
 
 _SUBJECTS = ("onboarding", "web", "identity", "attribution", "quality", "patterns")
 _QUERY_MODULES = (*[f"tallyloom.plans.{subject}.queries" for subject in _SUBJECTS], "tallyloom.streaming.queries")
@@ -28,6 +32,7 @@ _QUERY_MODULES = (*[f"tallyloom.plans.{subject}.queries" for subject in _SUBJECT
 _EVENT_STREAMS = {
     "identity_map": web.maintain_identity_map,
     "sessions": web.maintain_sessions,
+    "closed_sessions": closed_sessions.append_closed_sessions,
     "channel_traffic": web.maintain_channel_traffic,
     "event_validation": web.load_validated,
 }
@@ -64,6 +69,21 @@ def _onboarding(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(options.strict and not tests.where("NOT passed").isEmpty())
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build the onboarding project from one catalog schema into another, for analysts to query by name."""
+    hours = WorkingHours(options.open_hour, options.close_hour)
+    published = publish_project(spark, options.source, options.target, hours, options.as_of, options.full_refresh)
+    model_sizes(published).show(truncate=False)
+
+
+def _freshness(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Report how long ago each onboarding source was last loaded."""
+    sources = OnboardingSources.read(spark, options.source).tables()
+    ages = freshness(sources, options.as_of, timedelta(hours=options.warn_after_hours))
+    ages.show(truncate=False)
+    return int(options.strict and not ages.where("status = 'warn'").isEmpty())
+
+
 def _web(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish page views, sessions, users and daily channels."""
     markers = DEFAULT_SETTINGS.bot_markers
@@ -75,11 +95,13 @@ def _web(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Run validation suites on the raw tables and store the results."""
+    """Run validation suites on raw tables, or on tables of the catalog, and store the results."""
     suites = suites_from_config(json.loads(options.suites.read_text())) if options.suites else load_suites("nightly")
     parents = [check.parent for suite in suites for check in suite.checks if isinstance(check, ForeignKeyCheck)]
     tables = {*[suite.table for suite in suites], *parents}
-    batches = {name: read_source(spark, options.source, name) for name in tables}
+    batches = {
+        name: read_source(spark, options.source, name) if name in SCHEMAS else spark.table(name) for name in tables
+    }
     results = ValidationStore(spark, options.target).run(batches, suites, options.run_name, options.run_time)
     results.orderBy("passed", "severity", "table_name", "check_name").show(1_000, truncate=False)
     return int(not results.where("severity = 'failure' AND NOT passed").isEmpty())
@@ -87,10 +109,10 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive in the source folder."""
-    _start_stream(spark, options).awaitTermination()
+    finish(_start_stream(spark, options))
 
 
-def _start_stream(spark: SparkSession, options: argparse.Namespace) -> StreamingQuery:
+def _start_stream(spark: SparkSession, options: argparse.Namespace) -> Running:
     def arriving(table: str) -> DataFrame:
         return stream_source(spark, options.source, table, maxBytesPerTrigger=str(options.batch_bytes))
 
@@ -122,20 +144,39 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries.")
 
-    def command(name: str, run: Callable, needs_target: bool = True) -> argparse.ArgumentParser:
+    def command(
+        name: str,
+        run: Callable,
+        source: str = "folder of the raw tables, or catalog:<schema>",
+        target: str | None = "folder to publish into",
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.add_argument("--source", required=True, help="folder of the raw tables")
-        added.add_argument("--target", required=needs_target, help="folder to publish into")
+        added.add_argument("--source", required=True, help=source)
+        if target:
+            added.add_argument("--target", required=True, help=target)
         added.set_defaults(run=run)
         return added
 
+    def add_mart_options(job: argparse.ArgumentParser) -> None:
+        job.add_argument("--open-hour", type=int, default=OFFICE_HOURS.open_hour)
+        job.add_argument("--close-hour", type=int, default=OFFICE_HOURS.close_hour)
+        job.add_argument("--full-refresh", action="store_true", help="rebuild the mart instead of upserting it")
+
     lookback = {"type": float, "default": 0, "help": "take rows again from this long before the last run's mark"}
+    moment = {"type": datetime.fromisoformat, "help": "now by default; UTC unless it has a zone"}
+
+    job = command("publish", _publish, source="schema of the raw tables", target="schema to publish into")
+    add_mart_options(job)
+    job.add_argument("--as-of", **moment)
+
+    job = command("freshness", _freshness, target=None)
+    job.add_argument("--as-of", **moment)
+    job.add_argument("--warn-after-hours", type=float, default=WARN_AFTER / timedelta(hours=1))
+    job.add_argument("--strict", action="store_true", help="exit with status 1 if a source is stale")
 
     job = command("onboarding", _onboarding)
-    job.add_argument("--open-hour", type=int, default=OFFICE_HOURS.open_hour)
-    job.add_argument("--close-hour", type=int, default=OFFICE_HOURS.close_hour)
+    add_mart_options(job)
     job.add_argument("--lookback-hours", **lookback)
-    job.add_argument("--full-refresh", action="store_true", help="rebuild the mart instead of upserting it")
     job.add_argument("--strict", action="store_true", help="exit with status 1 if a key test fails")
 
     job = command("web", _web)
@@ -148,13 +189,14 @@ def _parser() -> argparse.ArgumentParser:
     job = command("validate", _validate)
     job.add_argument("--suites", type=Path, help="JSON file of suites; the nightly suites by default")
     job.add_argument("--run-name", default="nightly")
-    job.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(timezone.utc))
+    job.add_argument("--run-time", **moment)
 
     job = command("stream", _stream)
     job.add_argument("job", choices=_STREAMS)
     job.add_argument("--every", help="keep running with this interval, such as '5 minutes'")
     job.add_argument("--batch-bytes", type=int, default=100 * 2**30, help="input size of a micro-batch")
 
-    job = command("query", _query, needs_target=False)
+    job = command("query", _query, target=None)
+    job.add_argument("--target", help="folder to store the result in")
     job.add_argument("name", choices=named_queries(), metavar="name", help="a name from the list command")
     return parser

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyloom.functions.clock import DAY, HOUR, date_of, unit_number, unit_start
-from tallyloom.functions.columns import ColumnLike, div
+from tallyloom.functions.columns import ColumnLike, as_column, div, or_zero
 
 WORKDAYS = 5
 
@@ -61,18 +61,38 @@ class WorkingHours:
 
     def hours_between(self, start: ColumnLike, end: ColumnLike) -> Column:
         """The number of slots in the span."""
-        slots = self.slot_after(end) - self.first_slot(start)
-        return _zero_unless(slots > 0, slots)
+        return self.hours_in(self.first_slot(start), self.slot_after(end))
 
     def hours_to_rolled(self, start: ColumnLike, end: ColumnLike) -> Column:
         """The number of slots from ``start`` to ``roll_forward(end)``."""
-        slots = self.first_slot(end) + 1 - self.first_slot(start)
-        return _zero_unless(slots > 0, slots)
+        return self.hours_in(self.first_slot(start), self.first_slot(end) + 1)
 
     def days_between(self, start: ColumnLike, end: ColumnLike) -> Column:
         """The number of dates on which the span has a slot."""
-        first, last = self.first_slot(start), self.slot_after(end) - 1
-        return _zero_unless(first <= last, self._workday(last) - self._workday(first) + 1)
+        return self.days_in(self.first_slot(start), self.slot_after(end))
+
+    def hours_in(self, first: Column, end: Column) -> Column:
+        """The number of slots from the one numbered ``first`` until before ``end``."""
+        return _zero_unless(first < end, end - first)
+
+    def days_in(self, first: Column, end: Column) -> Column:
+        """The number of dates of the slots from the one numbered ``first`` until before ``end``."""
+        return _zero_unless(first < end, self._workday(end - 1) - self._workday(first) + 1)
+
+    def holiday_slot(self, day: ColumnLike) -> Column:
+        """The first slot that a holiday on ``day`` takes away; null on a weekend."""
+        return F.when(F.weekday(day) < WORKDAYS, self.first_slot(as_column(day).cast("timestamp_ntz")))
+
+    def without_holidays(self, slot: Column, holidays: ColumnLike) -> Column:
+        """A slot's number on a calendar that lacks ``holidays``, an array of distinct :meth:`holiday_slot`.
+
+        A slot on a holiday gets the number of the next one that is left.
+        """
+
+        def add_lost(lost: Column, holiday: Column) -> Column:
+            return lost + F.least(F.greatest(slot - holiday, F.lit(0)), F.lit(self.slots_per_day))
+
+        return slot - or_zero(F.aggregate(holidays, F.lit(0).cast("long"), add_lost))
 
     def between(self, unit: str, start: ColumnLike, end: ColumnLike) -> Column:
         """Working time in the unit ``hour`` or ``day``."""

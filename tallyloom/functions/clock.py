@@ -4,7 +4,7 @@
 which moves times that fall into a daylight-saving gap. These functions never do.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,12 @@ _UNLISTED_ZONES = {
 }
 
 
+def in_utc(moment: datetime | None = None) -> datetime:
+    """``moment``, or now, on the UTC clock and without a zone. One that has no zone is taken as UTC."""
+    moment = moment or datetime.now(timezone.utc)
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def timestamp_literal(moment: datetime) -> Column:
     """``moment`` as a wall-clock constant; ``lit`` would read it in the machine's zone."""
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")

@@ -2,16 +2,19 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import is_true, or_zero
-from tallyloom.operators.joins import lookup, stack
+from tallyloom.operators.joins import join_splittable, lookup
 
 SEVERITIES = ("failure", "warning")
 
+_COMPARISONS = ("equal", "at_least", "at_most")
+
 
 class DataQualityError(RuntimeError):
     """Data broke a rule that must hold before it is published or used."""
@@ -42,18 +45,41 @@ class ForeignKeyCheck:
     parent: str
 
 
-Check = RowCheck | UniqueCheck | ForeignKeyCheck
+@dataclass(frozen=True)
+class MetricCheck:
+    """The SQL aggregate ``observed`` must be equal to, at least or at most a stored ``metric`` of the table ``of``.
+
+    It may miss by ``tolerance_percent`` of the metric. The check fails if no such metric is stored.
+    """
 
-_CHECK_TYPES = {"row": RowCheck, "unique": UniqueCheck, "foreign_key": ForeignKeyCheck}
+    name: str
+    observed: str
+    metric: str
+    of: str
+    must_be: str = "equal"
+    tolerance_percent: float = 0
+
+    def __post_init__(self) -> None:
+        if self.must_be not in _COMPARISONS:
+            raise ValueError(f"must_be must be one of {_COMPARISONS}, not {self.must_be!r}")
+
+
+Check = RowCheck | UniqueCheck | ForeignKeyCheck | MetricCheck
+
+_CHECK_TYPES = {"row": RowCheck, "unique": UniqueCheck, "foreign_key": ForeignKeyCheck, "metric": MetricCheck}
 
 
 @dataclass(frozen=True)
 class Suite:
-    """Checks of one severity on the batch named ``table``."""
+    """Checks of one severity on the batch named ``table``.
+
+    ``metrics`` names SQL aggregates with whole values that a run stores for later checks to refer to.
+    """
 
     table: str
     checks: Sequence[Check]
     severity: str = "failure"
+    metrics: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.severity not in SEVERITIES:
@@ -71,12 +97,16 @@ def suites_from_config(config: Iterable[Mapping]) -> list[Suite]:
     return [Suite(**{**suite, "checks": [check(**fields) for fields in suite["checks"]]}) for suite in config]
 
 
-def validate(batches: Mapping[str, DataFrame], suites: Iterable[Suite], per: Sequence[str] = ()) -> DataFrame:
+def validate(
+    batches: Mapping[str, DataFrame], suites: Iterable[Suite], per: Sequence[str] = (), metrics: DataFrame | None = None
+) -> DataFrame:
     """One result row per check, or per check and value of the columns ``per``.
 
-    All row checks on a batch share one scan, whichever suites they belong to.
+    All row checks on a batch share one scan, whichever suites they belong to, and so do its metric
+    checks. These need ``metrics``, one ``value`` per ``table_name`` and ``metric_name``, and add the
+    columns ``expected`` and ``observed``. They judge the batch as a whole and have no failing rows.
     """
-    row_checks, results, seen = defaultdict(list), [], set()
+    row_checks, metric_checks, results, seen = defaultdict(list), defaultdict(list), [], set()
     for suite in suites:
         for check in suite.checks:
             if (suite.table, check.name) in seen:
@@ -84,13 +114,47 @@ def validate(batches: Mapping[str, DataFrame], suites: Iterable[Suite], per: Seq
             seen.add((suite.table, check.name))
             if isinstance(check, RowCheck):
                 row_checks[suite.table].append(_outcome(suite, check, F.lit(1), F.expr(check.fails_when)))
+            elif isinstance(check, MetricCheck):
+                metric_checks[suite.table].append(_observation(suite, check))
             else:
                 groups, fails = _key_groups(batches, suite.table, check, per)
                 results.append(_evaluate(groups, per, [_outcome(suite, check, F.col("_rows"), fails)]))
     results += [_evaluate(batches[table], per, outcomes) for table, outcomes in row_checks.items()]
+    results = [rows.withColumn("passed", F.col("failing_rows") == 0) for rows in results]
+    results += [_compare(_evaluate(batches[table], per, found), metrics) for table, found in metric_checks.items()]
     if not results:
         raise ValueError("there are no checks to run")
-    return stack(results).withColumn("passed", F.col("failing_rows") == 0)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), results)
+
+
+def measure_metrics(batch: DataFrame, suite: Suite, per: Sequence[str] = ()) -> DataFrame:
+    """``table_name``, ``metric_name`` and ``value`` of each of a suite's metrics, in one aggregation."""
+    values = [
+        F.struct(F.lit(name).alias("metric_name"), F.expr(aggregate).cast("long").alias("value"))
+        for name, aggregate in suite.metrics.items()
+    ]
+    return _evaluate(batch, per, values).withColumn("table_name", F.lit(suite.table))
+
+
+def _observation(suite: Suite, check: MetricCheck) -> Column:
+    settings = {"metric": check.metric, "of": check.of, "must_be": check.must_be}
+    rule = F.struct(*[F.lit(value).alias(name) for name, value in settings.items()])
+    return (
+        _outcome(suite, check, F.lit(1), F.lit(False))
+        .withField("observed", F.expr(check.observed).cast("long"))
+        .withField("rule", rule.withField("tolerance_percent", F.lit(float(check.tolerance_percent))))
+    )
+
+
+def _compare(observations: DataFrame, metrics: DataFrame | None) -> DataFrame:
+    if metrics is None:
+        raise ValueError("metric checks need stored metrics; run them through a validation store")
+    stored = metrics.selectExpr("table_name AS of", "metric_name AS metric", "value AS expected")
+    excess, must_be = F.col("observed") - F.col("expected"), F.col("must_be")
+    miss = F.when(must_be == "at_most", excess).when(must_be == "at_least", -excess).otherwise(F.abs(excess))
+    passed = is_true(miss * 100 <= F.abs("expected") * F.col("tolerance_percent"))
+    compared = join_splittable(observations.select("*", "rule.*"), stored, ["of", "metric"], "left")
+    return compared.select(*observations.drop("rule").columns, "expected", passed.alias("passed"))
 
 
 def _key_groups(

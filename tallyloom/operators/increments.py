@@ -1,68 +1,105 @@
 """Finding what is new since an earlier run."""
 
-from collections.abc import Mapping
+from __future__ import annotations
+
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyloom.functions.clock import interval
-from tallyloom.operators.joins import keep_keys, stack
+from tallyloom.functions.clock import date_of, interval, timestamp_literal
+from tallyloom.operators.joins import stack
 
 
 @dataclass(frozen=True)
-class Mark:
-    """How far a table had been loaded: its latest cursor value, as text, and its row count.
+class Arrivals:
+    """How a table differs from what an earlier run saw, going by its column of arrival times.
 
-    The count shows that rows were added even if they carry the same cursor value as before.
+    A run's mark is the latest arrival and the number of rows per day. The counts reveal rows that
+    were added at or below the mark, which a plain high-water mark would skip for good.
     """
 
-    latest: str | None
-    rows: int
+    cursor: str
+    mark: dict
+    since: str | None
+    grown_days: list[date]
+    lost_rows: bool
+    changed: bool
 
-    def reached_by(self, cursor: str, lookback: timedelta = timedelta(0)) -> Column:
-        """Whether ``cursor`` is at or after the mark less ``lookback``; always, for an empty table.
+    def rows(self, table: DataFrame, lookback: timedelta = timedelta(0)) -> DataFrame:
+        """The rows after the earlier mark less ``lookback``, and all rows of earlier days that have grown.
 
-        The bound is a constant, so the scan skips older files.
+        All bounds are constants, so the scan skips the other files.
         """
-        if self.latest is None:
-            return F.lit(True)
-        return F.col(cursor) >= F.lit(self.latest).cast("timestamp_ntz") - interval(lookback)
-
-
-def high_water_marks(cursors: Mapping[str, DataFrame]) -> dict[str, Mark]:
-    """The mark of each one-column frame of cursor values, all measured in one job."""
-    named = stack(values.toDF("cursor").withColumn("name", F.lit(name)) for name, values in cursors.items())
-    measured = named.groupBy("name").agg(F.max("cursor").cast("string"), F.count("*")).collect()
-    return dict.fromkeys(cursors, Mark(None, 0)) | {name: Mark(latest, rows) for name, latest, rows in measured}
+        if self.since is None:
+            return table
+        recent = F.col(self.cursor) > _moment(self.since) - interval(lookback)
+        return table.where(recent | on_days(self.cursor, self.grown_days))
+
+
+def find_arrivals(cursors: Mapping[str, DataFrame], properties: Mapping) -> dict[str, Arrivals]:
+    """Compare one-column frames of arrival times with the marks in a table's ``properties``, in one job."""
+    marks = {name: properties.get("marks", {}).get(name, {"latest": None, "days": {}}) for name in cursors}
+    per_day = stack(
+        times.toDF("time")
+        .groupBy(F.lit(name).alias("name"), date_of("time").cast("string").alias("day"))
+        .agg(
+            F.max("time").cast("string").alias("latest"),
+            F.count("*").alias("rows"),
+            F.count_if(F.col("time") <= _moment(marks[name]["latest"])).alias("old_rows"),
+        )
+        for name, times in cursors.items()
+    )
+    days = per_day.dropna().collect()
+    return {
+        name: _compare(times.columns[0], marks[name], [row for row in days if row.name == name])
+        for name, times in cursors.items()
+    }
+
+
+def marks_of(arrivals: Mapping[str, Arrivals]) -> dict:
+    """The properties to publish along with the rows that reflect ``arrivals``."""
+    return {"marks": {name: found.mark for name, found in arrivals.items()}}
+
+
+def on_days(cursor: str, days: Collection[date]) -> Column:
+    """Whether ``cursor`` lies on one of ``days``, as ranges that reach a Parquet scan."""
+    days = sorted(set(days))
+    if not days:
+        return F.lit(False)
+    if (days[-1] - days[0]).days == len(days) - 1:
+        ends = datetime.combine(days[0], time.min), datetime.combine(days[-1], time.max)
+        return F.col(cursor).between(*map(timestamp_literal, ends))
+    return on_days(cursor, days[: len(days) // 2]) | on_days(cursor, days[len(days) // 2 :])
 
 
 def rows_since_mark(
-    source: DataFrame, target: DataFrame, cursor: str, lookback: timedelta = timedelta(0)
+    source: DataFrame, target: DataFrame, cursor: Sequence[str], lookback: timedelta = timedelta(0)
 ) -> DataFrame:
     """The source rows at or after the target's high-water mark less ``lookback``.
 
-    ``in_lookback`` flags those before the mark itself. An empty target selects everything.
+    A row's time is the first of the ``cursor`` columns that is not null. ``in_lookback`` flags the
+    rows before the mark itself. An empty target selects everything.
     """
-    mark = high_water_marks({"target": target.select(cursor)})["target"]
-    return source.where(mark.reached_by(cursor, lookback)).withColumn("in_lookback", ~mark.reached_by(cursor))
-
-
-def fetch_from_history(history: DataFrame, keys: DataFrame, cursor: str) -> DataFrame:
-    """The rows of a long, wide table that belong to ``keys``, which are mostly recent.
-
-    The key and cursor columns show how far back the rows lie. The others are read only from there.
-    """
-    earliest = keep_keys(history, keys).agg(F.min(cursor).cast("string")).first()[0]
-    return keep_keys(history.where(F.col(cursor) >= F.lit(earliest).cast("timestamp_ntz")), keys)
-
-
-def marks_as_properties(marks: Mapping[str, Mark]) -> dict:
-    """``marks`` in the form in which a table commits them along with its rows."""
-    return {"marks": {name: [mark.latest, mark.rows] for name, mark in marks.items()}}
-
-
-def marks_from_properties(properties: Mapping) -> dict[str, Mark]:
-    """The marks that a table was last committed with; none before its first run."""
-    return {name: Mark(*values) for name, values in properties.get("marks", {}).items()}
+    mark = target.agg(F.max(F.coalesce(*cursor)).cast("string")).first()[0]
+    if mark is None:
+        return source.withColumn("in_lookback", F.lit(False))
+    # Spelt out column by column, because a scan cannot skip files by a coalesced value.
+    start, reached = _moment(mark) - interval(lookback), F.lit(False)
+    for name in reversed(cursor):
+        reached = (F.col(name) >= start) | (F.col(name).isNull() & reached)
+    return source.where(reached).withColumn("in_lookback", F.coalesce(*cursor) < _moment(mark))
+
+
+def _compare(cursor: str, earlier: Mapping, days: list[Row]) -> Arrivals:
+    mark = {"latest": max((row.latest for row in days), default=None), "days": {row.day: row.rows for row in days}}
+    before, now = earlier["days"], {row.day: row.old_rows for row in days}
+    grown = [date.fromisoformat(day) for day, count in now.items() if count > before.get(day, 0)]
+    lost = any(now.get(day, 0) < count for day, count in before.items())
+    return Arrivals(cursor, mark, earlier["latest"], grown, lost, changed=mark != earlier)
+
+
+def _moment(text: str | None) -> Column:
+    return F.lit(text).cast("timestamp_ntz")

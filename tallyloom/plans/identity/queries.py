@@ -11,7 +11,6 @@ from tallyloom.plans.identity import stitching
 from tallyloom.plans.identity.graph import resolve_identities
 from tallyloom.sources.raw import read_source
 from tallyloom.sources.scratch import new_target
-from tallyloom.sources.tables import Table
 
 # From when until before when the events of a batch arrived; None leaves that end open.
 Period = tuple[datetime | None, datetime | None]
@@ -34,7 +33,7 @@ def stitch_users_by_ip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def identity_map_incremental(spark: SparkSession, source_dir: str, batches: Sequence[Period] = BACKFILL) -> DataFrame:
     """Merge batches of events into a stored device-to-user map, one after another."""
-    table = Table(spark, new_target(spark, "identity_map"))
+    table = stitching.stored_map(spark, new_target(spark, "identity_map"))
     arrival = F.col("collector_tstamp")
     for start, end in batches:
         batch = read_source(spark, source_dir, "web_events")

@@ -6,12 +6,13 @@ give the same answer, but would sort a shared cookie's events in one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import lookup
 from tallyloom.plans.web.events import DEVICE, USER, distinct_events
-from tallyloom.sources.tables import Table
+from tallyloom.sources.layout import DEFAULT_BUCKETS
+from tallyloom.sources.tables import Table, by_hash
 
 ADDRESS = "user_ipaddress"
 
@@ -33,22 +34,26 @@ def identity_map(events: DataFrame, key: str = DEVICE) -> DataFrame:
     return latest_per_key(events.withColumnRenamed("collector_tstamp", "identified_at"), key, _LOGIN_ORDER)
 
 
+def stored_map(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> Table:
+    """The identity map at ``path``. A new one is partitioned into ``buckets`` by device."""
+    return Table(spark, path, by_hash(DEVICE, buckets))
+
+
 def merge_into_map(table: Table, events: DataFrame) -> None:
-    """Update a stored identity map from a batch of events, writing only the entries that it outdates.
+    """Update a stored identity map from a batch of events, in the buckets of its devices alone.
 
     The later login wins wherever it comes from, so batches may come in any order, or twice.
     """
-    logins = identity_map(events)
-    if table.exists():
-        stored = table.read().select(DEVICE, F.struct(*_LOGIN_ORDER).alias("stored"))
-        is_news = F.col("stored").isNull() | (F.struct(*_LOGIN_ORDER) > F.col("stored"))
-        logins = logins.join(stored, DEVICE, "left").where(is_news).drop("stored")
-    table.upsert(logins, [DEVICE])
+    logins = events.select(DEVICE, "user_id", F.col("collector_tstamp").alias("identified_at"), "event_id")
+    table.merge(logins.dropna(subset=[DEVICE, "user_id"]), identity_map)
 
 
-def with_attributed_user(rows: DataFrame, identities: DataFrame) -> DataFrame:
-    """Add ``attributed_user_id``: the device's user, else the device, else the row's own user."""
-    matched = _with_user_of(rows, identities, DEVICE, "device_user")
+def with_attributed_user(rows: DataFrame, identities: DataFrame, *further: str) -> DataFrame:
+    """Add ``attributed_user_id``: the device's user, else the device, else the row's own user.
+
+    Any ``further`` columns of ``identities`` come along in the same join.
+    """
+    matched = _with_user_of(rows, identities, DEVICE, "device_user", *further)
     return matched.withColumn(USER, F.coalesce("device_user", DEVICE, "user_id")).drop("device_user")
 
 
@@ -71,5 +76,5 @@ def stitch_by_address(events: DataFrame) -> DataFrame:
     )
 
 
-def _with_user_of(rows: DataFrame, identities: DataFrame, key: str, name: str) -> DataFrame:
-    return lookup(rows, identities.select(key, F.col("user_id").alias(name)), key)
+def _with_user_of(rows: DataFrame, identities: DataFrame, key: str, name: str, *further: str) -> DataFrame:
+    return lookup(rows, identities.select(key, F.col("user_id").alias(name), *further), key)

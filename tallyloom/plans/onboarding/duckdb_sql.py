@@ -253,11 +253,25 @@ SELECT * EXCLUDE (merchant_name), merchant_account_id IS NOT NULL AS onboarded F
 """
 
 STATUS_TRANSITIONS = f"""
-SELECT a.status AS from_status, b.status AS to_status, count(*) AS transitions,
-       count(DISTINCT a.application_id) AS applications,
-       avg({_hours("a.change_time", "b.change_time")}) AS avg_business_hours
-FROM ({_CHANGES}) a JOIN ({_CHANGES}) b ON b.application_id = a.application_id AND b.progress = a.progress + 1
-WHERE a.status <> b.status GROUP BY a.status, b.status
+SELECT status AS from_status, to_status, count(*) AS transitions, count(DISTINCT application_id) AS applications,
+       avg({_hours("change_time", "left_at")}) AS avg_business_hours
+FROM (SELECT *, lead(status) OVER story AS to_status, lead(change_time) OVER story AS left_at
+      FROM (FROM ({_CHANGES})
+            QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY application_id ORDER BY progress))
+      WINDOW story AS (PARTITION BY application_id ORDER BY progress))
+WHERE to_status IS NOT NULL GROUP BY status, to_status
+"""
+
+WAITS_WITHOUT_HOLIDAYS = f"""
+SELECT application_id, country_key,
+       len(to_review) AS biz_hours_to_initial_review, len(list_distinct(to_review)) AS biz_days_to_initial_review,
+       len(to_end) AS biz_hours_to_first_completed, len(list_distinct(to_end)) AS biz_days_to_first_completed
+FROM (SELECT *,
+             [s::DATE FOR s IN {_slots("created_at", "reviewed_at")} IF NOT list_contains(off, s::DATE)] AS to_review,
+             [s::DATE FOR s IN {_slots("created_at", "completed_at")} IF NOT list_contains(off, s::DATE)] AS to_end
+      FROM (SELECT a.*, c.country_key,
+                   ARRAY(SELECT holiday_date FROM public_holidays h WHERE h.country_key = c.country_key) AS off
+            FROM ({_APPLICATIONS}) a {_COUNTRY_OF_A}))
 """
 
 WAITS_ON_CALENDAR = f"""

@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.business_time import OFFICE_HOURS, WorkingHours
-from tallyloom.functions.columns import is_true
+from tallyloom.functions.columns import is_true, last_known
 from tallyloom.operators.checks import key_tests, require_key
-from tallyloom.operators.increments import high_water_marks, marks_as_properties, marks_from_properties
+from tallyloom.operators.increments import Arrivals, find_arrivals, marks_of
 from tallyloom.operators.joins import keep_keys, refresh_from, stack
 from tallyloom.plans.onboarding import models
 from tallyloom.plans.onboarding.changes import application_state, staged_changes
@@ -22,6 +22,7 @@ from tallyloom.sources.tables import Table
 
 MART = "onboarding_applications"
 MODEL_KEYS = {**DIMENSION_KEYS, MART: "application_id"}
+MART_PARTITIONS = "application_created_month"
 
 # The column of the log that points to each dimension that is joined by its key.
 _LOG_COLUMNS = {
@@ -55,21 +56,40 @@ def run_project(
     so a run that stopped midway is simply started again.
     """
     sources, hours = OnboardingSources.read(spark, source_dir), WorkingHours(open_hour, close_hour)
-    tables = {name: Table(spark, f"{target}/{name}") for name in MODEL_KEYS}
-    views, *_ = run_together(
+    tables = {name: Table(spark, f"{target}/{name}", MART_PARTITIONS if name == MART else None) for name in MODEL_KEYS}
+    views, _ = run_together(
         spark,
         partial(publish_views, sources, hours),
-        partial(update_mart, tables[MART], sources, hours, lookback, full_refresh),
-        *[partial(tables[name].replace, sources.tables()[name]) for name in DIMENSION_KEYS],
+        partial(build_tables, tables, sources, hours, lookback, full_refresh),
     )
     stored = {name: table.read() for name, table in tables.items()}
     Table(spark, f"{target}/key_tests").replace(model_key_tests(stored))
     return [
         *[Model(name, "view", spark.table(name)) for name in views],
-        *[Model(name, "incremental" if name == MART else "table", rows) for name, rows in stored.items()],
+        *[Model(name, kind_of_table(name), rows) for name, rows in stored.items()],
     ]
 
 
+def build_tables(
+    tables: Mapping[str, Table],
+    sources: OnboardingSources,
+    hours: WorkingHours = OFFICE_HOURS,
+    lookback: timedelta = timedelta(0),
+    full_refresh: bool = False,
+) -> None:
+    """Replace the four dimension tables and update the mart, side by side."""
+    run_together(
+        sources.log.sparkSession,
+        partial(update_mart, tables[MART], sources, hours, lookback, full_refresh),
+        *[partial(tables[name].replace, sources.tables()[name]) for name in DIMENSION_KEYS],
+    )
+
+
+def kind_of_table(name: str) -> str:
+    """How the stored model of this name is materialized."""
+    return "incremental" if name == MART else "table"
+
+
 def publish_views(sources: OnboardingSources, hours: WorkingHours = OFFICE_HOURS) -> list[str]:
     """Make the staging and transform layers available to SQL, and return their names."""
     views = {
@@ -103,11 +123,15 @@ def model_key_tests(built: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def rebuild_mart(
-    table: Table, sources: OnboardingSources, hours: WorkingHours = OFFICE_HOURS, properties: Mapping | None = None
-) -> DataFrame:
+def publish_mart(table: Table, rows: DataFrame, properties: Mapping | None = None) -> DataFrame:
     """Replace the stored mart, publishing it only if ``application_id`` has no repeats or nulls."""
-    return table.replace(models.mart(sources, hours), properties, audit=partial(require_key, key="application_id"))
+    return table.replace(rows, properties, audit=partial(require_key, key="application_id"))
+
+
+def mart_with_keys(sources: OnboardingSources, hours: WorkingHours, **bookkeeping: Column) -> DataFrame:
+    """The mart with the keys of the dimension rows that each application shows, as bookkeeping."""
+    keys = {f"_{name}": last_known(name, "progress") for name in _LOG_COLUMNS.values()}
+    return models.mart(sources, hours, **keys, **bookkeeping)
 
 
 def update_mart(
@@ -120,39 +144,37 @@ def update_mart(
     """Bring the stored mart to what a full build would give, rewriting only what changed.
 
     New rows are found by ``loaded_at``, not by the time of the change, so a change that is loaded
-    weeks late still counts. ``lookback`` covers loaders whose rows can appear out of that order.
-    The marks are committed with the rows, so a stopped run cannot skip anything.
+    weeks late still counts. So does one that a loader stamps earlier than rows already taken in.
+    ``lookback`` covers rows that are overwritten without a later stamp. The marks are published with
+    the rows, so a stopped run cannot skip anything.
     """
-    raw = sources.tables()
-    marks = high_water_marks({name: rows.select("loaded_at") for name, rows in raw.items()})
-    properties = {**marks_as_properties(marks), "hours": [hours.open_hour, hours.close_hour]}
     stored = table.properties()
-    earlier = marks_from_properties(stored)
-
+    arrivals = find_arrivals({name: rows.select("loaded_at") for name, rows in sources.tables().items()}, stored)
+    properties = {**marks_of(arrivals), "hours": [hours.open_hour, hours.close_hour]}
+    if full_refresh or stored.get("hours") != properties["hours"] or arrivals[LOG].lost_rows:
+        publish_mart(table, mart_with_keys(sources, hours), properties)
+    elif lookback or any(found.changed for found in arrivals.values()):
+        changed = arrivals[LOG].rows(sources.log, lookback).select("application_id")
+        outdated = outdated_applications(table.read(bookkeeping=True), sources, arrivals, lookback)
+        history = materialize(keep_keys(sources.log, stack([changed, *outdated]).distinct()), "history")
+        table.upsert(mart_with_keys(sources.with_log(history), hours), ["application_id"], properties)
+
+
+def outdated_applications(
+    stored: DataFrame, sources: OnboardingSources, arrivals: Mapping[str, Arrivals], lookback: timedelta = timedelta(0)
+) -> list[DataFrame]:
+    """For each dimension that has changed, the ids in the ``stored`` mart that point to a new or removed row."""
     # A change to the countries can redirect any spelling, so it touches every application.
-    if full_refresh or stored.get("hours") != properties["hours"] or earlier["dim_country"] != marks["dim_country"]:
-        rebuild_mart(table, sources, hours, properties)
-        return
-
-    arrived = {
-        name: raw[name].where(earlier[name].reached_by("loaded_at", lookback))
-        for name in (LOG, *_LOG_COLUMNS)
-        if lookback or earlier[name] != marks[name]
-    }
-    if arrived:
-        history = materialize(keep_keys(sources.log, _touched_applications(sources.log, arrived)), "history")
-        table.upsert(models.mart(sources.with_log(history), hours), ["application_id"], properties)
-
-
-def _touched_applications(log: DataFrame, arrived: Mapping[str, DataFrame]) -> DataFrame:
-    """The applications that have a new change or point to a newly loaded dimension row."""
-
-    def affected_changes(name: str, rows: DataFrame) -> DataFrame:
-        if name == LOG:
-            return rows
-        return keep_keys(log, rows.select(F.col(DIMENSION_KEYS[name]).alias(_LOG_COLUMNS[name])).distinct())
-
-    return stack(affected_changes(name, rows).select("application_id") for name, rows in arrived.items()).distinct()
+    if arrivals["dim_country"].changed:
+        return [stored.select("application_id")]
+    outdated = []
+    for name, column in _LOG_COLUMNS.items():
+        dimension, key = sources.tables()[name], F.col(DIMENSION_KEYS[name]).alias(f"_{column}")
+        if lookback or arrivals[name].changed:
+            outdated.append(keep_keys(stored, arrivals[name].rows(dimension, lookback).select(key).distinct()))
+        if arrivals[name].lost_rows:
+            outdated.append(drop_keys(stored.dropna(subset=f"_{column}"), dimension.select(key).distinct()))
+    return [rows.select("application_id") for rows in outdated]
 
 
 def store_name_history(table: Table, log: DataFrame) -> None:

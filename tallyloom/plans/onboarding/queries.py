@@ -17,7 +17,7 @@ from tallyloom.sources.tables import Table
 def onboarding_mart(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Build, test and store the mart: one row per application."""
     table = Table(spark, target or new_target(spark, "onboarding_mart"))
-    return jobs.rebuild_mart(table, OnboardingSources.read(spark, source_dir))
+    return jobs.publish_mart(table, models.mart(OnboardingSources.read(spark, source_dir)))
 
 
 def onboarding_project_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def onboarding_mart_incremental(
 ) -> DataFrame:
     """Backfill the mart in steps. Each run sees what was loaded before its time, or all for None."""
     sources = OnboardingSources.read(spark, source_dir)
-    table = Table(spark, new_target(spark, "onboarding_mart"))
+    table = Table(spark, new_target(spark, "onboarding_mart"), jobs.MART_PARTITIONS)
     for moment in runs:
         jobs.update_mart(table, sources.loaded_before(moment) if moment else sources)
     return table.read()
@@ -99,6 +99,12 @@ def business_time_in_status(
     return reports.time_in_status(read_source(spark, source_dir, LOG), hours, units)
 
 
+def business_time_with_holidays(spark: SparkSession, source_dir: str, hours: WorkingHours = OFFICE_HOURS) -> DataFrame:
+    """Measure the working time to review and to completion without the holidays of the applicant's country."""
+    tables = [read_source(spark, source_dir, name) for name in (LOG, "dim_country", "public_holidays")]
+    return reports.waits_without_holidays(*tables, hours)
+
+
 def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how applications move between statuses, reopenings included, and how long each move takes."""
     return reports.transitions(read_source(spark, source_dir, LOG))
@@ -137,10 +143,9 @@ def high_water_mark_changes(
 ) -> DataFrame:
     """Store the changes loaded before ``earlier_run``, and select those that the next run must take."""
     sources = OnboardingSources.read(spark, source_dir)
-    columns = ("application_id", "status", "change_time", "loaded_at")
-    loaded = with_change_time(sources.loaded_before(earlier_run).log).select(*columns)
-    target = Table(spark, new_target(spark, "loaded_changes")).replace(loaded)
-    return rows_since_mark(with_change_time(sources.log).select(*columns), target, "change_time", lookback)
+    target = Table(spark, new_target(spark, "loaded_changes")).replace(sources.loaded_before(earlier_run).log)
+    selected = with_change_time(rows_since_mark(sources.log, target, ["modified_at", "created_at"], lookback))
+    return selected.select("application_id", "status", "change_time", "loaded_at", "in_lookback")
 
 
 def country_match_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,9 +11,10 @@ from tallyloom.functions.columns import or_zero, sums
 from tallyloom.operators.calendar import join_calendar, time_spine
 from tallyloom.operators.distributions import percentiles
 from tallyloom.operators.joins import join_one_to_one, lookup
-from tallyloom.operators.ordered import following, position
+from tallyloom.operators.ordered import following, position, previous, running_max
 from tallyloom.plans.onboarding.changes import (
     CLOSED,
+    COMPLETED,
     IN_REVIEW,
     application_state,
     first_time_in,
@@ -77,19 +78,45 @@ def time_in_status(
 
 
 def transitions(log: DataFrame, hours: WorkingHours = OFFICE_HOURS) -> DataFrame:
-    """How often a change in one status is followed by one in another, and after how much working time."""
-    steps = ordered_changes(log).extend(to_status=following("status"), left_at=following("change_time")).rows()
-    return (
-        steps.where(F.col("status") != F.col("to_status"))
-        .groupBy(F.col("status").alias("from_status"), "to_status")
-        .agg(
-            F.count("*").alias("transitions"),
-            F.count_distinct("application_id").alias("applications"),
-            F.avg(hours.hours_between("change_time", "left_at")).alias("avg_business_hours"),
-        )
+    """How often applications move from one status to another, and how much working time they spent in it.
+
+    A stay begins when the status is entered. Edits that leave the status as it is do not restart it.
+    """
+    enters = ~F.col("status").eqNullSafe(F.col("from_status"))
+    moves = (
+        ordered_changes(log)
+        .extend(from_status=previous("status"))
+        .extend(in_status_since=running_max(F.when(enters, F.col("change_time"))))
+        .extend(entered_at=previous("in_status_since"))
+        .rows()
+        .where(F.col("status") != F.col("from_status"))
+    )
+    return moves.groupBy("from_status", F.col("status").alias("to_status")).agg(
+        F.count("*").alias("transitions"),
+        F.count_distinct("application_id").alias("applications"),
+        F.avg(hours.hours_between("entered_at", "change_time")).alias("avg_business_hours"),
     )
 
 
+def waits_without_holidays(
+    log: DataFrame, countries: DataFrame, holidays: DataFrame, hours: WorkingHours = OFFICE_HOURS
+) -> DataFrame:
+    """Each application's working hours and days to review and to completion, on its country's calendar.
+
+    A country's holidays are one short list, so no application is joined to days or hours.
+    """
+    days_off = holidays.groupBy("country_key").agg(F.collect_set(hours.holiday_slot("holiday_date")).alias("days_off"))
+    ends = {"initial_review": first_time_in(IN_REVIEW), "first_completed": first_time_in(COMPLETED)}
+    applications = with_country(application_state(log, "created_at", "country", **ends), countries)
+    slots = {"start": hours.first_slot("created_at"), **{name: hours.slot_after(name) for name in ends}}
+    renumbered = lookup(applications.withColumns(slots), days_off, "country_key").withColumns(
+        {name: hours.without_holidays(F.col(name), "days_off") for name in slots}
+    )
+    units = {"hours": hours.hours_in, "days": hours.days_in}
+    waits = [units[unit](F.col("start"), F.col(end)).alias(f"biz_{unit}_to_{end}") for end in ends for unit in units]
+    return renumbered.select("application_id", "country_key", *waits)
+
+
 def waits_on_calendar(log: DataFrame, calendar: DataFrame) -> DataFrame:
     """A row for every ``date_hour`` of the calendar in which an application waited for its first review.
 

@@ -1,5 +1,7 @@
 """The data quality results in DuckDB SQL."""
 
+from tallyloom.plans.onboarding.duckdb_sql import ONBOARDING_MART
+
 _ONBOARDING_TABLES = ("onboarding_applications", "dim_opportunity", "dim_merchant", "dim_country", "dim_user")
 
 
@@ -187,3 +189,24 @@ FROM (SELECT event_id, collector_tstamp::DATE AS collector_date, count(DISTINCT
       FROM web_events LEFT JOIN web_page_context ON root_id = event_id GROUP BY ALL)
 GROUP BY collector_date
 """
+
+MART_RECONCILIATION = f"""
+WITH mart AS ({ONBOARDING_MART}), log AS (
+    SELECT count(DISTINCT application_id) AS applications,
+           count(DISTINCT application_id) FILTER (status = 'completed') AS completed,
+           count(DISTINCT application_id) FILTER (country IS NOT NULL) AS located
+    FROM onboarding_applications
+), checks(check_name, expected, observed) AS (
+    SELECT 'all_applications', (SELECT applications FROM log), count(*) FROM mart UNION ALL
+    SELECT 'onboarded_count', (SELECT completed FROM log), count(merchant_account_id) FROM mart UNION ALL
+    SELECT 'countries_resolved', (SELECT located FROM log), count(country_full_name) FROM mart UNION ALL
+    SELECT 'merchants_known', (SELECT count(DISTINCT merchant_account_id) FROM dim_merchant),
+           count(DISTINCT merchant_account_id) FROM mart UNION ALL
+    SELECT 'reviewers_known', NULL, count(DISTINCT final_reviewer_name) FROM mart
+)
+SELECT *, CASE check_name WHEN 'all_applications' THEN observed = expected
+                          WHEN 'onboarded_count' THEN abs(observed - expected) * 20 <= expected
+                          WHEN 'countries_resolved' THEN observed >= expected
+                          WHEN 'merchants_known' THEN observed <= expected ELSE false END AS passed
+FROM checks
+"""

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.clock import HOUR, date_of, interval, seconds_between, timestamp_literal
+from tallyloom.functions.clock import HOUR, date_of, in_utc, interval, seconds_between, timestamp_literal
 from tallyloom.operators.checks import unequal_aggregates
 from tallyloom.operators.joins import join_one_to_one, stack
 from tallyloom.plans.web.events import PAGE_VIEW, distinct_events, named
@@ -16,15 +16,18 @@ WARN_AFTER = timedelta(hours=6)
 
 
 def freshness(
-    sources: Mapping[str, DataFrame], as_of: datetime, warn_after: timedelta = WARN_AFTER, loaded_at: str = "loaded_at"
+    sources: Mapping[str, DataFrame],
+    as_of: datetime | None = None,
+    warn_after: timedelta = WARN_AFTER,
+    loaded_at: str = "loaded_at",
 ) -> DataFrame:
-    """Each source's age at ``as_of``. A source that is too old, or empty, has the status ``warn``."""
+    """Each source's age at ``as_of``, or now. A source that is too old, or empty, has the status ``warn``."""
     latest = stack(
         rows.agg(F.lit(name).alias("source_name"), F.max(loaded_at).alias("max_loaded_at"))
         for name, rows in sources.items()
     )
     status = F.when(F.col("age_s") <= warn_after.total_seconds(), "pass").otherwise("warn")
-    age = seconds_between("max_loaded_at", timestamp_literal(as_of))
+    age = seconds_between("max_loaded_at", timestamp_literal(in_utc(as_of)))
     return latest.withColumn("age_s", age).withColumn("status", status)
 
 

@@ -1,6 +1,6 @@
 """The data quality jobs, ready to run on a source folder."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -15,6 +15,7 @@ from tallyloom.operators.joins import stack
 from tallyloom.operators.profile import estimated_profile, exact_profile
 from tallyloom.operators.typed_load import REASON, TypedColumn, split_by_types, typed_values
 from tallyloom.plans.onboarding.changes import with_change_time
+from tallyloom.plans.onboarding.models import mart
 from tallyloom.plans.onboarding.sources import LOG, OnboardingSources
 from tallyloom.plans.quality import monitors
 from tallyloom.plans.quality.store import ValidationStore
@@ -26,7 +27,7 @@ from tallyloom.sources.raw import read_source
 from tallyloom.sources.scratch import new_target
 from tallyloom.sources.tables import Table
 
-# The time at which the checks run, unless the caller gives another.
+# The close of the reporting period. To check as of now, pass None or use the command line.
 AS_OF = datetime(2020, 12, 1)
 
 CONTACT_COLUMNS = (
@@ -36,7 +37,7 @@ CONTACT_COLUMNS = (
 )
 
 
-def source_freshness(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def source_freshness(spark: SparkSession, source_dir: str, as_of: datetime | None = AS_OF) -> DataFrame:
     """Warn about onboarding sources that were last loaded more than six hours before ``as_of``."""
     return monitors.freshness(OnboardingSources.read(spark, source_dir).tables(), as_of)
 
@@ -53,10 +54,26 @@ def page_context_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitors.context_coverage(*read_tracking(spark, source_dir))
 
 
-def validation_suite_run(spark: SparkSession, source_dir: str, run_time: datetime = AS_OF) -> DataFrame:
+def validation_suite_run(spark: SparkSession, source_dir: str, run_time: datetime | None = AS_OF) -> DataFrame:
     """Run the nightly failure and warning suites on the onboarding sources and store the results."""
     store = ValidationStore(spark, new_target(spark, "validation"))
-    return store.run(OnboardingSources.read(spark, source_dir).tables(), load_suites("nightly"), "nightly", run_time)
+    results = store.run(OnboardingSources.read(spark, source_dir).tables(), load_suites("nightly"), "nightly", run_time)
+    return results.drop("expected", "observed")
+
+
+def mart_reconciliation_suite(
+    spark: SparkSession,
+    source_dir: str,
+    run_time: datetime | None = AS_OF,
+    earlier_runs: Sequence[datetime] = (datetime(2020, 10, 1),),
+) -> DataFrame:
+    """Validate the sources, at earlier times too, and reconcile the mart with the latest metrics stored."""
+    store, sources = ValidationStore(spark, new_target(spark, "validation")), OnboardingSources.read(spark, source_dir)
+    for moment in earlier_runs:
+        store.run(sources.loaded_before(moment).tables(), load_suites("source_metrics"), "sources", moment)
+    store.run(sources.tables(), load_suites("source_metrics"), "sources", run_time)
+    results = store.run({"onboarding_mart": mart(sources)}, load_suites("mart_reconciliation"), "mart", run_time)
+    return results.select("check_name", "expected", "observed", "passed")
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,51 +1,56 @@
 """The history of validation runs, the metrics that they leave behind, and the report on them."""
 
-from collections.abc import Iterable, Mapping
-from datetime import datetime, timezone
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.clock import date_of, timestamp_literal
-from tallyloom.operators.checks import Suite, validate
+from tallyloom.functions.clock import date_of, in_utc, timestamp_literal
+from tallyloom.operators.checks import Suite, measure_metrics, validate
+from tallyloom.operators.joins import stack
 from tallyloom.session import run_together
+from tallyloom.sources.local import small_frame
 from tallyloom.sources.tables import Table
 
 _RUN = ("run_name", "run_time")
-_RESULT_COLUMNS = ("table_name", "check_name", *_RUN, "severity", "rows_checked", "failing_rows", "passed")
+_RESULTS = """
+    table_name string, check_name string, run_name string, run_time timestamp_ntz, severity string,
+    rows_checked bigint, failing_rows bigint, passed boolean, expected bigint, observed bigint
+"""
 _METRIC_KEY = ("table_name", "metric_name", "batch_date")
 
 
 class ValidationStore:
-    """The tables ``results``, ``metrics`` and ``report`` under one path."""
+    """The tables ``results``, ``run_metrics``, the daily ``metrics`` and ``report`` under one path."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.results = Table(spark, f"{path}/results")
+        self.run_metrics = Table(spark, f"{path}/run_metrics")
         self.metrics = Table(spark, f"{path}/metrics")
         self.report = Table(spark, f"{path}/report")
 
     def run(
-        self, batches: Mapping[str, DataFrame], suites: Iterable[Suite], run_name: str, run_time: datetime
+        self, batches: Mapping[str, DataFrame], suites: Sequence[Suite], run_name: str, run_time: datetime | None = None
     ) -> DataFrame:
         """Validate related batches as one run and return its stored results.
 
-        ``run_time`` is taken as UTC unless it has a zone. Running again under the same name and time
-        replaces that run's results and leaves other runs alone.
+        ``run_time`` is now unless given, and UTC unless it has a zone. Running again under the same
+        name and time replaces that run's results and metrics, and leaves other runs alone. Metric
+        checks go by the latest values that were stored before this run began.
         """
-        if run_time.tzinfo:
-            run_time = run_time.astimezone(timezone.utc).replace(tzinfo=None)
-        moment = timestamp_literal(run_time)
-        self._record(validate(batches, suites).withColumn("run_time", moment), run_name)
+        moment = timestamp_literal(in_utc(run_time))
+        self._record(batches, suites, {"run_name": F.lit(run_name), "run_time": moment})
         return self.results.read().where((F.col("run_name") == run_name) & (F.col("run_time") == moment))
 
     def run_per_day(
-        self, batches: Mapping[str, DataFrame], suites: Iterable[Suite], run_name: str, time: str
+        self, batches: Mapping[str, DataFrame], suites: Sequence[Suite], run_name: str, time: str
     ) -> None:
         """Validate the rows of each date of the column ``time`` as a run of its own, all at once."""
         midnight = date_of(time).cast("timestamp_ntz")
         dated = {name: rows.withColumn("run_time", midnight) for name, rows in batches.items()}
-        self._record(validate(dated, suites, per=["run_time"]), run_name)
+        self._record(dated, suites, {"run_name": F.lit(run_name)}, per=["run_time"])
 
     def record_metric(self, table_name: str, metric_name: str, values: DataFrame) -> None:
         """Store a count per ``batch_date``, named ``value``, for later checks to compare with."""
@@ -57,8 +62,19 @@ class ValidationStore:
         wanted = (F.col("table_name") == table_name) & (F.col("metric_name") == metric_name)
         return self.metrics.read().where(wanted).select("batch_date", "value")
 
-    def _record(self, results: DataFrame, run_name: str) -> None:
-        self.results.upsert(results.withColumn("run_name", F.lit(run_name)).select(*_RESULT_COLUMNS), _RUN)
+    def _latest_metrics(self) -> DataFrame:
+        if not self.run_metrics.exists():
+            return small_frame(self.spark, [], "table_name string, metric_name string, value bigint")
+        latest = F.max_by("value", F.struct("run_time", "run_name"))
+        return self.run_metrics.read().groupBy("table_name", "metric_name").agg(latest.alias("value"))
+
+    def _record(
+        self, batches: Mapping[str, DataFrame], suites: Sequence[Suite], run: dict[str, Column], per: Sequence[str] = ()
+    ) -> None:
+        results = validate(batches, suites, per, self._latest_metrics()).withColumns(run)
+        self.results.upsert(small_frame(self.spark, [], _RESULTS).unionByName(results, allowMissingColumns=True), _RUN)
+        if measured := [measure_metrics(batches[suite.table], suite, per) for suite in suites if suite.metrics]:
+            self.run_metrics.upsert(stack(measured).withColumns(run), _RUN)
         history = self.results.read()
         run_together(
             self.spark,

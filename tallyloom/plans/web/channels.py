@@ -1,10 +1,12 @@
 """Acquisition: where visitors come from, and how channels and campaigns perform."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.clock import date_of
-from tallyloom.functions.columns import sums
+from tallyloom.functions.columns import as_column, sums
 from tallyloom.functions.text import fold_ascii
 from tallyloom.functions.urls import url_host, url_parts
 from tallyloom.operators.joins import lookup
@@ -21,6 +23,8 @@ from tallyloom.plans.web.events import (
     named,
     referer_medium,
 )
+from tallyloom.sources.local import small_frame
+from tallyloom.sources.schemas import SCHEMAS
 
 LOCAL_DATE = "local_time__date"
 
@@ -33,6 +37,26 @@ CAMPAIGN = (
     "marketing_network",
 )
 
+# The standard channels, with the campaign tags and the referrer media that lead to each.
+STANDARD_CHANNELS = {
+    "marketing_medium": {
+        "Paid Search": ("cpc", "ppc", "paidsearch"),
+        "Display": ("display", "cpm", "banner"),
+        "Other Advertising": ("cpv", "cpa", "cpp", "content-text"),
+        "Affiliates": ("affiliate",),
+        "Email": ("email",),
+        "Organic Search": ("organic",),
+        "Referral": ("referral",),
+        "Social": ("social", "social-network", "social-media", "sm", "social network", "social media"),
+    },
+    "referer_medium": {
+        "Direct": ("direct", "internal"),
+        "Organic Search": ("search",),
+        "Social": ("social",),
+        "Email": ("email",),
+    },
+}
+
 
 def referrers(events: DataFrame) -> DataFrame:
     """The referrer medium and the parts of the referrer URL of every page view event."""
@@ -46,20 +70,27 @@ def with_mapped_channel(arrivals: DataFrame, mapping: DataFrame) -> DataFrame:
     A rule on ``marketing_medium`` beats one on the host of ``referer_url``, and ``referer_medium``
     stands in where no rule applies. Among rules for one value, the lowest id wins.
     """
-    subjects = {"marketing_medium": F.col("marketing_medium"), "referer_host": url_host("referer_url")}
-    rows = arrivals
-    for field, subject in subjects.items():
-        rules = (
-            mapping.where((F.col("match_field") == field) & F.col("channel").isNotNull())
-            .groupBy(fold_ascii("match_value").alias("subject"))
-            .agg(F.min(F.struct("rule_id", "channel")).alias(f"{field}_rule"))
-        )
-        rows = lookup(rows.withColumn("subject", fold_ascii(subject)), rules, "subject")
-    rule = F.coalesce(*[f"{field}_rule" for field in subjects])
+    rows = _with_rules(arrivals, mapping, ["marketing_medium", "referer_host"])
+    rule = F.coalesce("marketing_medium_rule", "referer_host_rule")
     channel = F.coalesce(rule["channel"], "referer_medium")
     return rows.select(*arrivals.columns, channel.alias("channel"), rule["rule_id"].alias("rule_id"))
 
 
+def with_channel_group(arrivals: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
+    """Add a ``channel`` that is never null, by the standard channels or by a ``mapping`` in their place.
+
+    A campaign tag decides alone, and gives ``Other`` if no rule knows it. Without one, a rule on
+    ``referer_host`` comes before one on ``referer_medium``, and what is left is ``Referral``.
+    """
+    fields = ["marketing_medium", "referer_host", "referer_medium"]
+    if mapping is None:
+        mapping, fields = _standard_mapping(arrivals.sparkSession), list(STANDARD_CHANNELS)
+    by_tag, *by_referrer = [F.col(f"{field}_rule.channel") for field in fields]
+    tagged = F.when(F.trim("marketing_medium") != "", F.coalesce(by_tag, F.lit("Other")))
+    channel = F.coalesce(tagged, *by_referrer, F.lit("Referral"))
+    return _with_rules(arrivals, mapping, fields).select(*arrivals.columns, channel.alias("channel"))
+
+
 def assign_channels(events: DataFrame, mapping: DataFrame) -> DataFrame:
     """The mapped channel of every landing."""
     medium = referer_medium().alias("referer_medium")
@@ -109,6 +140,30 @@ def estimated_reach(events: DataFrame, trailing_days: int = 28) -> DataFrame:
     )
 
 
+def _standard_mapping(spark: SparkSession) -> DataFrame:
+    rules = [
+        (field, value, channel)
+        for field, channels in STANDARD_CHANNELS.items()
+        for channel, values in channels.items()
+        for value in values
+    ]
+    return small_frame(spark, [(number, *rule) for number, rule in enumerate(rules)], SCHEMAS["channel_mapping"])
+
+
+def _with_rules(rows: DataFrame, mapping: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``<field>_rule`` for each field. Only the referrer medium, which the tracker sets, is compared exactly."""
+    for field in fields:
+        fold = as_column if field == "referer_medium" else fold_ascii
+        rules = (
+            mapping.where((F.col("match_field") == field) & F.col("channel").isNotNull())
+            .groupBy(fold("match_value").alias("subject"))
+            .agg(F.min(F.struct("rule_id", "channel")).alias(f"{field}_rule"))
+        )
+        subject = url_host("referer_url") if field == "referer_host" else field
+        rows = lookup(rows.withColumn("subject", fold(subject)), rules, "subject")
+    return rows
+
+
 def _local_date() -> Column:
     return date_of("session_local_time").alias(LOCAL_DATE)
 

@@ -3,20 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import join_one_to_one, lookup
+from tallyloom.plans.identity.stitching import with_attributed_user
 from tallyloom.plans.web.events import DEVICE, PAGE, PAGE_VIEW, TRANSACTION, USER, distinct_events, has_device, named
+from tallyloom.plans.web.page_views import last_users
 
 
 def page_performance(views: DataFrame, events: DataFrame, conversion_event: str = TRANSACTION) -> DataFrame:
     """Popularity, engagement and conversion rate per page.
 
     A view converted if its device did so then or later, which the device's last conversion decides.
+    ``views`` are unstitched: users and conversions reach them in one join, which a hot device can split.
     """
     last_conversions = (
         events.where(named(conversion_event)).groupBy(DEVICE).agg(F.max("derived_tstamp").alias("converted_at"))
     )
+    devices = join_one_to_one(last_users(views), last_conversions, DEVICE, "full")
     return (
-        lookup(views, last_conversions, DEVICE)
+        with_attributed_user(views, devices, "converted_at")
         .groupBy(*PAGE)
         .agg(
             F.count("*").alias("page_views"),

@@ -293,3 +293,49 @@ FROM (SELECT page_urlhost, page_urlpath, count(*) AS viewers, sum(converted)::BI
              count(*) / (SELECT count(*) FROM visitors) AS seen
       FROM viewed JOIN visitors USING (domain_userid) GROUP BY page_urlhost, page_urlpath)
 """
+
+STANDARD_CHANNEL_GROUPS = f"""
+SELECT domain_userid, session_index, session_start, referer_medium, marketing_medium,
+       CASE WHEN tag IN ('cpc', 'ppc', 'paidsearch') THEN 'Paid Search'
+            WHEN tag IN ('display', 'cpm', 'banner') THEN 'Display'
+            WHEN tag IN ('cpv', 'cpa', 'cpp', 'content-text') THEN 'Other Advertising'
+            WHEN tag = 'affiliate' THEN 'Affiliates' WHEN tag = 'email' THEN 'Email'
+            WHEN tag = 'organic' THEN 'Organic Search' WHEN tag = 'referral' THEN 'Referral'
+            WHEN tag SIMILAR TO 'sm|social([- ](network|media))?' THEN 'Social' WHEN tag <> '' THEN 'Other'
+            WHEN referer_medium IN ('direct', 'internal') THEN 'Direct'
+            WHEN referer_medium = 'search' THEN 'Organic Search' WHEN referer_medium = 'social' THEN 'Social'
+            WHEN referer_medium = 'email' THEN 'Email' ELSE 'Referral' END AS channel
+FROM (SELECT *,
+             translate(trim(marketing_medium, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS tag
+      FROM ({SESSIONS}))
+"""
+
+PAGE_STEPS = f"""
+WITH views AS (
+    SELECT *, lag(page_view_id) OVER visit IS NULL AS enters, lead(page_view_id) OVER visit IS NULL AS leaves,
+           lead(page_urlhost) OVER visit AS next_host, lead(page_urlpath) OVER visit AS next_path
+    FROM ({_SESSION_VIEWS})
+    WINDOW visit AS (PARTITION BY domain_userid, session_index ORDER BY page_view_start, page_view_id)
+), steps(device, session_index, step_type, from_urlhost, from_urlpath, to_urlhost, to_urlpath) AS (
+    SELECT domain_userid, session_index, if(leaves, 'exit', 'move'), page_urlhost, page_urlpath, next_host, next_path
+    FROM views
+    UNION ALL
+    SELECT domain_userid, session_index, 'entry', NULL, NULL, page_urlhost, page_urlpath FROM views WHERE enters
+)
+SELECT *, step_count / sum(step_count) OVER (PARTITION BY step_type = 'entry', from_urlhost, from_urlpath) AS step_share
+FROM (SELECT step_type, from_urlhost, from_urlpath, to_urlhost, to_urlpath, count(*) AS step_count,
+             count(DISTINCT (device, session_index)) AS sessions
+      FROM steps GROUP BY ALL)
+"""
+
+WEEKLY_RETENTION = f"""
+WITH cohorts AS (
+    SELECT attributed_user_id, referer_medium, date_trunc('week', first_session_start)::DATE AS cohort_week,
+           count(*) OVER (PARTITION BY date_trunc('week', first_session_start), referer_medium) AS cohort_users
+    FROM ({USERS})
+)
+SELECT *, active_users / cohort_users AS retention_rate
+FROM (SELECT cohort_week, cohorts.referer_medium, ((session_start::DATE - cohort_week) // 7)::INT AS week_number,
+             cohort_users, count(DISTINCT attributed_user_id) AS active_users, count(*) AS sessions
+      FROM cohorts JOIN ({SESSIONS}) USING (attributed_user_id) GROUP BY ALL)
+"""

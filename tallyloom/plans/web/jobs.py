@@ -3,29 +3,26 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import or_zero
-from tallyloom.operators.increments import (
-    fetch_from_history,
-    high_water_marks,
-    marks_as_properties,
-    marks_from_properties,
-)
+from tallyloom.operators.increments import find_arrivals, marks_of
 from tallyloom.operators.joins import drop_keys, keep_keys, stack
 from tallyloom.operators.sessions import DEFAULT_TIMEOUT
 from tallyloom.plans.web.bots import BOT_MARKERS
 from tallyloom.plans.web.channels import LOCAL_DATE, daily_channels
 from tallyloom.plans.web.events import DEVICE, PAGE_VIEW, USER, has_device, named
+from tallyloom.plans.web.links import ARRIVED_ON, build_links, tracking_of, update_links
 from tallyloom.plans.web.page_views import EVENT_COLUMNS, page_views, stitch, unstitched_page_views
 from tallyloom.plans.web.sessions import DEFAULT_ENGAGEMENT, Rule, sessions, users
 from tallyloom.session import run_together
 from tallyloom.sources.layout import BUCKET, replace_clustered
 from tallyloom.sources.raw import read_source
 from tallyloom.sources.scratch import materialize
-from tallyloom.sources.tables import Table
+from tallyloom.sources.tables import Table, by_date
 
 
 @dataclass(frozen=True)
@@ -62,7 +59,7 @@ def run_model(
     stored["users"], stored["channels"] = run_together(
         spark,
         lambda: Table(spark, f"{target}/users").replace(users(stored["sessions"])),
-        lambda: publish_channels(Table(spark, f"{target}/channels"), stored["sessions"]),
+        lambda: publish_channels(stored["sessions"], f"{target}/channels"),
     )
     return stored
 
@@ -79,9 +76,9 @@ def table_totals(published: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def publish_channels(table: Table, session_rows: DataFrame) -> DataFrame:
+def publish_channels(session_rows: DataFrame, path: str) -> DataFrame:
     """Replace the channels table, laid out for reading one medium over a range of days."""
-    return replace_clustered(table, daily_channels(session_rows), "referer_medium", LOCAL_DATE).drop(BUCKET)
+    return replace_clustered(daily_channels(session_rows), path, "referer_medium", LOCAL_DATE).drop(BUCKET)
 
 
 def update_sessions(
@@ -95,48 +92,52 @@ def update_sessions(
     """Bring stored page views and sessions to what a full build would give.
 
     Only page views with a newly arrived event or context row are measured again, and only their
-    devices are stitched and cut into sessions again. ``lookback`` covers loaders whose rows can
-    appear out of arrival order. The marks are committed last, with the sessions, and what is
-    touched depends on the sources alone, so a stopped run is made good by the next one.
+    devices are stitched and cut into sessions again. Of the raw tables, an increment reads the
+    arrival times, the new rows, and the days on which those page views' events arrived. Rows that
+    a loader adds out of order are noticed, and ``lookback`` takes recent ones again regardless.
+    The marks are published last, with the sessions, and what is touched depends on the sources
+    alone, so a stopped run is made good by the next one.
     """
     spark = events.sparkSession
-    view_table, session_table = Table(spark, f"{target}/page_views"), Table(spark, f"{target}/sessions")
-    marks = high_water_marks({"events": events.select("collector_tstamp"), "context": context.select("root_tstamp")})
-    definitions = {"settings": repr(settings)}
-    properties = definitions | marks_as_properties(marks)
-    earlier = marks_from_properties(session_table.properties())
-    built_alike = all(table.properties().get("settings") == repr(settings) for table in (view_table, session_table))
-
-    if full_refresh or not built_alike:
-        views = view_table.replace(page_views(events, context, settings.bot_markers), definitions)
-        session_table.replace(sessions(views, settings.timeout, settings.engaged_when), properties)
-    elif lookback or earlier != marks:
-        new_events = events.where(earlier["events"].reached_by("collector_tstamp", lookback))
-        new_context = context.where(earlier["context"].reached_by("root_tstamp", lookback))
-        touched_views = materialize(_touched_page_views(context, new_events, new_context), "touched_views")
-        views, devices = _remodel(events, context, view_table.read(), touched_views, settings.bot_markers)
-        view_table.upsert(stitch(views), ["page_view_id"], cleared_keys=touched_views)
-        session_rows = sessions(views, settings.timeout, settings.engaged_when)
-        session_table.upsert(session_rows, [DEVICE], properties, cleared_keys=devices)
-
-
-def _touched_page_views(context: DataFrame, new_events: DataFrame, new_context: DataFrame) -> DataFrame:
-    """All page views named for an event that is new or has a new context row.
-
-    That includes those which a second, conflicting id takes an event away from.
-    """
-    roots = new_events.select(F.col("event_id").alias("root_id")).union(new_context.select("root_id")).distinct()
-    return keep_keys(context, roots).select("page_view_id").dropna().distinct()
+    view_table = Table(spark, f"{target}/page_views", _by_week("page_view_start"))
+    session_table = Table(spark, f"{target}/sessions", _by_week("session_start"))
+    link_table = Table(spark, f"{target}/links", _by_week(ARRIVED_ON))
+
+    stored = session_table.properties()
+    cursors = {"events": events.select("collector_tstamp"), "context": context.select("root_tstamp")}
+    arrivals = find_arrivals(cursors, stored)
+    built_alike = stored.get("settings") == repr(settings) and stored["build"] == view_table.properties().get("build")
+    if full_refresh or not built_alike or any(found.lost_rows for found in arrivals.values()):
+        build = {"settings": repr(settings), "build": uuid4().hex}
+        views = view_table.replace(page_views(events, context, settings.bot_markers), build)
+        session_table.replace(sessions(views, settings.timeout, settings.engaged_when), build | marks_of(arrivals))
+    elif lookback or any(found.changed for found in arrivals.values()):
+        # Only the first increment after a full build pays for the links.
+        if link_table.properties().get("build") != stored["build"]:
+            link_table.replace(build_links(events, context), {"build": stored["build"]})
+        news = arrivals["events"].rows(events, lookback), arrivals["context"].rows(context, lookback)
+        touched = update_links(link_table, *news)
+        links = materialize(keep_keys(link_table.read(), touched), "touched_links")
+        old_views, views, devices = _remodel(*tracking_of(links, events), view_table.read(), touched, settings)
+        view_table.upsert(stitch(views), ["page_view_id"], replacing=old_views)
+        rows = sessions(views, settings.timeout, settings.engaged_when)
+        session_table.upsert(rows, [DEVICE], marks_of(arrivals), replacing=keep_keys(session_table.read(), devices))
+
+
+def _by_week(time: str) -> str:
+    return f"trunc({by_date(time)}, 'week')"
 
 
 def _remodel(
-    events: DataFrame, context: DataFrame, stored: DataFrame, touched_views: DataFrame, bot_markers: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The page views to write, still unstitched, and the devices that a touched page view has or ever had."""
-    roots = materialize(keep_keys(context, touched_views).select("root_id").distinct(), "roots")
-    members = fetch_from_history(events, roots.toDF("event_id"), "collector_tstamp")
-    members = materialize(members.select(*EVENT_COLUMNS), "members")
+    events: DataFrame, context: DataFrame, stored: DataFrame, touched_views: DataFrame, settings: WebSettings
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored page views to replace, their unstitched successors, and their devices.
+
+    ``events`` and ``context`` are those of ``touched_views``. The devices are all that these ever had.
+    """
+    members = materialize(events.select(*EVENT_COLUMNS), "members")
     devices = members.where(named(PAGE_VIEW) & has_device()).select(DEVICE).distinct()
-    rebuilt = unstitched_page_views(members, keep_keys(context, roots), bot_markers)
-    unchanged = drop_keys(keep_keys(stored, devices), touched_views).drop(USER)
-    return materialize(unchanged.unionByName(rebuilt), "device_views"), devices
+    affected = keep_keys(stored, devices).unionByName(keep_keys(stored.where(~has_device()), touched_views))
+    old = materialize(affected, "old_views")
+    rebuilt = unstitched_page_views(members, context, settings.bot_markers)
+    return old, materialize(drop_keys(old, touched_views).drop(USER).unionByName(rebuilt), "device_views"), devices

@@ -1,11 +1,12 @@
 """Page views: tying events to them, measuring them, and describing how they came about."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.clock import SECOND, unit_number
+from tallyloom.functions.clock import MICROSECOND, SECOND, unit_number
 from tallyloom.functions.columns import div, or_zero
 from tallyloom.operators.joins import join_one_to_one
 from tallyloom.plans.identity.stitching import latest_per_key, with_attributed_user
@@ -140,13 +141,15 @@ def unstitched_page_views(events: DataFrame, context: DataFrame, bot_markers: Se
     facts = with_bot_flag(events, bot_markers).select(
         "event_id", "derived_tstamp", heartbeat(), *_SCROLL_COLUMNS, named(PAGE_VIEW).alias("opens"), "is_bot"
     )
-    opening = F.when(F.col("opens"), F.struct("derived_tstamp", "event_id"))
+    # Time and id are packed into one number. Unlike a struct's, its minimum needs no sorting aggregate.
+    ids, lowest_id = F.lit(Decimal(2**_BITS)), F.lit(Decimal(-(2 ** (_BITS - 1))))
+    opening = F.when(F.col("opens"), unit_number(MICROSECOND, "derived_tstamp") * ids + F.col("event_id") - lowest_id)
     linked = with_page_view(facts, context).withColumn("opening", opening)
     measured = (
         measure(linked, smallest=["opening"], largest=["is_bot", *_SCROLL_COLUMNS])
         .where(~F.col("is_bot"))
         .select(
-            "opening.event_id",
+            (F.pmod("opening", ids) + lowest_id).cast("long").alias("event_id"),
             "page_view_id",
             F.col("min_tstamp").alias("page_view_start"),
             F.col("max_tstamp").alias("page_view_end"),

@@ -14,9 +14,10 @@ from tallyloom.operators.naming import standardize_names
 from tallyloom.operators.sessions import DEFAULT_TIMEOUT
 from tallyloom.plans.identity.stitching import identity_map
 from tallyloom.plans.web import bots, channels, content, interactions, jobs, page_views, sessions, star, timeouts
+from tallyloom.plans.web.behaviour import page_steps, weekly_retention
 from tallyloom.plans.web.events import ACQUISITION, DEVICE, PAGE, TRANSACTION
 from tallyloom.plans.web.jobs import read_tracking
-from tallyloom.sources.layout import BUCKET, replace_clustered
+from tallyloom.sources.layout import BUCKET, DEFAULT_BUCKETS, replace_clustered
 from tallyloom.sources.raw import read_source
 from tallyloom.sources.scratch import materialize, new_target
 from tallyloom.sources.tables import Table
@@ -52,7 +53,7 @@ def web_users(spark: SparkSession, source_dir: str, target: str | None = None) -
 
 def channels_daily(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Build and store visitors and engagement by local day, referrer and marketing fields."""
-    return jobs.publish_channels(_table(spark, target, "channels"), _sessions(spark, source_dir))
+    return jobs.publish_channels(_sessions(spark, source_dir), target or new_target(spark, "channels"))
 
 
 def mapped_channels_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,6 +62,22 @@ def mapped_channels_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return channels.daily_mapped_channels(_sessions(spark, source_dir), mapping)
 
 
+def default_channel_grouping(spark: SparkSession, source_dir: str, mapping: DataFrame | None = None) -> DataFrame:
+    """Give every session a standard acquisition channel, for users who have no mapping table."""
+    grouped = channels.with_channel_group(_sessions(spark, source_dir), mapping)
+    return grouped.select(DEVICE, "session_index", "session_start", "referer_medium", "marketing_medium", "channel")
+
+
+def page_flow(spark: SparkSession, source_dir: str, timeout: timedelta = DEFAULT_TIMEOUT) -> DataFrame:
+    """Show where sessions enter, which page follows which, and where they leave."""
+    return page_steps(_page_views_without(spark, source_dir, "scroll_depth", "os_timezone", *ACQUISITION), timeout)
+
+
+def user_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Follow weekly cohorts of stitched users, by the medium that first brought them."""
+    return weekly_retention(_sessions(spark, source_dir))
+
+
 def campaign_performance(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Build and store the daily reach and engagement of each campaign."""
     return _table(spark, target, "campaigns").replace(channels.daily_campaigns(_sessions(spark, source_dir)))
@@ -70,7 +87,7 @@ def content_performance(
     spark: SparkSession, source_dir: str, target: str | None = None, conversion_event: str = TRANSACTION
 ) -> DataFrame:
     """Build and store the popularity, engagement and conversion rate of each page."""
-    views = page_views.stitch(_page_views_without(spark, source_dir, "os_timezone", *ACQUISITION))
+    views = _page_views_without(spark, source_dir, "os_timezone", *ACQUISITION)
     pages = content.page_performance(views, _events(spark, source_dir), conversion_event)
     return _table(spark, target, "content").replace(pages)
 
@@ -159,10 +176,12 @@ def events_standard_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return standardize_names(_events(spark, source_dir))
 
 
-def events_clustered_table(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def events_clustered_table(
+    spark: SparkSession, source_dir: str, target: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Store the events distributed by device and sorted by time, and list each one's bucket."""
-    events = _events(spark, source_dir).distinct()
-    stored = replace_clustered(_table(spark, target, "events"), events, DEVICE, "derived_tstamp")
+    events, target = _events(spark, source_dir), target or new_target(spark, "events")
+    stored = replace_clustered(events, target, DEVICE, "derived_tstamp", buckets, distinct=True)
     return stored.select("event_id", DEVICE, "derived_tstamp", "event_name", BUCKET)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -74,5 +76,15 @@ class Folder:
         self._files.deleteOnExit(self._locate(name))
         return self / name
 
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[str]:
+        """A new subfolder that is removed at the end of a ``with`` block."""
+        name = f"{label}-{uuid4().hex}"
+        self.make(name)
+        try:
+            yield self / name
+        finally:
+            self._files.delete(self._locate(name), True)
+
     def _locate(self, name: str):
         return self._hadoop_path(self / name)

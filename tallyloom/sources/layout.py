@@ -8,42 +8,40 @@ from pyspark.sql import functions as F
 from tallyloom.sources.tables import Table
 
 BUCKET = "bucket"
-
-_MIN_BUCKETS, _MAX_BUCKETS, _FILES_PER_BUCKET = 8, 4_096, 64
+DEFAULT_BUCKETS = 8
 
 
 def replace_clustered(
-    table: Table, rows: DataFrame, distribute_by: str, sort_by: str, buckets: int | None = None
+    rows: DataFrame, path: str, distribute_by: str, sort_by: str, buckets: int = DEFAULT_BUCKETS, distinct: bool = False
 ) -> DataFrame:
-    """Replace ``table`` with ``rows`` in hash buckets, each file sorted, and return them as stored.
+    """Replace the table at ``path`` with ``rows`` in hash buckets, each file sorted, and return them as stored.
 
     A bucket is a folder, not a file: tasks take ranges of bucket and sort key, so the bucket of a
     hot key is written by many tasks and can be pruned by the sort key. Rows without a
-    distribution key are spread over all buckets. Unless given, their number grows with the input.
+    distribution key are spread over all buckets. With ``distinct``, copies are dropped where that
+    one shuffle brings them together.
     """
     for key in (distribute_by, sort_by):
         if key not in rows.columns:
             raise ValueError(f"cannot lay a table out by {key!r}, which is not one of its columns")
     if BUCKET in rows.columns:
         raise ValueError(f"the column name {BUCKET!r} is taken by the layout")
-    buckets = buckets or min(max(len(rows.inputFiles()) // _FILES_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS)
     key = F.col(distribute_by)
     bucket = F.when(key.isNull(), _bucket_of(F.col(sort_by), buckets)).otherwise(_bucket_of(key, buckets))
-    arranged = (
-        rows.withColumn(BUCKET, bucket)
-        .repartitionByRange(BUCKET, sort_by, F.xxhash64(*rows.columns))
-        .sortWithinPartitions(BUCKET, sort_by)
-    )
+    placed = rows.withColumns({BUCKET: bucket, "_tie": F.xxhash64(*rows.columns)})
+    ranges = placed.repartitionByRange(BUCKET, sort_by, "_tie")
+    arranged = (ranges.distinct() if distinct else ranges).drop("_tie").sortWithinPartitions(BUCKET, sort_by)
     layout = {"distribute_by": distribute_by, "sort_by": sort_by, "buckets": buckets}
-    return table.replace(arranged, layout, partition_by=[BUCKET])
+    return Table(rows.sparkSession, path, partition_by=BUCKET).replace(arranged, layout, arranged=True)
 
 
 def read_key(table: Table, value: Any) -> DataFrame:
     """The rows of one distribution key, reading only the bucket that holds them."""
-    layout, rows = table.properties(), table.read()
+    layout = table.properties()
     key = layout["distribute_by"]
-    wanted = F.lit(value).cast(rows.schema[key].dataType)
-    return rows.where((F.col(BUCKET) == _bucket_of(wanted, layout["buckets"])) & (F.col(key) == wanted))
+    wanted = F.lit(value).cast(table.read([]).schema[key].dataType)
+    bucket = table.spark.range(1).select(_bucket_of(wanted, layout["buckets"]).alias(BUCKET))
+    return table.read(table.partitions_of(bucket)).where(F.col(key) == wanted)
 
 
 def _bucket_of(value: Column, buckets: int) -> Column:

@@ -1,24 +1,43 @@
-"""Raw tables: Parquet files or folders named ``<table>.parquet`` in one source folder."""
+"""Raw tables, from a folder or from a catalog.
+
+A source is either a folder of Parquet files or folders named ``<table>.parquet``, or a schema
+written as ``catalog:<schema>`` or ``catalog:<database>.<schema>``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyloom.sources.schemas import SCHEMAS
 
+CATALOG = "catalog:"
+
 
 def source_path(source_dir: str, table: str) -> str:
-    """Where a raw table lies."""
+    """Where a raw table lies in a source folder."""
     return f"{source_dir}/{table}.parquet"
 
 
-def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """A raw table under its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(source_path(source_dir, table))
+def declared_columns(table: str) -> list[str]:
+    """SQL expressions that hold a catalog table to the declared schema of a raw table."""
+    columns = StructType.fromDDL(SCHEMAS[table])
+    return [f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in columns]
+
+
+def read_source(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """A raw table, as it is now, under its declared schema."""
+    if not str(source).startswith(CATALOG):
+        return spark.read.schema(SCHEMAS[table]).parquet(source_path(source, table))
+    name = f"{source.removeprefix(CATALOG)}.{table}"
+    spark.catalog.refreshTable(name)
+    return spark.table(name).selectExpr(*declared_columns(table))
 
 
-def stream_source(spark: SparkSession, source_dir: str, table: str, **options: str) -> DataFrame:
-    """The files that arrive anywhere below a raw table's folder, under its declared schema.
+def stream_source(spark: SparkSession, source: str, table: str, **options: str) -> DataFrame:
+    """The files that arrive in a raw table, or anywhere below its folder, under its declared schema.
 
     ``options`` go to the file source; ``maxBytesPerTrigger`` bounds the size of a batch.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup="true", **options)
-    return reader.parquet(source_path(source_dir, table))
+    reader = spark.readStream.options(**options)
+    if str(source).startswith(CATALOG):
+        return reader.table(f"{source.removeprefix(CATALOG)}.{table}").selectExpr(*declared_columns(table))
+    return reader.schema(SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(source_path(source, table))

@@ -19,6 +19,7 @@ SCHEMAS = {
         risk_level string, loaded_at timestamp_ntz
     """,
     "dim_user": "user_id bigint, user_name string, loaded_at timestamp_ntz",
+    "public_holidays": "country_key bigint, holiday_date date, holiday_name string",
     "web_events": """
         event_id bigint, event_name string, derived_tstamp timestamp_ntz, collector_tstamp timestamp_ntz,
         domain_userid string, domain_sessionid string, visit_page_number int,

@@ -2,12 +2,17 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources.files import Folder
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -26,13 +31,24 @@ def new_target(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a ``with`` block what this thread materialized in it, as an endless stream must."""
+    with Folder(spark, shared_folder(spark)).temporary("step") as path:
+        outer = _step_folder.set(path)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once, into a table that lasts as long as the application.
+    """Compute ``rows`` once, into a table that lasts as long as the application or the :func:`scratch_step`.
 
     Unlike a cache, it cuts the lineage, outlives lost executors, can be read column by column
     and tells the planner its true size.
     """
-    spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).make_temporary(label)
+    spark, step = rows.sparkSession, _step_folder.get()
+    path = f"{step}/{label}-{uuid4().hex}" if step else Folder(spark, shared_folder(spark)).make_temporary(label)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,200 +1,224 @@
-"""Parquet tables that can be replaced, appended to and upserted while they are being read.
+"""Partitioned Parquet tables that change in one step while they are being read.
 
-Every write goes to a new folder under ``data/``. It becomes visible only when a numbered file
-under ``commits/`` names it, so a job that stops midway leaves the table as it was. An upsert
-writes just the changed rows; readers hide the older rows of those keys. Nothing is ever deleted:
-:meth:`Table.unused_folders` says what a retention job may remove. A table has one writer.
+A write puts whole partitions into a new folder under ``data/``. They become visible when a new
+file under ``versions/`` lists them beside the partitions that stay, so a job that stops midway
+leaves the table as it was. Reading is a plain Parquet scan of the folders in the latest list.
+Nothing is ever deleted: :meth:`Table.unused_folders` says what a retention job may remove. A table
+has one writer.
 """
 
 from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import lru_cache
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.operators.joins import drop_keys, join_splittable
+from tallyloom.operators.joins import drop_keys, keep_keys
 from tallyloom.sources.files import Folder
 from tallyloom.sources.local import small_frame
+from tallyloom.sources.scratch import materialize
 
-# After this many upserts the next one rewrites the table, which keeps reading it cheap.
-MAX_UPSERTS = 24
+_PARTITION, _WHOLE = "partition", "whole"
 
-_VERSION, _REMOVED = "_version", "_removed"
+
+def by_date(time: str) -> str:
+    """A partitioning by the date of a column."""
+    return f"CAST({time} AS DATE)"
+
+
+def by_hash(key: str, buckets: int) -> str:
+    """A partitioning into ``buckets`` by a column."""
+    return f"pmod(xxhash64({key}), {buckets})"
 
 
 @dataclass(frozen=True)
-class _Commit:
-    """One write. The table consists of the writes from version ``base`` on; upserts have a ``key``."""
+class _Version:
+    """The table after a write. ``folders`` has the folder of each partition."""
 
-    folder: str
-    base: int
     schema: dict
-    key: list[str] = field(default_factory=list)
-    partition_by: list[str] = field(default_factory=list)
-    properties: dict[str, Any] = field(default_factory=dict)
+    partition_by: str | None
+    folders: dict[str, str]
+    properties: dict[str, Any]
 
 
 class Table:
     """A handle on the table at ``path``, which need not exist yet.
 
-    ``properties`` are JSON values committed together with the rows, such as a high-water mark.
+    ``partition_by`` is an SQL expression. It applies when the table is created or replaced, and
+    holds until the next replacement. ``properties`` are JSON values published together with the
+    rows, such as a high-water mark. Columns whose names start with an underscore are a job's
+    bookkeeping, and are read only on request.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
-        self._folder = Folder(spark, path)
+        self._folder, self._partition_by = Folder(spark, path), partition_by
         self._seen_version = 0
-        self._load_commit = lru_cache(maxsize=128)(self._read_commit)
 
     def version(self) -> int:
-        """The number of commits so far, found without listing them all."""
+        """The number of writes so far, found without listing them all."""
         step = 1
-        while self._has_commit(self._seen_version + step):
+        while self._has_version(self._seen_version + step):
             self._seen_version += step
             step *= 2
         unknown = range(self._seen_version + 1, self._seen_version + step)
-        self._seen_version += bisect_left(unknown, True, key=lambda number: not self._has_commit(number))
+        self._seen_version += bisect_left(unknown, True, key=lambda number: not self._has_version(number))
         return self._seen_version
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return self.version() > 0
 
-    def properties(self, version: int | None = None) -> dict[str, Any]:
-        """The properties as of ``version``, or as of now; none if the table does not exist."""
-        return self._commit(version).properties if self.exists() else {}
-
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned frame."""
-        commits = self._current_commits()
-        schema, key = StructType.fromJson(commits[-1].schema), commits[-1].key
-        if not key:
-            return self._scan(schema, commits)
-
-        marked = StructType(list(schema)).add(_VERSION, "long").add(_REMOVED, "boolean")
-        upserted = self._scan(marked, [commit for commit in commits if commit.key])
-        latest = upserted.groupBy(*key).agg(F.max(_VERSION).alias("_latest"))
-        rows = self._scan(marked, commits).where(F.col(_REMOVED).isNull())
-        current = F.col(_VERSION).eqNullSafe(F.col("_latest"))
-        return join_splittable(rows, latest, key, "left").where(current).select(*schema.names)
-
-    def read_appended(self, after: int, until: int) -> DataFrame:
-        """The rows that an append-only table gained between two versions."""
-        commits = [self._commit(version) for version in range(after + 1, until + 1)]
-        return self._scan(StructType.fromJson(self._commit().schema), commits)
+    def properties(self) -> dict[str, Any]:
+        """The current properties; none if the table does not exist."""
+        return self._current().properties if self.exists() else {}
+
+    def location(self) -> str:
+        """The folder that holds the current rows of a table without partitions."""
+        [folder] = self._current().folders.values()
+        return self._folder / folder
+
+    def read(self, partitions: Collection[str] | None = None, bookkeeping: bool = False) -> DataFrame:
+        """The current rows, or those of some ``partitions``. Later writes do not change the returned frame."""
+        return self._scan(self._current(), partitions, bookkeeping)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` belong in."""
+        return {name for (name,) in rows.select(_partition(self._current().partition_by)).distinct().collect()}
 
     def replace(
         self,
         rows: DataFrame,
         properties: Mapping[str, Any] | None = None,
-        partition_by: Sequence[str] = (),
         audit: Callable[[DataFrame], None] | None = None,
+        arranged: bool = False,
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored.
 
         ``audit`` sees the written rows before anyone else; if it raises, they are not published.
+        Rows that the caller has ``arranged`` by partition are written as they lie.
         """
-        folder = self._write(rows, partition_by)
-        commit = _Commit(folder, self.version() + 1, rows.schema.jsonValue(), partition_by=list(partition_by))
-        stored = self._scan(rows.schema, [commit])
+        folders = self._write(rows, self._partition_by, arranged)
+        version = _Version(rows.schema.jsonValue(), self._partition_by, folders, dict(properties or {}))
+        stored = self._scan(version)
         if audit:
             audit(stored)
-        self._publish(commit, properties)
+        self._publish(version)
         return stored
 
-    def append(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
-        """Add ``rows``, creating the table if need be."""
-        if not self.exists():
-            self.replace(rows, properties)
-            return
-        commit = self._commit_to_extend(rows, key=[])
-        self._publish(replace(commit, folder=self._write(rows)), properties)
+    def replace_partitions(
+        self, partitions: Collection[str], rows: DataFrame, properties: Mapping[str, Any] | None = None
+    ) -> None:
+        """Make ``rows`` the content of ``partitions``, and of any that do not exist yet."""
+        current = self._current_for(rows)
+        kept = {name: folder for name, folder in current.folders.items() if name not in partitions}
+        written = self._write(rows, current.partition_by)
+        if clashes := sorted(kept.keys() & written.keys()):
+            raise ValueError(f"some rows belong in partitions that are not being replaced: {clashes}")
+        self._publish(replace(current, folders=kept | written, properties=current.properties | dict(properties or {})))
 
     def upsert(
         self,
         rows: DataFrame,
         key: Sequence[str],
         properties: Mapping[str, Any] | None = None,
-        cleared_keys: DataFrame | None = None,
+        replacing: DataFrame | None = None,
     ) -> None:
         """Replace all stored rows of the keys in ``rows`` and keep the rest; null is a key value.
 
-        The stored rows of ``cleared_keys`` go too, whether or not ``rows`` has new ones.
+        Only partitions in which a row changes are rewritten. Finding the old rows takes a scan of
+        the table, unless the caller has them at hand, with their bookkeeping, as ``replacing``.
+        These go whether or not ``rows`` has new ones for their keys.
         """
         if not self.exists():
             self.replace(rows, properties)
             return
-        commit = self._commit_to_extend(rows, list(key))
-        changes = rows
-        if cleared_keys is not None:
-            removals = cleared_keys.select(*key, F.lit(True).alias(_REMOVED))
-            changes = rows.unionByName(removals, allowMissingColumns=True)
-
-        version = self.version() + 1
-        if version - commit.base <= MAX_UPSERTS:
-            folder = self._write(changes.withColumn(_VERSION, F.lit(version).cast("long")))
-            commit = replace(commit, folder=folder, key=list(key))
+        current, rows = self._current_for(rows), materialize(rows, "upserted")
+        if replacing is None:
+            replacing, keys = keep_keys(self.read(bookkeeping=True), rows.select(*key).distinct()), rows.select(*key)
+        else:
+            keys = rows.select(*key).union(replacing.select(*key))
+        changed = self.partitions_of(_differences(replacing, rows)) if current.partition_by else {_WHOLE}
+        kept = drop_keys(self.read(changed, bookkeeping=True), keys.distinct())
+        new = rows.where(_partition(current.partition_by).isin(*changed))
+        self.replace_partitions(changed, kept.unionByName(new), properties)
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Let the partitions that ``rows`` belong in become ``combine`` of their own rows and these."""
+        if self.exists():
+            partitions = self.partitions_of(rows)
+            self.replace_partitions(partitions, combine(self.read(partitions, bookkeeping=True).unionByName(rows)))
         else:
-            kept = drop_keys(self.read(), changes.select(*key).distinct())
-            commit = replace(commit, folder=self._write(kept.unionByName(rows)), base=version, key=[])
-        self._publish(commit, properties)
+            self.replace(combine(rows))
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and stopped runs, safe to remove once no job has them open."""
-        used = {commit.folder for commit in self._current_commits()} if self.exists() else set()
-        return [self._data_path(name) for name in self._folder.names("data") if name not in used]
+        used = set(self._current().folders.values()) if self.exists() else set()
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        folders = [f"data/{name}" for name in self._folder.names("data")]
+        inner = [f"{folder}/{name}" for folder in folders if folder in partly_used for name in self._names_in(folder)]
+        return [self._folder / folder for folder in (*folders, *inner) if folder not in used | partly_used]
 
-    def _has_commit(self, version: int) -> bool:
-        return self._folder.exists(_commit_name(version))
+    def _has_version(self, number: int) -> bool:
+        return self._folder.exists(_version_name(number))
 
-    def _read_commit(self, version: int) -> _Commit:
-        if not version:
+    def _current(self) -> _Version:
+        if not (number := self.version()):
             raise FileNotFoundError(f"no table has been published at {self._folder.path}")
-        return _Commit(**json.loads(self._folder.read_text(_commit_name(version))))
-
-    def _commit(self, version: int | None = None) -> _Commit:
-        return self._load_commit(version or self.version())
-
-    def _current_commits(self) -> list[_Commit]:
-        latest = self.version()
-        return [self._commit(version) for version in range(self._commit(latest).base, latest + 1)]
+        return _Version(**json.loads(self._folder.read_text(_version_name(number))))
 
-    def _commit_to_extend(self, rows: DataFrame, key: list[str]) -> _Commit:
-        commit = self._commit()
-        stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(commit.schema)}
+    def _current_for(self, rows: DataFrame) -> _Version:
+        current = self._current()
+        stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(current.schema)}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"the rows do not have the columns of {self._folder.path}; replace the table")
-        if commit.partition_by:
-            raise ValueError(f"{self._folder.path} is partitioned and can only be replaced")
-        if commit.key and commit.key != key:
-            raise ValueError(f"{self._folder.path} is upserted on {commit.key}")
-        return commit
-
-    def _publish(self, commit: _Commit, properties: Mapping[str, Any] | None) -> None:
-        commit = replace(commit, properties={**commit.properties, **(properties or {})})
-        self._folder.publish_text(_commit_name(self.version() + 1), json.dumps(asdict(commit)))
-
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        name = uuid4().hex
-        rows.write.partitionBy(*partition_by).parquet(self._data_path(name))
-        return name
-
-    def _scan(self, schema: StructType, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
+        return current
+
+    def _publish(self, version: _Version) -> None:
+        self._folder.publish_text(_version_name(self.version() + 1), json.dumps(asdict(version)))
+
+    def _write(self, rows: DataFrame, partition_by: str | None, arranged: bool = False) -> dict[str, str]:
+        folder = f"data/{uuid4().hex}"
+        if not partition_by:
+            rows.write.parquet(self._folder / folder)
+            return {_WHOLE: folder}
+        named = rows.withColumn(_PARTITION, F.expr(partition_by) if arranged else _partition(partition_by))
+        named = named if arranged else named.hint("rebalance", _PARTITION)
+        named.write.partitionBy(_PARTITION).parquet(self._folder / folder)
+        return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in self._names_in(folder)}
+
+    def _names_in(self, folder: str) -> list[str]:
+        return [name for name in self._folder.names(folder) if name.startswith(f"{_PARTITION}=")]
+
+    def _scan(
+        self, version: _Version, partitions: Collection[str] | None = None, bookkeeping: bool = False
+    ) -> DataFrame:
+        schema = StructType([one for one in StructType.fromJson(version.schema) if bookkeeping or one.name[0] != "_"])
+        names = version.folders.keys() if partitions is None else version.folders.keys() & set(partitions)
+        if not names:
             return small_frame(self.spark, [], schema.toDDL())
-        return self.spark.read.schema(schema).parquet(*[self._data_path(commit.folder) for commit in commits])
+        return self.spark.read.schema(schema).parquet(*[self._folder / version.folders[name] for name in sorted(names)])
+
+
+def _partition(partition_by: str | None) -> Column:
+    if not partition_by:
+        return F.lit(_WHOLE)
+    return F.expr(f"coalesce(nullif(CAST({partition_by} AS STRING), ''), 'none')")
+
 
-    def _data_path(self, name: str) -> str:
-        return self._folder / f"data/{name}"
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that one frame has more often than the other."""
+    both = old.withColumn("_balance", F.lit(-1)).unionByName(new.withColumn("_balance", F.lit(1)))
+    return both.groupBy(*new.columns).agg(F.sum("_balance").alias("_balance")).where(F.col("_balance") != 0)
 
 
-def _commit_name(version: int) -> str:
-    return f"commits/{version:010d}.json"
+def _version_name(number: int) -> str:
+    return f"versions/{number:010d}.json"

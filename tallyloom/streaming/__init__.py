@@ -1,8 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
-These jobs lose no row for coming late, so they cannot use watermarks, and without watermarks a
-state store would grow for ever. Rows that must be remembered are kept in Parquet ledgers instead.
-A micro-batch reads the stretch of a ledger that it touches, scans its result table for the keys
-that it changes, and writes only those. Every step can be repeated without effect, which keeps
-the tables exact although a batch may be delivered twice.
+Most of these jobs lose no row for coming late, so they cannot use watermarks, and without
+watermarks a state store would grow for ever. They keep their rows in Parquet, partitioned by date
+or by key, and a micro-batch reads and rewrites the partitions that it touches. Every step can be
+repeated without effect, which keeps the tables exact although a batch may be delivered twice.
 """

@@ -9,6 +9,12 @@ SELECT domain_userid, min(derived_tstamp) AS session_start, max(derived_tstamp)
 FROM ({EVENTS_IN_SESSIONS}) GROUP BY domain_userid, session_index
 """
 
+CLOSED_SESSIONS = f"""
+WITH timely AS (FROM web_events WHERE abs(epoch_us(derived_tstamp) - epoch_us(collector_tstamp)) < 3600000000)
+FROM (WITH web_events AS (FROM timely) {VISITOR_SESSIONS})
+WHERE session_end + INTERVAL 150 MINUTE <= (SELECT max(derived_tstamp) FROM timely WHERE domain_userid IS NOT NULL)
+"""
+
 MATCHED_PAGE_VIEW_TIME = f"""
 SELECT page_view_id, count(DISTINCT event_id) AS event_count, min(derived_tstamp) AS min_tstamp,
        max(derived_tstamp) AS max_tstamp,

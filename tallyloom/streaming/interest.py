@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.operators.joins import join_splittable
 from tallyloom.plans.patterns.interest import INTEREST_TAG, earliest_interest, expressions_of_interest
-from tallyloom.sources.tables import Table
+from tallyloom.sources.layout import DEFAULT_BUCKETS
+from tallyloom.sources.tables import Table, by_hash
 from tallyloom.streaming.runner import start
 
 
@@ -16,17 +16,10 @@ def maintain_first_interest(
     tags: DataFrame,
     target: str,
     tag: str = INTEREST_TAG,
+    buckets: int = DEFAULT_BUCKETS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``<target>/first_interest`` current. Only new emails and earlier times are written."""
-    table = Table(tags.sparkSession, f"{target}/first_interest")
-
-    def on_batch(batch: DataFrame) -> None:
-        news = earliest_interest(batch)
-        if table.exists():
-            stored = table.read().withColumnRenamed("expressed_interest_at", "stored_at")
-            is_known = F.col("stored_at") <= F.col("expressed_interest_at")
-            news = join_splittable(news, stored, ["email"], "left_anti", also=is_known)
-        table.upsert(news, ["email"])
-
-    return start(expressions_of_interest(contacts, conversations, tags, tag), on_batch, target, every)
+    """Keep ``<target>/first_interest`` current. A batch rewrites the ``buckets`` that its emails fall in."""
+    table = Table(tags.sparkSession, f"{target}/first_interest", by_hash("email", buckets))
+    expressions = expressions_of_interest(contacts, conversations, tags, tag)
+    return start(expressions, lambda batch, _: table.merge(batch, earliest_interest), target, every)

@@ -5,36 +5,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.business_time import OFFICE_HOURS, WorkingHours
-from tallyloom.operators.joins import keep_keys
-from tallyloom.plans.onboarding import models
+from tallyloom.operators.increments import find_arrivals, marks_of
+from tallyloom.operators.joins import keep_keys, stack
 from tallyloom.plans.onboarding.changes import decisive_changes
+from tallyloom.plans.onboarding.jobs import MART_PARTITIONS, mart_with_keys, outdated_applications
 from tallyloom.plans.onboarding.sources import DIMENSION_KEYS, OnboardingSources
+from tallyloom.sources.local import small_frame
 from tallyloom.sources.raw import read_source
+from tallyloom.sources.scratch import materialize
 from tallyloom.sources.tables import Table
 from tallyloom.streaming.runner import start
 
-# The mart's bookkeeping column, which readers can ignore.
-DECISIVE_CHANGES = "decisive_changes"
+DECISIVE_CHANGES = "_decisive_changes"
 
 
 def maintain_mart(
     changes: DataFrame, dimension_dir: str, target: str, hours: WorkingHours = OFFICE_HOURS, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``<target>/mart`` current.
+    """Keep ``<target>/mart`` equal to a full build over the changes so far and the dimensions as they are.
 
     A batch holds only part of an application's story, so every row of the mart keeps the few
-    changes that it rests on. The applications in a batch are rebuilt from those and the batch,
-    against the dimensions as they then are, however long their history is.
+    changes that it rests on, and is rebuilt from those however long its history is. That happens
+    to the applications in the batch, and to those that point to a newly loaded dimension row.
     """
     spark = changes.sparkSession
-    mart = Table(spark, f"{target}/mart")
+    mart = Table(spark, f"{target}/mart", MART_PARTITIONS)
 
-    def on_batch(batch: DataFrame) -> None:
-        log = batch
+    def take_in(batch: DataFrame, only_dimensions: bool = False) -> None:
+        dimensions = {name: read_source(spark, dimension_dir, name) for name in DIMENSION_KEYS}
+        cursors = {name: rows.select("loaded_at") for name, rows in dimensions.items()}
+        sources, arrivals, old = OnboardingSources(batch, **dimensions), find_arrivals(cursors, mart.properties()), None
         if mart.exists():
-            touched = keep_keys(mart.read(), batch.select("application_id").distinct())
-            log = batch.unionByName(touched.select("application_id", F.inline(DECISIVE_CHANGES)))
-        sources = OnboardingSources(log, **{name: read_source(spark, dimension_dir, name) for name in DIMENSION_KEYS})
-        mart.upsert(models.mart(sources, hours, **{DECISIVE_CHANGES: decisive_changes()}), ["application_id"])
-
-    return start(changes, on_batch, target, every)
+            stored = mart.read(bookkeeping=True)
+            outdated = outdated_applications(stored, sources, arrivals)
+            if only_dimensions and not outdated:
+                return
+            old = materialize(keep_keys(stored, stack([batch.select("application_id"), *outdated]).distinct()), "old")
+            sources = sources.with_log(batch.unionByName(old.select("application_id", F.inline(DECISIVE_CHANGES))))
+        rows = mart_with_keys(sources, hours, **{DECISIVE_CHANGES: decisive_changes()})
+        mart.upsert(rows, ["application_id"], marks_of(arrivals), replacing=old)
+
+    # Dimensions that were loaded while the stream stood still count even if no batch follows.
+    if mart.exists():
+        take_in(small_frame(spark, [], changes.schema.toDDL()), only_dimensions=True)
+    return start(changes, lambda batch, _: take_in(batch), target, every)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.functions.clock import SECOND
 from tallyloom.operators.joins import join_splittable, keep_keys
-from tallyloom.plans.web.page_views import HEARTBEAT_S, heartbeat, measure
-from tallyloom.sources.tables import Table
-from tallyloom.streaming.ledger import Ledger
+from tallyloom.plans.web.page_views import heartbeat, measure
+from tallyloom.session import run_together
+from tallyloom.sources.scratch import materialize
+from tallyloom.sources.tables import Table, by_date
+from tallyloom.streaming.history import History, dates_near
 from tallyloom.streaming.runner import start
 
 # An event and its context row belong together only if they arrived this close to each other.
@@ -23,27 +24,28 @@ def maintain_page_view_time(
     """Keep ``<target>/page_view_time`` current. Either side of a match may come first.
 
     Both streams go into one inbox. Every match that a batch completes lies within ``within`` of
-    the batch's arrival times, so only that stretch of the inbox is joined.
+    one of its rows, so only those dates of the inbox are read. Nothing ties a page view's id to a
+    date, so the result table is scanned for the touched ones; only their dates are rewritten.
     """
     spark = events.sparkSession
-    inbox = Ledger(spark, f"{target}/inbox", "arrived_at")
-    matches = Ledger(spark, f"{target}/matches", "derived_tstamp")
-    times = Table(spark, f"{target}/page_view_time")
+    inbox = History(spark, f"{target}/inbox", "arrived_at")
+    matches = History(spark, f"{target}/matches", "derived_tstamp")
+    times = Table(spark, f"{target}/page_view_time", by_date("min_tstamp"))
 
-    def on_batch(batch: DataFrame) -> None:
-        arrived = inbox.span_of(batch)
-        inbox.append(batch, arrived)
-        candidates = inbox.during(arrived.widened(within))
-        happened = matches.span_of(candidates)
-        matches.append_unseen(_match(candidates, within), ["event_id", "page_view_id"], happened)
+    def on_batch(batch: DataFrame, number: int) -> None:
+        waiting = inbox.read(batch.schema, dates_near(batch, "arrived_at", within, within))
+        candidates = batch.unionByName(keep_keys(waiting, batch.select("event_id").distinct()))
+        found = materialize(_match(candidates, within), "matches")
 
-        new_matches, progress = matches.news_for(times)
-        if times.exists():
-            old_matches = matches.during(happened.widened(HEARTBEAT_S * SECOND), absorbed_by=times)
-            updated = _add_matches(times.read(), old_matches, new_matches)
-        else:
-            updated = measure(new_matches)
-        times.upsert(updated, ["page_view_id"], progress)
+        # Matches are stored only after they are in the figures, which remember their last batch.
+        new_matches, progress = matches.unseen(found, ["event_id", "page_view_id"]), {"batch": number}
+        if not times.exists():
+            times.replace(measure(new_matches), progress)
+        elif times.properties() != progress:
+            stored = materialize(keep_keys(times.read(), found.select("page_view_id").distinct()), "old_times")
+            old_matches = matches.read(found.schema, dates_near(found, "derived_tstamp"))
+            times.upsert(_add_matches(stored, old_matches, new_matches), ["page_view_id"], progress, replacing=stored)
+        run_together(spark, lambda: matches.append(new_matches), lambda: inbox.append(batch))
 
     event_side = events.select("event_id", F.col("collector_tstamp").alias("arrived_at"), "derived_tstamp", heartbeat())
     context_side = context.where(F.col("page_view_id").isNotNull()).select(
@@ -62,7 +64,7 @@ def _match(arrivals: DataFrame, within: timedelta) -> DataFrame:
 
 
 def _add_matches(stored: DataFrame, old_matches: DataFrame, new_matches: DataFrame) -> DataFrame:
-    """The page views of ``new_matches``, with what those add to their stored figures.
+    """The ``stored`` figures of some page views, with what ``new_matches`` add to them.
 
     A ping adds time only if no earlier match fell into its heartbeat.
     """
@@ -71,7 +73,7 @@ def _add_matches(stored: DataFrame, old_matches: DataFrame, new_matches: DataFra
     marked = join_splittable(new_matches, counted.distinct(), beat, "left")
     additions = measure(marked.withColumn("heartbeat", F.when(F.col("counted").isNull(), F.col("heartbeat"))))
     return (
-        additions.unionByName(keep_keys(stored, new_matches.select("page_view_id").distinct()))
+        additions.unionByName(stored)
         .groupBy("page_view_id")
         .agg(
             F.sum("event_count").alias("event_count"),

@@ -1,84 +1,100 @@
 """The streaming jobs, each run to its end over a replay of the tables in a source folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.functions.clock import date_of
+from tallyloom.functions.clock import HOUR, date_of
+from tallyloom.operators.joins import stack
+from tallyloom.operators.sessions import DEFAULT_TIMEOUT
 from tallyloom.plans.onboarding.sources import LOG
 from tallyloom.plans.web.events import DEVICE
 from tallyloom.sources.raw import read_source
 from tallyloom.sources.scratch import new_target
 from tallyloom.sources.tables import Table
-from tallyloom.streaming import web
+from tallyloom.streaming import closed_sessions, web
 from tallyloom.streaming.interest import maintain_first_interest
-from tallyloom.streaming.onboarding import DECISIVE_CHANGES, maintain_mart
+from tallyloom.streaming.onboarding import maintain_mart
 from tallyloom.streaming.page_view_time import maintain_page_view_time
 from tallyloom.streaming.replay import replay
 
+_ALL = ("*",)
+
 
 def stream_onboarding_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the onboarding mart current as application changes arrive."""
-    changes = {LOG: read_source(spark, source_dir, LOG)}
-    return _run(spark, changes, partial(maintain_mart, dimension_dir=source_dir), "mart").drop(DECISIVE_CHANGES)
+    return _run(spark, source_dir, {LOG: _ALL}, partial(maintain_mart, dimension_dir=source_dir), "mart")
 
 
 def stream_identity_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the device-to-user map current as events arrive."""
-    return _run(spark, _events(spark, source_dir, DEVICE, "user_id"), web.maintain_identity_map, "identity_map")
+    return _run(spark, source_dir, _events(DEVICE, "user_id"), web.maintain_identity_map, "identity_map")
 
 
 def stream_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep visitor sessions current as events arrive, late ones included."""
-    events = _events(spark, source_dir, "event_name", "derived_tstamp", DEVICE)
-    return _run(spark, events, web.maintain_sessions, "sessions")
+    return _run(spark, source_dir, _events("event_name", "derived_tstamp", DEVICE), web.maintain_sessions, "sessions")
+
+
+def stream_closed_sessions(
+    spark: SparkSession, source_dir: str, timeout: timedelta = DEFAULT_TIMEOUT, lateness: timedelta = HOUR
+) -> DataFrame:
+    """Append each session once a watermark has closed it, and set untimely events aside."""
+    target = new_target(spark, "closed_sessions")
+    job = partial(closed_sessions.append_closed_sessions, target=target, timeout=timeout, lateness=lateness)
+    replay(spark, source_dir, {"web_events": _ALL}, job, in_order=True)
+    return spark.read.schema(closed_sessions.SCHEMA).parquet(f"{target}/closed_sessions")
 
 
 def stream_page_view_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep each page view's engaged time current as events and their context arrive."""
-    tables = _events(spark, source_dir, "event_name", "derived_tstamp")
-    tables["web_page_context"] = read_source(spark, source_dir, "web_page_context")
-    return _run(spark, tables, maintain_page_view_time, "page_view_time")
+    tables = {**_events("event_name", "derived_tstamp"), "web_page_context": _ALL}
+    return _run(spark, source_dir, tables, maintain_page_view_time, "page_view_time")
 
 
 def stream_channel_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep daily landings and visitors per channel current as events arrive."""
-    events = _events(spark, source_dir, "event_name", "derived_tstamp", DEVICE, "refr_medium", "marketing_medium")
-    return _run(spark, events, web.maintain_channel_traffic, "channel_traffic")
+    events = _events("event_name", "derived_tstamp", DEVICE, "refr_medium", "marketing_medium")
+    return _run(spark, source_dir, events, web.maintain_channel_traffic, "channel_traffic")
 
 
 def stream_first_interest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the list of interested customers current as form entries and conversations arrive."""
     tables = {
-        "crm_contacts": read_source(spark, source_dir, "crm_contacts").select("contact_id", "email", "interest_ms"),
-        "support_conversations": read_source(spark, source_dir, "support_conversations").drop("subject"),
+        "crm_contacts": ("contact_id", "email", "interest_ms"),
+        "support_conversations": ("id", "email", "created_at"),
     }
     job = partial(maintain_first_interest, tags=read_source(spark, source_dir, "conversation_tags"))
-    return _run(spark, tables, job, "first_interest")
+    return _run(spark, source_dir, tables, job, "first_interest")
 
 
 def stream_event_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate and load events as they arrive, and count what was stored per day and outcome."""
-    events, target = read_source(spark, source_dir, "web_events"), new_target(spark, "validated_events")
-    replay(spark, {"web_events": events}, partial(web.load_validated, target=target))
-    accepted = Table(spark, f"{target}/accepted").read().withColumn("reason", F.lit("accepted"))
+    target = new_target(spark, "validated_events")
+    replay(spark, source_dir, {"web_events": _ALL}, partial(web.load_validated, target=target))
+    reader = spark.read.schema(f"{web.ARRIVAL} timestamp_ntz, reason string").option("recursiveFileLookup", "true")
     return (
-        accepted.unionByName(Table(spark, f"{target}/rejected").read())
-        .groupBy(date_of(web.ARRIVAL).alias("collector_date"), F.col("reason").alias("outcome"))
+        stack(reader.parquet(f"{target}/{name}") for name in ("accepted", "rejected"))
+        .groupBy(date_of(web.ARRIVAL).alias("collector_date"), F.coalesce("reason", F.lit("accepted")).alias("outcome"))
         .agg(F.count("*").alias("event_count"))
     )
 
 
-def _events(spark: SparkSession, source_dir: str, *columns: str) -> dict[str, DataFrame]:
-    return {"web_events": read_source(spark, source_dir, "web_events").select("event_id", web.ARRIVAL, *columns)}
+def _events(*columns: str) -> dict[str, Sequence[str]]:
+    return {"web_events": ("event_id", web.ARRIVAL, *columns)}
 
 
 def _run(
-    spark: SparkSession, tables: dict[str, DataFrame], job: Callable[..., StreamingQuery], result: str
+    spark: SparkSession,
+    source_dir: str,
+    columns: Mapping[str, Sequence[str]],
+    job: Callable[..., StreamingQuery],
+    result: str,
 ) -> DataFrame:
     target = new_target(spark, result)
-    replay(spark, tables, partial(job, target=target))
+    replay(spark, source_dir, columns, partial(job, target=target))
     return Table(spark, f"{target}/{result}").read()

@@ -1,6 +1,7 @@
-"""Replaying stored tables through a streaming job, to backfill or rebuild its tables."""
+"""Running stored tables through a streaming job, to backfill or rebuild its tables."""
 
-from collections.abc import Callable, Mapping
+import math
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.session import run_together
 from tallyloom.sources.files import Folder
-from tallyloom.sources.raw import stream_source
+from tallyloom.sources.raw import read_source, stream_source
 from tallyloom.sources.scratch import shared_folder
 
-DELIVERIES = 3
+MIN_BATCHES = 3
+BATCH_FILES = 1_000
 
 # The column that gives the order in which each table's rows arrived.
 ARRIVAL_ORDER = {
@@ -23,19 +25,48 @@ ARRIVAL_ORDER = {
     "support_conversations": "id",
 }
 
+Running = StreamingQuery | Sequence[StreamingQuery]
+
 
 def replay(
     spark: SparkSession,
-    tables: Mapping[str, DataFrame],
-    start_job: Callable[..., StreamingQuery],
-    deliveries: int = DELIVERIES,
+    source: str,
+    columns: Mapping[str, Sequence[str]],
+    start_job: Callable[..., Running],
+    in_order: bool = False,
+    batch_files: int = BATCH_FILES,
 ) -> None:
-    """Feed raw tables to a job in ``deliveries`` of about equal size, in the order they arrived.
+    """Feed raw tables to a job in several batches, each no more than ``batch_files`` files' worth.
 
-    ``start_job`` takes one stream per table. It is started anew for every delivery, as a scheduler
-    would start it, and must resume from its own progress. A table may hold just the columns that
-    the job reads, along with its arrival order.
+    ``start_job`` takes one stream per table in ``columns``. Tables are streamed where they lie.
+    Only if the job needs its rows ``in_order`` of arrival, or there are too few files for several
+    batches, are the ``columns`` that it reads first copied into batches of that order.
     """
+    tables = {name: read_source(spark, source, name).select(*wanted) for name, wanted in columns.items()}
+    files = {name: len(rows.inputFiles()) for name, rows in tables.items()}
+    batches = max(MIN_BATCHES, math.ceil(max(files.values()) / batch_files))
+    if in_order or min(files.values()) == 0 or max(files.values()) < MIN_BATCHES:
+        _deliver_in_order(spark, tables, start_job, batches)
+        return
+    limits = {name: str(math.ceil(count / batches)) for name, count in files.items()}
+    finish(start_job(*[stream_source(spark, source, name, maxFilesPerTrigger=limits[name]) for name in tables]))
+
+
+def finish(running: Running) -> None:
+    """Wait until a job's queries have ended. If one fails, the others are stopped and its error is raised."""
+    queries = [running] if isinstance(running, StreamingQuery) else running
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def _deliver_in_order(
+    spark: SparkSession, tables: Mapping[str, DataFrame], start_job: Callable[..., Running], deliveries: int
+) -> None:
+    """Start the job anew for every delivery, as a scheduler would."""
     folder = Folder(spark, Folder(spark, shared_folder(spark)).make_temporary("replay"))
     run_together(
         spark, *[partial(_cut, rows, ARRIVAL_ORDER[name], deliveries, folder / name) for name, rows in tables.items()]
@@ -51,12 +82,12 @@ def replay(
             elif delivery == 0:
                 # Only an empty table has no first delivery. The job still needs a batch to create its tables.
                 tables[name].write.parquet(folder / f"landing/{name}.parquet/0")
-        start_job(*streams).awaitTermination()
+        finish(start_job(*streams))
 
 
 def _cut(rows: DataFrame, arrival: str, deliveries: int, path: str) -> None:
-    shares = [part / deliveries for part in range(1, deliveries + 1)]
-    ends = rows.agg(F.percentile_approx(arrival, shares, accuracy=100)).scalar()
-    delivery = sum(((F.col(arrival) > F.col("_ends")[part]).cast("int") for part in range(deliveries - 1)), F.lit(0))
+    shares = [part / deliveries for part in range(1, deliveries)]
+    ends = rows.agg(F.percentile_approx(arrival, shares, accuracy=30 * deliveries)).scalar()
+    delivery = F.size(F.filter("_ends", lambda end: end < F.col(arrival)))
     numbered = rows.withColumn("_ends", ends).withColumn("delivery", delivery).drop("_ends")
     numbered.write.partitionBy("delivery").parquet(path)

@@ -3,21 +3,28 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from tallyloom.sources.scratch import scratch_step
 
 
 def start(
-    stream: DataFrame, on_batch: Callable[[DataFrame], None], target: str, every: str | None = None
+    stream: DataFrame, on_batch: Callable[[DataFrame, int], None], target: str, every: str | None = None
 ) -> StreamingQuery:
-    """Pass each micro-batch to ``on_batch``, resuming from the progress recorded under ``target``.
+    """Pass each micro-batch and its number to ``on_batch``, resuming from the progress under ``target``."""
+
+    def step(batch: DataFrame, number: int) -> None:
+        with scratch_step(stream.sparkSession):
+            on_batch(batch, number)
+
+    return resumable(stream, f"{target}/stream_progress", every).foreachBatch(step).start()
+
+
+def resumable(stream: DataFrame, progress: str, every: str | None) -> DataStreamWriter:
+    """A writer that records in the folder ``progress`` how far it has come.
 
     With an interval such as ``"5 minutes"`` in ``every`` the stream keeps running. Without one it
     takes what has arrived and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(lambda batch, _: on_batch(batch))
-        .option("checkpointLocation", f"{target}/stream_progress")
-        .trigger(**trigger)
-        .start()
-    )
+    return stream.writeStream.option("checkpointLocation", progress).trigger(**trigger)

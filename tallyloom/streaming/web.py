@@ -8,23 +8,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.clock import DAY, date_of
-from tallyloom.operators.joins import keep_keys
 from tallyloom.operators.sessions import DEFAULT_TIMEOUT, activity_spans, merge_spans
-from tallyloom.plans.identity.stitching import merge_into_map
+from tallyloom.plans.identity.stitching import merge_into_map, stored_map
 from tallyloom.plans.web.events import DEVICE, KNOWN_EVENTS, PAGE_VIEW, has_device, is_landing, landing_channel, named
 from tallyloom.session import run_together
-from tallyloom.sources.tables import Table
-from tallyloom.streaming.ledger import Ledger
+from tallyloom.sources.layout import DEFAULT_BUCKETS
+from tallyloom.sources.scratch import materialize
+from tallyloom.sources.tables import Table, by_date
+from tallyloom.streaming.history import History, dates_near
 from tallyloom.streaming.runner import start
 
 ARRIVAL = "collector_tstamp"
 
+# Sessions are partitioned by their first day. The few that last over a day have a partition of
+# their own, so an event can only belong to one of those or to one that started on a nearby date.
+_LONG = "long"
+_SESSION_PARTITIONS = f"if(session_end - session_start > INTERVAL 1 DAY, '{_LONG}', string({by_date('session_start')}))"
 
-def maintain_identity_map(events: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+
+def maintain_identity_map(
+    events: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS, every: str | None = None
+) -> StreamingQuery:
     """Keep the device-to-user map in ``<target>/identity_map`` current."""
-    table = Table(events.sparkSession, f"{target}/identity_map")
+    table = stored_map(events.sparkSession, f"{target}/identity_map", buckets)
     logins = events.where(has_device() & F.col("user_id").isNotNull()).select(DEVICE, "user_id", ARRIVAL, "event_id")
-    return start(logins, partial(merge_into_map, table), target, every)
+    return start(logins, lambda batch, _: merge_into_map(table, batch), target, every)
 
 
 def maintain_sessions(
@@ -32,20 +40,25 @@ def maintain_sessions(
 ) -> StreamingQuery:
     """Keep ``<target>/sessions`` current, open sessions included.
 
-    New events are merged with the stored sessions of their devices, not with those devices' old
-    events. A late event lengthens the session that it is near, or joins the two that it bridges.
+    New events are merged with the stored sessions of nearby dates, not with old events. A late
+    event lengthens the session that it is near, or joins the two that it bridges.
     """
     spark = events.sparkSession
-    seen, sessions = Ledger(spark, f"{target}/seen_events", ARRIVAL), Table(spark, f"{target}/sessions")
+    seen = History(spark, f"{target}/seen_events", ARRIVAL)
+    sessions = Table(spark, f"{target}/sessions", _SESSION_PARTITIONS)
     counts = {"event_count": F.count("*"), "page_views": F.count_if("is_view")}
+    merge = partial(merge_spans, keys=[DEVICE], timeout=timeout, counts=list(counts))
 
-    def on_batch(batch: DataFrame) -> None:
-        seen.append_unseen(batch, ["event_id"], seen.span_of(batch))
-        new_events, progress = seen.news_for(sessions)
+    def on_batch(batch: DataFrame, number: int) -> None:
+        # Events count as seen only after they are in the sessions, which remember their last batch.
+        new_events, progress = seen.unseen(batch, ["event_id"]), {"batch": number}
         spans = activity_spans(new_events, [DEVICE], "derived_tstamp", timeout, **counts)
-        if sessions.exists():
-            spans = spans.unionByName(keep_keys(sessions.read(), new_events.select(DEVICE).distinct()))
-        sessions.upsert(merge_spans(spans, [DEVICE], timeout, list(counts)), [DEVICE], progress)
+        if not sessions.exists():
+            sessions.replace(merge(spans), progress)
+        elif sessions.properties() != progress:
+            near = dates_near(batch, "derived_tstamp", before=DAY + timeout, after=timeout) | {_LONG}
+            sessions.replace_partitions(near, merge(spans.unionByName(sessions.read(near))), progress)
+        seen.append(new_events.select("event_id", ARRIVAL))
 
     activity = events.where(has_device()).select(
         "event_id", DEVICE, "derived_tstamp", ARRIVAL, named(PAGE_VIEW).alias("is_view")
@@ -63,16 +76,21 @@ def rejection_reason() -> Column:
 
 
 def load_validated(events: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Load each event once, into ``<target>/accepted`` or, with its reason, ``<target>/rejected``."""
+    """Load each event once, into ``<target>/accepted`` or, with its reason, ``<target>/rejected``.
+
+    Both are plain Parquet folders, partitioned by the date of arrival.
+    """
     spark = events.sparkSession
-    accepted, rejected = Ledger(spark, f"{target}/accepted", ARRIVAL), Ledger(spark, f"{target}/rejected", ARRIVAL)
 
-    def on_batch(batch: DataFrame) -> None:
-        load = partial(Ledger.append_unseen, key=["event_id"], span=accepted.span_of(batch))
+    def load(name: str, rows: DataFrame) -> None:
+        stored = History(spark, f"{target}/{name}", ARRIVAL)
+        stored.append(stored.unseen(rows, ["event_id"]))
+
+    def on_batch(batch: DataFrame, _: int) -> None:
         run_together(
             spark,
-            partial(load, accepted, batch.where(F.col("reason").isNull()).drop("reason")),
-            partial(load, rejected, batch.where(F.col("reason").isNotNull())),
+            partial(load, "accepted", batch.where(F.col("reason").isNull()).drop("reason")),
+            partial(load, "rejected", batch.where(F.col("reason").isNotNull())),
         )
 
     return start(events.withColumn("reason", rejection_reason()), on_batch, target, every)
@@ -81,23 +99,26 @@ def load_validated(events: DataFrame, target: str, every: str | None = None) ->
 def maintain_channel_traffic(events: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Keep daily landings and visitors per channel in ``<target>/channel_traffic`` current.
 
-    Distinct visitors cannot be added up, so the days and channels in a batch are counted again
-    from the stored landings.
+    Distinct visitors cannot be added up, so the days in a batch are counted again from their landings.
     """
-    spark, key = events.sparkSession, ["event_date", "channel"]
-    landings = Ledger(spark, f"{target}/landings", "derived_tstamp")
-    traffic = Table(spark, f"{target}/channel_traffic")
+    spark = events.sparkSession
+    landings = History(spark, f"{target}/landings", "derived_tstamp")
+    traffic = Table(spark, f"{target}/channel_traffic", "trunc(event_date, 'month')")
 
-    def on_batch(batch: DataFrame) -> None:
-        span = landings.span_of(batch)
-        landings.append_unseen(batch, ["event_id"], span)
+    def on_batch(batch: DataFrame, _: int) -> None:
+        landings.append(landings.unseen(batch, ["event_id"]))
         figures = (
-            keep_keys(landings.during(span.widened(DAY)), batch.select(*key).distinct())
-            .groupBy(*key)
+            landings.read(batch.schema, dates_near(batch, "derived_tstamp"))
+            .groupBy("event_date", "channel")
             .agg(F.count("*").alias("landings"), F.count_distinct(DEVICE).alias("visitors"))
         )
-        traffic.upsert(figures, key)
+        traffic.merge(materialize(figures, "traffic"), _latest_figures)
 
     groups = date_of("derived_tstamp").alias("event_date"), landing_channel().alias("channel")
     arrivals = events.where(is_landing()).select("event_id", "derived_tstamp", DEVICE, *groups)
     return start(arrivals, on_batch, target, every)
+
+
+def _latest_figures(figures: DataFrame) -> DataFrame:
+    """Landings are only ever added, so the larger counts are the later ones."""
+    return figures.groupBy("event_date", "channel").agg(*[F.max(name).alias(name) for name in ("landings", "visitors")])

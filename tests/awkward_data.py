@@ -216,4 +216,10 @@ def _others(chance: random.Random) -> dict[str, list[dict]]:
             [chance.randrange(250) for _ in range(150)],
             tag=[None, "lookbooks-interest", "lookbooks-interest ", "Lookbooks-Interest"],
         ),
+        "public_holidays": _rows(
+            chance,
+            "country_key",
+            [chance.randrange(-5, 2) for _ in range(250)],
+            holiday_date=[None, *[time.date() + timedelta(days=days) for time in CREATION_TIMES for days in range(5)]],
+        ),
     }

@@ -9,7 +9,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tallyloom.sources.files import Folder
 from tallyloom.sources.schemas import SCHEMAS
@@ -20,6 +20,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "double": pa.float64(),
     "boolean": pa.bool_(),
+    "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
 
@@ -106,6 +107,19 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def recorded_reads():
+    """Collect the paths that are opened as Parquet in a ``with`` block."""
+    paths, read = [], DataFrameReader.parquet
+
+    def record(reader: DataFrameReader, *given: str) -> DataFrame:
+        paths.extend(given)
+        return read(reader, *given)
+
+    with patch.object(DataFrameReader, "parquet", record):
+        yield paths
+
+
 class Interrupted(RuntimeError):
     """Stands for a job that is killed."""
 

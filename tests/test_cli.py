@@ -42,6 +42,11 @@ def test_repeated_dimension_rows_fail_a_strict_run(run, capsys):
     assert "stg__business_calendar" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("as_of", "status"), [([], 1), (["--as-of", "2019-01-01T00:00+02:00"], 0)])
+def test_freshness_is_judged_as_of_now_unless_told_otherwise(spark, awkward_dir, as_of, status):
+    assert main(["freshness", "--source", awkward_dir, "--strict", *as_of], spark) == status
+
+
 def test_the_bot_list_can_come_from_a_file(spark, run, tmp_path):
     (tmp_path / "bots.txt").write_text("Browser\n\n")
     assert run("web", "--bot-list", f"{tmp_path}/bots.txt", "--engaged-when", "true") == 0

@@ -1,11 +1,12 @@
 """The onboarding project: a worked example, increments, and runs that are stopped."""
 
 from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 
 from tallyloom.functions.business_time import WorkingHours
-from tallyloom.plans.onboarding import duckdb_sql, jobs, models
+from tallyloom.plans.onboarding import duckdb_sql, jobs, models, reports
 from tallyloom.plans.onboarding.sources import OnboardingSources
 from tallyloom.sources.tables import Table
 from tests.support import Interrupted, assert_same_rows, killed_before_commit, raw_frame, rows_of, run_sql
@@ -72,15 +73,14 @@ def test_a_worked_example(spark, raw):
 
 
 def test_every_kind_of_arrival_leads_to_the_result_of_a_full_build(spark, raw, tmp_path):
-    table = Table(spark, str(tmp_path))
+    table = Table(spark, str(tmp_path), jobs.MART_PARTITIONS)
 
     def update(**options) -> list[int]:
-        """Run once, compare with a full build, and return the applications that were written."""
-        before = set(tmp_path.glob("data/*"))
-        jobs.update_mart(table, sources_of(spark, raw), **options)
+        """Run once, compare with a full build, and return the applications that were built again."""
+        with patch.object(jobs, "mart_with_keys", wraps=jobs.mart_with_keys) as build:
+            jobs.update_mart(table, sources_of(spark, raw), **options)
         assert_same_rows(table.read(), models.mart(sources_of(spark, raw), options.get("hours", WorkingHours())))
-        folders = set(tmp_path.glob("data/*")) - before
-        return [key for folder in folders for (key,) in rows_of(spark.read.parquet(str(folder)), "application_id")]
+        return sorted({key for call in build.call_args_list for (key,) in rows_of(call.args[0].log, "application_id")})
 
     assert update() == [1, 2, 3]
     assert update() == []
@@ -89,19 +89,29 @@ def test_every_kind_of_arrival_leads_to_the_result_of_a_full_build(spark, raw, t
     assert update() == [3, 4]
 
     raw["onboarding_applications"].append(change(1, "in_progress", 0.5, LATER))
-    assert update() == [1, 3, 4]
+    assert update() == [1]
 
     raw["dim_merchant"][0].update(merchant_name="New name", loaded_at=LATER)
     assert update() == [1]
 
     raw["onboarding_applications"].append(change(2, "rejected", 2, LOADED))
-    assert 2 in update(lookback=timedelta(days=2))
+    assert update() == [2, 3, 4]
+
+    raw["dim_merchant"][0].update(merchant_name="Renamed without a new stamp")
+    assert update(lookback=timedelta(hours=1)) == [1]
 
     raw["dim_country"][0].update(region="South", loaded_at=LATER)
     assert update() == [1, 2, 3, 4]
     assert update(hours=WorkingHours(8, 20)) == [1, 2, 3, 4]
 
 
+def test_an_edit_does_not_restart_the_time_in_a_status(spark):
+    # In progress from Monday 09:00, edited on Friday at 16:00 and completed at 17:00.
+    log = [change(1, "in_progress", 64.5), change(1, "in_progress", 167.5), change(1, "completed", 168.5)]
+    moves = reports.transitions(raw_frame(spark, "onboarding_applications", log))
+    assert rows_of(moves) == [("in_progress", "completed", 1, 1, 45)]
+
+
 def test_a_stopped_project_run_can_be_repeated(spark, awkward_dir, tmp_path):
     with killed_before_commit(jobs.MART), pytest.raises(Interrupted):
         jobs.run_project(spark, awkward_dir, str(tmp_path))

@@ -1,19 +1,35 @@
 """The shapes of plans that decide whether a job scales."""
 
 import re
+from datetime import date
+from unittest.mock import patch
 
 import pytest
 
-from tallyloom.operators.increments import Mark, fetch_from_history
+from tallyloom.operators.increments import find_arrivals, marks_of, on_days
 from tallyloom.plans.attribution import queries as attribution
 from tallyloom.plans.identity import queries as identity
 from tallyloom.plans.onboarding import queries as onboarding
 from tallyloom.plans.patterns import queries as patterns
+from tallyloom.plans.web import page_views
 from tallyloom.plans.web import queries as web
+from tallyloom.plans.web.jobs import read_tracking
 from tallyloom.sources.raw import read_source
+from tallyloom.sources.tables import Table
 from tests.support import plan_of, settings
 
 
+def count_of(node: str, rows) -> int:
+    return len(re.findall(rf"^\(\d+\) {node}\b", plan_of(rows), re.MULTILINE))
+
+
+def written_by(query, *arguments):
+    """The frame that ``query`` would store."""
+    with patch.object(Table, "replace") as replace:
+        query(*arguments)
+    return replace.call_args.args[0]
+
+
 @pytest.fixture(autouse=True)
 def nothing_is_small(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -48,7 +64,37 @@ def test_no_nested_loop_python_worker_or_single_partition(spark, sample_dir, que
     ],
 )
 def test_steps_share_their_shuffles(spark, sample_dir, query, shuffles):
-    assert len(re.findall(r"\(\d+\) Exchange", plan_of(query(spark, sample_dir)))) == shuffles
+    assert count_of("Exchange", query(spark, sample_dir)) == shuffles
+
+
+def test_the_plan_for_a_hot_device_before_shuffles_are_reused(spark, sample_dir, eager_slicing):
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        sessions = web.sessionize_events(spark, sample_dir)
+        assert (count_of("Exchange", sessions), count_of("Window", sessions)) == (12, 8)
+
+
+def test_page_views_need_no_top_k_and_sort_only_for_their_joins(spark, sample_dir):
+    views = page_views.unstitched_page_views(*read_tracking(spark, sample_dir))
+    assert [count_of(node, views) for node in ("TakeOrderedAndProject", "SortAggregate", "Exchange")] == [0, 4, 8]
+
+
+def test_the_clustered_table_is_shuffled_once(spark, sample_dir):
+    assert count_of("Exchange", written_by(web.events_clustered_table, spark, sample_dir)) == 1
+
+
+def test_content_performance_splits_a_hot_device_on_a_default_session(spark, sample_dir):
+    small_limits = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+    }
+    with settings(spark, small_limits):
+        pages = written_by(web.content_performance, spark, sample_dir)
+        pages.collect()
+        assert re.search(r"Join\(skew=true\) LeftOuter", plan_of(pages))
 
 
 def test_scans_read_only_what_is_needed(spark, sample_dir):
@@ -58,14 +104,17 @@ def test_scans_read_only_what_is_needed(spark, sample_dir):
 
 
 def test_a_high_water_mark_reaches_the_scan(spark, sample_dir):
-    events = read_source(spark, sample_dir, "web_events")
-    since_mark = events.where(Mark("2020-11-01 00:00:00.5", 1).reached_by("collector_tstamp"))
-    assert "GreaterThanOrEqual(collector_tstamp,2020-11-01T00:00:00.500)" in plan_of(since_mark)
+    plan = plan_of(onboarding.high_water_mark_changes(spark, sample_dir))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(modified_at.*GreaterThanOrEqual\(created_at", plan)
 
 
-def test_recent_keys_are_fetched_without_reading_old_files(spark, sample_dir):
+def test_new_rows_and_single_days_are_read_without_the_files_in_between(spark, sample_dir):
     events = read_source(spark, sample_dir, "web_events")
-    recent = events.where("collector_tstamp >= TIMESTAMP_NTZ '2020-11-20'")
-    fetched = fetch_from_history(events, recent.select("event_id").distinct(), "collector_tstamp")
-    assert fetched.count() == recent.count()
-    assert plan_of(fetched).count("GreaterThanOrEqual(collector_tstamp,2020-11-20") == 2
+    times = events.select("collector_tstamp")
+    earlier = find_arrivals({"events": times.where("collector_tstamp < TIMESTAMP_NTZ '2020-11-01'")}, {})
+    news = find_arrivals({"events": times}, marks_of(earlier))["events"].rows(events)
+    assert "GreaterThan(collector_tstamp,2020-10-31" in plan_of(news)
+
+    days = events.where(on_days("collector_tstamp", [date(2020, 9, 2), date(2020, 11, 20), date(2020, 11, 21)]))
+    bounds = re.findall(r"ThanOrEqual\(collector_tstamp,2020-(.....)", plan_of(days))
+    assert bounds == ["09-02", "09-02", "11-20", "11-21"]

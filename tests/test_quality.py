@@ -1,5 +1,6 @@
 """Checks, their stored history, and the batches that they run on."""
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -29,12 +30,31 @@ def test_the_store_keeps_earlier_runs_and_does_not_double_a_repeated_one(spark,
     same_instant = MIDNIGHT.replace(hour=2, tzinfo=timezone(timedelta(hours=2)))
     latest = store.run({"numbers": numbers(spark, 1, 0, -1)}, [POSITIVE], "nightly", same_instant)
 
-    assert rows_of(latest) == [("numbers", "positive", "nightly", MIDNIGHT, "failure", 3, 2, False)]
+    assert rows_of(latest) == [("numbers", "positive", "nightly", MIDNIGHT, "failure", 3, 2, False, None, None)]
     assert store.results.read().count() == 2
     assert rows_of(store.metric("numbers", "row_count")) == [(date(2020, 11, 30), 2), (date(2020, 12, 1), 3)]
     assert rows_of(store.report.read()) == [("numbers", "positive", 2, 1, 0.5, 2, date(2020, 12, 1), False)]
 
 
+def test_a_suite_compares_with_the_latest_stored_metric(spark, tmp_path):
+    store, counted = ValidationStore(spark, str(tmp_path)), replace(POSITIVE, metrics={"total": "sum(n)"})
+    store.run({"numbers": numbers(spark, 100)}, [counted], "load", MIDNIGHT + timedelta(hours=1))
+    store.run({"numbers": numbers(spark, 7)}, [counted], "load", MIDNIGHT)
+    rules = {
+        "a": {"must_be": "equal"},
+        "b": {"must_be": "equal", "tolerance_percent": 5},
+        "c": {"must_be": "at_most"},
+        "d": {"must_be": "at_least", "tolerance_percent": 4.9},
+        "e": {"must_be": "at_most", "metric": "missing"},
+    }
+    common = {"type": "metric", "observed": "sum(n)", "metric": "total", "of": "numbers"}
+    config = [{"table": "copy", "checks": [{**common, "name": name, **rule} for name, rule in rules.items()]}]
+    results = store.run({"copy": numbers(spark, 90, 5)}, suites_from_config(config), "reconcile")
+    outcomes = [(100, 95, False), (100, 95, True), (100, 95, True), (100, 95, False), (None, 95, False)]
+    assert [row[1:] for row in rows_of(results, "check_name", "expected", "observed", "passed")] == outcomes
+    assert rows_of(store.run_metrics.read(), "value") == [(7,), (100,)]
+
+
 def test_key_tests_leave_nulls_to_the_not_null_test(spark):
     outcomes = key_tests(numbers(spark, 1, 1, 1, 2, None, None), "n")
     assert rows_of(outcomes) == [("not_null", "n", 6, 2, False), ("unique", "n", 6, 1, False)]

@@ -33,6 +33,7 @@ EXPECTED = {
     onboarding.applications_with_month_total: onboarding_sql.APPLICATIONS_WITH_MONTH_TOTAL,
     onboarding.business_start_times: onboarding_sql.BUSINESS_START_TIMES,
     onboarding.business_time_in_status: onboarding_sql.BUSINESS_TIME_IN_STATUS,
+    onboarding.business_time_with_holidays: onboarding_sql.WAITS_WITHOUT_HOLIDAYS,
     onboarding.status_transitions: onboarding_sql.STATUS_TRANSITIONS,
     onboarding.calendar_range_join: onboarding_sql.WAITS_ON_CALENDAR,
     onboarding.review_wait_slots: onboarding_sql.REVIEW_WAIT_SLOTS,
@@ -47,6 +48,9 @@ EXPECTED = {
     web.web_users: web_sql.USERS,
     web.channels_daily: web_sql.CHANNELS_DAILY,
     web.mapped_channels_daily: web_sql.MAPPED_CHANNELS_DAILY,
+    web.default_channel_grouping: web_sql.STANDARD_CHANNEL_GROUPS,
+    web.page_flow: web_sql.PAGE_STEPS,
+    web.user_retention_cohorts: web_sql.WEEKLY_RETENTION,
     web.campaign_performance: web_sql.CAMPAIGN_PERFORMANCE,
     web.content_performance: web_sql.CONTENT_PERFORMANCE,
     web.web_model_run: web_sql.TABLE_TOTALS,
@@ -82,6 +86,7 @@ EXPECTED = {
     quality.late_arrival_report: quality_sql.LATE_ARRIVALS,
     quality.page_context_audit: quality_sql.CONTEXT_COVERAGE,
     quality.validation_suite_run: quality_sql.NIGHTLY_RESULTS,
+    quality.mart_reconciliation_suite: quality_sql.MART_RECONCILIATION,
     quality.quality_report: quality_sql.QUALITY_REPORT,
     quality.validate_file_batches: quality_sql.FILE_BATCH_RESULTS,
     quality.validate_query_batches: quality_sql.QUERY_BATCH_RESULTS,
@@ -100,6 +105,7 @@ EXPECTED = {
     streaming.stream_onboarding_mart: onboarding_sql.ONBOARDING_MART,
     streaming.stream_identity_map: identity_sql.IDENTITY_MAP,
     streaming.stream_sessions: streaming_sql.VISITOR_SESSIONS,
+    streaming.stream_closed_sessions: streaming_sql.CLOSED_SESSIONS,
     streaming.stream_page_view_time: streaming_sql.MATCHED_PAGE_VIEW_TIME,
     streaming.stream_channel_traffic: streaming_sql.CHANNEL_TRAFFIC,
     streaming.stream_first_interest: patterns_sql.FIRST_INTEREST,

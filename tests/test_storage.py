@@ -2,16 +2,16 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from tallyloom.operators.checks import DataQualityError, require_key
-from tallyloom.sources import tables
 from tallyloom.sources.layout import read_key, replace_clustered
 from tallyloom.sources.local import small_frame
-from tallyloom.sources.scratch import materialize, shared_folder
-from tallyloom.sources.tables import Table
+from tallyloom.sources.scratch import materialize, scratch_step, shared_folder
+from tallyloom.sources.tables import Table, by_hash
 from tests.support import Interrupted, killed_before_commit, plan_of, rows_of, settings
 
 
@@ -38,12 +38,12 @@ def test_a_reader_keeps_its_version_while_the_table_is_rewritten_from_it(table,
     assert len(table.unused_folders()) == 1
 
 
-@pytest.mark.parametrize("max_upserts", [1, tables.MAX_UPSERTS])
-def test_upserts_replace_whole_keys(spark, tmp_path, table, frame, monkeypatch, max_upserts):
-    monkeypatch.setattr(tables, "MAX_UPSERTS", max_upserts)
+@pytest.mark.parametrize("partition_by", [None, by_hash("key", 2), "value", "concat(key, ' /%:=')"])
+def test_upserts_replace_whole_keys(spark, tmp_path, frame, partition_by):
+    table = Table(spark, f"{tmp_path}/table", partition_by)
     table.upsert(frame((None, 1), ("", 1), ("a", 1), ("a", 2), ("b", 1), ("c", 1)), ["key"], {"run": 1, "kept": True})
     table.upsert(frame((None, 3), ("a", 3), ("d", 3)), ["key"])
-    table.upsert(frame(("c", 4), ("c", 5)), ["key"], cleared_keys=frame(("b", 0), ("c", 0), ("d", 0)))
+    table.upsert(frame(("c", 4), ("c", 5)), ["key"], replacing=table.read().where("key > 'a'"))
     table.upsert(frame(), ["key"])
     table.upsert(frame(("d", 6)).select("value", "key"), ["key"], {"run": 5})
 
@@ -52,12 +52,14 @@ def test_upserts_replace_whole_keys(spark, tmp_path, table, frame, monkeypatch,
     assert (reopened.version(), reopened.properties()) == (5, {"run": 5, "kept": True})
 
 
-def test_appended_rows_can_be_read_by_version(table, frame):
-    for value in range(3):
-        table.append(frame(("a", value)))
-    assert rows_of(table.read_appended(0, 1)) == [("a", 0)]
-    assert rows_of(table.read_appended(1, 3)) == [("a", 1), ("a", 2)]
-    assert rows_of(table.read_appended(3, 3)) == []
+def test_an_upsert_rewrites_only_the_partitions_that_change(spark, tmp_path, frame):
+    table = Table(spark, str(tmp_path), "value")
+    before = set(table.replace(frame(("a", 1), ("b", 2), ("c", 2), ("d", 3))).inputFiles())
+    table.upsert(frame(("b", 4), ("d", 3)), ["key"])
+    assert rows_of(table.read()) == [("a", 1), ("b", 4), ("c", 2), ("d", 3)]
+    assert {Path(file).parent.name for file in set(table.read().inputFiles()) - before} == {"partition=2", "partition=4"}
+    assert [Path(folder).name for folder in table.unused_folders()] == ["partition=2"]
+    assert "Join" not in plan_of(table.read())
 
 
 def test_neither_a_stopped_write_nor_a_failed_audit_is_published(table, frame):
@@ -71,24 +73,23 @@ def test_neither_a_stopped_write_nor_a_failed_audit_is_published(table, frame):
     assert len(table.unused_folders()) == 3
 
 
-def test_writes_that_would_corrupt_a_table_are_refused(table, frame):
-    table.replace(frame(("a", 1)))
-    table.upsert(frame(("a", 2)), ["key"])
+def test_writes_that_would_corrupt_a_table_are_refused(spark, tmp_path, frame):
+    table = Table(spark, str(tmp_path), "value")
+    table.replace(frame(("a", 1), ("b", 2)))
     with pytest.raises(ValueError, match="columns"):
         table.upsert(frame(("a", 3)).drop("value"), ["key"])
-    with pytest.raises(ValueError, match="upserted on"):
-        table.upsert(frame(("a", 3)), ["value"])
-    with pytest.raises(ValueError, match="upserted on"):
-        table.append(frame(("a", 3)))
+    with pytest.raises(ValueError, match="not being replaced"):
+        table.replace_partitions({"1"}, frame(("a", 2)))
+    assert rows_of(table.read()) == [("a", 1), ("b", 2)]
 
 
 def test_a_hot_key_has_one_bucket_but_many_sorted_files(spark, tmp_path, table):
     rows = spark.range(30_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key", "hash(id) AS time")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        stored = replace_clustered(table, rows, "key", "time")
+        stored = replace_clustered(rows, f"{tmp_path}/table", "key", "time")
 
     [(hot_bucket,)] = rows_of(stored.where("key = -1").select("bucket").distinct())
-    assert len(list(tmp_path.rglob(f"bucket={hot_bucket}/*.parquet"))) > 2
+    assert len(list(tmp_path.rglob(f"partition={hot_bucket}/*.parquet"))) > 2
     assert stored.where("key IS NULL").select("bucket").distinct().count() == 8
     for file in tmp_path.rglob("*.parquet"):
         times = pq.read_table(file)["time"].to_pylist()
@@ -96,13 +97,13 @@ def test_a_hot_key_has_one_bucket_but_many_sorted_files(spark, tmp_path, table):
 
     visitor = read_key(table, -1)
     assert visitor.count() == 10_000
-    assert f"= {hot_bucket})]" in plan_of(visitor).split("PartitionFilters:")[1].splitlines()[0]
+    assert {Path(file).parent.name for file in visitor.inputFiles()} == {f"partition={hot_bucket}"}
 
 
 @pytest.mark.parametrize("keys", [("device", "value"), ("key", "time")])
-def test_layout_keys_must_be_columns(table, frame, keys):
+def test_layout_keys_must_be_columns(tmp_path, frame, keys):
     with pytest.raises(ValueError, match="not one of its columns"):
-        replace_clustered(table, frame(), *keys)
+        replace_clustered(frame(), str(tmp_path), *keys)
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark, frame):
@@ -110,6 +111,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, frame):
     assert Path(shared_folder(spark)).name in file
 
 
+def test_a_step_removes_its_own_intermediate_tables_and_no_others(spark, frame):
+    earlier = materialize(frame(("a", 1)), "earlier")
+    with scratch_step(spark):
+        [file] = materialize(frame(("b", 2)), "inner").inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).exists() and rows_of(earlier) == [("a", 1)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

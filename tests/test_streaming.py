@@ -1,7 +1,9 @@
 """Streams equal their batch results although rows come shuffled, twice, and across a crash."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,15 +12,26 @@ from pyspark.errors import StreamingQueryException
 from tallyloom.plans.identity.duckdb_sql import IDENTITY_MAP
 from tallyloom.plans.onboarding.duckdb_sql import ONBOARDING_MART
 from tallyloom.plans.patterns.duckdb_sql import FIRST_INTEREST
-from tallyloom.sources.local import small_frame
 from tallyloom.sources.raw import read_source, stream_source
 from tallyloom.sources.tables import Table
-from tallyloom.streaming import duckdb_sql, web
+from tallyloom.streaming import duckdb_sql, queries, web
+from tallyloom.streaming.closed_sessions import append_closed_sessions
+from tallyloom.streaming.history import History
 from tallyloom.streaming.interest import maintain_first_interest
-from tallyloom.streaming.ledger import Ledger
 from tallyloom.streaming.onboarding import DECISIVE_CHANGES, maintain_mart
 from tallyloom.streaming.page_view_time import maintain_page_view_time
-from tests.support import assert_same_rows, killed_before_commit, plan_of, rows_of, run_sql
+from tallyloom.streaming.replay import finish
+from tests.awkward_data import awkward_tables
+from tests.support import (
+    Interrupted,
+    assert_same_rows,
+    killed_before_commit,
+    raw_table,
+    recorded_reads,
+    rows_of,
+    run_sql,
+    write_sources,
+)
 
 # Overlapping parts of a table, whose rows are in no order of time.
 PARTS = [(0.6, 1.0), (0.0, 0.4), (0.3, 0.7)]
@@ -26,9 +39,9 @@ PARTS = [(0.6, 1.0), (0.0, 0.4), (0.3, 0.7)]
 
 @pytest.fixture
 def feed(spark, awkward_dir, tmp_path):
-    """Deliver tables to a job in parts, killing it once just before it commits its result table."""
+    """Deliver tables to a job in parts, killing it once: by default just before it publishes its result table."""
 
-    def run(job, result: str, *tables: str):
+    def run(job, result: str, *tables: str, crash=None) -> Table:
         def catch_up() -> None:
             streams = [stream_source(spark, str(tmp_path), name) for name in tables]
             job(*streams, target=f"{tmp_path}/target").awaitTermination()
@@ -39,11 +52,37 @@ def feed(spark, awkward_dir, tmp_path):
                 landing.mkdir(exist_ok=True)
                 pq.write_table(rows[int(start * len(rows)) : int(end * len(rows))], landing / f"{number}.parquet")
             if number == 1:
-                with killed_before_commit(result), pytest.raises(StreamingQueryException, match="Interrupted"):
+                with crash or killed_before_commit(result), pytest.raises(StreamingQueryException, match="Interrupted"):
                     catch_up()
             else:
                 catch_up()
-        return Table(spark, f"{tmp_path}/target/{result}").read()
+        return Table(spark, f"{tmp_path}/target/{result}")
+
+    return run
+
+
+def killed_while_appending():
+    """Make jobs fail when only some rows of an append have reached a history."""
+    append = History.append
+
+    def append_some(history: History, rows) -> None:
+        append(history, rows.where("event_id % 2 = 0"))
+        raise Interrupted
+
+    return patch.object(History, "append", append_some)
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Hand a job made-up events of one device, each as the time that it happened and the time that it arrived."""
+    landing = tmp_path / "web_events.parquet"
+    landing.mkdir()
+
+    def run(job, *times: tuple[datetime, datetime]) -> None:
+        common = {"event_name": "page_view", "domain_userid": "d"}
+        rows = [{**common, "event_id": hash(two), "derived_tstamp": two[0], "collector_tstamp": two[1]} for two in times]
+        pq.write_table(raw_table("web_events", rows), landing / f"{len(list(landing.iterdir()))}.parquet")
+        finish(job(stream_source(spark, str(tmp_path), "web_events"), f"{tmp_path}/target"))
 
     return run
 
@@ -57,43 +96,97 @@ def feed(spark, awkward_dir, tmp_path):
     ],
 )
 def test_event_streams(feed, awkward_dir, job, result, sql):
-    assert_same_rows(feed(job, result, "web_events"), run_sql(awkward_dir, sql))
+    assert_same_rows(feed(job, result, "web_events").read(), run_sql(awkward_dir, sql))
+
 
+def test_events_that_are_in_the_sessions_but_not_yet_marked_as_seen_count_once(feed, awkward_dir):
+    sessions = feed(web.maintain_sessions, "sessions", "web_events", crash=killed_while_appending())
+    assert_same_rows(sessions.read(), run_sql(awkward_dir, duckdb_sql.VISITOR_SESSIONS))
 
-def test_page_view_time(feed, awkward_dir):
-    times = feed(maintain_page_view_time, "page_view_time", "web_events", "web_page_context")
+
+@pytest.mark.parametrize("crash", [None, killed_while_appending()], ids=["before_publishing", "while_appending"])
+def test_page_view_time(feed, awkward_dir, crash):
+    times = feed(maintain_page_view_time, "page_view_time", "web_events", "web_page_context", crash=crash).read()
     assert_same_rows(times, run_sql(awkward_dir, duckdb_sql.MATCHED_PAGE_VIEW_TIME))
 
 
 def test_onboarding_mart(feed, awkward_dir):
     mart = feed(partial(maintain_mart, dimension_dir=awkward_dir), "mart", "onboarding_applications")
-    assert_same_rows(mart.drop(DECISIVE_CHANGES), run_sql(awkward_dir, ONBOARDING_MART))
-    assert mart.where(f"size({DECISIVE_CHANGES}) > 10").isEmpty()
+    assert_same_rows(mart.read(), run_sql(awkward_dir, ONBOARDING_MART))
+    assert mart.read(bookkeeping=True).where(f"size({DECISIVE_CHANGES}) > 10").isEmpty()
+
+
+def test_untouched_applications_follow_the_dimensions(spark, tmp_path):
+    tables, landing = awkward_tables(), tmp_path / "onboarding_applications.parquet"
+    landing.mkdir()
+
+    def start_with(changes: list[dict], step: int) -> None:
+        if changes:
+            pq.write_table(raw_table("onboarding_applications", changes), landing / f"{step}.parquet")
+        source_dir = write_sources(tmp_path / f"step-{step}", tables)
+        finish(maintain_mart(stream_source(spark, str(tmp_path), "onboarding_applications"), source_dir, str(tmp_path)))
+        assert_same_rows(Table(spark, f"{tmp_path}/mart").read(), run_sql(source_dir, ONBOARDING_MART))
+
+    def rename(merchant: int, loaded_at: datetime) -> None:
+        for row in tables["dim_merchant"]:
+            if row["merchant_account_id"] == merchant:
+                row.update(merchant_name="New name", loaded_at=loaded_at)
+
+    start_with(tables["onboarding_applications"], 0)
+    rename(3, datetime(2021, 1, 1))
+    tables["dim_opportunity"].append({"opportunity_id": 2, "sales_rep": "Late", "loaded_at": datetime(2020, 1, 1)})
+    tables["onboarding_applications"].append({**tables["onboarding_applications"][0], "application_id": 999})
+    start_with(tables["onboarding_applications"][-1:], 1)
+    rename(4, datetime(2021, 1, 2))
+    del tables["dim_user"][1:]
+    start_with([], 2)
 
 
 def test_first_interest(spark, feed, awkward_dir):
     job = partial(maintain_first_interest, tags=read_source(spark, awkward_dir, "conversation_tags"))
     interested = feed(job, "first_interest", "crm_contacts", "support_conversations")
-    assert_same_rows(interested, run_sql(awkward_dir, FIRST_INTEREST))
+    assert_same_rows(interested.read(), run_sql(awkward_dir, FIRST_INTEREST))
 
 
 def test_every_event_is_stored_whole_and_once(spark, feed, awkward_dir, tmp_path):
-    accepted = feed(web.load_validated, "accepted", "web_events")
-    rejected = Table(spark, f"{tmp_path}/target/rejected").read()
-    stored = accepted.unionByName(rejected.drop("reason"))
+    feed(web.load_validated, "accepted", "web_events", crash=killed_while_appending())
+    accepted, rejected = (spark.read.parquet(f"{tmp_path}/target/{name}") for name in ("accepted", "rejected"))
+    stored = accepted.unionByName(rejected.drop("reason")).drop("date")
     assert_same_rows(stored, run_sql(awkward_dir, "SELECT DISTINCT * FROM web_events"))
     assert accepted.where(web.rejection_reason().isNotNull()).isEmpty()
     assert rejected.where("reason IS NULL").isEmpty()
 
 
-def test_a_ledger_does_not_open_what_came_before_a_span(spark, tmp_path):
-    def on_day(day: int):
-        return small_frame(spark, [(day, datetime(2020, 1, day))], "id int, time timestamp_ntz")
+@pytest.mark.parametrize("job", [web.maintain_sessions, web.maintain_channel_traffic, web.load_validated])
+def test_a_very_old_and_a_future_event_open_only_their_own_dates(deliver, job):
+    days = [datetime(2020, month, 15, 12) for month in range(1, 7)]
+    deliver(job, *zip(days, days))
+    with recorded_reads() as paths:
+        deliver(job, (days[0] + timedelta(minutes=1), days[-1]), (datetime(2099, 1, 1), days[-1]))
+    months = {Path(path).name.partition("=")[2][:7] for path in paths if "=" in Path(path).name}
+    assert months and months <= {"2020-01", "2020-06", "2099-01"}
+
+
+def test_a_late_event_finds_a_session_that_began_days_before(spark, deliver, tmp_path):
+    times = [datetime(2020, 1, 1) + timedelta(minutes=25 * step) for step in range(400)]
+    deliver(web.maintain_sessions, *[(time, time) for time in times if time != times[390]])
+    deliver(web.maintain_sessions, (times[390], times[-1]))
+    assert rows_of(Table(spark, f"{tmp_path}/target/sessions").read()) == [("d", times[0], times[-1], 400, 400)]
+
+
+def test_sessions_are_appended_when_the_watermark_closes_them(spark, deliver, tmp_path):
+    def event(minute: int, delay: int = 0) -> tuple[datetime, datetime]:
+        return tuple(datetime(2020, 1, 1) + timedelta(minutes=at) for at in (minute, minute + delay))
+
+    deliver(append_closed_sessions, event(0), event(30), event(30))
+    deliver(append_closed_sessions, event(30), event(60, 59), event(61, 60), event(190, -60), event(209))
+    assert spark.read.schema("event_count long").parquet(f"{tmp_path}/target/closed_sessions").isEmpty()
+    deliver(append_closed_sessions, event(210))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/target/closed_sessions")) == [("d", event(0)[0], event(60)[0], 3, 3)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/target/set_aside"), "reason") == [("clock_ahead",), ("late",)]
+
 
-    ledger = Ledger(spark, str(tmp_path), "time")
-    for day in (1, 2, 3, 5, 4, 5):
-        ledger.append_unseen(on_day(day), ["id"], ledger.span_of(on_day(day)))
-    recent = ledger.during(ledger.span_of(on_day(4).union(on_day(5))))
-    assert rows_of(recent, "id") == [(4,), (5,)]
-    assert len(recent.inputFiles()) == 3
-    assert "GreaterThanOrEqual(time,2020-01-04T00:00)" in plan_of(recent)
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path):
+    read_source(spark, awkward_dir, "web_events").repartition(5).write.parquet(f"{tmp_path}/web_events.parquet")
+    with patch("tallyloom.streaming.replay._cut", side_effect=AssertionError):
+        assert_same_rows(queries.stream_identity_map(spark, str(tmp_path)), run_sql(awkward_dir, IDENTITY_MAP))

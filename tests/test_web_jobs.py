@@ -60,11 +60,11 @@ def update(spark, tracker, tmp_path):
 
 
 def test_late_rows_merge_split_reassign_and_remove_sessions(spark, tracker, update, tmp_path):
-    tracker.send("elsewhere", 0, "other")
+    tracker.send("elsewhere", -50_000, "other")
     tracker.send("first", 0, "d")
     tracker.send("last", 50, "d")
     assert update() == [("d", "d", 1), ("d", "d", 1), ("other", "other", 1)]
-    first_build = set(tmp_path.glob("sessions/data/*"))
+    first_build = set(tmp_path.glob("sessions/data/*/*=*"))
 
     bridge = tracker.send("bridge", 25, "d", user_id="u")
     assert update()[0] == ("d", "u", 3)
@@ -76,10 +76,19 @@ def test_late_rows_merge_split_reassign_and_remove_sessions(spark, tracker, upda
     tracker.send("last", 51, "d", "page_ping", useragent="examplebot")
     assert update() == [("other", "other", 1)]
 
-    later_writes = spark.read.parquet(*map(str, set(tmp_path.glob("sessions/data/*")) - first_build))
+    later_writes = spark.read.parquet(*map(str, set(tmp_path.glob("sessions/data/*/*=*")) - first_build))
     assert set(rows_of(later_writes, "domain_userid")) == {("d",)}
 
 
+def test_rows_that_are_loaded_below_the_mark_are_taken_in(tracker, update):
+    tracker.send("first", 0, "a")
+    tracker.send("second", 0, "b")
+    update()
+    tracker.send("backdated", 0, "c")
+    tracker.events[-1]["collector_tstamp"] = tracker.context[-1]["root_tstamp"] = START
+    assert update()[-1] == ("c", "c", 1)
+
+
 def test_a_run_stopped_between_the_tables_is_made_good_even_if_more_has_arrived(spark, tracker, update, tmp_path):
     tracker.send("view", 10, "a")
     update()
