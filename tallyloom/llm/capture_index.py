@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import groupby, islice
 from operator import itemgetter
-from urllib.parse import unquote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -52,30 +51,30 @@ def url_key(url: ColumnLike) -> Column:
 
 @dataclass(frozen=True)
 class CaptureIndex:
-    """The index in the folder with the full address ``uri``."""
+    """The index in the folder ``path``."""
 
     spark: SparkSession
-    uri: str
+    path: str
 
     def write(self, captures: DataFrame, block_lines: int) -> None:
         """Index rows of ``key``, ``timestamp``, ``url``, ``record_id``, ``filename``, ``offset`` and ``length``.
 
         The list of shards is written last and names only the files of attempts that succeeded.
         """
-        Folder(self.spark, self.uri).make("blocks")
+        Folder(self.spark, self.path).make("blocks")
         fields = F.to_json(F.struct(*captures.drop("key", "timestamp").columns))
         rest = F.concat_ws(" ", "timestamp", fields)
         lines = captures.select(F.col("key").cast("binary"), rest.cast("binary").alias("rest"))
         count = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), MAX_SHARDS)
         ordered = lines.repartitionByRange(count, "key", "rest").sortWithinPartitions("key", "rest")
-        shards = map_batches(ordered, partial(_write_shard, f"{self.uri}/blocks", block_lines), _SHARDS)
-        shards.repartition(1).write.parquet(self._shard_list())
+        shards = map_batches(ordered, partial(_write_shard, self._blocks_uri(), block_lines), _SHARDS)
+        shards.repartition(1).write.parquet(f"{self.path}/shards")
 
     def look_up(self, urls: DataFrame) -> DataFrame:
         """Each capture that has the key of any ``url``, once, with the fields that it was indexed with."""
-        shards = self.spark.read.schema(_SHARDS).parquet(self._shard_list()).toArrow()
+        shards = self.spark.read.schema(_SHARDS).parquet(f"{self.path}/shards").toArrow()
         shards = shards.sort_by([("first_key", "ascending"), ("last_key", "ascending")]).to_pydict()
-        folder = f"{self.uri}/blocks"
+        folder = self._blocks_uri()
         keys = urls.select(url_key("url").cast("binary").alias("key")).distinct()
         in_order = keys.repartitionByRange("key").sortWithinPartitions("key")
         blocks = map_batches(in_order, partial(_find_blocks, folder, shards), _BLOCKS)
@@ -83,9 +82,8 @@ class CaptureIndex:
         lines = map_batches(by_block, partial(_read_blocks, folder), "fields string")
         return lines.select(F.from_json("fields", _FIELDS).alias("capture")).select("capture.*")
 
-    def _shard_list(self) -> str:
-        # Spark takes a path as it is written, where an address escapes some characters.
-        return f"{unquote(self.uri)}/shards"
+    def _blocks_uri(self) -> str:
+        return f"{Folder(self.spark, self.path).uri}/blocks"
 
 
 def _write_shard(folder: str, block_lines: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

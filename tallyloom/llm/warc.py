@@ -72,7 +72,7 @@ class Archive:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
         self._files = f"{self._folder.uri}/warc"
-        self._index = CaptureIndex(spark, f"{self._folder.uri}/index")
+        self._index = CaptureIndex(spark, self._folder / "index")
 
     def write(
         self, pages: DataFrame, captured_at: datetime | None = None, settings: ArchiveSettings = DEFAULT_SETTINGS
