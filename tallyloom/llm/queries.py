@@ -1,15 +1,12 @@
 """Ready-to-run corpus jobs. Each takes a session and the folder of the corpus tables."""
 
 import os
-from hashlib import sha256
-from itertools import pairwise
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import offsets_of
+from tallyloom.functions.columns import div
 from tallyloom.llm.chat import render_maximal
 from tallyloom.llm.decontamination import with_overlap
 from tallyloom.llm.embedding_dedup import near_duplicate_vectors
@@ -18,7 +15,7 @@ from tallyloom.llm.licenses import scan_licenses
 from tallyloom.llm.quality import QualityModel
 from tallyloom.llm.simhash import near_duplicate_texts
 from tallyloom.llm.tables import read_corpus
-from tallyloom.llm.tasks import computed, temporary_folder
+from tallyloom.llm.tasks import temporary_folder
 from tallyloom.llm.tokenizer import Tokenizer
 from tallyloom.llm.url_filter import ALLOW, BLOCK, UrlFilter, host_and_path
 from tallyloom.llm.warc import Archive
@@ -86,13 +83,13 @@ def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its token count and checksums of both results."""
-    tokenizer = corpus_tokenizer(tokenizer_dir)
-    encoded = read_corpus(spark, source_dir, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
+    tokens = corpus_tokenizer(tokenizer_dir).round_trip("text", packed=True)
+    encoded = read_corpus(spark, source_dir, "documents").select("doc_id", tokens.alias("tokens"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        computed(_checksums, "string", "ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        div(F.length("tokens.ids"), 4).alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -137,9 +134,3 @@ def corpus_tokenizer(tokenizer_dir: str | None = None) -> Tokenizer:
 def _held_out(folds: int, fold: int) -> Column:
     """Whether the checksum of ``doc_id`` falls in ``fold``; false for null."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
-
-
-def _checksums(lists: pa.ListArray) -> pa.Array:
-    ids = lists.flatten().to_numpy().astype("<u4")
-    bounds = pairwise(offsets_of(lists.value_lengths().to_numpy()))
-    return pa.array([sha256(ids[start:end]).hexdigest() for start, end in bounds], pa.string())

@@ -64,9 +64,10 @@ def computed(
     """
     ship_library(SparkSession.active())
 
-    def in_chunks(*arrays: pa.Array) -> pa.Array:
-        chunks = _chunks(arrays[0], chunk_size)
-        return pa.concat_arrays([function(*[array[rows] for array in arrays]) for rows in chunks])
+    def in_chunks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for arrays in batches if len(inputs) > 1 else zip(batches):
+            for rows in _chunks(arrays[0], chunk_size):
+                yield function(*[array[rows] for array in arrays])
 
     # Otherwise the optimizer runs the function once for a filter and again for the projection.
     return F.arrow_udf(in_chunks, returns).asNondeterministic()(*inputs)

@@ -32,7 +32,6 @@ from tallyloom.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, Pie
 from tallyloom.llm.tasks import computed
 
 _REMEMBERED_SEGMENTS, _REMEMBERED_PAIRS = 1 << 18, 1 << 17
-_ENCODED_AT_ONCE = 4 << 20
 
 _REPLACE_EACH_BYTE = "tallyloom.replace_each_byte"
 codecs.register_error(_REPLACE_EACH_BYTE, lambda error: ("\N{REPLACEMENT CHARACTER}", error.start + 1))
@@ -53,11 +52,7 @@ class Tokenizer:
 
     def encode(self, text: ColumnLike, framed: bool = True) -> Column:
         """The ids of the whole ``text``, between the begin and end ids if ``framed``. Null counts as empty."""
-
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            return _encoder(self.content).encode(texts, framed)
-
-        return computed(encode_texts, "array<int>", text, chunk_size=_ENCODED_AT_ONCE)
+        return computed(lambda texts: _encoder(self.content).encode(texts, framed), "array<int>", text)
 
     def decode(self, ids: ColumnLike) -> Column:
         """The text of a list of ids; empty for null. A null id or one outside the vocabulary is an error.
@@ -66,6 +61,21 @@ class Tokenizer:
         """
         return computed(lambda lists: _decoder(self.content).decode(lists), "string", ids)
 
+    def round_trip(self, text: ColumnLike, packed: bool = False) -> Column:
+        """A struct of the framed ``ids`` of ``text`` and the text ``decoded`` from them, in one pass.
+
+        If ``packed``, the ids are one binary value of little-endian 32-bit integers, as in token files.
+        """
+
+        def there_and_back(texts: pa.Array) -> pa.StructArray:
+            ids = _encoder(self.content).encode(texts, framed=True)
+            decoded = _decoder(self.content).decode(ids)
+            if packed:
+                ids = cut_bytes(ids.values.to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy()).cast(pa.binary())
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        return computed(there_and_back, f"ids {'binary' if packed else 'array<int>'}, decoded string", text)
+
 
 class Encoder:
     """Turns arrays of texts into ids."""
