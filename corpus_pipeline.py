@@ -40,10 +40,15 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, and whether they are ``lossless``: decode to its text, null as empty."""
-    tokenizer = corpus_tokenizer()
-    encoded = docs.select("doc_id", "lang", "source", "text", tokenizer.encode("text").alias("ids"))
-    lossless = tokenizer.decode("ids") == F.coalesce("text", F.lit(""))
-    return encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "lossless": lossless}).drop("text")
+    encoded = docs.select("doc_id", "lang", "source", "text", corpus_tokenizer().round_trip("text").alias("tokens"))
+    return encoded.select(
+        "doc_id",
+        "lang",
+        "source",
+        "tokens.ids",
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        (F.col("tokens.decoded") == F.coalesce("text", F.lit(""))).alias("lossless"),
+    )
 
 
 STAGES = [
