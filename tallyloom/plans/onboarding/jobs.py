@@ -12,7 +12,7 @@ from tallyloom.functions.business_time import OFFICE_HOURS, WorkingHours
 from tallyloom.functions.columns import is_true, last_known
 from tallyloom.operators.checks import key_tests, require_key
 from tallyloom.operators.increments import Arrivals, find_arrivals, marks_of
-from tallyloom.operators.joins import keep_keys, refresh_from, stack
+from tallyloom.operators.joins import drop_keys, keep_keys, refresh_from, stack
 from tallyloom.plans.onboarding import models
 from tallyloom.plans.onboarding.changes import application_state, staged_changes
 from tallyloom.plans.onboarding.sources import DIMENSION_KEYS, LOG, OnboardingSources
