@@ -21,15 +21,18 @@ WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS number, is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT true, item_id, text FROM benchmark)
+), runs AS MATERIALIZED (
+    SELECT number, is_item, id, first, count(*) OVER (PARTITION BY number) AS total,
+        list(word) OVER (PARTITION BY number ORDER BY first ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
+    FROM (SELECT * EXCLUDE (words), unnest(words) AS word, generate_subscripts(words, 1) AS first
+        FROM texts)
 ), windows AS (
-    SELECT id AS item_id, least(len(words), 10) AS width,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM texts WHERE is_item AND len(words) > 0
+    SELECT id AS item_id, len(run) AS width, run AS phrase FROM runs WHERE is_item AND len(run) = least(total, 10)
 ), passages AS (
-    SELECT number, width, unnest(range(1, len(words) - width + 2)) AS first,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM texts JOIN (SELECT DISTINCT width FROM windows) ON width <= len(words) WHERE NOT is_item
+    SELECT number, width, first, run[:width] AS phrase
+    FROM runs JOIN (SELECT DISTINCT width FROM windows) ON width <= len(run) WHERE NOT is_item
 ), hits AS (
     SELECT number, item_id::VARCHAR AS item, unnest(range(first, first + width)) AS word
     FROM passages JOIN windows USING (phrase, width)

@@ -62,8 +62,8 @@ def test_overlaps_do_not_depend_on_shards_or_passes(spark, search):
 
 
 def test_spans_are_cut_and_everything_else_stays(spark):
-    rows = [(1, "Größe: Two plus TWO? Fine.", "en", "web", 26), (2, "two plus two"), (3, None), (4, "two", None, None, 7)]
-    documents = with_clashing_columns(table(spark, "documents", [*rows, (5, "plus two")]))
+    rows = [(1, "Größe: Two plus TWO? Fine.", "en", "web", 26), (2, "two plus two"), (3, None)]
+    documents = with_clashing_columns(table(spark, "documents", [*rows, (4, "two", None, None, 7), (5, "plus two")]))
     cleaned = decontaminate(documents, table(spark, "benchmark", [(1, "two plus two")]))
     assert cleaned.dtypes == documents.dtypes
     wanted = [(1, "Größe: \n? Fine.", 15), (3, None, None), (4, "two", 7), (5, "plus two", None)]

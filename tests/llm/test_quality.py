@@ -37,7 +37,8 @@ def test_the_blocked_vote_equals_sorting_all_examples(model):
         vector = term_weights(pa.array([text]))[0] @ model.projection
         cosines = model.examples @ vector / np.linalg.norm(vector)
         nearest = np.argsort(-cosines)[: model.neighbours]
-        assert score == pytest.approx(np.average(model.labels[nearest], weights=vote_weight(cosines[nearest])), abs=1e-8)
+        share = np.average(model.labels[nearest], weights=vote_weight(cosines[nearest]))
+        assert score == pytest.approx(share, abs=1e-8)
 
 
 def test_the_model_is_bounded_and_odd_texts_have_scores(model):

@@ -13,9 +13,11 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from tallyloom.llm.piece_model import PieceModel
-from tallyloom.llm.queries import TOKENIZER_FILE, token_digests
+from tallyloom.llm.queries import TOKENIZER_FILE, corpus_tokenizer, token_digests
 from tallyloom.llm.tables import read_corpus
 from tallyloom.llm.tokenizer import Decoder, Encoder
+from tallyloom.sources.scratch import materialize
+from tests.llm.support import table
 from tests.support import rows_of
 
 
@@ -49,6 +51,13 @@ def test_whole_tables_have_the_librarys_ids_and_texts(spark, library, corpus, re
     assert sorted(rows_of(token_digests(spark, source_dir)), key=repr) == sorted(wanted, key=repr)
 
 
+def test_ids_can_be_stored_and_decoded_later(spark):
+    tokenizer, texts = corpus_tokenizer(), [None, "", "  Größe 語\n😀 "]
+    encoded = table(spark, "documents", enumerate(texts)).select("doc_id", tokenizer.encode("text").alias("ids"))
+    decoded = materialize(encoded, "ids").select("doc_id", tokenizer.decode("ids"))
+    assert rows_of(decoded) == [(number, text or "") for number, text in enumerate(texts)]
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text() | st.text(" ▁\r\n\0aeint.-=*<s>/é語😀", max_size=60), max_size=5))
 def test_any_text_is_encoded_as_the_library_does(library, encoder, texts):

@@ -56,7 +56,7 @@ def test_all_pages_come_back_even_beside_the_file_of_a_lost_task(spark, folder,
 
 
 def test_a_lookup_finds_just_its_captures_and_follows_revisits(spark, folder):
-    asked = urls(spark, "HTTP://www.H3.example.com:80/59#top", COMMON, COMMON, "http://a.a/", "http://z.z/", COMMON[:-1])
+    asked = urls(spark, "HTTP://www.H3.example.com:80/59#top", COMMON, COMMON, "http://a.a", "http://z.z", COMMON[:-1])
     found = rows_of(Archive(spark, str(folder)).fetch(asked), "page_id", "payload", "refers_to")
     assert found == [(59, "<p>9é</p>".encode(), 9), *[(key, b"version %d" % key, None) for key in range(100, 160)]]
 
