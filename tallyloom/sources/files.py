@@ -78,11 +78,11 @@ class Folder:
 
     @contextmanager
     def temporary(self, label: str) -> Iterator[str]:
-        """A new subfolder that is removed at the end of a ``with`` block."""
+        """The name of a new subfolder that is removed at the end of a ``with`` block."""
         name = f"{label}-{uuid4().hex}"
         self.make(name)
         try:
-            yield self / name
+            yield name
         finally:
             self._files.delete(self._locate(name), True)
 

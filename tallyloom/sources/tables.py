@@ -92,7 +92,9 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in."""
-        return {name for (name,) in rows.select(_partition(self._current().partition_by)).distinct().collect()}
+        if not (partition_by := self._current().partition_by):
+            return {_WHOLE}
+        return {name for (name,) in rows.select(_partition(partition_by)).distinct().collect()}
 
     def replace(
         self,
@@ -146,7 +148,7 @@ class Table:
             replacing, keys = keep_keys(self.read(bookkeeping=True), rows.select(*key).distinct()), rows.select(*key)
         else:
             keys = rows.select(*key).union(replacing.select(*key))
-        changed = self.partitions_of(_differences(replacing, rows)) if current.partition_by else {_WHOLE}
+        changed = self.partitions_of(_differences(replacing, rows))
         kept = drop_keys(self.read(changed, bookkeeping=True), keys.distinct())
         new = rows.where(_partition(current.partition_by).isin(*changed))
         self.replace_partitions(changed, kept.unionByName(new), properties)

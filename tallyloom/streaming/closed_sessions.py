@@ -55,6 +55,7 @@ def append_closed_sessions(
     spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     closing = resumable(sessions, f"{target}/session_progress", every).start(f"{target}/closed_sessions", "parquet")
 
-    aside = History(spark, f"{target}/set_aside", ARRIVAL)
-    untimely = judged.where(F.col("reason").isNotNull())
-    return [closing, start(untimely, lambda batch, _: aside.append(aside.unseen(batch, ["event_id"])), target, every)]
+    def set_aside(batch: DataFrame, number: int) -> None:
+        History(spark, f"{target}/set_aside", ARRIVAL, number).append_unseen(batch, ["event_id"])
+
+    return [closing, start(judged.where(F.col("reason").isNotNull()), set_aside, target, every)]

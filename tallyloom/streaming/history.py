@@ -12,7 +12,7 @@ from tallyloom.operators.joins import drop_keys
 from tallyloom.sources.files import Folder
 from tallyloom.sources.local import small_frame
 
-_DATE = "date"
+_DATE, _BATCH = "date", "batch"
 
 
 def dates_near(
@@ -25,26 +25,42 @@ def dates_near(
 
 
 class History:
-    """Rows under ``<path>/date=<the date of their column time>``, which any Parquet reader can read."""
+    """What the micro-batch numbered ``batch`` sees of ``<path>/date=<date>/batch=<number>``, and adds to it.
 
-    def __init__(self, spark: SparkSession, path: str, time: str):
-        self._spark, self._folder, self._time = spark, Folder(spark, path), time
+    A row's date is that of its column ``time``. A batch never sees its own rows, so it comes to
+    the same result when it is run again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, time: str, batch: int):
+        self._spark, self._folder, self._time, self._batch = spark, Folder(spark, path), time, batch
 
     def read(self, schema: StructType, dates: Collection[str]) -> DataFrame:
-        """The rows of ``dates``. The folders of other dates are not even listed."""
+        """The rows that earlier batches stored for ``dates``. The folders of other dates are not even listed."""
         paths = [self._folder / name for date in sorted(dates) if self._folder.exists(name := f"{_DATE}={date}")]
         if not paths:
             return small_frame(self._spark, [], schema.toDDL())
-        return self._spark.read.schema(schema).parquet(*paths)
+        reader = self._spark.read.schema(f"{schema.toDDL()}, {_BATCH} bigint").option("basePath", self._folder.path)
+        return reader.parquet(*paths).where(F.col(_BATCH) < self._batch).select(*schema.names)
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose ``key`` is not stored yet, once each. Rows that share a key are copies.
+        """The rows whose ``key`` no earlier batch has stored, once each. Rows that share a key are copies.
 
         A copy has the same time as its original, so only the dates of ``rows`` are searched.
         """
+        if not self._batch:
+            return rows.distinct()
         return drop_keys(rows.distinct(), self.read(rows.select(*key).schema, dates_near(rows, self._time)))
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows``. An append that was stopped may leave some of them, which :meth:`unseen` allows for."""
+        """Store this batch's ``rows``. Each date's appear in one step, unless an earlier attempt stored them."""
         dated = rows.withColumn(_DATE, date_of(self._time).cast("string")).hint("rebalance", _DATE)
-        dated.write.mode("append").partitionBy(_DATE).parquet(self._folder.path)
+        with self._folder.temporary("_draft") as draft:
+            dated.write.mode("append").partitionBy(_DATE).parquet(self._folder / draft)
+            for date in self._folder.names(draft):
+                if date.startswith(_DATE) and not self._folder.exists(place := f"{date}/{_BATCH}={self._batch}"):
+                    self._folder.make(date)
+                    self._folder.rename(f"{draft}/{date}", place)
+
+    def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Store the :meth:`unseen` ones of ``rows``."""
+        self.append(self.unseen(rows, key))

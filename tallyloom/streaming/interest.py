@@ -1,7 +1,6 @@
 """The list of interested customers, kept current from form entries and support conversations."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.plans.patterns.interest import INTEREST_TAG, earliest_interest, expressions_of_interest

@@ -28,16 +28,15 @@ def maintain_page_view_time(
     date, so the result table is scanned for the touched ones; only their dates are rewritten.
     """
     spark = events.sparkSession
-    inbox = History(spark, f"{target}/inbox", "arrived_at")
-    matches = History(spark, f"{target}/matches", "derived_tstamp")
     times = Table(spark, f"{target}/page_view_time", by_date("min_tstamp"))
 
     def on_batch(batch: DataFrame, number: int) -> None:
+        inbox = History(spark, f"{target}/inbox", "arrived_at", number)
+        matches = History(spark, f"{target}/matches", "derived_tstamp", number)
         waiting = inbox.read(batch.schema, dates_near(batch, "arrived_at", within, within))
         candidates = batch.unionByName(keep_keys(waiting, batch.select("event_id").distinct()))
         found = materialize(_match(candidates, within), "matches")
 
-        # Matches are stored only after they are in the figures, which remember their last batch.
         new_matches, progress = matches.unseen(found, ["event_id", "page_view_id"]), {"batch": number}
         if not times.exists():
             times.replace(measure(new_matches), progress)

@@ -11,7 +11,10 @@ from tallyloom.sources.scratch import scratch_step
 def start(
     stream: DataFrame, on_batch: Callable[[DataFrame, int], None], target: str, every: str | None = None
 ) -> StreamingQuery:
-    """Pass each micro-batch and its number to ``on_batch``, resuming from the progress under ``target``."""
+    """Pass each micro-batch and its number to ``on_batch``, resuming from the progress under ``target``.
+
+    Tables remember batches by their numbers, so the progress must be kept as long as the tables beside it.
+    """
 
     def step(batch: DataFrame, number: int) -> None:
         with scratch_step(stream.sparkSession):

@@ -44,21 +44,21 @@ def maintain_sessions(
     event lengthens the session that it is near, or joins the two that it bridges.
     """
     spark = events.sparkSession
-    seen = History(spark, f"{target}/seen_events", ARRIVAL)
     sessions = Table(spark, f"{target}/sessions", _SESSION_PARTITIONS)
     counts = {"event_count": F.count("*"), "page_views": F.count_if("is_view")}
     merge = partial(merge_spans, keys=[DEVICE], timeout=timeout, counts=list(counts))
 
-    def on_batch(batch: DataFrame, number: int) -> None:
-        # Events count as seen only after they are in the sessions, which remember their last batch.
-        new_events, progress = seen.unseen(batch, ["event_id"]), {"batch": number}
-        spans = activity_spans(new_events, [DEVICE], "derived_tstamp", timeout, **counts)
+    def update(batch: DataFrame, seen: History, progress: dict) -> None:
+        spans = activity_spans(seen.unseen(batch, ["event_id"]), [DEVICE], "derived_tstamp", timeout, **counts)
         if not sessions.exists():
             sessions.replace(merge(spans), progress)
         elif sessions.properties() != progress:
             near = dates_near(batch, "derived_tstamp", before=DAY + timeout, after=timeout) | {_LONG}
             sessions.replace_partitions(near, merge(spans.unionByName(sessions.read(near))), progress)
-        seen.append(new_events.select("event_id", ARRIVAL))
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        seen, ids = History(spark, f"{target}/seen_events", ARRIVAL, number), batch.select("event_id", ARRIVAL)
+        run_together(spark, partial(update, batch, seen, {"batch": number}), partial(seen.append, ids))
 
     activity = events.where(has_device()).select(
         "event_id", DEVICE, "derived_tstamp", ARRIVAL, named(PAGE_VIEW).alias("is_view")
@@ -82,15 +82,12 @@ def load_validated(events: DataFrame, target: str, every: str | None = None) ->
     """
     spark = events.sparkSession
 
-    def load(name: str, rows: DataFrame) -> None:
-        stored = History(spark, f"{target}/{name}", ARRIVAL)
-        stored.append(stored.unseen(rows, ["event_id"]))
-
-    def on_batch(batch: DataFrame, _: int) -> None:
+    def on_batch(batch: DataFrame, number: int) -> None:
+        accepted, rejected = (History(spark, f"{target}/{name}", ARRIVAL, number) for name in ("accepted", "rejected"))
         run_together(
             spark,
-            partial(load, "accepted", batch.where(F.col("reason").isNull()).drop("reason")),
-            partial(load, "rejected", batch.where(F.col("reason").isNotNull())),
+            partial(accepted.append_unseen, batch.where(F.col("reason").isNull()).drop("reason"), ["event_id"]),
+            partial(rejected.append_unseen, batch.where(F.col("reason").isNotNull()), ["event_id"]),
         )
 
     return start(events.withColumn("reason", rejection_reason()), on_batch, target, every)
@@ -102,17 +99,18 @@ def maintain_channel_traffic(events: DataFrame, target: str, every: str | None =
     Distinct visitors cannot be added up, so the days in a batch are counted again from their landings.
     """
     spark = events.sparkSession
-    landings = History(spark, f"{target}/landings", "derived_tstamp")
     traffic = Table(spark, f"{target}/channel_traffic", "trunc(event_date, 'month')")
 
-    def on_batch(batch: DataFrame, _: int) -> None:
-        landings.append(landings.unseen(batch, ["event_id"]))
+    def on_batch(batch: DataFrame, number: int) -> None:
+        landings = History(spark, f"{target}/landings", "derived_tstamp", number)
         figures = (
-            landings.read(batch.schema, dates_near(batch, "derived_tstamp"))
+            batch.unionByName(landings.read(batch.schema, dates_near(batch, "derived_tstamp")))
+            .distinct()
             .groupBy("event_date", "channel")
             .agg(F.count("*").alias("landings"), F.count_distinct(DEVICE).alias("visitors"))
         )
         traffic.merge(materialize(figures, "traffic"), _latest_figures)
+        landings.append(batch)
 
     groups = date_of("derived_tstamp").alias("event_date"), landing_channel().alias("channel")
     arrivals = events.where(is_landing()).select("event_id", "derived_tstamp", DEVICE, *groups)

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from functools import partial
 from unittest.mock import patch
 
 import pytest
@@ -82,9 +83,16 @@ def test_the_clustered_table_is_shuffled_once(spark, sample_dir):
     assert count_of("Exchange", written_by(web.events_clustered_table, spark, sample_dir)) == 1
 
 
-def test_content_performance_splits_a_hot_device_on_a_default_session(spark, sample_dir):
+@pytest.mark.parametrize(
+    ("plan", "partitions"),
+    [
+        pytest.param(partial(written_by, web.content_performance), "16", id="hot_device"),
+        pytest.param(onboarding.applications_with_month_total, "64", id="few_months"),
+    ],
+)
+def test_a_hot_join_key_is_split_on_a_default_session(spark, sample_dir, plan, partitions):
     small_limits = {
-        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.shuffle.partitions": partitions,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
@@ -92,9 +100,9 @@ def test_content_performance_splits_a_hot_device_on_a_default_session(spark, sam
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
     }
     with settings(spark, small_limits):
-        pages = written_by(web.content_performance, spark, sample_dir)
-        pages.collect()
-        assert re.search(r"Join\(skew=true\) LeftOuter", plan_of(pages))
+        rows = plan(spark, sample_dir)
+        rows.collect()
+        assert re.search(r"Join\(skew=true\) LeftOuter", plan_of(rows))
 
 
 def test_scans_read_only_what_is_needed(spark, sample_dir):

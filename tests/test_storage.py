@@ -57,7 +57,8 @@ def test_an_upsert_rewrites_only_the_partitions_that_change(spark, tmp_path, fra
     before = set(table.replace(frame(("a", 1), ("b", 2), ("c", 2), ("d", 3))).inputFiles())
     table.upsert(frame(("b", 4), ("d", 3)), ["key"])
     assert rows_of(table.read()) == [("a", 1), ("b", 4), ("c", 2), ("d", 3)]
-    assert {Path(file).parent.name for file in set(table.read().inputFiles()) - before} == {"partition=2", "partition=4"}
+    written = set(table.read().inputFiles()) - before
+    assert {Path(file).parent.name for file in written} == {"partition=2", "partition=4"}
     assert [Path(folder).name for folder in table.unused_folders()] == ["partition=2"]
     assert "Join" not in plan_of(table.read())
 

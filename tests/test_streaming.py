@@ -12,11 +12,11 @@ from pyspark.errors import StreamingQueryException
 from tallyloom.plans.identity.duckdb_sql import IDENTITY_MAP
 from tallyloom.plans.onboarding.duckdb_sql import ONBOARDING_MART
 from tallyloom.plans.patterns.duckdb_sql import FIRST_INTEREST
+from tallyloom.sources.files import Folder
 from tallyloom.sources.raw import read_source, stream_source
 from tallyloom.sources.tables import Table
 from tallyloom.streaming import duckdb_sql, queries, web
 from tallyloom.streaming.closed_sessions import append_closed_sessions
-from tallyloom.streaming.history import History
 from tallyloom.streaming.interest import maintain_first_interest
 from tallyloom.streaming.onboarding import DECISIVE_CHANGES, maintain_mart
 from tallyloom.streaming.page_view_time import maintain_page_view_time
@@ -62,14 +62,15 @@ def feed(spark, awkward_dir, tmp_path):
 
 
 def killed_while_appending():
-    """Make jobs fail when only some rows of an append have reached a history."""
-    append = History.append
+    """Make jobs fail when only the earlier dates of an append have reached a history."""
+    rename = Folder.rename
 
-    def append_some(history: History, rows) -> None:
-        append(history, rows.where("event_id % 2 = 0"))
-        raise Interrupted
+    def fail_in_november(folder: Folder, old: str, new: str) -> None:
+        if new.startswith("date=2020-11"):
+            raise Interrupted
+        rename(folder, old, new)
 
-    return patch.object(History, "append", append_some)
+    return patch.object(Folder, "rename", fail_in_november)
 
 
 @pytest.fixture
@@ -80,7 +81,7 @@ def deliver(spark, tmp_path):
 
     def run(job, *times: tuple[datetime, datetime]) -> None:
         common = {"event_name": "page_view", "domain_userid": "d"}
-        rows = [{**common, "event_id": hash(two), "derived_tstamp": two[0], "collector_tstamp": two[1]} for two in times]
+        rows = [{**common, "event_id": hash(at), "derived_tstamp": at[0], "collector_tstamp": at[1]} for at in times]
         pq.write_table(raw_table("web_events", rows), landing / f"{len(list(landing.iterdir()))}.parquet")
         finish(job(stream_source(spark, str(tmp_path), "web_events"), f"{tmp_path}/target"))
 
@@ -151,7 +152,7 @@ def test_first_interest(spark, feed, awkward_dir):
 def test_every_event_is_stored_whole_and_once(spark, feed, awkward_dir, tmp_path):
     feed(web.load_validated, "accepted", "web_events", crash=killed_while_appending())
     accepted, rejected = (spark.read.parquet(f"{tmp_path}/target/{name}") for name in ("accepted", "rejected"))
-    stored = accepted.unionByName(rejected.drop("reason")).drop("date")
+    stored = accepted.unionByName(rejected.drop("reason")).drop("date", "batch")
     assert_same_rows(stored, run_sql(awkward_dir, "SELECT DISTINCT * FROM web_events"))
     assert accepted.where(web.rejection_reason().isNotNull()).isEmpty()
     assert rejected.where("reason IS NULL").isEmpty()
@@ -187,6 +188,8 @@ def test_sessions_are_appended_when_the_watermark_closes_them(spark, deliver, tm
 
 
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path):
-    read_source(spark, awkward_dir, "web_events").repartition(5).write.parquet(f"{tmp_path}/web_events.parquet")
-    with patch("tallyloom.streaming.replay._cut", side_effect=AssertionError):
-        assert_same_rows(queries.stream_identity_map(spark, str(tmp_path)), run_sql(awkward_dir, IDENTITY_MAP))
+    events = read_source(spark, awkward_dir, "web_events").repartition(5)
+    events.write.saveAsTable("default.web_events", path=f"{tmp_path}/web_events.parquet")
+    for source in (str(tmp_path), "catalog:default"):
+        with patch("tallyloom.streaming.replay._cut", side_effect=AssertionError):
+            assert_same_rows(queries.stream_identity_map(spark, source), run_sql(awkward_dir, IDENTITY_MAP))

@@ -8,7 +8,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyloom.plans.web import duckdb_sql, jobs, queries, sessions, star
+from tallyloom.plans.web.channels import with_channel_group
 from tallyloom.plans.web.page_views import page_views
+from tallyloom.sources.local import small_frame
+from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sources.tables import Table
 from tests.support import Interrupted, assert_same_rows, killed_before_commit, rows_of, run_sql, write_sources
 
@@ -118,6 +121,16 @@ def test_other_settings_rebuild_the_model(spark, tracker, tmp_path):
     assert rows_of(stored["sessions"], *columns) == [(START, 2, True)]
 
 
+def test_a_users_mapping_replaces_the_standard_channels(spark):
+    visits = [(" CPC", None, "search"), ("flyer",), ("", "http://A.example", "search"), (None, None, "email")]
+    arrivals = small_frame(spark, visits, "marketing_medium string, referer_url string, referer_medium string")
+    rules = [(1, "marketing_medium", "Flyer", "Print"), (2, "referer_host", "a.example", "Partner")]
+    own = small_frame(spark, rules, SCHEMAS["channel_mapping"])
+    standard, replaced = ([row[-1] for row in rows_of(with_channel_group(arrivals, given))] for given in (None, own))
+    assert standard == ["Email", "Organic Search", "Paid Search", "Other"]
+    assert replaced == ["Referral", "Partner", "Other", "Print"]
+
+
 def test_a_gap_in_a_sessions_indexes_fails_the_job(spark, tracker):
     for minute in range(3):
         tracker.send(f"view-{minute}", minute, "d")
