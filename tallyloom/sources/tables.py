@@ -90,6 +90,14 @@ class Table:
         """The current rows, or those of some ``partitions``. Later writes do not change the returned frame."""
         return self._scan(self._current(), partitions, bookkeeping)
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that equal a row of ``keys`` in its columns, with their bookkeeping.
+
+        The key columns show which partitions hold them, and the other columns are read from those alone.
+        """
+        holding = self.partitions_of(keep_keys(self.read(bookkeeping=True), keys))
+        return keep_keys(self.read(holding, bookkeeping=True), keys)
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in."""
         if not (partition_by := self._current().partition_by):
@@ -136,8 +144,8 @@ class Table:
     ) -> None:
         """Replace all stored rows of the keys in ``rows`` and keep the rest; null is a key value.
 
-        Only partitions in which a row changes are rewritten. Finding the old rows takes a scan of
-        the table, unless the caller has them at hand, with their bookkeeping, as ``replacing``.
+        Only partitions in which a row changes are rewritten. The old rows are found with
+        :meth:`read_keys`, unless the caller has them at hand as ``replacing``.
         These go whether or not ``rows`` has new ones for their keys.
         """
         if not self.exists():
@@ -145,7 +153,7 @@ class Table:
             return
         current, rows = self._current_for(rows), materialize(rows, "upserted")
         if replacing is None:
-            replacing, keys = keep_keys(self.read(bookkeeping=True), rows.select(*key).distinct()), rows.select(*key)
+            replacing, keys = self.read_keys(rows.select(*key).distinct()), rows.select(*key)
         else:
             keys = rows.select(*key).union(replacing.select(*key))
         changed = self.partitions_of(_differences(replacing, rows))

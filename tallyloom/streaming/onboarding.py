@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.business_time import OFFICE_HOURS, WorkingHours
 from tallyloom.operators.increments import find_arrivals, marks_of
-from tallyloom.operators.joins import keep_keys, stack
+from tallyloom.operators.joins import stack
 from tallyloom.plans.onboarding.changes import decisive_changes
 from tallyloom.plans.onboarding.jobs import MART_PARTITIONS, mart_with_keys, outdated_applications
 from tallyloom.plans.onboarding.sources import DIMENSION_KEYS, OnboardingSources
@@ -36,11 +36,10 @@ def maintain_mart(
         cursors = {name: rows.select("loaded_at") for name, rows in dimensions.items()}
         sources, arrivals, old = OnboardingSources(batch, **dimensions), find_arrivals(cursors, mart.properties()), None
         if mart.exists():
-            stored = mart.read(bookkeeping=True)
-            outdated = outdated_applications(stored, sources, arrivals)
+            outdated = outdated_applications(mart.read(bookkeeping=True), sources, arrivals)
             if only_dimensions and not outdated:
                 return
-            old = materialize(keep_keys(stored, stack([batch.select("application_id"), *outdated]).distinct()), "old")
+            old = materialize(mart.read_keys(stack([batch.select("application_id"), *outdated]).distinct()), "old")
             sources = sources.with_log(batch.unionByName(old.select("application_id", F.inline(DECISIVE_CHANGES))))
         rows = mart_with_keys(sources, hours, **{DECISIVE_CHANGES: decisive_changes()})
         mart.upsert(rows, ["application_id"], marks_of(arrivals), replacing=old)
