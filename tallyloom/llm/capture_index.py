@@ -49,6 +49,11 @@ def url_key(url: ColumnLike) -> Column:
     return F.when(F.length(key) > _MAX_KEY_CHARS, shortened).otherwise(key)
 
 
+def deal_ranges(ranges: DataFrame, *by: ColumnLike) -> DataFrame:
+    """Share out rows that point to bytes. Left to itself, Spark would size tasks by the tiny pointers."""
+    return ranges.repartition(int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 @dataclass(frozen=True)
 class CaptureIndex:
     """The index in the folder ``path``."""
@@ -78,7 +83,7 @@ class CaptureIndex:
         keys = urls.select(url_key("url").cast("binary").alias("key")).distinct()
         in_order = keys.repartitionByRange("key").sortWithinPartitions("key")
         blocks = map_batches(in_order, partial(_find_blocks, folder, shards), _BLOCKS)
-        by_block = blocks.repartition("name", "offset").sortWithinPartitions("name", "offset")
+        by_block = deal_ranges(blocks, "name", "offset").sortWithinPartitions("name", "offset")
         lines = map_batches(by_block, partial(_read_blocks, folder), "fields string")
         return lines.select(F.from_json("fields", _FIELDS).alias("capture")).select("capture.*")
 

@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyloom.functions.columns import div
-from tallyloom.llm.capture_index import CaptureIndex, url_key
+from tallyloom.llm.capture_index import CaptureIndex, deal_ranges, url_key
 from tallyloom.llm.tasks import CHUNK_SIZE, create_file, map_batches, open_file, rows_in
 from tallyloom.operators.joins import keep_keys, lookup
 from tallyloom.sources.files import Folder
@@ -141,7 +141,7 @@ class Archive:
 
     def _read(self, captures: DataFrame, with_payload: bool) -> DataFrame:
         places = captures.select("filename", "offset", "length")
-        runs = places.repartition("filename", div("offset", _READ_TOGETHER)).sortWithinPartitions("filename", "offset")
+        runs = deal_ranges(places, "filename", div("offset", _READ_TOGETHER)).sortWithinPartitions("filename", "offset")
         return _map_rows(runs, partial(_read_records, self._files, with_payload), _RECORDS)
 
 
