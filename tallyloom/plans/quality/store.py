@@ -7,17 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.clock import date_of, in_utc, timestamp_literal
-from tallyloom.operators.checks import Suite, measure_metrics, validate
+from tallyloom.operators.checks import MetricCheck, Suite, measure_metrics, validate
 from tallyloom.operators.joins import stack
 from tallyloom.session import run_together
 from tallyloom.sources.local import small_frame
 from tallyloom.sources.tables import Table
 
 _RUN = ("run_name", "run_time")
-_RESULTS = """
-    table_name string, check_name string, run_name string, run_time timestamp_ntz, severity string,
-    rows_checked bigint, failing_rows bigint, passed boolean, expected bigint, observed bigint
-"""
+_RESULT_COLUMNS = ("table_name", "check_name", *_RUN, "severity", "rows_checked", "failing_rows", "passed")
+_COMPARED = ("expected", "observed")
 _METRIC_KEY = ("table_name", "metric_name", "batch_date")
 
 
@@ -71,8 +69,11 @@ class ValidationStore:
     def _record(
         self, batches: Mapping[str, DataFrame], suites: Sequence[Suite], run: dict[str, Column], per: Sequence[str] = ()
     ) -> None:
-        results = validate(batches, suites, per, self._latest_metrics()).withColumns(run)
-        self.results.upsert(small_frame(self.spark, [], _RESULTS).unionByName(results, allowMissingColumns=True), _RUN)
+        if any(isinstance(check, MetricCheck) for suite in suites for check in suite.checks):
+            results = validate(batches, suites, per, self._latest_metrics())
+        else:
+            results = validate(batches, suites, per).withColumns(dict.fromkeys(_COMPARED, F.lit(None).cast("long")))
+        self.results.upsert(results.withColumns(run).select(*_RESULT_COLUMNS, *_COMPARED), _RUN)
         if measured := [measure_metrics(batches[suite.table], suite, per) for suite in suites if suite.metrics]:
             self.run_metrics.upsert(stack(measured).withColumns(run), _RUN)
         history = self.results.read()
