@@ -63,9 +63,10 @@ def computed(
     or elements at a time, so its memory does not depend on the session's batch size.
     """
     ship_library(SparkSession.active())
+    several_inputs = len(inputs) > 1
 
     def in_chunks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for arrays in batches if len(inputs) > 1 else zip(batches):
+        for arrays in batches if several_inputs else zip(batches):
             for rows in _chunks(arrays[0], chunk_size):
                 yield function(*[array[rows] for array in arrays])
 
