@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -32,8 +33,9 @@ def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent steps at once, so that the cluster does not idle between them.
 
-    Every step runs to its end before the first failure, if any, is raised.
+    Every step runs to its end before the first failure, if any, is raised. Steps share the caller's
+    context, so what they materialize is removed along with what the caller does.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

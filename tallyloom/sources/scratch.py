@@ -33,7 +33,7 @@ def new_target(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_step(spark: SparkSession) -> Iterator[None]:
-    """Remove at the end of a ``with`` block what this thread materialized in it, as an endless stream must."""
+    """Remove at the end of a ``with`` block what was materialized in it, as an endless stream must."""
     shared = Folder(spark, shared_folder(spark))
     with shared.temporary("step") as name:
         outer = _step_folder.set(shared / name)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyloom.operators.checks import DataQualityError, require_key
+from tallyloom.session import run_together
 from tallyloom.sources.layout import read_key, replace_clustered
 from tallyloom.sources.local import small_frame
 from tallyloom.sources.scratch import materialize, scratch_step, shared_folder
@@ -120,6 +121,13 @@ def test_a_step_removes_its_own_intermediate_tables_and_no_others(spark, frame):
     assert not Path(urlparse(file).path).exists() and rows_of(earlier) == [("a", 1)]
 
 
+def test_a_step_also_removes_what_its_side_by_side_jobs_materialized(spark):
+    with scratch_step(spark):
+        [[file]] = run_together(spark, lambda: materialize(spark.range(1, numPartitions=1), "inner").inputFiles())
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
