@@ -1,12 +1,13 @@
 """Engaged time per page view, kept current by matching the event and page context streams."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.operators.joins import join_splittable, keep_keys
+from tallyloom.operators.joins import drop_keys, join_splittable, keep_keys
 from tallyloom.plans.web.page_views import heartbeat, measure
 from tallyloom.session import run_together
 from tallyloom.sources.scratch import materialize
@@ -30,21 +31,26 @@ def maintain_page_view_time(
     spark = events.sparkSession
     times = Table(spark, f"{target}/page_view_time", by_date("min_tstamp"))
 
-    def on_batch(batch: DataFrame, number: int) -> None:
-        inbox = History(spark, f"{target}/inbox", "arrived_at", number)
-        matches = History(spark, f"{target}/matches", "derived_tstamp", number)
-        waiting = inbox.read(batch.schema, dates_near(batch, "arrived_at", within, within))
-        candidates = batch.unionByName(keep_keys(waiting, batch.select("event_id").distinct()))
-        found = materialize(_match(candidates, within), "matches")
-
-        new_matches, progress = matches.unseen(found, ["event_id", "page_view_id"]), {"batch": number}
+    def update(old_matches: DataFrame, new_matches: DataFrame, touched: DataFrame, progress: dict) -> None:
         if not times.exists():
             times.replace(measure(new_matches), progress)
         elif times.properties() != progress:
-            stored = materialize(keep_keys(times.read(), found.select("page_view_id").distinct()), "old_times")
-            old_matches = matches.read(found.schema, dates_near(found, "derived_tstamp"))
+            stored = materialize(keep_keys(times.read(), touched), "old_times")
             times.upsert(_add_matches(stored, old_matches, new_matches), ["page_view_id"], progress, replacing=stored)
-        run_together(spark, lambda: matches.append(new_matches), lambda: inbox.append(batch))
+
+    def take_in(batch: DataFrame, inbox: History, number: int) -> None:
+        matches = History(spark, f"{target}/matches", "derived_tstamp", number)
+        waiting = inbox.read(batch.schema, dates_near(batch, "arrived_at", within, within))
+        candidates = batch.unionByName(keep_keys(waiting, batch.select("event_id").distinct()))
+        found = materialize(_match(candidates, within).distinct(), "matches")
+
+        old = matches.read(found.schema, dates_near(found, "derived_tstamp"))
+        new, touched = drop_keys(found, old.select("event_id", "page_view_id")), found.select("page_view_id").distinct()
+        run_together(spark, partial(update, old, new, touched, {"batch": number}), partial(matches.append, new))
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        inbox = History(spark, f"{target}/inbox", "arrived_at", number)
+        run_together(spark, partial(take_in, batch, inbox, number), partial(inbox.append, batch))
 
     event_side = events.select("event_id", F.col("collector_tstamp").alias("arrived_at"), "derived_tstamp", heartbeat())
     context_side = context.where(F.col("page_view_id").isNotNull()).select(
