@@ -2,13 +2,14 @@
 
 A text is cut into consecutive windows, so a document of any length is a batch of short sequences.
 The network gives every byte a probability for each language, and the document gets their mean.
-A score therefore also tells how much of a mixed document is in its main language. Prediction
-reads the corpus once and shuffles nothing.
+A score therefore also tells how much of a mixed document is in its main language, and the labels
+of its positions tell where the others are. Prediction reads the corpus once and shuffles nothing.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnLike
-from tallyloom.llm.arrays import expand, text_bytes
+from tallyloom.llm.arrays import expand, lists_by_owner, text_bytes
 from tallyloom.llm.recurrent import PADDING, Network, train
 from tallyloom.llm.sampling import draw_sample
-from tallyloom.llm.tasks import computed
+from tallyloom.llm.tasks import CHUNK_SIZE, computed
 
 UNDETERMINED = "und"
 
 _WINDOW_BYTES, _WINDOWS_AT_ONCE = 64, 512
 _LETTER = r"\p{L}"
+_SPANS = "array<struct<start: bigint, end: bigint, lang: string, score: double>>"
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,18 @@ class LanguageModel:
         """
         return computed(self._identify, "lang string, score double", text)
 
+    def spans(self, text: ColumnLike, reach: int = _WINDOW_BYTES) -> Column:
+        """The runs of characters with one ``lang`` that make up the whole ``text``, in order.
+
+        A character gets the language that is likeliest within ``reach`` bytes of it. ``start`` and
+        ``end`` count characters from 0, end excluded, and ``score`` is the run's mean probability.
+        A change of language is placed to within about one window, 64 bytes. The list is empty
+        wherever :meth:`identify` gives ``und``.
+        """
+        if not self.languages:
+            return F.array().cast(_SPANS)
+        return computed(partial(self._spans, reach=reach), _SPANS, text, chunk_size=CHUNK_SIZE // len(self.languages))
+
     def pooled_probabilities(self, texts: pa.Array) -> np.ndarray:
         """By text and language, the mean probability over the text's bytes."""
         windows, owners = _windows(texts)
@@ -80,12 +94,43 @@ class LanguageModel:
     def _identify(self, texts: pa.Array) -> pa.StructArray:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
-            lettered = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
+            lettered = _has_letter(texts)
             pooled = self.pooled_probabilities(texts.filter(lettered))
             names[lettered] = np.array(self.languages, object)[pooled.argmax(axis=1)]
             scores[lettered] = pooled.max(axis=1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
 
+    def _running_probabilities(self, texts: pa.Array) -> np.ndarray:
+        """By place in the texts laid end to end and by language, the sum over all bytes before it."""
+        windows, _ = _windows(texts)
+        blocks = (windows[:, at : at + _WINDOWS_AT_ONCE] for at in range(0, windows.shape[1], _WINDOWS_AT_ONCE))
+        by_byte = [self.network.probabilities(block).T[block.T != PADDING] for block in blocks]
+        return np.concatenate([np.zeros((1, len(self.languages))), *by_byte]).cumsum(axis=0)
+
+    def _spans(self, texts: pa.Array, reach: int) -> pa.ListArray:
+        texts = pc.if_else(_has_letter(texts), texts, "")
+        (content, offsets), totals = text_bytes(texts), self._running_probabilities(texts)
+        # Where each character starts: at any byte that does not continue another.
+        places = np.flatnonzero(content & 0xC0 != 0x80)
+        owners = np.searchsorted(offsets, places, "right") - 1
+        low, high = np.maximum(places - reach, offsets[owners]), np.minimum(places + reach + 1, offsets[owners + 1])
+        labels = (totals[high] - totals[low]).argmax(axis=1)
+
+        bounds = np.flatnonzero(np.diff(owners * len(self.languages) + labels, prepend=-1, append=-2))
+        owners, labels, edges = owners[bounds[:-1]], labels[bounds[:-1]], np.append(places, len(content))[bounds]
+        before = np.searchsorted(places, offsets[owners])
+        fields = {
+            "start": bounds[:-1] - before,
+            "end": bounds[1:] - before,
+            "lang": pa.array(self.languages).take(labels),
+            "score": np.minimum((totals[edges[1:], labels] - totals[edges[:-1], labels]) / np.diff(edges), 1),
+        }
+        return lists_by_owner(pa.record_batch(fields).to_struct_array(), owners, len(texts))
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
+
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts by time and window, and the text of each window."""

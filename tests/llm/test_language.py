@@ -75,6 +75,21 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
     assert found[5][1] in model.languages
 
 
+def test_spans_cover_each_text_and_change_where_its_language_does(spark, model):
+    first, second = prose(Random(1), 6_000), prose(Random(2), 80, OTHER)
+    texts = [None, "", "12 + 3", "zuwäg", "zuwäg", first + second + first]
+    documents = table(spark, "documents", enumerate(texts)).coalesce(1)
+    found = dict(documents.select("doc_id", model.spans("text")).collect())
+    assert [[span[:3] for span in found[key]] for key in range(5)] == [[], [], [], [(0, 5, "bb")], [(0, 5, "bb")]]
+
+    starts, ends, languages, scores = zip(*found[5])
+    assert languages == ("aa", "bb", "aa") and all(0.9 < score <= 1 for score in scores)
+    assert (*starts, len(texts[5])) == (0, *ends)
+    assert starts[1:] == pytest.approx((len(first), len(first + second)), abs=64)
+    assert documents.where("text IS NULL").select(model.spans("text")).first()[0] == []
+
+
 def test_without_examples_everything_is_undetermined(spark):
     documents = table(spark, "documents", [(1, "text")])
-    assert rows_of(documents.select(LanguageModel.fit(documents).identify("text")["lang"])) == [("und",)]
+    untaught = LanguageModel.fit(documents)
+    assert rows_of(documents.select(untaught.identify("text")["lang"], untaught.spans("text"))) == [("und", [])]
