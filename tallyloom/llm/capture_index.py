@@ -4,7 +4,7 @@ Captures are sorted by a key that reverses the host, so a site's pages lie toget
 writes its range as a shard: CDXJ lines in separately compressed blocks, and a sparse directory
 with the first key of each block. A lookup finds blocks by binary search, first among the shards
 and then in their directories, and reads just those byte ranges. The captures of a very common
-URL span many blocks and shards, and are written and read by many tasks.
+URL or of a large site span many blocks and shards, and are written and read by many tasks.
 """
 
 from __future__ import annotations
@@ -31,6 +31,14 @@ MAX_SHARDS, _MAX_KEY_CHARS = 16_384, 256
 
 _URL = r"(?s)\A(?:[^:/?#]*://)?(?:[^/?#]*@)?(?:www\.)?([^/?#]*?)(?::(?:80|443)|(:[0-9]+))?(?:/|(?=[?#])|\z)([^#]*)"
 
+# What can follow a host in a key: the path, a subdomain or a port.
+_AFTER_HOST = (")", ",", ":")
+
+# Never part of UTF-8, so a prefix with this added sorts after every key that starts with it.
+_ANY_REST = b"\xff"
+
+_BLOCKS_AT_ONCE = 10_000
+
 _SHARDS = "name string, first_key binary, last_key binary"
 _BLOCKS = "name string, offset bigint, length bigint, key binary"
 _FIELDS = "url string, record_id string, filename string, offset bigint, length bigint"
@@ -77,14 +85,24 @@ class CaptureIndex:
 
     def look_up(self, urls: DataFrame) -> DataFrame:
         """Each capture that has the key of any ``url``, once, with the fields that it was indexed with."""
+        return self._search(urls.select(url_key("url").alias("key")), b"")
+
+    def look_up_sites(self, hosts: DataFrame) -> DataFrame:
+        """Each capture of any ``host`` or of its subdomains, on any port, once. Null and empty match nothing."""
+        site = F.regexp_extract(url_key("host"), r"\A[^):]*", 0)
+        prefixes = F.array(*[F.concat(site, F.lit(mark)) for mark in _AFTER_HOST])
+        return self._search(hosts.where(site != "").select(F.explode(prefixes).alias("key")), _ANY_REST).distinct()
+
+    def _search(self, keys: DataFrame, rest: bytes) -> DataFrame:
+        """The captures from each distinct ``key`` up to that key followed by ``rest``."""
         shards = self.spark.read.schema(_SHARDS).parquet(f"{self.path}/shards").toArrow()
         shards = shards.sort_by([("first_key", "ascending"), ("last_key", "ascending")]).to_pydict()
         folder = self._blocks_uri()
-        keys = urls.select(url_key("url").cast("binary").alias("key")).distinct()
+        keys = keys.select(F.col("key").cast("binary")).distinct()
         in_order = keys.repartitionByRange("key").sortWithinPartitions("key")
-        blocks = map_batches(in_order, partial(_find_blocks, folder, shards), _BLOCKS)
+        blocks = map_batches(in_order, partial(_find_blocks, folder, shards, rest), _BLOCKS)
         by_block = deal_ranges(blocks, "name", "offset").sortWithinPartitions("name", "offset")
-        lines = map_batches(by_block, partial(_read_blocks, folder), "fields string")
+        lines = map_batches(by_block, partial(_read_blocks, folder, rest), "fields string")
         return lines.select(F.from_json("fields", _FIELDS).alias("capture")).select("capture.*")
 
     def _blocks_uri(self) -> str:
@@ -104,32 +122,35 @@ def _write_shard(folder: str, block_lines: int, batches: Iterator[pa.RecordBatch
     yield pa.record_batch({"name": [name], "first_key": [first_key], "last_key": [last_key]})
 
 
-def _find_blocks(folder: str, shards: dict[str, list], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_blocks(
+    folder: str, shards: dict[str, list], rest: bytes, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     @lru_cache(2)
     def directory_of(name: str) -> list[list[bytes]]:
         with open_file(f"{folder}/{name}.idx") as file:
             return [line.split(b" ") for line in file.read().splitlines()]
 
-    for batch in batches:
-        found = []
-        for key in batch["key"].to_pylist():
-            for name in shards["name"][bisect_left(shards["last_key"], key) : bisect_right(shards["first_key"], key)]:
-                directory = directory_of(name)
-                # The key may also end the last block that starts before it.
-                first, end = _equal_range(directory, key)
-                blocks = directory[max(first - 1, 0) : end]
-                found += [(name, int(offset), int(length), key) for _, offset, length in blocks]
-        if found:
-            yield pa.record_batch(list(map(pa.array, zip(*found))), names=["name", "offset", "length", "key"])
+    def blocks_of(key: bytes) -> Iterator[tuple]:
+        holding = slice(bisect_left(shards["last_key"], key), bisect_right(shards["first_key"], key + rest))
+        for name in shards["name"][holding]:
+            directory = directory_of(name)
+            # The key may also end the last block that starts before it.
+            first, end = _key_range(directory, key, rest)
+            for _, offset, length in directory[max(first - 1, 0) : end]:
+                yield name, int(offset), int(length), key
+
+    blocks = (block for (key,) in rows_in(batches) for block in blocks_of(key))
+    while found := list(islice(blocks, _BLOCKS_AT_ONCE)):
+        yield pa.record_batch(list(map(pa.array, zip(*found))), names=["name", "offset", "length", "key"])
 
 
-def _read_blocks(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_blocks(folder: str, rest: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (name, offset, length), requests in groupby(rows_in(batches), itemgetter(0, 1, 2)):
         with open_file(f"{folder}/{name}.cdxj.gz") as file:
             lines = [line.split(b" ", 2) for line in gzip.decompress(file.read_at(length, offset)).splitlines()]
-        found = [fields for *_, key in requests for *_, fields in lines[slice(*_equal_range(lines, key))]]
+        found = [fields for *_, key in requests for *_, fields in lines[slice(*_key_range(lines, key, rest))]]
         yield pa.record_batch({"fields": pa.array(found, pa.string())})
 
 
-def _equal_range(entries: list[list[bytes]], key: bytes) -> tuple[int, int]:
-    return bisect_left(entries, key, key=itemgetter(0)), bisect_right(entries, key, key=itemgetter(0))
+def _key_range(entries: list[list[bytes]], key: bytes, rest: bytes) -> tuple[int, int]:
+    return bisect_left(entries, key, key=itemgetter(0)), bisect_right(entries, key + rest, key=itemgetter(0))

@@ -1,4 +1,4 @@
-"""Writing pages to WARC 1.1 archives, and fetching them back by URL.
+"""Writing pages to WARC 1.1 archives, and fetching them back by URL or by site.
 
 Every record is a gzip member of its own, so the capture index can point at it and one range read
 retrieves it. A payload that several pages share is stored once, and the others revisit it. Tasks
@@ -117,14 +117,22 @@ class Archive:
         """
         return self._index.look_up(urls.select(_target_uri("url").alias("url")))
 
+    def site_captures(self, hosts: DataFrame) -> DataFrame:
+        """Like :meth:`captures`, for all URLs of any ``host`` and of its subdomains. Null and empty have none."""
+        return self._index.look_up_sites(hosts)
+
     def fetch(self, urls: DataFrame, with_payload: bool = True) -> DataFrame:
-        """The records of :meth:`captures`, read from the files and checked against their digests.
+        """The :meth:`records` of any ``url``."""
+        return self.records(self.captures(urls), with_payload)
+
+    def records(self, captures: DataFrame, with_payload: bool = True) -> DataFrame:
+        """The records that ``captures`` point to, read from the files and checked against their digests.
 
         Columns: ``page_id``, ``url``, ``record_type``, ``payload_bytes``, ``payload_digest`` (base 32
         SHA-1), ``payload`` (null unless ``with_payload``) and ``refers_to``. A revisit has the payload
         of the response that it refers to, and that response's page id.
         """
-        records = materialize(self._read(self.captures(urls), with_payload), "records")
+        records = materialize(self._read(captures, with_payload), "records")
         revisits = records.where(F.col("record_type") == REVISIT).drop(*_PAYLOAD)
         responses = records.where(F.col("record_type") == RESPONSE)
 

@@ -61,6 +61,22 @@ def test_a_lookup_finds_just_its_captures_and_follows_revisits(spark, folder):
     assert found == [(59, "<p>9é</p>".encode(), 9), *[(key, b"version %d" % key, None) for key in range(100, 160)]]
 
 
+def test_a_site_is_one_range_over_many_blocks_and_shards(spark, folder):
+    archive = Archive(spark, str(folder))
+    found = archive.records(archive.site_captures(urls(spark, "example.org", "h3.example.com").toDF("host")))
+    wanted = [(key, html.encode()) for key, url, html in PAGES if url and (".org/" in url or "//h3." in url)]
+    assert rows_of(found, "page_id", "payload") == [wanted[-1], *wanted[:-1]]
+
+
+def test_a_site_has_its_subdomains_and_ports_but_no_look_alikes(spark, tmp_path):
+    inside = ["http://a.org", "http://a.org:8080/x", "http://b.a.org/é", "https://www.A.org/" + "x" * 300]
+    outside = ["http://a-b.org/", "http://a1.org/", "http://ab.org/", "http://a.org.net/", "http://org/a", None]
+    archive = Archive(spark, str(tmp_path))
+    archive.write(table(spark, "pages", enumerate(inside + outside)), settings=ArchiveSettings(block_lines=2))
+    hosts = urls(spark, "A.org", "a.org", "b.a.org", "z.z", "", None).toDF("host")
+    assert rows_of(archive.site_captures(hosts), "url") == sorted(zip(inside))
+
+
 def test_the_files_can_be_read_in_sequence_without_the_index(folder):
     kinds = []
     for path in folder.glob("warc/*.warc.gz"):
