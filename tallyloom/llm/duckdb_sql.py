@@ -45,3 +45,21 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesc
     sha256(coalesce(items, '')) AS items_sha256, totals.number IS NOT NULL AS contaminated
 FROM texts LEFT JOIN totals USING (number) WHERE NOT is_item
 """
+
+# Every five hexadecimal digits of a digest make four characters of base 32.
+ARCHIVED_PAGES = r"""
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS digest,
+        regexp_replace(coalesce(nullif(url, ''), 'about:blank'), '[\x00-\x20\x7f]', '%20', 'g') AS target
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string([
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+            1 + ((('0x' || substr(digest, 1 + place // 4 * 5, 5))::BIGINT >> (15 - place % 4 * 5)) & 31)]
+        FOR place IN range(32)], '') AS payload_digest,
+    if(rank() OVER copies = 1, 'response', 'revisit') AS record_type,
+    if(rank() OVER copies = 1, NULL, first_value(page_id) OVER copies) AS refers_to
+FROM payloads
+WINDOW copies AS (PARTITION BY payload ORDER BY page_id NULLS LAST, target)
+"""

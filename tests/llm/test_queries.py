@@ -42,6 +42,7 @@ def test_every_input_row_gets_one_result(spark, corpus, request, subtests):
     [
         pytest.param(queries.url_verdicts, duckdb_sql.URL_VERDICTS, id="url_verdicts"),
         pytest.param(queries.benchmark_overlap, duckdb_sql.BENCHMARK_OVERLAP, id="benchmark_overlap"),
+        pytest.param(queries.archived_pages, duckdb_sql.ARCHIVED_PAGES, id="archived_pages"),
     ],
 )
 def test_queries_match_their_sql(spark, corpus, request, query, sql):
