@@ -13,6 +13,7 @@ from tallyloom.llm.queries import MIN_QUALITY, corpus_tokenizer, language_model,
 from tallyloom.llm.simhash import drop_near_duplicates
 from tallyloom.llm.tables import read_corpus
 from tallyloom.sources.scratch import materialize
+from tallyloom.sources.tables import Table
 
 # Low enough for a document that is evenly split between two languages.
 MIN_LANGUAGE_SCORE = 0.4
@@ -66,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, target: str) -> DataFrame:
+    """:func:`run`, with each stage's result kept as the table ``<target>/<stage>``.
+
+    A stage is published whole or not at all, and one that was published from ``sf_dir`` is not run
+    again, so a stopped application goes on where it was. Changed tables need a new ``target``.
+    """
+    docs, origin = read_corpus(spark, sf_dir, "documents"), {"source": str(sf_dir)}
+    for name, stage in STAGES:
+        table = Table(spark, f"{target}/{name}")
+        docs = table.read() if table.properties() == origin else table.replace(stage(spark, docs, sf_dir), origin)
+    return docs
