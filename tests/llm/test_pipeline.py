@@ -1,12 +1,14 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+from unittest.mock import Mock, patch
+
 import pytest
 
 import corpus_pipeline
 from tallyloom.llm.tables import read_corpus
 from tallyloom.sources.scratch import materialize
 from tests.llm.support import with_clashing_columns
-from tests.support import rows_of
+from tests.support import Interrupted, killed_before_commit, rows_of
 
 ADVERTS = list(range(40, 60))
 
@@ -34,5 +36,17 @@ def test_the_whole_pipeline_keeps_each_clean_document_once(spark, awkward_corpus
     assert all(lossless and count == len(ids) > 2 for _, lossless, count, ids in rows)
 
 
+def test_a_stopped_run_goes_on_with_the_first_unpublished_stage(spark, awkward_corpus, empty_corpus, tmp_path):
+    first = Mock(side_effect=lambda spark, docs, sf_dir: docs.where("doc_id BETWEEN 3 AND 5"))
+    last = Mock(side_effect=corpus_pipeline.tokenize)
+    with patch.object(corpus_pipeline, "STAGES", [("first", first), ("last", last)]):
+        with killed_before_commit("last"), pytest.raises(Interrupted):
+            corpus_pipeline.run_resumably(spark, awkward_corpus, str(tmp_path))
+        result = corpus_pipeline.run_resumably(spark, awkward_corpus, str(tmp_path))
+        assert (first.call_count, last.call_count) == (1, 2)
+        assert rows_of(result, "doc_id", "lossless") == [(3, True), (4, True), (5, True)]
+        assert corpus_pipeline.run_resumably(spark, empty_corpus, str(tmp_path)).isEmpty()
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
