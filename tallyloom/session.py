@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # A job has more stages than the default of 100, and micro-batches would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Generated code is cached per class loader, and isolation gives each start of a stream a new one.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
