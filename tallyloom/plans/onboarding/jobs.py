@@ -170,10 +170,12 @@ def outdated_applications(
     outdated = []
     for name, column in _LOG_COLUMNS.items():
         dimension, key = sources.tables()[name], F.col(DIMENSION_KEYS[name]).alias(f"_{column}")
+        # Many applications have no merchant or sign-off yet, and would all meet in one task.
+        pointing = stored.where(F.col(f"_{column}").isNotNull())
         if lookback or arrivals[name].changed:
-            outdated.append(keep_keys(stored, arrivals[name].rows(dimension, lookback).select(key).distinct()))
+            outdated.append(keep_keys(pointing, arrivals[name].rows(dimension, lookback).select(key).distinct()))
         if arrivals[name].lost_rows:
-            outdated.append(drop_keys(stored.dropna(subset=f"_{column}"), dimension.select(key).distinct()))
+            outdated.append(drop_keys(pointing, dimension.select(key).distinct()))
     return [rows.select("application_id") for rows in outdated]
 
 

@@ -137,7 +137,8 @@ def _remodel(
     """
     members = materialize(events.select(*EVENT_COLUMNS), "members")
     devices = members.where(named(PAGE_VIEW) & has_device()).select(DEVICE).distinct()
-    affected = keep_keys(stored, devices).unionByName(keep_keys(stored.where(~has_device()), touched_views))
+    on_devices, deviceless = stored.where(has_device()), stored.where(~has_device())
+    affected = keep_keys(on_devices, devices).unionByName(keep_keys(deviceless, touched_views))
     old = materialize(affected, "old_views")
     rebuilt = unstitched_page_views(members, context, settings.bot_markers)
     return old, materialize(drop_keys(old, touched_views).drop(USER).unionByName(rebuilt), "device_views"), devices

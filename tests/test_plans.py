@@ -1,7 +1,7 @@
 """The shapes of plans that decide whether a job scales."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from unittest.mock import patch
 
@@ -11,6 +11,8 @@ from tallyloom.operators.increments import find_arrivals, marks_of, on_days
 from tallyloom.plans.attribution import queries as attribution
 from tallyloom.plans.identity import queries as identity
 from tallyloom.plans.onboarding import queries as onboarding
+from tallyloom.plans.onboarding.jobs import outdated_applications
+from tallyloom.plans.onboarding.sources import OnboardingSources
 from tallyloom.plans.patterns import queries as patterns
 from tallyloom.plans.web import page_views
 from tallyloom.plans.web import queries as web
@@ -105,6 +107,16 @@ def test_a_hot_join_key_is_split_on_a_default_session(spark, sample_dir, plan, p
         assert re.search(r"Join\(skew=true\) LeftOuter", plan_of(rows))
 
 
+def test_applications_without_a_dimension_key_are_not_joined_to_find_outdated_rows(spark, sample_dir):
+    sources = OnboardingSources.read(spark, sample_dir)
+    cursors = {name: rows.select("loaded_at") for name, rows in sources.tables().items()}
+    arrivals = find_arrivals(cursors, marks_of(find_arrivals(cursors, {})))
+    keys = {"opportunity_id", "merchant_account_id", "final_reviewer_id"}
+    stored = sources.log.withColumnsRenamed({key: f"_{key}" for key in keys})
+    plans = "".join(map(plan_of, outdated_applications(stored, sources, arrivals, lookback=timedelta(days=1))))
+    assert keys <= set(re.findall(r"PushedFilters: \[IsNotNull\((\w+)\)\]", plans))
+
+
 def test_scans_read_only_what_is_needed(spark, sample_dir):
     plan = plan_of(web.referrer_fields(spark, sample_dir))
     assert "EqualTo(event_name,page_view)" in plan
