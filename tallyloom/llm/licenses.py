@@ -3,11 +3,11 @@
 Texts are cut into overlapping windows of word shingles, and templates into pieces that fit in
 the overlap. A window retrieves the pieces with which it shares a MinHash band. The passage
 around the window is then held against the piece's whole template by exact shingle containment.
-The templates are broadcast, and only candidate passages are shuffled.
+The templates are broadcast, a bounded number at a time, and only candidate passages are shuffled.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnLike, as_column, div
 from tallyloom.llm.license_templates import TEMPLATES
-from tallyloom.operators.joins import join_splittable
+from tallyloom.operators.joins import join_splittable, stack
 from tallyloom.sources.local import small_frame
 from tallyloom.sources.scratch import materialize
 
@@ -26,6 +26,9 @@ class ScanSettings:
 
     Pieces have ``piece_shingles`` shingles. Windows have twice as many and overlap by half. A band
     has ``band_rows`` minima; one suits short notices, whose similarity to a window is low.
+
+    Templates of at most ``broadcast_chars`` in all, or a single longer one, are broadcast at a time.
+    A larger catalogue takes several passes over the documents, with the same result.
     """
 
     shingle_words: int = 3
@@ -33,6 +36,7 @@ class ScanSettings:
     piece_shingles: int = 4
     band_rows: int = 1
     miss_probability: float = 1e-4
+    broadcast_chars: int = 256 << 10
 
     @property
     def window_shingles(self) -> int:
@@ -75,10 +79,7 @@ def scan_licenses(
     repeated or null ids each get the result of their own text. Other columns are ignored.
     """
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    numbered = [(number, *template) for number, template in enumerate(templates)]
-    wordings = small_frame(documents.sparkSession, numbered, "template int, license string, text string")
-    wordings = _with_shingles(wordings, settings)
-    matches = materialize(_verify(_retrieve(rows, wordings, settings), wordings, settings), "license-matches")
+    matches = stack(_matches(rows, some, settings) for some in _in_passes(templates, settings.broadcast_chars))
 
     found = (
         _best_matches(matches)
@@ -89,6 +90,25 @@ def scan_licenses(
     return join_splittable(rows.drop("text"), found, _DOCUMENT, "left").select("doc_id", licenses, "containment")
 
 
+def _in_passes(templates: Sequence[tuple[str, str]], limit: int) -> Iterator[list[tuple[int, str, str]]]:
+    """The numbered templates, in runs of at most ``limit`` characters or of one template."""
+    run, size = [], 0
+    for number, (name, text) in enumerate(templates):
+        length = len(text or "")
+        if run and size + length > limit:
+            yield run
+            run, size = [], 0
+        run.append((number, name, text))
+        size += length
+    yield run
+
+
+def _matches(rows: DataFrame, numbered: Sequence[tuple[int, str, str]], settings: ScanSettings) -> DataFrame:
+    templates = small_frame(rows.sparkSession, numbered, "template int, license string, text string")
+    wordings = _with_shingles(templates, settings)
+    return materialize(_verify(_retrieve(rows, wordings, settings), wordings, settings), "license-matches")
+
+
 def _with_shingles(rows: DataFrame, settings: ScanSettings) -> DataFrame:
     """Replace ``text`` with its ``words`` and the number of its shingles, ``length``."""
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)

@@ -55,3 +55,13 @@ def test_odd_rows(spark):
     found = scan_licenses(with_clashing_columns(table(spark, "documents", [*rows, (5, "none here, at all")])))
     wanted = [(None, ["CC-BY-4.0"]), (1, []), (2, []), (3, []), (4, ["CC-BY-NC-4.0", "MIT"]), (5, [])]
     assert rows_of(found, "doc_id", "licenses") == [*wanted, (5, ["CC-BY-4.0"]), (5, ["CC-BY-4.0"])]
+
+
+def test_a_catalogue_too_large_to_broadcast_takes_passes_and_the_best_match_still_wins(spark, monkeypatch):
+    common = " ".join(f"w{number}" for number in range(20))
+    templates = [("V1", f"{common} one"), ("Other", "x y z"), ("V2", f"{common} two")]
+    documents, passes = table(spark, "documents", [(1, f"{common} two"), (2, f"x y z {common} one")]), []
+    monkeypatch.setattr(licenses, "materialize", lambda *given: passes.append(given) or materialize(*given))
+    found = scan_licenses(documents, templates, ScanSettings(broadcast_chars=100))
+    assert rows_of(found) == [(1, ["V2"], 1), (2, ["Other", "V1"], 1)]
+    assert len(passes) == 2
