@@ -1,4 +1,4 @@
-"""Writing pages to WARC 1.1 archives, and fetching them back by URL or by site.
+"""Writing pages to WARC 1.1 archives or indexing a crawler's files, and fetching pages by URL or by site.
 
 Every record is a gzip member of its own, so the capture index can point at it and one range read
 retrieves it. A payload that several pages share is stored once, and the others revisit it. Tasks
@@ -9,6 +9,8 @@ attempts are indexed, so files left by a lost executor are never read.
 from __future__ import annotations
 
 import gzip
+import re
+import zlib
 from base64 import b32encode
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -29,6 +31,7 @@ from pyspark.sql.types import StructType
 from tallyloom.functions.columns import div
 from tallyloom.llm.capture_index import CaptureIndex, deal_ranges, url_key
 from tallyloom.llm.tasks import CHUNK_SIZE, create_file, map_batches, open_file, rows_in
+from tallyloom.llm.warc_format import BLANK_LINE, compose, parse, scan
 from tallyloom.operators.joins import keep_keys, lookup
 from tallyloom.sources.files import Folder
 from tallyloom.sources.scratch import materialize
@@ -38,7 +41,7 @@ RESPONSE, REVISIT = "response", "revisit"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _NO_URL = "about:blank"
-_COMPRESSION_LEVEL = 4
+_BASE32_SHA1 = re.compile("sha1:([A-Z2-7]{32})")
 
 # Records within this many bytes of a file are read by the same task.
 _READ_TOGETHER = 256 << 10
@@ -85,8 +88,7 @@ class Archive:
         ``about:blank``, and each space or control character in one as ``%20``. Other columns are
         ignored. An archive is written once; it may be empty.
         """
-        if self._folder.exists("index/shards"):
-            raise FileExistsError(f"{self._folder.path} already holds an archive")
+        self._require_unindexed()
         self._folder.make("warc")
         captured_at = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
         payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -110,6 +112,20 @@ class Archive:
         keyed = captures.withColumns({"key": url_key("url"), "timestamp": F.lit(f"{captured_at:%Y%m%d%H%M%S}")})
         self._index.write(keyed, settings.block_lines)
 
+    def index_files(self, settings: ArchiveSettings = DEFAULT_SETTINGS) -> None:
+        """Index the responses and revisits in the ``*.warc.gz`` files that another tool put under ``warc/``.
+
+        Files of WARC 1.0 and 1.1 are streamed through by tasks, and stay as they are. One that is cut
+        off, damaged or not compressed record by record fails the job, and no index is published.
+        """
+        self._require_unindexed()
+        listing = self._index.spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz")
+        names = listing.load(self._folder / "warc").select("_metadata.file_name")
+        found = _map_rows(names, partial(_list_captures, self._files), f"{_CAPTURES}, timestamp string")
+        digits = F.rpad(F.regexp_replace("timestamp", "[^0-9]", ""), 14, "0")
+        captures = materialize(found.withColumns({"url": _target_uri("url"), "timestamp": digits}), "captures")
+        self._index.write(captures.withColumn("key", url_key("url")), settings.block_lines)
+
     def captures(self, urls: DataFrame) -> DataFrame:
         """``url``, ``record_id``, ``filename``, ``offset`` and ``length`` of the records of any ``url``.
 
@@ -130,7 +146,9 @@ class Archive:
 
         Columns: ``page_id``, ``url``, ``record_type``, ``payload_bytes``, ``payload_digest`` (base 32
         SHA-1), ``payload`` (null unless ``with_payload``) and ``refers_to``. A revisit has the payload
-        of the response that it refers to, and that response's page id.
+        of the response that it refers to, and that response's page id; all are null if the archive
+        lacks that response. Another tool's records have no page id, their payload is the HTTP body as
+        it was stored, and a digest of theirs is checked only if it is a base 32 SHA-1.
         """
         records = materialize(self._read(captures, with_payload), "records")
         revisits = records.where(F.col("record_type") == REVISIT).drop(*_PAYLOAD)
@@ -147,6 +165,10 @@ class Archive:
         every = resolved.unionByName(responses, allowMissingColumns=True)
         return every.select("page_id", "url", "record_type", *_PAYLOAD, "refers_to")
 
+    def _require_unindexed(self) -> None:
+        if self._folder.exists("index/shards"):
+            raise FileExistsError(f"{self._folder.path} already holds an archive")
+
     def _read(self, captures: DataFrame, with_payload: bool) -> DataFrame:
         places = captures.select("filename", "offset", "length")
         runs = deal_ranges(places, "filename", div("offset", _READ_TOGETHER)).sortWithinPartitions("filename", "offset")
@@ -181,10 +203,10 @@ def _write_records(folder: str, date: str, file_bytes: int, pages: Iterator[tupl
         about = {"WARC-Type": "warcinfo", "WARC-Record-ID": f"<{uuid4().urn}>", "WARC-Filename": name}
         with create_file(f"{folder}/{name}") as file:
             info = b"software: tallyloom\r\nformat: WARC File Format 1.1\r\n"
-            offset = file.write(_compose({**about, "Content-Type": "application/warc-fields"}, date, info))
+            offset = file.write(compose({**about, "Content-Type": "application/warc-fields"}, date, info))
             for page in chain([first], pages):
                 headers, block = _describe(*page)
-                length = file.write(_compose(headers, date, block))
+                length = file.write(compose(headers, date, block))
                 yield headers["WARC-Target-URI"], headers["WARC-Record-ID"], name, offset, length
                 offset += length
                 if offset >= file_bytes:
@@ -216,31 +238,44 @@ def _describe(
     return headers, _HTTP_HEAD % len(payload)
 
 
-def _compose(headers: dict, date: str, block: bytes) -> bytes:
-    complete = {**headers, "WARC-Date": date, "Content-Length": len(block)}
-    head = "".join(f"{name}: {value}\r\n" for name, value in complete.items() if value is not None)
-    return gzip.compress(b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(), block), _COMPRESSION_LEVEL, mtime=0)
+def _list_captures(folder: str, names: Iterator[tuple]) -> Iterator[tuple]:
+    for (name,) in names:
+        try:
+            with open_file(f"{folder}/{name}") as file:
+                for headers, offset, length in scan(file):
+                    if headers["warc-type"] in (RESPONSE, REVISIT):
+                        yield _url_in(headers), headers["warc-record-id"], name, offset, length, headers["warc-date"]
+        except (OSError, KeyError, ValueError, zlib.error) as error:
+            raise OSError(f"cannot index {folder}/{name}: {error!r}") from error
 
 
 def _read_records(folder: str, with_payload: bool, places: Iterator[tuple]) -> Iterator[tuple]:
     for name, in_file in groupby(places, itemgetter(0)):
         with open_file(f"{folder}/{name}") as file:
             for _, offset, length in in_file:
-                head, _, rest = gzip.decompress(file.read_at(length, offset)).partition(b"\r\n\r\n")
-                headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-                payload = rest[: int(headers["Content-Length"])].partition(b"\r\n\r\n")[2]
-                digest = _digest(payload)
-                if headers["WARC-Type"] == RESPONSE and headers["WARC-Payload-Digest"] != f"sha1:{digest}":
+                record = gzip.decompress(file.read_at(length, offset))
+                headers, block = parse(record)
+                payload = record[block].partition(BLANK_LINE)[2]
+                digest, stated = _digest(payload), _BASE32_SHA1.fullmatch(headers.get("warc-payload-digest", ""))
+                is_response = headers["warc-type"] == RESPONSE
+                if is_response and stated and stated[1] != digest:
                     raise OSError(f"the payload at byte {offset} of {folder}/{name} does not match its digest")
                 yield (
-                    int(headers["Page-ID"]) if "Page-ID" in headers else None,
-                    *map(headers.get, ("WARC-Target-URI", "WARC-Type", "WARC-Record-ID")),
-                    *map(headers.get, ("WARC-Refers-To", "WARC-Refers-To-Target-URI")),
+                    int(headers["page-id"]) if "page-id" in headers else None,
+                    _url_in(headers),
+                    *map(headers.get, ("warc-type", "warc-record-id", "warc-refers-to")),
+                    None if is_response else _url_in(headers, "warc-refers-to-target-uri") or _url_in(headers),
                     len(payload),
                     digest,
                     payload if with_payload else None,
                 )
 
 
+def _url_in(headers: dict[str, str], name: str = "warc-target-uri") -> str:
+    """A header's URL, without the angle brackets that WARC 1.0 puts around it; empty if there is none."""
+    url = headers.get(name, "")
+    return url[1:-1] if headers["version"] == "WARC/1.0" and url.startswith("<") and url.endswith(">") else url
+
+
 def _digest(payload: bytes) -> str:
     return b32encode(sha1(payload).digest()).decode()

@@ -4,6 +4,8 @@ import gzip
 from base64 import b32encode
 from datetime import datetime, timezone
 from hashlib import sha1
+from io import BytesIO
+from random import Random
 from shutil import copytree
 
 import pytest
@@ -11,6 +13,7 @@ from pyspark.errors import PythonException
 
 from tallyloom.llm.capture_index import url_key
 from tallyloom.llm.warc import Archive, ArchiveSettings
+from tallyloom.llm.warc_format import scan
 from tallyloom.sources.local import small_frame
 from tests.llm.support import table, with_clashing_columns
 from tests.support import rows_of
@@ -128,3 +131,58 @@ def test_keys_reverse_the_host(spark):
         None: ")/",
     }
     assert dict(rows_of(urls(spark, *keys).select("url", url_key("url").alias("key")))) == keys
+
+
+def crawler_record(kind: str, number: int, url: str, body: bytes = b"", further: str = "") -> bytes:
+    """A made-up WARC 1.0 record, with the odd spelling and spacing that the format allows."""
+    block = b"HTTP/1.1 200 OK\r\n\r\n" + body
+    head = (
+        f"WARC/1.0\r\nwarc-type:{kind}\r\nWARC-Record-ID:\r\n <urn:test:{number}>\r\nWARC-Target-URI:  <{url}>\r\n"
+        f"WARC-Date: 2020-01-02T03:04:05.678Z\r\n{further}Content-Length: {len(block)}\r\n\r\n"
+    )
+    return head.encode() + block + b"\r\n\r\n"
+
+
+def test_the_files_of_a_crawler_are_indexed_where_they_lie(spark, tmp_path):
+    large = Random(0).randbytes(3 << 20)
+    files = {
+        "part 0.warc.gz": [
+            crawler_record("request", 0, "http://a.org/"),
+            crawler_record("response", 1, "http://a.org/", b"home"),
+            crawler_record("response", 2, "http://a.org/large", large, "WARC-Payload-Digest: sha256:00\r\n"),
+            crawler_record("response", 3, "http://b.org/", b"other"),
+        ],
+        "part 1.warc.gz": [
+            crawler_record("revisit", 4, "http://a.org/", further="WARC-Refers-To: <urn:test:1>\r\n"),
+            crawler_record("revisit", 5, "http://a.org/old", further="WARC-Refers-To: <urn:test:elsewhere>\r\n"),
+        ],
+        "empty.warc.gz": [],
+        "notes.gz": [b"no record"],
+    }
+    (tmp_path / "warc").mkdir()
+    for name, records in files.items():
+        (tmp_path / "warc" / name).write_bytes(b"".join(map(gzip.compress, records)))
+    archive = Archive(spark, str(tmp_path))
+    archive.index_files(ArchiveSettings(block_lines=2))
+    found = archive.records(archive.site_captures(urls(spark, "a.org").toDF("host")))
+    assert rows_of(found, "url", "record_type", "payload") == [
+        ("http://a.org/", "response", b"home"),
+        ("http://a.org/", "revisit", b"home"),
+        ("http://a.org/large", "response", large),
+        ("http://a.org/old", "revisit", None),
+    ]
+    with pytest.raises(FileExistsError):
+        archive.index_files()
+
+
+def test_files_whose_records_cannot_all_be_reached_are_refused():
+    record = crawler_record("response", 1, "http://a.org/", b"home")
+    # Made up for the test: files that are damaged on purpose.
+    damaged = {
+        "cut off": (gzip.compress(record) * 2)[:-1],
+        "exactly one record": gzip.compress(record * 2),
+        "not a WARC record": gzip.compress(b"text\r\n\r\n"),
+    }
+    for complaint, content in damaged.items():
+        with pytest.raises(OSError, match=complaint):
+            list(scan(BytesIO(content)))
