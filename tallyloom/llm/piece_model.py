@@ -11,7 +11,7 @@ from io import BytesIO
 SPACE = "▁"
 
 # Kinds of pieces, and the model type that merges pairs.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 _MERGING = 2
 
 # Field numbers of the model's protocol buffer messages.
@@ -46,8 +46,8 @@ class PieceModel:
             raise ValueError("models that normalize characters or squeeze spaces are not supported")
         if trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_ESCAPE_SPACES, 1):
             raise ValueError(f"only models that mark the start of a word with {SPACE} are supported")
-        if set(kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE}:
-            raise ValueError("models with user-defined or unused pieces are not supported")
+        if set(kinds) - {NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE}:
+            raise ValueError("models with unused pieces are not supported")
         return cls(
             texts=tuple(piece[_TEXT].decode() for piece in pieces),
             scores=tuple(struct.unpack("<f", piece.get(_SCORE, bytes(4)))[0] for piece in pieces),

@@ -7,13 +7,15 @@ Antwerpen and Neubeck, 2024). An Aho-Corasick automaton lists the pieces that en
 a table keeps the one that fits, and the ids are read from the table backwards, in linear time.
 
 Texts are first cut between any two bytes that no piece has side by side, which no merge can cross,
-and each distinct segment is encoded once. Nothing is shuffled.
+and around user-defined pieces, such as chat markers, which never merge. Each distinct segment is
+encoded once. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import codecs
 import math
+import re
 from array import array
 from dataclasses import dataclass, field
 from functools import cache, lru_cache
@@ -28,7 +30,7 @@ from pyspark.sql import Column
 
 from tallyloom.functions.columns import ColumnLike
 from tallyloom.llm.arrays import cut_bytes, offsets_of, text_bytes
-from tallyloom.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel
+from tallyloom.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, USER_DEFINED, PieceModel
 from tallyloom.llm.tasks import computed
 
 _REMEMBERED_SEGMENTS, _REMEMBERED_PAIRS = 1 << 18, 1 << 17
@@ -96,6 +98,9 @@ class Encoder:
         cuts[tuple(zip(*{pair for piece in normal for pair in pairwise(piece.encode())}))] = False
         self._cuts = cuts.ravel()
 
+        self._whole_ids = {piece.encode(): number for piece, number in model.ids_of(USER_DEFINED).items()}
+        self._whole_piece = re.compile(b"|".join(map(re.escape, sorted(self._whole_ids, key=len, reverse=True))))
+
         self._history = cache(self._trace_merges)
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._test_pair)
         self._segment_ids = lru_cache(_REMEMBERED_SEGMENTS)(self._encode_segment)
@@ -106,10 +111,7 @@ class Encoder:
         if self._model.leading_space:
             filled = np.diff(offsets) > 0
             content, offsets = np.insert(content, offsets[:-1][filled], ord(" ")), offsets + offsets_of(filled)
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = self._cuts[content[:-1].astype(np.uint16) << 8 | content[1:]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._segment_bounds(content, offsets)
 
         segments = cut_bytes(content, cuts).dictionary_encode()
         packed = [
@@ -123,8 +125,22 @@ class Encoder:
             ids, bounds = np.insert(ids, bounds.repeat(2)[1:-1], frames), bounds + 2 * np.arange(len(bounds))
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 
+    def _segment_bounds(self, content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The places that no token reaches across. Of user-defined pieces, the leftmost and longest counts."""
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[1:-1] = self._cuts[content[:-1].astype(np.uint16) << 8 | content[1:]]
+        is_cut[offsets] = True
+        if self._whole_ids:
+            for bounds in pairwise(offsets.tolist()):
+                for start, end in map(re.Match.span, self._whole_piece.finditer(content.data, *bounds)):
+                    is_cut[start:end] = False
+                    is_cut[start] = is_cut[end] = True
+        return np.flatnonzero(is_cut)
+
     def _encode_segment(self, segment: bytes) -> bytes:
         """The ids as packed 32-bit integers."""
+        if segment in self._whole_ids:
+            return array("i", [self._whole_ids[segment]]).tobytes()
         text, compatible = segment.decode(), self._compatible
         # last[i] ends the prefix text[: i + 1]. It stays empty for a character that no piece has,
         # and in the spare place that stands before the first character.

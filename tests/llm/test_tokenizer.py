@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from tallyloom.llm.piece_model import PieceModel
+from tallyloom.llm.piece_model import USER_DEFINED, PieceModel
 from tallyloom.llm.queries import TOKENIZER_FILE, corpus_tokenizer, token_digests
 from tallyloom.llm.tables import read_corpus
 from tallyloom.llm.tokenizer import Decoder, Encoder
@@ -20,6 +20,9 @@ from tallyloom.sources.scratch import materialize
 from tests.llm.support import table
 from tests.support import rows_of
 
+# Made-up markers that overlap, nest and hold a space.
+MARKERS = ["<turn>", "<turn>>", "n><t", "▁<tool>", "heqq"]
+
 
 @pytest.fixture(scope="module")
 def content():
@@ -81,3 +84,22 @@ def test_a_model_of_another_type_is_refused():
     # Made up for the test: a model file that has only a trainer section, of the unigram type.
     with pytest.raises(ValueError, match="BPE"):
         PieceModel.parse(b"\x12\x02\x18\x01")
+
+
+@pytest.fixture(scope="module")
+def with_markers(content):
+    """The library, an encoder and a decoder for the vocabulary with the markers added as user-defined pieces."""
+    pieces = [b"\x0a%c%b\x18%c" % (len(marker), marker, USER_DEFINED) for marker in map(str.encode, MARKERS)]
+    extended = content + b"".join(b"\x0a%c%b" % (len(piece), piece) for piece in pieces)
+    model = PieceModel.parse(extended)
+    return SentencePieceProcessor(model_proto=extended), Encoder(model), Decoder(model)
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from([*MARKERS, *"t <>é▁", "<tool>", "<tur", "n>", "he", "qq"])).map("".join)))
+def test_user_defined_pieces_stay_whole_as_in_the_library(with_markers, texts):
+    library, encoder, decoder = with_markers
+    wanted = [library.encode(text, add_bos=True, add_eos=True) for text in texts]
+    ids = encoder.encode(pa.array(texts, pa.string()), framed=True)
+    assert ids.to_pylist() == wanted
+    assert decoder.decode(ids).to_pylist() == list(map(library.decode, wanted))
