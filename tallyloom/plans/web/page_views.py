@@ -91,23 +91,21 @@ def measure(
 
     ``events`` must have the column :func:`heartbeat`. Distinct heartbeats are counted as bits, 64 to
     a row, so a page view passes the second shuffle in a few rows, and even an endless one is never
-    gathered in one place. Also returned are the ``largest`` values of numeric columns and the
-    ``smallest`` of columns of any type that are null on most events.
+    gathered in one place. Also returned are the ``smallest`` and ``largest`` values of numeric columns.
     """
     ends = F.min("min_tstamp").alias("min_tstamp"), F.max("max_tstamp").alias("max_tstamp")
-    maxima = [F.max(name).alias(name) for name in largest]
+    extremes = [F.min(name).alias(name) for name in smallest] + [F.max(name).alias(name) for name in largest]
     bit = F.expr(f"shiftleft(1L, int(heartbeat % {_BITS}))")
     return (
         events.withColumns({"min_tstamp": F.col("derived_tstamp"), "max_tstamp": F.col("derived_tstamp")})
-        .groupBy("page_view_id", div("heartbeat", _BITS), *smallest)
-        .agg(F.count("*").alias("events"), F.bit_or(bit).alias("heartbeats"), *ends, *maxima)
+        .groupBy("page_view_id", div("heartbeat", _BITS))
+        .agg(F.count("*").alias("events"), F.bit_or(bit).alias("heartbeats"), *ends, *extremes)
         .groupBy("page_view_id")
         .agg(
             F.sum("events").alias("event_count"),
             *ends,
             (or_zero(F.sum(F.bit_count("heartbeats"))) * heartbeat_s).alias("time_engaged_in_s"),
-            *maxima,
-            *[F.min(name).alias(name) for name in smallest],
+            *extremes,
         )
     )
 
