@@ -26,6 +26,8 @@ CHUNK_SIZE = 2 << 20
 _ROW_OVERHEAD = 512
 _ROWS_AT_ONCE = 256
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _PACKAGE = Path(__file__).parents[1]
 _supplied_contexts = WeakSet()
 _supplying = Lock()
@@ -61,8 +63,14 @@ def computed(
 
     The first input is text or a list. ``function`` gets whole values of about ``chunk_size`` bytes
     or elements at a time, so its memory does not depend on the session's batch size.
+
+    A batch is copied several times on its way to Python, outside the executor's heap. A session
+    that has no limit of its own for the bytes in a batch therefore gets one of a few chunks.
     """
-    ship_library(SparkSession.active())
+    spark = SparkSession.active()
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * CHUNK_SIZE)
     several_inputs = len(inputs) > 1
 
     def in_chunks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:

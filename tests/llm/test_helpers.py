@@ -1,17 +1,30 @@
-"""Samples, tiles and the contraction of links."""
+"""Batches, samples, tiles and the contraction of links."""
 
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyloom.llm.groups import smallest_linked
 from tallyloom.llm.sampling import draw_sample
+from tallyloom.llm.tasks import BATCH_BYTES_SETTING, CHUNK_SIZE, computed
 from tallyloom.llm.tiles import Tile, compare_in_buckets
 from tests.llm.support import smallest_reachable
-from tests.support import rows_of
+from tests.support import rows_of, settings
+
+
+def test_a_text_larger_than_a_batch_stays_whole_and_a_sessions_own_limit_is_kept(spark):
+    long = 5 * CHUNK_SIZE
+    texts = spark.range(3).selectExpr(f"repeat('x', if(id = 1, {long}, 1)) AS text")
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    assert rows_of(texts.select(computed(pc.binary_length, "int", "text"))) == [(1,), (1,), (long,)]
+    assert int(spark.conf.get(BATCH_BYTES_SETTING)) < long
+    with settings(spark, {BATCH_BYTES_SETTING: "100MB"}):
+        computed(pc.binary_length, "int", "text")
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "100MB"
 
 
 def test_a_sample_is_bounded_free_of_copies_and_independent_of_partitioning(spark):
