@@ -6,7 +6,8 @@ silently switches that off, which leaves a hot key to a single task. The joins h
 other expressions than the bare key, so they get both shuffles. Two of them in a row on one
 key still share theirs, and need the setting ``forceOptimizeSkewedJoin`` to be split.
 
-Nothing here forces a broadcast: Spark chooses one when it finds the right side small enough.
+Only the bounded filter of :func:`sift` is always broadcast. Otherwise Spark chooses a broadcast when it
+finds the right side small enough.
 """
 
 from collections.abc import Iterable, Sequence
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import quoted
 
+# Bounds the filter that is broadcast at 16 MB of numbers, however many keys it stands for.
+FILTER_WORDS = 2**20
+
 
 def join_splittable(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, also: Column | None = None
@@ -61,6 +65,26 @@ def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_splittable(rows, keys, keys.columns, "left_anti")
 
 
+def sift(rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those that may equal a row of ``keys`` and those that cannot.
+
+    Each key sets two bits in one of ``words`` numbers. The first part has every match, and the more other
+    rows the more keys there are. The key columns must have the same types on both sides; null is a value.
+    """
+    code = f"xxhash64({', '.join(map(quoted, keys.columns))})"
+    word = F.expr(f"pmod(shiftright({code}, 12), {words})")
+    bits = F.expr(f"shiftleft(1L, int({code} & 63)) | shiftleft(1L, int(shiftright({code}, 6) & 63))")
+    known = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = [word == F.col("_word"), bits.bitwiseAND(F.bitwise_not("_bits")) == 0]
+    return rows.join(known, passes, "left_semi"), rows.join(known, passes, "left_anti")
+
+
+def find_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """:func:`keep_keys` for a small part of a large table, most of which is never shuffled. Reads ``keys`` twice."""
+    candidates, _ = sift(rows, keys)
+    return keep_keys(candidates, keys)
+
+
 def refresh_from(rows: DataFrame, dimension: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Overwrite ``columns`` with the dimension's current values, or with null if it has none.
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import or_zero
 from tallyloom.operators.increments import find_arrivals, marks_of
-from tallyloom.operators.joins import drop_keys, keep_keys, stack
+from tallyloom.operators.joins import drop_keys, find_keys, keep_keys, sift, stack
 from tallyloom.operators.sessions import DEFAULT_TIMEOUT
 from tallyloom.plans.web.bots import BOT_MARKERS
 from tallyloom.plans.web.channels import LOCAL_DATE, daily_channels
 from tallyloom.plans.web.events import DEVICE, PAGE_VIEW, USER, has_device, named
-from tallyloom.plans.web.links import ARRIVED_ON, build_links, tracking_of, update_links
+from tallyloom.plans.web.links import ARRIVED_ON, build_links, named_views, tracking_of, update_links
 from tallyloom.plans.web.page_views import EVENT_COLUMNS, page_views, stitch, unstitched_page_views
 from tallyloom.plans.web.sessions import DEFAULT_ENGAGEMENT, Rule, sessions, users
 from tallyloom.session import run_together
@@ -112,16 +112,18 @@ def update_sessions(
         views = view_table.replace(page_views(events, context, settings.bot_markers), build)
         session_table.replace(sessions(views, settings.timeout, settings.engaged_when), build | marks_of(arrivals))
     elif lookback or any(found.changed for found in arrivals.values()):
+        news = arrivals["events"].rows(events, lookback), arrivals["context"].rows(context, lookback)
         # Only the first increment after a full build pays for the links.
         if link_table.properties().get("build") != stored["build"]:
-            link_table.replace(build_links(events, context), {"build": stored["build"]})
-        news = arrivals["events"].rows(events, lookback), arrivals["context"].rows(context, lookback)
-        touched = update_links(link_table, *news)
-        links = materialize(keep_keys(link_table.read(), touched), "touched_links")
-        old_views, views, devices = _remodel(*tracking_of(links, events), view_table.read(), touched, settings)
-        view_table.upsert(stitch(views), ["page_view_id"], replacing=old_views)
-        rows = sessions(views, settings.timeout, settings.engaged_when)
-        session_table.upsert(rows, [DEVICE], marks_of(arrivals), replacing=keep_keys(session_table.read(), devices))
+            touched = named_views(link_table.replace(build_links(events, context), {"build": stored["build"]}), *news)
+        else:
+            touched = update_links(link_table, *news)
+        links = materialize(find_keys(link_table.read(), touched), "touched_links")
+        old_views, views, devices = _remodel(events, links, view_table.read(), touched, settings)
+        stitched = view_table.upsert(stitch(views), ["page_view_id"], replacing=old_views)
+        rows = sessions(stitched, settings.timeout, settings.engaged_when)
+        old_sessions = materialize(find_keys(session_table.read(), devices), "old_sessions")
+        session_table.upsert(rows, [DEVICE], marks_of(arrivals), replacing=old_sessions)
 
 
 def _by_week(time: str) -> str:
@@ -129,16 +131,19 @@ def _by_week(time: str) -> str:
 
 
 def _remodel(
-    events: DataFrame, context: DataFrame, stored: DataFrame, touched_views: DataFrame, settings: WebSettings
+    events: DataFrame, links: DataFrame, stored: DataFrame, touched_views: DataFrame, settings: WebSettings
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The stored page views to replace, their unstitched successors, and their devices.
 
-    ``events`` and ``context`` are those of ``touched_views``. The devices are all that these ever had.
+    ``links`` are those of ``touched_views``. The devices are all that these ever had.
     """
-    members = materialize(events.select(*EVENT_COLUMNS), "members")
-    devices = members.where(named(PAGE_VIEW) & has_device()).select(DEVICE).distinct()
+    candidates, context = tracking_of(links, events)
+    members = materialize(candidates.select(*EVENT_COLUMNS), "members")
+    openings = keep_keys(members.where(named(PAGE_VIEW) & has_device()), links.select("event_id"))
+    devices = materialize(openings.select(DEVICE).distinct(), "devices")
     on_devices, deviceless = stored.where(has_device()), stored.where(~has_device())
-    affected = keep_keys(on_devices, devices).unionByName(keep_keys(deviceless, touched_views))
+    affected = find_keys(on_devices, devices).unionByName(keep_keys(deviceless, touched_views))
     old = materialize(affected, "old_views")
+    doubtful, untouched = sift(old.drop(USER), touched_views)
     rebuilt = unstitched_page_views(members, context, settings.bot_markers)
-    return old, materialize(drop_keys(old, touched_views).drop(USER).unionByName(rebuilt), "device_views"), devices
+    return old, materialize(stack([untouched, drop_keys(doubtful, touched_views), rebuilt]), "device_views"), devices

@@ -5,13 +5,13 @@ names others too, and the date on which the event arrived. The page view is null
 has no context, and the date while the context has no event.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.clock import date_of
 from tallyloom.functions.columns import is_true
 from tallyloom.operators.increments import on_days
-from tallyloom.operators.joins import join_splittable, keep_keys
+from tallyloom.operators.joins import find_keys, sift
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.tables import Table
 
@@ -29,16 +29,24 @@ def update_links(table: Table, new_events: DataFrame, new_context: DataFrame) ->
     That includes those which a second, conflicting id takes an event away from.
     """
     news = _facts(new_events, new_context)
-    old = materialize(keep_keys(table.read(), news.select("event_id").distinct()), "old_links")
+    old = materialize(_links_of(table.read(), news), "old_links")
     current = materialize(_complete(news.unionByName(old.select(*news.columns))), "links")
     table.upsert(current, ["event_id"], replacing=old)
-    return current.select("page_view_id").dropna().distinct()
+    return _views_in(current)
+
+
+def named_views(links: DataFrame, new_events: DataFrame, new_context: DataFrame) -> DataFrame:
+    """What :func:`update_links` returns, for ``links`` that were built with the new rows."""
+    return _views_in(_links_of(links, _facts(new_events, new_context)))
 
 
 def tracking_of(links: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The events of some ``links``, read from their dates of arrival alone, and their usable context."""
+    """The events of some ``links``, read from their dates of arrival alone, and their usable context.
+
+    Events are wide, so they are only sifted. Some others come along, which that context ties to no page view.
+    """
     days = [day for (day,) in links.select(ARRIVED_ON).dropna().distinct().collect()]
-    members = keep_keys(events.where(on_days("collector_tstamp", days)), links.select("event_id").distinct())
+    members, _ = sift(events.where(on_days("collector_tstamp", days)), links.select("event_id"))
     return members, links.where(~F.col("is_ambiguous")).select(F.col("event_id").alias("root_id"), "page_view_id")
 
 
@@ -48,7 +56,21 @@ def _facts(events: DataFrame, context: DataFrame) -> DataFrame:
     return named.unionByName(arrived, allowMissingColumns=True)
 
 
+def _links_of(links: DataFrame, facts: DataFrame) -> DataFrame:
+    return find_keys(links, materialize(facts.select("event_id").distinct(), "event_ids"))
+
+
+def _views_in(links: DataFrame) -> DataFrame:
+    return materialize(links.select("page_view_id").dropna().distinct(), "touched_views")
+
+
 def _complete(facts: DataFrame) -> DataFrame:
-    ambiguous = is_true(F.min("page_view_id") != F.max("page_view_id"))
-    events = facts.groupBy("event_id").agg(F.max(ARRIVED_ON).alias(ARRIVED_ON), ambiguous.alias("is_ambiguous"))
-    return join_splittable(events, facts.select("event_id", "page_view_id").dropna().distinct(), ["event_id"], "left")
+    """The links that ``facts`` add up to, in one shuffle."""
+    event = Window.partitionBy("event_id")
+    lowest, highest = F.min("page_view_id").over(event), F.max("page_view_id").over(event)
+    return facts.select(
+        "event_id",
+        F.max(ARRIVED_ON).over(event).alias(ARRIVED_ON),
+        is_true(lowest != highest).alias("is_ambiguous"),
+        F.coalesce("page_view_id", lowest).alias("page_view_id"),
+    ).distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.clock import MICROSECOND, SECOND, unit_number
 from tallyloom.functions.columns import div, or_zero
-from tallyloom.operators.joins import join_one_to_one
+from tallyloom.operators.joins import join_one_to_one, sift
 from tallyloom.plans.identity.stitching import latest_per_key, with_attributed_user
 from tallyloom.plans.web.bots import BOT_MARKERS, with_bot_flag
 from tallyloom.plans.web.events import (
@@ -178,8 +178,10 @@ def last_users(views: DataFrame) -> DataFrame:
 
 
 def stitch(views: DataFrame) -> DataFrame:
-    """Add ``attributed_user_id`` to unstitched page views."""
-    stitched = with_attributed_user(views, last_users(views))
+    """Add ``attributed_user_id`` to unstitched page views. Those of devices without a login need no shuffle."""
+    known, unknown = sift(views, views.dropna(subset=[DEVICE, "user_id"]).select(DEVICE))
+    anonymous = unknown.withColumn(USER, F.coalesce(DEVICE, "user_id"))
+    stitched = with_attributed_user(known, last_users(views)).unionByName(anonymous)
     return stitched.select(*[name for name in COLUMNS if name in stitched.columns])
 
 

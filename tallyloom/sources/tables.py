@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.operators.joins import drop_keys, keep_keys
+from tallyloom.operators.joins import drop_keys, keep_keys, sift
 from tallyloom.sources.files import Folder
 from tallyloom.sources.local import small_frame
 from tallyloom.sources.scratch import materialize
@@ -125,12 +125,19 @@ class Table:
         return stored
 
     def replace_partitions(
-        self, partitions: Collection[str], rows: DataFrame, properties: Mapping[str, Any] | None = None
+        self,
+        partitions: Collection[str],
+        rows: DataFrame,
+        properties: Mapping[str, Any] | None = None,
+        carried: DataFrame | None = None,
     ) -> None:
-        """Make ``rows`` the content of ``partitions``, and of any that do not exist yet."""
+        """Make ``rows`` the content of ``partitions``, and of any that do not exist yet.
+
+        Further rows can be ``carried`` over from the table. They lie by partition already, and are not shuffled.
+        """
         current = self._current_for(rows)
         kept = {name: folder for name, folder in current.folders.items() if name not in partitions}
-        written = self._write(rows, current.partition_by)
+        written = self._write(rows, current.partition_by, carried=carried)
         if clashes := sorted(kept.keys() & written.keys()):
             raise ValueError(f"some rows belong in partitions that are not being replaced: {clashes}")
         self._publish(replace(current, folders=kept | written, properties=current.properties | dict(properties or {})))
@@ -141,25 +148,28 @@ class Table:
         key: Sequence[str],
         properties: Mapping[str, Any] | None = None,
         replacing: DataFrame | None = None,
-    ) -> None:
+    ) -> DataFrame:
         """Replace all stored rows of the keys in ``rows`` and keep the rest; null is a key value.
 
         Only partitions in which a row changes are rewritten. The old rows are found with
         :meth:`read_keys`, unless the caller has them at hand as ``replacing``.
-        These go whether or not ``rows`` has new ones for their keys.
+        These go whether or not ``rows`` has new ones for their keys. They are read several times, so
+        store them first if they are costly to find. Returns a stored copy of ``rows``.
         """
         if not self.exists():
-            self.replace(rows, properties)
-            return
+            return self.replace(rows, properties)
         current, rows = self._current_for(rows), materialize(rows, "upserted")
         if replacing is None:
-            replacing, keys = self.read_keys(rows.select(*key).distinct()), rows.select(*key)
+            keys = rows.select(*key)
+            replacing = self.read_keys(keys.distinct())
+            replacing = materialize(replacing, "replaced") if current.partition_by else replacing
         else:
             keys = rows.select(*key).union(replacing.select(*key))
-        changed = self.partitions_of(_differences(replacing, rows))
-        kept = drop_keys(self.read(changed, bookkeeping=True), keys.distinct())
+        changed = self._changed_partitions(replacing, rows)
+        doubtful, carried = sift(self.read(changed, bookkeeping=True), keys)
         new = rows.where(_partition(current.partition_by).isin(*changed))
-        self.replace_partitions(changed, kept.unionByName(new), properties)
+        self.replace_partitions(changed, drop_keys(doubtful, keys.distinct()).unionByName(new), properties, carried)
+        return rows
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Let the partitions that ``rows`` belong in become ``combine`` of their own rows and these."""
@@ -192,16 +202,32 @@ class Table:
             raise ValueError(f"the rows do not have the columns of {self._folder.path}; replace the table")
         return current
 
+    def _changed_partitions(self, old: DataFrame, new: DataFrame) -> set[str]:
+        """Where two frames differ. Unequal checksums prove it; only the other partitions are compared row by row."""
+        if not (partition_by := self._current().partition_by):
+            return {_WHOLE}
+        checksum = F.sum(F.hash(*new.columns).cast("decimal(20, 0)") * F.col("_balance"))
+        checksums = _balanced(old, new).groupBy(_partition(partition_by)).agg(checksum).collect()
+        changed = {name for name, difference in checksums if difference}
+        if len(changed) == len(checksums):
+            return changed
+        unsure = ~_partition(partition_by).isin(*changed)
+        return changed | self.partitions_of(_differences(old.where(unsure), new.where(unsure)))
+
     def _publish(self, version: _Version) -> None:
         self._folder.publish_text(_version_name(self.version() + 1), json.dumps(asdict(version)))
 
-    def _write(self, rows: DataFrame, partition_by: str | None, arranged: bool = False) -> dict[str, str]:
+    def _write(
+        self, rows: DataFrame, partition_by: str | None, arranged: bool = False, carried: DataFrame | None = None
+    ) -> dict[str, str]:
         folder = f"data/{uuid4().hex}"
         if not partition_by:
-            rows.write.parquet(self._folder / folder)
+            (rows if carried is None else rows.unionByName(carried)).write.parquet(self._folder / folder)
             return {_WHOLE: folder}
         named = rows.withColumn(_PARTITION, F.expr(partition_by) if arranged else _partition(partition_by))
         named = named if arranged else named.hint("rebalance", _PARTITION)
+        if carried is not None:
+            named = named.unionByName(carried.withColumn(_PARTITION, _partition(partition_by)))
         named.write.partitionBy(_PARTITION).parquet(self._folder / folder)
         return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in self._names_in(folder)}
 
@@ -224,9 +250,13 @@ def _partition(partition_by: str | None) -> Column:
     return F.expr(f"coalesce(nullif(CAST({partition_by} AS STRING), ''), 'none')")
 
 
+def _balanced(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.withColumn("_balance", F.lit(-1)).unionByName(new.withColumn("_balance", F.lit(1)))
+
+
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that one frame has more often than the other."""
-    both = old.withColumn("_balance", F.lit(-1)).unionByName(new.withColumn("_balance", F.lit(1)))
+    both = _balanced(old, new)
     return both.groupBy(*new.columns).agg(F.sum("_balance").alias("_balance")).where(F.col("_balance") != 0)
 
 

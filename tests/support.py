@@ -1,15 +1,17 @@
 """Building small inputs, comparing results, and disturbing jobs."""
 
 import math
+import re
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from threading import Lock
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from tallyloom.sources.files import Folder
 from tallyloom.sources.schemas import SCHEMAS
@@ -120,6 +122,23 @@ def recorded_reads():
         yield paths
 
 
+@contextmanager
+def recorded_shuffles(spark: SparkSession):
+    """Collect the row count of each shuffle behind a Parquet write in a ``with`` block, as if no table were small."""
+    counts, write, printing = [], DataFrameWriter.parquet, Lock()
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        writer._df.collect()
+        with printing:
+            stages = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(writer._df))
+        counts.extend(map(float, stages))
+        write(writer, path)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with patch.object(DataFrameWriter, "parquet", record):
+            yield counts
+
+
 class Interrupted(RuntimeError):
     """Stands for a job that is killed."""
 

@@ -1,13 +1,16 @@
 """Stored tables, their layout, and the shared working folder."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from tallyloom.operators.checks import DataQualityError, require_key
+from tallyloom.operators.joins import find_keys, sift
 from tallyloom.session import run_together
 from tallyloom.sources.layout import read_key, replace_clustered
 from tallyloom.sources.local import small_frame
@@ -64,6 +67,24 @@ def test_an_upsert_rewrites_only_the_partitions_that_change(spark, tmp_path, fra
     assert "Join" not in plan_of(table.read())
 
 
+def test_an_overfull_filter_neither_loses_nor_adds_rows(spark, tmp_path, frame):
+    rows = [(None, 0), *[(f"{number:03d}", number % 2) for number in range(200)]]
+    table, news = Table(spark, str(tmp_path), "value"), [(key, 2) for key, _ in rows[:40]]
+    stored, keys, crowded = table.replace(frame(*rows)), frame(*news).select("key"), partial(sift, words=1)
+    assert len(news) < crowded(stored, keys)[0].count() < len(rows)
+    with patch("tallyloom.operators.joins.sift", crowded), patch("tallyloom.sources.tables.sift", crowded):
+        assert rows_of(find_keys(stored, keys)) == rows[:40]
+        table.upsert(frame(*news), ["key"])
+    assert rows_of(table.read()) == news + rows[40:]
+
+
+def test_an_upsert_notices_a_change_that_leaves_the_checksum_as_it_was(spark, tmp_path):
+    table, schema = Table(spark, str(tmp_path), "key"), "key int, first int, second int"
+    table.replace(small_frame(spark, [(1, 5, None), (2, 5, 5)], schema))
+    table.upsert(small_frame(spark, [(1, None, 5), (2, 6, 6)], schema), ["key"])
+    assert rows_of(table.read()) == [(1, None, 5), (2, 6, 6)]
+
+
 def test_neither_a_stopped_write_nor_a_failed_audit_is_published(table, frame):
     table.replace(frame(("a", 1)))
     with killed_before_commit("table"), pytest.raises(Interrupted):

@@ -13,7 +13,15 @@ from tallyloom.plans.web.page_views import page_views
 from tallyloom.sources.local import small_frame
 from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sources.tables import Table
-from tests.support import Interrupted, assert_same_rows, killed_before_commit, rows_of, run_sql, write_sources
+from tests.support import (
+    Interrupted,
+    assert_same_rows,
+    killed_before_commit,
+    recorded_shuffles,
+    rows_of,
+    run_sql,
+    write_sources,
+)
 
 START = datetime(2020, 9, 1, 12)
 
@@ -83,6 +91,19 @@ def test_late_rows_merge_split_reassign_and_remove_sessions(spark, tracker, upda
     assert set(rows_of(later_writes, "domain_userid")) == {("d",)}
 
 
+def test_a_late_event_shuffles_none_of_the_untouched_rows_of_its_day(spark, tracker, update):
+    visits = 500
+    for number in range(visits):
+        tracker.send(f"view-{number}", 0, f"device-{number}")
+        tracker.events[-1]["collector_tstamp"] = tracker.context[-1]["root_tstamp"] = START
+    update()
+    tracker.send("view-0", 1, "device-0", "page_ping")
+    with recorded_shuffles(spark) as counts:
+        update()
+    # Building the links takes one shuffle, and laying them out by week another.
+    assert len([count for count in counts if count > visits / 10]) == 2
+
+
 def test_rows_that_are_loaded_below_the_mark_are_taken_in(tracker, update):
     tracker.send("first", 0, "a")
     tracker.send("second", 0, "b")
