@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.operators.joins import drop_keys, join_splittable, keep_keys
-from tallyloom.plans.web.page_views import heartbeat, measure
+from tallyloom.operators.joins import find_keys, sift
+from tallyloom.plans.web.page_views import HEARTBEAT_S, heartbeat, measure
 from tallyloom.session import run_together
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.tables import Table, by_date
@@ -25,28 +25,30 @@ def maintain_page_view_time(
     """Keep ``<target>/page_view_time`` current. Either side of a match may come first.
 
     Both streams go into one inbox. Every match that a batch completes lies within ``within`` of
-    one of its rows, so only those dates of the inbox are read. Nothing ties a page view's id to a
-    date, so the result table is scanned for the touched ones; only their dates are rewritten.
+    one of its rows, and a row that made the same match earlier within twice that, so only those
+    dates of the inbox are read. Nothing ties a page view's id to a date, so the result table is
+    scanned for the touched ones; only their dates are rewritten.
     """
     spark = events.sparkSession
     times = Table(spark, f"{target}/page_view_time", by_date("min_tstamp"))
 
-    def update(old_matches: DataFrame, new_matches: DataFrame, touched: DataFrame, progress: dict) -> None:
+    def update(matches: History, new: DataFrame, pings: DataFrame, progress: dict) -> None:
         if not times.exists():
-            times.replace(measure(new_matches), progress)
+            times.replace(measure(new), progress)
         elif times.properties() != progress:
-            stored = materialize(keep_keys(times.read(), touched), "old_times")
-            times.upsert(_add_matches(stored, old_matches, new_matches), ["page_view_id"], progress, replacing=stored)
+            additions = materialize(measure(new), "new_times")
+            stored = materialize(find_keys(times.read(), additions.select("page_view_id")), "old_times")
+            old_pings = matches.read(pings.schema, dates_near(pings, "derived_tstamp"))
+            rows = _add_up(stored, additions, _counted_twice(stored, old_pings, pings))
+            times.upsert(rows, ["page_view_id"], progress, replacing=stored)
 
     def take_in(batch: DataFrame, inbox: History, number: int) -> None:
         matches = History(spark, f"{target}/matches", "derived_tstamp", number)
-        waiting = inbox.read(batch.schema, dates_near(batch, "arrived_at", within, within))
-        candidates = batch.unionByName(keep_keys(waiting, batch.select("event_id").distinct()))
-        found = materialize(_match(candidates, within).distinct(), "matches")
-
-        old = matches.read(found.schema, dates_near(found, "derived_tstamp"))
-        new, touched = drop_keys(found, old.select("event_id", "page_view_id")), found.select("page_view_id").distinct()
-        run_together(spark, partial(update, old, new, touched, {"batch": number}), partial(matches.append, new))
+        nearby = inbox.read(batch.schema, dates_near(batch, "arrived_at", 2 * within, 2 * within))
+        waiting, _ = sift(nearby, batch.select("event_id"))
+        new = materialize(_new_matches(batch, waiting, within), "matches")
+        pings = new.dropna(subset="heartbeat")
+        run_together(spark, partial(update, matches, new, pings, {"batch": number}), partial(matches.append, pings))
 
     def on_batch(batch: DataFrame, number: int) -> None:
         inbox = History(spark, f"{target}/inbox", "arrived_at", number)
@@ -59,26 +61,41 @@ def maintain_page_view_time(
     return start(event_side.unionByName(context_side, allowMissingColumns=True), on_batch, target, every)
 
 
-def _match(arrivals: DataFrame, within: timedelta) -> DataFrame:
-    """The events among ``arrivals``, once per context row that matches."""
+def _new_matches(batch: DataFrame, waiting: DataFrame, within: timedelta) -> DataFrame:
+    """An event once per page view that it matches, unless the ``waiting`` rows made that match by themselves.
+
+    Every row is shuffled once, by event id. Events that share an id are copies.
+    """
+    arrivals = batch.withColumn("seen", F.lit(False)).unionByName(waiting.withColumn("seen", F.lit(True)))
     is_event = F.col("page_view_id").isNull()
-    events = arrivals.where(is_event).drop("page_view_id").distinct()
-    links = arrivals.where(~is_event).select("event_id", "page_view_id", F.col("arrived_at").alias("linked_at"))
-    close = F.abs(F.col("linked_at") - F.col("arrived_at")) <= F.lit(within)
-    return join_splittable(links.distinct(), events, ["event_id"], "inner", also=close).drop("linked_at")
+    facts = [F.max(name).alias(name) for name in ("arrived_at", "derived_tstamp", "heartbeat", "seen")]
+    events = arrivals.where(is_event).groupBy("event_id").agg(*facts)
+    links = arrivals.where(~is_event).select(
+        "event_id", "page_view_id", F.col("arrived_at").alias("linked_at"), F.col("seen").alias("link_seen")
+    )
+    return (
+        links.join(events.hint("merge"), "event_id")
+        .where(F.abs(F.col("linked_at") - F.col("arrived_at")) <= F.lit(within))
+        .groupBy("event_id", "page_view_id", "derived_tstamp", "heartbeat")
+        .agg(F.max(F.col("seen") & F.col("link_seen")).alias("counted"))
+        .where(~F.col("counted"))
+        .drop("event_id", "counted")
+    )
 
 
-def _add_matches(stored: DataFrame, old_matches: DataFrame, new_matches: DataFrame) -> DataFrame:
-    """The ``stored`` figures of some page views, with what ``new_matches`` add to them.
+def _counted_twice(stored: DataFrame, old_pings: DataFrame, new_pings: DataFrame) -> DataFrame:
+    """The heartbeats that hold both an old and a new ping. Only ``stored`` page views can have any."""
+    beat, views = ["page_view_id", "heartbeat"], stored.select("page_view_id")
+    (old, _), (new, _) = sift(old_pings.select(*beat), views), sift(new_pings.select(*beat), views)
+    return new.distinct().join(old.distinct(), beat)
 
-    A ping adds time only if no earlier match fell into its heartbeat.
-    """
-    beat = ["page_view_id", "heartbeat"]
-    counted = old_matches.select(*beat, F.lit(True).alias("counted")).dropna()
-    marked = join_splittable(new_matches, counted.distinct(), beat, "left")
-    additions = measure(marked.withColumn("heartbeat", F.when(F.col("counted").isNull(), F.col("heartbeat"))))
+
+def _add_up(stored: DataFrame, additions: DataFrame, counted_twice: DataFrame) -> DataFrame:
+    """The ``stored`` figures of some page views plus their ``additions``, with each heartbeat counted once."""
+    corrections = counted_twice.select("page_view_id", F.lit(-HEARTBEAT_S).alias("time_engaged_in_s"))
     return (
         additions.unionByName(stored)
+        .unionByName(corrections, allowMissingColumns=True)
         .groupBy("page_view_id")
         .agg(
             F.sum("event_count").alias("event_count"),

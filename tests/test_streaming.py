@@ -28,6 +28,7 @@ from tests.support import (
     killed_before_commit,
     raw_table,
     recorded_reads,
+    recorded_shuffles,
     rows_of,
     run_sql,
     write_sources,
@@ -111,6 +112,37 @@ def test_page_view_time(feed, awkward_dir, crash):
     assert_same_rows(times, run_sql(awkward_dir, duckdb_sql.MATCHED_PAGE_VIEW_TIME))
 
 
+def test_late_and_repeated_matches_count_once_without_a_shuffle_of_their_days(spark, tmp_path):
+    late_evening, target = datetime(2020, 1, 1, 23, 30), f"{tmp_path}/target"
+
+    def deliver(batch: int, events: list[tuple[int, int]], links: list[tuple[int, str, int]]) -> None:
+        ping = {"event_name": "page_ping", "collector_tstamp": late_evening + timedelta(hours=1)}
+        tables = {
+            "web_events": [
+                {**ping, "event_id": event, "derived_tstamp": late_evening + timedelta(seconds=second)}
+                for event, second in events
+            ],
+            "web_page_context": [
+                {"root_id": event, "page_view_id": view, "root_tstamp": late_evening + timedelta(hours=hour)}
+                for event, view, hour in links
+            ],
+        }
+        for name, rows in tables.items():
+            (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+            pq.write_table(raw_table(name, rows), tmp_path / f"{name}.parquet/{batch}.parquet")
+        finish(maintain_page_view_time(*[stream_source(spark, str(tmp_path), name) for name in tables], target))
+
+    deliver(0, [(event, 0) for event in range(500)], [(event, f"view-{event}", 0) for event in range(500)])
+    with recorded_shuffles(spark) as counts:
+        deliver(1, [(0, 0), (500, 5), (501, 15)], [(500, "view-0", 1), (501, "view-0", 1)])
+    assert 0 < max(counts) < 50
+    # The same match again, two hours after the first and on another date.
+    deliver(2, [], [(0, "view-0", 2)])
+
+    times = rows_of(Table(spark, f"{target}/page_view_time").read(), "page_view_id", "event_count", "time_engaged_in_s")
+    assert times == sorted([("view-0", 3, 20), *[(f"view-{event}", 1, 10) for event in range(1, 500)]])
+
+
 def test_onboarding_mart(feed, awkward_dir):
     mart = feed(partial(maintain_mart, dimension_dir=awkward_dir), "mart", "onboarding_applications")
     assert_same_rows(mart.read(), run_sql(awkward_dir, ONBOARDING_MART))
