@@ -78,7 +78,8 @@ def table_totals(published: Mapping[str, DataFrame]) -> DataFrame:
 
 def publish_channels(session_rows: DataFrame, path: str) -> DataFrame:
     """Replace the channels table, laid out for reading one medium over a range of days."""
-    return replace_clustered(daily_channels(session_rows), path, "referer_medium", LOCAL_DATE).drop(BUCKET)
+    channels = materialize(daily_channels(session_rows), "channels")
+    return replace_clustered(channels, path, "referer_medium", LOCAL_DATE).drop(BUCKET)
 
 
 def update_sessions(

@@ -1,15 +1,25 @@
 """Tables distributed on one column and sorted on another."""
 
+import math
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from tallyloom.functions.columns import or_zero, quoted
 from tallyloom.sources.tables import Table
 
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 8
 
+# Rows are cut into enough ranges for each to hold about this many bytes, uncompressed, or fewer.
+RANGE_BYTES_SETTING = "spark.tallyloom.clusteredRangeBytes"
+DEFAULT_RANGE_BYTES = 96 * 2**20
+
+_FIELD_BYTES = 8
+_VARYING_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
+
 
 def replace_clustered(
     rows: DataFrame, path: str, distribute_by: str, sort_by: str, buckets: int = DEFAULT_BUCKETS, distinct: bool = False
@@ -20,6 +30,9 @@ def replace_clustered(
     hot key is written by many tasks and can be pruned by the sort key. Rows without a
     distribution key are spread over all buckets. With ``distinct``, copies are dropped where that
     one shuffle brings them together.
+
+    A larger table gets more ranges, not larger ones. ``rows`` are read beforehand for their size and
+    for the bounds of the ranges, so store them first if they are costly to compute.
     """
     for key in (distribute_by, sort_by):
         if key not in rows.columns:
@@ -29,7 +42,7 @@ def replace_clustered(
     key = F.col(distribute_by)
     bucket = F.when(key.isNull(), _bucket_of(F.col(sort_by), buckets)).otherwise(_bucket_of(key, buckets))
     placed = rows.withColumns({BUCKET: bucket, "_tie": F.xxhash64(*rows.columns)})
-    ranges = placed.repartitionByRange(BUCKET, sort_by, "_tie")
+    ranges = _in_ranges(placed, _size_of(rows), BUCKET, sort_by, "_tie")
     arranged = (ranges.distinct() if distinct else ranges).drop("_tie").sortWithinPartitions(BUCKET, sort_by)
     layout = {"distribute_by": distribute_by, "sort_by": sort_by, "buckets": buckets}
     return Table(rows.sparkSession, path, partition_by=BUCKET).replace(arranged, layout, arranged=True)
@@ -44,5 +57,21 @@ def read_key(table: Table, value: Any) -> DataFrame:
     return table.read(table.partitions_of(bucket)).where(F.col(key) == wanted)
 
 
+def _size_of(rows: DataFrame) -> int:
+    """About the bytes that ``rows`` take in a task's memory, of which the size of their files says little."""
+    varying = [quoted(column.name) for column in rows.schema if isinstance(column.dataType, _VARYING_TYPES)]
+    lengths = [or_zero(F.sum(F.octet_length(F.col(name).cast("string")))) for name in varying]
+    return sum(rows.agg(F.count("*") * len(rows.columns) * _FIELD_BYTES, *lengths).first())
+
+
+def _in_ranges(rows: DataFrame, size: int, *order: str) -> DataFrame:
+    conf = rows.sparkSession.conf
+    needed = math.ceil(size / int(conf.get(RANGE_BYTES_SETTING, str(DEFAULT_RANGE_BYTES))))
+    if needed > int(conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartitionByRange(needed, *order)
+    # Without a number, adaptive execution may merge small ranges into fewer files.
+    return rows.repartitionByRange(*order)
+
+
 def _bucket_of(value: Column, buckets: int) -> Column:
     return F.pmod(F.hash(value), F.lit(buckets))

@@ -17,6 +17,7 @@ from tallyloom.plans.patterns import queries as patterns
 from tallyloom.plans.web import page_views
 from tallyloom.plans.web import queries as web
 from tallyloom.plans.web.jobs import read_tracking
+from tallyloom.sources.layout import replace_clustered
 from tallyloom.sources.raw import read_source
 from tallyloom.sources.tables import Table
 from tests.support import plan_of, settings
@@ -85,6 +86,17 @@ def test_the_clustered_table_is_shuffled_once(spark, sample_dir):
     assert count_of("Exchange", written_by(web.events_clustered_table, spark, sample_dir)) == 1
 
 
+@pytest.mark.parametrize(("count", "width"), [(20_000, 100), (4_000, 1_000)])
+def test_more_or_wider_clustered_rows_make_more_tasks_not_larger_ones(spark, tmp_path, count, width):
+    rows = spark.range(count).selectExpr("id % 50 AS key", "hash(id) AS time", f"repeat('x', {width}) AS text")
+    range_bytes = 100_000
+    with settings(spark, {"spark.tallyloom.clusteredRangeBytes": str(range_bytes)}):
+        arranged = written_by(partial(replace_clustered, distinct=True), rows, str(tmp_path), "key", "time")
+    tasks = arranged.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(held for _, held in tasks) == count
+    assert max(held for _, held in tasks) * width < 2 * range_bytes
+
+
 @pytest.mark.parametrize(
     ("plan", "partitions"),
     [
